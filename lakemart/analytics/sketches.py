@@ -80,7 +80,8 @@ def heavy_products(order_items: DataFrame, share: float = 0.005, tolerance: floa
     )
     least_share = share - tolerance
     leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_PRODUCTS}), {math.ceil(1 / least_share)})"
-    merged = sketches.agg(F.sum("lines").alias("total_lines"), F.expr(leaders).alias("leaders"))
+    # Grouped by a constant, because the sketch of an empty partition can't be combined.
+    merged = sketches.groupBy(F.lit(True)).agg(F.sum("lines").alias("total_lines"), F.expr(leaders).alias("leaders"))
     estimates = merged.select(F.inline("leaders").alias("product_id", "line_estimate"), "total_lines")
     return estimates.where(F.col("line_estimate") >= least_share * F.col("total_lines"))
 
