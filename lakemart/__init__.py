@@ -1,3 +1,10 @@
 """Load, model, check and analyse a retail warehouse with PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run in tasks travel with them, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

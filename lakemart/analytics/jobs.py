@@ -9,117 +9,140 @@ from lakemart.analytics.city_days import city_day_table
 from lakemart.analytics.samples import sample_shop
 from lakemart.plans.sales import Shop
 from lakemart.plans.star import model_table
+from lakemart.registry import job
 from lakemart.sources.tables import read_table, read_tables
 from lakemart.storage.warehouse import Warehouse
 
 
+@job
 def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers, units and revenue per month, with the weekend's part and the growth."""
     return sales.monthly_sales(Shop.from_folder(spark, data_dir))
 
 
+@job
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by store city, product category and quarter, with every subtotal."""
     return sales.sales_subtotals(Shop.from_folder(spark, data_dir))
 
 
+@job
 def top_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products with the highest revenue in each store city and month."""
     return sales.best_sellers(Shop.from_folder(spark, data_dir))
 
 
+@job
 def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each store's daily revenue without gaps, with totals over 7 days, 28 days and the year to date."""
     return sales.rolling_store_revenue(Shop.from_folder(spark, data_dir))
 
 
+@job
 def daily_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a store had far more orders than in its previous four weeks."""
     return sales.busy_days(read_table(spark, data_dir, "shop_orders"))
 
 
+@job
 def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products ranked by revenue and classed A, B or C by their cumulative share of it."""
     return sales.abc_classes(Shop.from_folder(spark, data_dir))
 
 
+@job
 def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
     return customers.rfm_scores(Shop.from_folder(spark, data_dir))
 
 
+@job
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each sign-up month's customers who order in each later month."""
     return customers.monthly_retention(*_read(spark, data_dir, "shop_customers", "shop_orders"))
 
 
+@job
 def city_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each town's customers, buyers and revenue beside its population and income."""
     return customers.market_reach(Shop.from_folder(spark, data_dir), read_table(spark, data_dir, "city_locations"))
 
 
+@job
 def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that share at least three baskets, with confidence and lift."""
     return baskets.product_pairs(read_table(spark, data_dir, "shop_order_items"))
 
 
+@job
 def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sets of products that are often bought together, as candidates for bundles."""
     return baskets.product_bundles(read_table(spark, data_dir, "shop_order_items"))
 
 
+@job
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each product is in the network of joint purchases."""
     return baskets.product_centrality(read_table(spark, data_dir, "shop_order_items"))
 
 
+@job
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales in each campaign's city while it ran, against those just before and against its spend."""
     city_days = sales.city_day_sales(Shop.from_folder(spark, data_dir))
     return campaigns.campaign_results(read_table(spark, data_dir, "marketing_campaigns"), city_days)
 
 
+@job
 def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """All revenue shared among the campaigns that ran, evenly and by latest start, with nothing counted twice."""
     city_days = sales.city_day_sales(Shop.from_folder(spark, data_dir))
     return campaigns.attribute_revenue(read_table(spark, data_dir, "marketing_campaigns"), city_days)
 
 
+@job
 def campaign_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many other campaigns competed with each one in its city."""
     return campaigns.count_overlaps(read_table(spark, data_dir, "marketing_campaigns"))
 
 
+@job
 def channel_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and budget by channel and by the months in which they were used, exact to the cent."""
     return campaigns.monthly_channel_spend(read_table(spark, data_dir, "marketing_campaigns"))
 
 
+@job
 def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours that each city's weather lacks, so that they can be fetched again."""
     return weather.missing_stretches(read_table(spark, data_dir, "weather_hours"))
 
 
+@job
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's temperature on a complete hourly grid, with gaps of up to six hours bridged."""
     return weather.hourly_temperatures(read_table(spark, data_dir, "weather_hours"))
 
 
+@job
 def orders_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order with the latest reading, at most three hours old, from its store's city."""
     return weather.attach_weather(*_read(spark, data_dir, "shop_orders", "shop_stores", "weather_hours"))
 
 
+@job
 def sales_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each category sells in wet and dry, cold and warm hours."""
     return weather.weather_sales(Shop.from_folder(spark, data_dir), read_table(spark, data_dir, "weather_hours"))
 
 
+@job
 def nearest_weather_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each town without weather, the nearest city within 100 km that has some."""
     return weather.borrow_weather(*_read(spark, data_dir, "city_locations", "weather_hours"))
 
 
+@job
 def city_day_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return sales, campaigns and weather for every store city and day."""
     conditions = _read(spark, data_dir, "weather_hours", "marketing_campaigns")
@@ -127,26 +150,31 @@ def city_day_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_table(Warehouse.fresh(spark), "city_days").overwrite(mart)
 
 
+@job
 def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's estimated distinct buyers per day and over the trailing 28 days."""
     return sketches.distinct_buyers(*_read(spark, data_dir, "shop_orders", "shop_stores"))
 
 
+@job
 def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the different customers who ordered in each campaign's city while it ran."""
     return sketches.campaign_reach(*_read(spark, data_dir, "marketing_campaigns", "shop_orders", "shop_stores"))
 
 
+@job
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value per store city and month."""
     return sketches.order_value_quantiles(Shop.from_folder(spark, data_dir))
 
 
+@job
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products on half a percent of all order lines or more, with estimated counts."""
     return sketches.heavy_products(read_table(spark, data_dir, "shop_order_items"))
 
 
+@job
 def sample_orders_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a repeatable tenth of each store's orders as a small warehouse; return which orders were drawn."""
     return sample_shop(Shop.from_folder(spark, data_dir), Warehouse.fresh(spark))

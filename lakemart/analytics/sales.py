@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.amounts import money_sum, or_zero, ratio
 from lakemart.functions.dates import CALENDAR, DAY, Calendar, utc_date
 from lakemart.operators.running import sum_before, top_per_group, with_running
+from lakemart.operators.timeseries import sum_of_days_before
 from lakemart.plans.dimensions import WEEKEND_DAYS, date_dimension
 from lakemart.plans.sales import Shop, line_totals
 from lakemart.quality.rules import outlier_grade
@@ -101,13 +102,13 @@ def busy_days(orders: DataFrame, calendar: Calendar = CALENDAR, history_days: in
         .groupBy("store_id", utc_date("order_date").alias("date_day"))
         .agg(F.count("*").alias("order_count"))
     )
-    before = Window.partitionBy("store_id").orderBy(F.unix_date("date_day")).rangeBetween(-history_days, -1)
     count = F.col("order_count").cast("decimal(14,0)")
-    total, squares = (F.zeroifnull(F.sum(power).over(before)) for power in (count, count * count))
+    powers = {"total": count, "squares": count * count}
+    sums = daily.withColumns({name: sum_of_days_before(powers[name], "store_id", history_days) for name in powers})
 
     # With n days, excess is n times the distance from the mean, and spread n * (n - 1) times the variance.
-    n, excess, spread = history_days, F.col("excess"), F.col("spread")
-    measured = daily.withColumns({"total": total, "excess": n * count - total, "spread": n * squares - total * total})
+    n, total, excess, spread = history_days, F.col("total"), F.col("excess"), F.col("spread")
+    measured = sums.withColumns({"excess": n * count - total, "spread": n * F.col("squares") - total * total})
     deviation = F.sqrt(spread.cast("double") / (n * (n - 1)))
 
     def exceeds(bound: int) -> Column:
@@ -115,7 +116,7 @@ def busy_days(orders: DataFrame, calendar: Calendar = CALENDAR, history_days: in
 
     graded = measured.where((F.col("date_day") >= calendar.first_day) & (excess > 0) & (spread > 0)).select(
         *daily.columns,
-        (F.col("total").cast("double") / n).alias("mean_before"),
+        (total.cast("double") / n).alias("mean_before"),
         deviation.alias("stddev_before"),
         ratio(excess, n * deviation).alias("z_score"),
         outlier_grade(exceeds).alias("severity"),

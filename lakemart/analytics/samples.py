@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from lakemart.operators.groups import per_key
 from lakemart.operators.sampling import with_sample_flag
 from lakemart.plans.sales import Shop
-from lakemart.session import run_together
+from lakemart.session import finish_together
 from lakemart.storage.warehouse import Warehouse
 
 
@@ -30,11 +30,7 @@ def sample_shop(shop: Shop, target: Warehouse, one_in: int = 10, seed: int = 0)
         store_referred("shop_products", shop.products, lines, "product_id")
 
     orders = store_referred("shop_orders", shop.orders, draw.where("sampled"), "order_id")
-    writes = {
-        "lines": store_lines_and_products,
-        "customers": partial(store_referred, "shop_customers", shop.customers, orders, "customer_id"),
-        "stores": partial(store_referred, "shop_stores", shop.stores, orders, "store_id"),
-    }
-    for write in run_together(target.spark, writes).values():
-        write.result()
+    store_customers = partial(store_referred, "shop_customers", shop.customers, orders, "customer_id")
+    store_stores = partial(store_referred, "shop_stores", shop.stores, orders, "store_id")
+    finish_together(target.spark, [store_lines_and_products, store_customers, store_stores])
     return draw

@@ -23,6 +23,11 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def from_micros(since_epoch: int) -> datetime:
+    """The instant that Spark's ``unix_micros`` stands for."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=since_epoch)
+
+
 @dataclass(frozen=True)
 class Calendar:
     """A run of UTC days, both ends included."""

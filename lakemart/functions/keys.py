@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -13,9 +12,6 @@ from lakemart.functions import farmhash
 
 KeyFunction = Callable[[str], Column]
 
-# Executors receive the hash with the task, so they don't need this package installed.
-cloudpickle.register_pickle_by_value(farmhash)
-
 
 def surrogate_key(natural_key: str) -> Column:
     """The default key: XXH64, computed in the JVM. A null natural key has a null key."""
@@ -27,3 +23,6 @@ def fingerprint_key(natural_key: str) -> Column:
     """FarmHash Fingerprint64, for keys that must equal those of a warehouse that used it."""
     fingerprint = F.pandas_udf(farmhash.fingerprints, LongType())
     return fingerprint(F.col(natural_key).cast("string").cast("binary"))
+
+
+KEY_FUNCTIONS: dict[str, KeyFunction] = {"xxhash": surrogate_key, "farmhash": fingerprint_key}

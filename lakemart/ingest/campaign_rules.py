@@ -14,6 +14,7 @@ from lakemart.functions.dates import parse_date
 from lakemart.operators.groups import keep_first, per_key
 
 CAMPAIGN_COLUMNS = ("campaign_id", "campaign_name", "channel", "city", "start_date", "end_date", "budget", "spend")
+DATE_COLUMNS = ("start_date", "end_date")
 RECORD_ORDER = ("file_name", "record_no")
 
 # Misspellings that the marketing desks are known for, and the city that each means.
@@ -88,10 +89,8 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def repair_dates(records: DataFrame, formats: Sequence[str] = FALLBACK_DATE_FORMATS) -> DataFrame:
     """Each date field that cleaning can't read, with the first of ``formats`` that can and the day it gives."""
     text = F.col("raw_text")
-    fields = records.select(
-        *RECORD_ORDER,
-        F.stack(F.lit(2), F.lit("start_date"), "start_date", F.lit("end_date"), "end_date").alias("column_name", "raw_text"),
-    )
+    named = F.create_map(*(part for name in DATE_COLUMNS for part in (F.lit(name), name)))
+    fields = records.select(*RECORD_ORDER, F.explode(named).alias("column_name", "raw_text"))
     days = {pattern: parse_date(text, pattern) for pattern in formats}
     matched = F.coalesce(*(F.when(day.isNotNull(), pattern) for pattern, day in days.items()))
     unreadable = fields.where(text.isNotNull() & parse_date(text).isNull())

@@ -10,8 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.ingest.campaign_rules import CAMPAIGN_COLUMNS, clean_campaigns, file_date, has_bad_budget
-from lakemart.operators.merge import Extent, merge_into
-from lakemart.sources.csv_files import bind_columns, csv_records, folder_files, number_lines, scan_folder
+from lakemart.operators.batch import Batch
+from lakemart.operators.merge import merge_into
+from lakemart.sources.csv_files import (
+    content_records,
+    folder_files,
+    missing_column_counts,
+    scan_folder,
+    scanned_records,
+)
 from lakemart.storage.marks import MarkEntry, parse_file_date_mark
 from lakemart.storage.scratch import materialize
 from lakemart.storage.warehouse import INGESTED_AT, RAW_TABLES, Warehouse
@@ -45,58 +52,56 @@ def load_campaign_files(warehouse: Warehouse, folder: str, run_at: datetime) ->
     Older and misnamed files are not opened. One budget that is no number refuses the whole batch before the
     warehouse is touched. :func:`audit_files` names the files concerned.
     """
-    spark = warehouse.spark
     is_due = file_date() >= earliest_file_date(warehouse.marks.entry(CAMPAIGN_TABLE))
     misnamed = F.when(file_date().isNull(), F.col("file_name"))
-    listing = folder_files(spark, folder).agg(F.count_if(is_due), F.count(misnamed), F.min(misnamed), F.max(file_date()))
-    due_count, misnamed_count, misnamed_example, latest_date = listing.first()
-    report = CampaignLoadReport(due_count, misnamed_count)
-    if misnamed_count:
-        log.warning("Skipped %d misnamed campaign file(s), such as %s", misnamed_count, misnamed_example)
-    if not due_count:
+    listing = folder_files(warehouse.spark, folder).agg(
+        F.count_if(is_due).alias("due"),
+        F.max(file_date()).alias("latest_date"),
+        F.count(misnamed).alias("misnamed"),
+        F.min(misnamed).alias("example"),
+    )
+    files = listing.first()
+    report = CampaignLoadReport(files.due, files.misnamed)
+    if files.misnamed:
+        log.warning("Skipped %d misnamed campaign file(s), such as %s", files.misnamed, files.example)
+    if not files.due:
         return report
 
-    records = materialize(csv_records(number_lines(scan_folder(spark, folder, is_due)), CAMPAIGN_COLUMNS))
-    report.bad_budgets, broken_example = records.where(has_bad_budget()).agg(F.count("*"), F.min("file_name")).first()
+    records = materialize(scanned_records(scan_folder(warehouse.spark, folder, is_due), CAMPAIGN_COLUMNS))
+    report.bad_budgets, example = records.where(has_bad_budget()).agg(F.count("*"), F.min("file_name")).first()
     if report.bad_budgets:
-        log.error("Refused the campaign batch: %d budget(s) are no numbers, as in %s", report.bad_budgets, broken_example)
+        log.error("Refused the campaign batch: %d budget(s) are no numbers, as in %s", report.bad_budgets, example)
         return report
 
-    campaigns = materialize(clean_campaigns(records).select(*CAMPAIGN_COLUMNS))
-    extent = Extent.of(campaigns, ["campaign_id"])
-    report.campaigns_merged = extent.rows
-    if extent.rows:
-        table = warehouse.raw("marketing_campaigns")
-        merge_into(table, campaigns, ["campaign_id"], defaults={INGESTED_AT: run_at}, extent=extent)
-        report.advanced = warehouse.marks.advance(CAMPAIGN_TABLE, parse_file_date_mark, latest_date, run_at)
+    campaigns = Batch.staged(clean_campaigns(records).select(*CAMPAIGN_COLUMNS), ["campaign_id"])
+    report.campaigns_merged = campaigns.size
+    if campaigns.size:
+        merge_into(warehouse.raw("marketing_campaigns"), campaigns, ["campaign_id"], defaults={INGESTED_AT: run_at})
+        report.advanced = warehouse.marks.advance(CAMPAIGN_TABLE, parse_file_date_mark, files.latest_date, run_at)
     log.info("%s", report)
     return report
 
 
-def audit_files(files: DataFrame, lines: DataFrame, mark: MarkEntry | None) -> DataFrame:
-    """For each of ``files``: whether the next load reads it, and what that load would find in its ``lines``.
+def audit_files(files: DataFrame, mark: MarkEntry | None) -> DataFrame:
+    """For each ``file_name, landed_at, content``: whether the next load reads it, and what it would find there.
 
     A file is late if it landed after the load that moved the mark past its date, so no load ever reads it.
     """
-    is_header = F.col("record_no") == 0
-    columns_present = sum(F.col(name).isNotNull().cast("bigint") for name in CAMPAIGN_COLUMNS)
-    contents = bind_columns(lines, CAMPAIGN_COLUMNS).groupBy("file_name").agg(
-        F.count_if(~is_header).alias("record_count"),
-        F.max(F.when(is_header, columns_present)).alias("columns_present"),
-        F.count_if(~is_header & has_bad_budget()).alias("bad_budgets"),
-    )
+    budgets = content_records(files, ["budget"]).groupBy("file_name")
+    counts = budgets.agg(F.count("*").alias("records"), F.count_if(has_bad_budget()).alias("bad_budgets"))
     decision = (
         F.when(file_date().isNull(), "misnamed")
         .when(file_date() >= earliest_file_date(mark), "read")
         .otherwise("skipped")
     )
     landed_after_load = F.col("landed_at") > mark.completed_at if mark else F.lit(False)
-    return files.join(contents, "file_name", "left").select(
+    audited = missing_column_counts(files, CAMPAIGN_COLUMNS).join(counts, "file_name", "left")
+    return audited.select(
         "file_name",
         file_date().alias("file_date"),
         decision.alias("decision"),
         ((decision == "skipped") & landed_after_load).alias("is_late"),
-        F.zeroifnull("record_count").alias("record_count"),
-        (len(CAMPAIGN_COLUMNS) - F.zeroifnull("columns_present")).alias("missing_columns"),
+        F.zeroifnull("records").alias("record_count"),
+        "missing_columns",
         F.zeroifnull("bad_budgets").alias("bad_budgets"),
     )

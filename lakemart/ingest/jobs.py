@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.dates import DAY
 from lakemart.ingest.campaign_rules import (
     CAMPAIGN_COLUMNS,
+    DATE_COLUMNS,
     clean_campaigns,
     file_date,
     rejected_records,
@@ -18,20 +19,15 @@ from lakemart.ingest.campaign_rules import (
 )
 from lakemart.ingest.campaigns import CAMPAIGN_TABLE, audit_files, load_campaign_files
 from lakemart.ingest.orders import last_pulled, load_order_pulls
-from lakemart.ingest.tables import (
-    ORDER_ITEMS_FROM_ZERO,
-    land_snapshot,
-    load_database,
-    load_in_full,
-    summarize_loads,
-)
+from lakemart.ingest.tables import ORDER_ITEMS_FROM_ZERO, land_snapshot, load_database, load_in_full, summarize_loads
 from lakemart.ingest.tasks import Feeds, adopt, ingest
 from lakemart.ingest.weather import WEATHER_TABLE, fetch_plan, load_weather, orders_since, read_responses
+from lakemart.operators.batch import Batch
 from lakemart.operators.merge import MergeConflict, merge_into, repeated_keys
-from lakemart.sources.csv_files import content_lines, csv_records, number_lines, scan_folder
+from lakemart.registry import job
+from lakemart.sources.csv_files import content_records, scan_folder, scanned_records
 from lakemart.sources.normalize import with_exact_money, with_instants
 from lakemart.sources.tables import SHOP_TABLES, read_table
-from lakemart.storage.marks import find_mark
 from lakemart.storage.scratch import materialize
 from lakemart.storage.warehouse import INGESTED_AT, Warehouse
 
@@ -43,6 +39,7 @@ RUN_AT = datetime(2027, 1, 5, tzinfo=UTC)
 SHOP_TIME_ZONE = "Europe/Belgrade"
 
 
+@job
 def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the first pull of orders and then each later one from the mark on; return the orders table."""
     feeds, warehouse = Feeds(spark, data_dir), Warehouse.fresh(spark)
@@ -50,6 +47,7 @@ def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw("shop_orders").read()
 
 
+@job
 def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order lines from the stored id on; return the warehouse's order lines."""
     feeds = Feeds(spark, data_dir)
@@ -58,6 +56,7 @@ def ingest_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw("shop_order_items").read()
 
 
+@job
 def ingest_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the five database tables from their stored marks; return one line about each load."""
     feeds = Feeds(spark, data_dir)
@@ -65,6 +64,7 @@ def ingest_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarize_loads(warehouse, load_database(warehouse, feeds.shop(), RUN_AT))
 
 
+@job
 def ingest_campaign_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the campaign files dated from the stored mark on; return the warehouse's campaigns."""
     feeds = Feeds(spark, data_dir)
@@ -73,6 +73,7 @@ def ingest_campaign_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw("marketing_campaigns").read()
 
 
+@job
 def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the landed weather for the days of the new orders; return the warehouse's hourly weather."""
     feeds = Feeds(spark, data_dir)
@@ -81,14 +82,16 @@ def ingest_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw("weather_hours").read()
 
 
+@job
 def ingest_all_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the database, campaign and weather tasks side by side; return the control table they share."""
     feeds = Feeds(spark, data_dir)
     warehouse = adopt(Warehouse.fresh(spark), feeds)
-    ingest(warehouse, feeds, RUN_AT).raise_errors()
+    ingest(warehouse, feeds, RUN_AT, ["database", "campaigns", "weather"]).raise_errors()
     return warehouse.marks.read()
 
 
+@job
 def extract_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land one snapshot of the five database tables from their marks on; return what it holds per table.
 
@@ -99,6 +102,7 @@ def extract_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_snapshot(warehouse, feeds.shop())
 
 
+@job
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all orders on three days without keys or marks (append, replace, append); return the table."""
     extract = read_table(spark, data_dir, "shop_orders").where(F.col("updated_at").isNotNull())
@@ -109,6 +113,7 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@job
 def merge_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge only the last pulled status and its time into the stored orders, leaving their other columns."""
     table = Warehouse.fresh(spark).table("raw.orders")
@@ -119,72 +124,80 @@ def merge_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@job
 def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the pulled customer-store pairs to a link table, on two days. A pair with a null never matches."""
     link = ["customer_id", "store_id"]
     table = Warehouse.fresh(spark).table("raw.customer_stores")
     known = read_table(spark, data_dir, "shop_orders").select(link).distinct()
     table.overwrite(known.withColumn(INGESTED_AT, F.lit(ORDERS_PULLED_AT)))
-    pulled = materialize(read_table(spark, data_dir, "order_extracts").select(link).distinct())
+    pulled = Batch.staged(read_table(spark, data_dir, "order_extracts").select(link).distinct(), link)
     for run_at in (RUN_AT - DAY, RUN_AT):
         merge_into(table, pulled, link, defaults={INGESTED_AT: run_at})
     return table.read()
 
 
+@job
 def merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer all pulls to the stored orders as one batch; return the repeated keys that make it unfit."""
     table = Warehouse.fresh(spark).table("raw.orders")
     orders = table.overwrite(read_table(spark, data_dir, "shop_orders"))
     batch = read_table(spark, data_dir, "order_extracts").drop("extracted_at")
     try:
-        merge_into(table, batch, ["order_id"])
+        merge_into(table, Batch.in_place(batch, ["order_id"]), ["order_id"])
     except MergeConflict as conflict:
         log.warning("Refused the merge: %s", conflict)
     return repeated_keys(orders, batch, ["order_id"])
 
 
+@job
 def campaign_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every file in the drop folder, as text aligned by header name, with its origin."""
     folder = Feeds(spark, data_dir).campaign_folder()
-    return csv_records(number_lines(scan_folder(spark, folder)), CAMPAIGN_COLUMNS)
+    return scanned_records(scan_folder(spark, folder), CAMPAIGN_COLUMNS)
 
 
+@job
 def campaign_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each campaign file: whether the next load reads it, whether it came late, and what is wrong in it."""
-    files = read_table(spark, data_dir, "campaign_files")
-    mark = find_mark(read_table(spark, data_dir, "load_marks"), CAMPAIGN_TABLE)
-    return audit_files(files, content_lines(files), mark)
+    feeds = Feeds(spark, data_dir)
+    return audit_files(feeds.table("campaign_files"), feeds.mark(CAMPAIGN_TABLE))
 
 
+@job
 def campaign_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per campaign whose first record in the whole file history is valid."""
     return clean_campaigns(_dated_records(spark, data_dir)).select(*CAMPAIGN_COLUMNS)
 
 
+@job
 def campaign_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that cleaning drops, with their text; return where each stood and why it went."""
     rejected = rejected_records(materialize(_dated_records(spark, data_dir)))
     return Warehouse.fresh(spark).table("quarantine.campaign_records").overwrite(rejected).drop("original")
 
 
+@job
 def campaign_date_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign dates that are not written as yyyy-MM-dd, with the day that another format makes of them."""
-    return repair_dates(csv_records(content_lines(read_table(spark, data_dir, "campaign_files")), CAMPAIGN_COLUMNS))
+    return repair_dates(content_records(read_table(spark, data_dir, "campaign_files"), DATE_COLUMNS))
 
 
+@job
 def weather_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weather requests that the orders from the mark on call for: one range of days per city."""
     feeds = Feeds(spark, data_dir)
-    orders = orders_since(feeds.shop(), find_mark(feeds.table("load_marks"), WEATHER_TABLE))
-    return fetch_plan(orders, feeds.table("city_locations"))
+    return fetch_plan(orders_since(feeds.shop(), feeds.mark(WEATHER_TABLE)), feeds.table("city_locations"))
 
 
+@job
 def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of every readable weather answer, in labelled and true UTC; the others are quarantined."""
     readings, _ = read_responses(Warehouse.fresh(spark), read_table(spark, data_dir, "weather_responses"))
     return readings.drop("fetched_at")
 
 
+@job
 def normalize_extract_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event extract in warehouse types, with its wall time read both as UTC and as the shop's time."""
     events = read_table(spark, data_dir, "events").withColumnRenamed("value", "amount")
@@ -194,4 +207,4 @@ def normalize_extract_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _dated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_table(spark, data_dir, "campaign_files").where(file_date().isNotNull())
-    return csv_records(content_lines(files), CAMPAIGN_COLUMNS)
+    return content_records(files, CAMPAIGN_COLUMNS)

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.dates import from_micros
 from lakemart.ingest.tables import ORDERS, LoadReport, load_increment
 from lakemart.operators.groups import keep_last
-from lakemart.sources.tables import ORDER_COLUMNS
+from lakemart.storage.scratch import materialize
 from lakemart.storage.warehouse import Warehouse
 
 
@@ -21,17 +22,14 @@ def load_order_pulls(
     The runs can't be fused: each one's mark decides which rows of the next pull are taken.
     """
     reports = [load_increment(warehouse, ORDERS, first_pull, first_pulled_at)]
-    for pulled_at in pull_times(later_pulls):
-        pull = later_pulls.where(F.col("extracted_at") == pulled_at).select(*ORDER_COLUMNS).distinct()
+    pulls = materialize(later_pulls.distinct())
+    pull_times = pulls.agg(F.collect_set(F.unix_micros("extracted_at"))).first()[0]
+    for pulled_at in map(from_micros, sorted(pull_times)):
+        pull = pulls.where(F.col("extracted_at") == pulled_at).drop("extracted_at")
         reports.append(load_increment(warehouse, ORDERS, pull, pulled_at))
     return reports
 
 
-def pull_times(pulls: DataFrame) -> list[datetime]:
-    """The time of each pull, ascending: one value per run to make."""
-    return sorted(row.extracted_at.astimezone(UTC) for row in pulls.select("extracted_at").distinct().collect())
-
-
 def last_pulled(pulls: DataFrame) -> DataFrame:
     """Each order as the latest pull that has it shows it."""
     return keep_last(pulls, ["order_id"], ["extracted_at"]).drop("extracted_at")

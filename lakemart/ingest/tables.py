@@ -11,8 +11,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.merge import Extent, merge_into
-from lakemart.session import local_frame, run_together
+from lakemart.operators.batch import Batch
+from lakemart.operators.merge import merge_into
+from lakemart.session import finish_together, local_frame
 from lakemart.sources.database import Increment, ShopSource
 from lakemart.sources.tables import INSTANT, SCHEMAS, id_column
 from lakemart.storage.marks import ControlTable, MarkParser, format_mark, parse_id_mark, parse_time_mark
@@ -77,14 +78,14 @@ def load_increment(warehouse: Warehouse, load: TableLoad, offered: DataFrame, ru
 def load_extract(warehouse: Warehouse, load: TableLoad, extract: DataFrame, run_at: datetime) -> LoadReport:
     """Upsert an extract, then raise the mark to its greatest value. An empty extract writes nothing.
 
-    The mark moves only after the merge is published. A run that stops in between is simply run again: it
-    takes the same rows, and merging them twice changes nothing.
+    The extract must read the same every time. The mark moves only after the merge is published, so a run that
+    stops in between is simply run again: it takes the same rows, and merging them twice changes nothing.
     """
-    extent = Extent.of(extract, [load.key, load.mark_column])
-    updated = merge_into(warehouse.raw(load.feed), extract, [load.key], defaults={INGESTED_AT: run_at}, extent=extent)
-    reached = extent.greatest[load.mark_column]
+    batch = Batch.in_place(extract, [load.key, load.mark_column])
+    updated = merge_into(warehouse.raw(load.feed), batch, [load.key], defaults={INGESTED_AT: run_at})
+    reached = batch.greatest(load.mark_column)
     advanced = reached is not None and warehouse.marks.advance(load.table, load.parse_mark, reached, run_at)
-    report = LoadReport(load.table, extent.rows, updated, extent.rows - updated, advanced)
+    report = LoadReport(load.table, batch.size, updated, batch.size - updated, advanced)
     log.info("%s", report)
     return report
 
@@ -94,8 +95,8 @@ def load_database(
 ) -> list[LoadReport]:
     """Extract the tables from their marks on, as one snapshot, and load them side by side."""
     extracts = source.extract([load.increment(warehouse.marks) for load in loads])
-    runs = {load: partial(load_extract, warehouse, load, extracts[load.feed], run_at) for load in loads}
-    return [run.result() for run in run_together(warehouse.spark, runs).values()]
+    runs = (partial(load_extract, warehouse, load, extracts[load.feed], run_at) for load in loads)
+    return finish_together(warehouse.spark, runs)
 
 
 def summarize_loads(warehouse: Warehouse, reports: Sequence[LoadReport]) -> DataFrame:
@@ -108,17 +109,16 @@ def summarize_loads(warehouse: Warehouse, reports: Sequence[LoadReport]) -> Data
         .agg(F.lit(report.table_name).alias("table_name"), F.count("*").alias("rows_stored"))
         for report in reports
     )
+    marks = warehouse.marks.read().select("table_name", F.col("watermark_value").alias("new_mark"))
     return (
         local_frame(warehouse.spark, map(astuple, reports), schema)
         .join(reduce(DataFrame.unionByName, counts), "table_name")
-        .join(warehouse.marks.read().withColumnRenamed("watermark_value", "new_mark"), "table_name", "left")
+        .join(marks, "table_name", "left")
         .select("table_name", "rows_extracted", "rows_updated", "rows_inserted", "rows_stored", "advanced", "new_mark")
     )
 
 
-def land_snapshot(
-    warehouse: Warehouse, source: ShopSource, loads: Sequence[TableLoad] = DATABASE_LOADS
-) -> DataFrame:
+def land_snapshot(warehouse: Warehouse, source: ShopSource, loads: Sequence[TableLoad] = DATABASE_LOADS) -> DataFrame:
     """Extract the tables from their marks on into the ``landing`` layer, without loading them.
 
     The table ``landing.snapshot`` is written last and returned: per table, the version of its landing table
@@ -130,15 +130,14 @@ def land_snapshot(
 
     def land(load: TableLoad) -> tuple:
         table = warehouse.table(load.table.replace("raw.", "landing."))
-        extent = Extent.of(table.overwrite(extracts[load.feed]), [load.mark_column])
-        marks = (increments[load].since, extent.greatest[load.mark_column])
+        landed = Batch.in_place(table.overwrite(extracts[load.feed]), [load.mark_column])
+        marks = (increments[load].since, landed.greatest(load.mark_column))
         texts = (None if mark is None else format_mark(mark) for mark in marks)
-        return load.table, table.current().number, extent.rows, *texts
+        return load.table, table.current().number, landed.size, *texts
 
-    landed = run_together(warehouse.spark, {load: partial(land, load) for load in loads})
+    contents = finish_together(warehouse.spark, (partial(land, load) for load in loads))
     schema = "table_name string, landing_version long, rows_extracted long, from_mark string, to_mark string"
-    contents = local_frame(warehouse.spark, [row.result() for row in landed.values()], schema)
-    return warehouse.table("landing.snapshot").overwrite(contents)
+    return warehouse.table("landing.snapshot").overwrite(local_frame(warehouse.spark, contents, schema).coalesce(1))
 
 
 def load_in_full(table: StoredTable, extract: DataFrame, run_at: datetime, *, replace: bool = False) -> int:
@@ -147,3 +146,8 @@ def load_in_full(table: StoredTable, extract: DataFrame, run_at: datetime, *, re
     rows = (table.overwrite(stamped) if replace else table.append(stamped)).count()
     log.info("%s %d rows in %s", "Replaced the contents with" if replace else "Appended", rows, table.path)
     return rows
+
+
+def load_locations(warehouse: Warehouse, locations: DataFrame, run_at: datetime) -> int:
+    """Replace the list of towns, which is kept by hand and has neither a key nor a mark."""
+    return load_in_full(warehouse.raw("city_locations"), locations, run_at, replace=True)

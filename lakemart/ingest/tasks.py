@@ -1,4 +1,4 @@
-"""The ingestion entry point: the database, campaign and weather tasks against one warehouse."""
+"""The ingestion entry point: the database, campaign, weather and location tasks against one warehouse."""
 
 from __future__ import annotations
 
@@ -12,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.ingest.campaigns import load_campaign_files
-from lakemart.ingest.tables import DATABASE_LOADS, load_database
+from lakemart.ingest.tables import DATABASE_LOADS, load_database, load_locations
 from lakemart.ingest.weather import fetch_plan, load_weather
-from lakemart.session import run_together
+from lakemart.session import finish_together, run_together
 from lakemart.sources.csv_files import unpack_files
 from lakemart.sources.database import ShopSource, shop_source
 from lakemart.sources.tables import read_table
 from lakemart.sources.weather_answers import fetch_answers
-from lakemart.storage.marks import find_mark
+from lakemart.storage.marks import MarkEntry, mark_entries
 from lakemart.storage.warehouse import INGESTED_AT, RAW_TABLES, Warehouse
 
 log = logging.getLogger(__name__)
 
-TASKS = ("database", "campaigns", "weather")
+TASKS = ("database", "campaigns", "weather", "locations")
 
 
 @dataclass(frozen=True)
@@ -39,6 +39,10 @@ class Feeds:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def mark(self, table: str) -> MarkEntry | None:
+        """A table's mark in the data folder's own control table."""
+        return mark_entries(self.table("load_marks")).get(table)
+
     def shop(self) -> ShopSource:
         return shop_source(self.spark, self.data_dir)
 
@@ -58,6 +62,12 @@ class IngestReport:
     reports: Mapping[str, object]
     errors: Mapping[str, Exception]
 
+    @property
+    def succeeded(self) -> bool:
+        """Whether no task failed and none refused its batch."""
+        campaigns = self.reports.get("campaigns")
+        return not self.errors and not (campaigns and campaigns.bad_budgets)
+
     def raise_errors(self) -> None:
         if self.errors:
             raise ExceptionGroup(f"failed to load: {', '.join(self.errors)}", list(self.errors.values()))
@@ -75,6 +85,7 @@ def ingest_actions(warehouse: Warehouse, feeds: Feeds, run_at: datetime) -> dict
         "database": lambda: load_database(warehouse, feeds.shop(), run_at),
         "campaigns": lambda: load_campaign_files(warehouse, feeds.campaign_folder(), run_at),
         "weather": lambda: load_weather(warehouse, feeds.shop(), feeds.weather_responses, run_at),
+        "locations": lambda: load_locations(warehouse, feeds.table("city_locations"), run_at),
     }
 
 
@@ -99,20 +110,18 @@ def adopt(warehouse: Warehouse, feeds: Feeds, only: Collection[str] | None = Non
     marks = feeds.table("load_marks")
     if only is not None:
         marks = marks.where(F.col("table_name").isin([RAW_TABLES[feed] for feed in only]))
-    copies = {feed: partial(_adopt_table, warehouse, feeds, marks, feed) for feed in only or RAW_TABLES}
-    for copy in run_together(warehouse.spark, copies).values():
-        copy.result()
+    entries = mark_entries(marks)
+    adopt_table = partial(_adopt_table, warehouse, feeds, entries)
+    finish_together(warehouse.spark, (partial(adopt_table, feed) for feed in only or RAW_TABLES))
     warehouse.marks.table.overwrite(marks)
     return warehouse
 
 
-def _adopt_table(warehouse: Warehouse, feeds: Feeds, marks: DataFrame, feed: str) -> None:
+def _adopt_table(warehouse: Warehouse, feeds: Feeds, entries: Mapping[str, MarkEntry], feed: str) -> None:
     load = next((load for load in DATABASE_LOADS if load.feed == feed), None)
+    entry = entries.get(RAW_TABLES[feed])
     if load is None:
         warehouse.raw(feed).overwrite(feeds.table(feed))
-        return
-    entry = find_mark(marks, load.table)
-    mark = entry and load.parse_mark(entry.text)
-    if mark is not None:
+    elif entry and (mark := load.parse_mark(entry.text)) is not None:
         loaded = feeds.table(feed).where(F.col(load.mark_column) <= F.lit(mark))
         warehouse.raw(feed).overwrite(loaded.withColumn(INGESTED_AT, F.lit(entry.completed_at)))

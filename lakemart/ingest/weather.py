@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import Calendar, utc_date
+from lakemart.operators.batch import Batch
 from lakemart.operators.groups import keep_last
-from lakemart.operators.merge import Extent, merge_into
+from lakemart.operators.merge import merge_into
+from lakemart.operators.partitioning import spread
 from lakemart.sources.database import Increment, ShopSource
 from lakemart.sources.tables import WEATHER_MEASURES
 from lakemart.sources.weather_answers import hourly_readings, parse_answers, unreadable_answers
@@ -32,6 +34,8 @@ ResponseSource = Callable[[DataFrame], DataFrame]
 
 @dataclass
 class WeatherLoadReport:
+    """What one run did. Without ``days`` there was no new order with a date, and nothing changed."""
+
     days: Calendar | None = None
     responses_unreadable: int = 0
     readings_merged: int = 0
@@ -55,15 +59,14 @@ def order_window(orders: DataFrame) -> DataFrame:
 
 def fetch_plan(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """The requests that the orders call for: their range of days for each located city, or none."""
-    window = F.col("window")
     places = locations.select("city", "latitude", "longitude").distinct()
-    located = places.where(F.col("city").isNotNull() & F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    located = places.where(F.isnotnull("city") & F.isnotnull("latitude") & F.isnotnull("longitude"))
     requests = located.withColumn("window", order_window(orders).select(F.struct("*")).scalar())
-    return requests.where(window["start_date"].isNotNull()).select(
+    return requests.where(F.isnotnull("window.start_date")).select(
         *places.columns,
-        window["start_date"].cast("string").alias("start_date"),
-        window["end_date"].cast("string").alias("end_date"),
-        window["max_order_id"].alias("max_order_id"),
+        F.col("window.start_date").cast("string").alias("start_date"),
+        F.col("window.end_date").cast("string").alias("end_date"),
+        "window.max_order_id",
     )
 
 
@@ -72,14 +75,13 @@ def read_responses(warehouse: Warehouse, responses: DataFrame) -> tuple[DataFram
 
     Those are recorded with their problem in the warehouse's quarantine, once each.
     """
-    answers = materialize(parse_answers(responses))
-    unreadable = unreadable_answers(answers)
-    extent = Extent.of(unreadable, ["response_id"])
-    if extent.rows:
+    answers = materialize(parse_answers(spread(responses)))
+    unreadable = Batch.in_place(unreadable_answers(answers), ["response_id"])
+    if unreadable.size:
         quarantine = warehouse.table(UNREADABLE_RESPONSES)
-        merge_into(quarantine, unreadable, ["response_id"], extent=extent)
-        log.warning("%d weather response(s) could not be read; see %s", extent.rows, quarantine.path)
-    return hourly_readings(answers), extent.rows
+        merge_into(quarantine, unreadable, ["response_id"])
+        log.warning("%d weather response(s) could not be read; see %s", unreadable.size, quarantine.path)
+    return hourly_readings(answers), unreadable.size
 
 
 def newest_readings(readings: DataFrame) -> DataFrame:
@@ -99,11 +101,10 @@ def load_weather(
     days = Calendar(window.start_date, window.end_date)
     readings, unreadable = read_responses(warehouse, responses_for(orders))
     wanted = readings.where(days.contains("observed_at"))
-    batch = materialize(newest_readings(wanted).select(*READING_KEY, *WEATHER_MEASURES))
-    extent = Extent.of(batch, READING_KEY)
-    report = WeatherLoadReport(days, unreadable, extent.rows)
-    if extent.rows:
-        merge_into(warehouse.raw("weather_hours"), batch, READING_KEY, defaults={INGESTED_AT: run_at}, extent=extent)
+    batch = Batch.staged(newest_readings(wanted).select(*READING_KEY, *WEATHER_MEASURES), READING_KEY)
+    report = WeatherLoadReport(days, unreadable, batch.size)
+    if batch.size:
+        merge_into(warehouse.raw("weather_hours"), batch, READING_KEY, defaults={INGESTED_AT: run_at})
         report.advanced = warehouse.marks.advance(WEATHER_TABLE, parse_id_mark, window.max_order_id, run_at)
     log.info("%s", report)
     return report

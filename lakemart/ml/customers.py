@@ -7,12 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import DAY, micros
-from lakemart.ml.features import feature_vector
+from lakemart.ml.features import feature_vector, linear_score
 from lakemart.storage.scratch import materialize
 
 # A customer's orders are counted several times over, fading with each of these half-lives.
@@ -30,8 +29,8 @@ def repeat_purchase_odds(orders: DataFrame, cutoff: datetime, horizon: timedelta
     customers, returned = training.agg(F.count("*"), F.count_if("ordered_again")).first()
     if 0 < returned < customers:
         labelled = training.withColumn("label", F.col("ordered_again").cast("double"))
-        current = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(labelled).transform(current)
-        probability = vector_to_array("probability")[1]
+        model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(labelled)
+        probability = 1 / (1 + F.exp(-linear_score(model)))
     else:
         probability = F.lit((returned + 1) / (customers + 2))
     return current.select("customer_id", "ordered_again", probability.alias("probability"))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from lakemart.analytics.city_days import CITY_DAY, city_day_conditions
 from lakemart.functions.dates import DAY, Calendar, utc_date
-from lakemart.ml.features import feature_vector, weather_features, weekday_indicators
+from lakemart.ml.features import feature_vector, linear_score, weather_features, weekday_indicators
+from lakemart.operators.partitioning import fan_out
+from lakemart.operators.timeseries import sum_of_days_before
 from lakemart.storage.scratch import materialize
 
 # A city's level is its mean demand over at least this many known days, in whole weeks.
@@ -37,26 +39,29 @@ def forecast_demand(
     panel = city_day_conditions(stores, weather, campaigns, days).join(demand, CITY_DAY, "left").fillna({"actual": 0})
 
     is_known = F.col("date_day") <= learning.last_day
-    city = Window.partitionBy("city")
-    recent_days = city.orderBy("date_day").rowsBetween(-(LEVEL_DAYS + horizon_days), -1)
-
-    def recent_mean(value: Column) -> Column:
-        return F.avg(F.when(is_known, value)).over(recent_days)
-
-    ceiling = 2 * F.percentile(F.when(is_known, F.col("actual")), SPIKE_QUANTILE).over(city) + 1
-    conditions = [*weather_features(), F.log1p("campaign_count")]
-    features = [*weekday_indicators(), *(condition - recent_mean(condition) for condition in conditions)]
-    examples = materialize(
-        panel.withColumn("usual", F.least("actual", ceiling))
-        .withColumn("level", F.zeroifnull(recent_mean(F.col("usual"))))
-        .select(*CITY_DAY, "actual", "level", F.try_divide("usual", "level").alias("label"), feature_vector(features).alias("features"))
-    )
+    is_example = is_known & (F.col("level") > 0) & (F.col("date_day") >= learning.first_day + 7 * DAY)
+    rows = materialize(_with_features(fan_out(panel, "city"), is_known, LEVEL_DAYS + horizon_days))
+    examples, factor = rows.where(is_example), F.lit(1.0)
+    if not examples.isEmpty():
+        factor = linear_score(LinearRegression(weightCol="level", regParam=0.001, solver="normal").fit(examples))
+    predicted = F.col("level") * F.greatest(factor, F.lit(0.0))
+    return rows.where(~is_known).select(*CITY_DAY, "actual", predicted.alias("predicted"))
+
+
+def _with_features(panel: DataFrame, is_known: Column, recent_days: int) -> DataFrame:
+    """Each city-day's ``level``, its demand as a multiple of that as ``label``, and its ``features``."""
 
-    has_level = (F.col("level") > 0) & (F.col("date_day") >= learning.first_day + 7 * DAY)
-    training, future = examples.where(is_known & has_level), examples.where(~is_known)
-    if training.isEmpty():
-        scored = future.withColumn("prediction", F.lit(1.0))
-    else:
-        scored = LinearRegression(weightCol="level", regParam=0.001, solver="normal").fit(training).transform(future)
-    predicted = F.col("level") * F.greatest("prediction", F.lit(0.0))
-    return scored.select(*CITY_DAY, "actual", predicted.alias("predicted"))
+    def recent_mean(name: str) -> Column:
+        known = F.when(is_known, F.col(name))
+        sums = (sum_of_days_before(value, "city", recent_days) for value in (known, known.isNotNull().cast("int")))
+        return F.try_divide(*sums)
+
+    ceiling = 2 * F.percentile(F.when(is_known, F.col("actual")), SPIKE_QUANTILE).over(Window.partitionBy("city")) + 1
+    warmth, rain = weather_features()
+    conditions = {"warmth": warmth, "rain": rain, "advertising": F.log1p("campaign_count")}
+    features = [*weekday_indicators(), *(F.col(name) - recent_mean(name) for name in conditions)]
+    return (
+        panel.withColumns({"usual": F.least("actual", ceiling), **conditions})
+        .withColumns({"level": F.zeroifnull(recent_mean("usual")), "features": feature_vector(features)})
+        .select(*CITY_DAY, "actual", "level", F.try_divide("usual", "level").alias("label"), "features")
+    )

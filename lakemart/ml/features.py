@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,9 +18,25 @@ def feature_vector(features: Iterable[Column]) -> Column:
     return array_to_vector(F.array(*(F.zeroifnull(feature.cast("double")) for feature in features)))
 
 
+def linear_score(model: LinearRegressionModel | LogisticRegressionModel) -> Column:
+    """A fitted model's intercept plus its weighted ``features``.
+
+    Unlike ``transform``, this ships no model to the tasks, which Spark 4.1 fails to do in a session that has
+    observed metrics.
+    """
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda value, weight: value * weight)
+    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+
+
 def weekday_indicators() -> list[Column]:
     """One indicator per weekday of ``date_day`` but Sunday, which the intercept stands for."""
-    return [(F.dayofweek("date_day") == weekday).cast("double") for weekday in range(2, 8)]
+    return [F.expr(f"double(dayofweek(date_day) = {weekday})") for weekday in range(2, 8)]
+
+
+def month_indicators() -> list[Column]:
+    """One indicator per month of ``date_day`` but January, which the intercept stands for."""
+    return [F.expr(f"double(month(date_day) = {month})") for month in range(2, 13)]
 
 
 def weather_features() -> list[Column]:

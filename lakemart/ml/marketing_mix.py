@@ -8,169 +8,186 @@ Effects", 2017), fitted by least squares on a panel of cities and days:
 A channel's response is its spend, carried over into the following days and then saturated, so that each
 further unit is worth less. Every term is measured against its mean in the city, so it proves nothing that
 large cities both sell and spend much.
+
+Each city, which is one row per day of the calendar, is reduced to cross products in a task. Their sum has a size
+that is fixed by the model, and is all that it takes to fit every candidate shape.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from itertools import product
 
 import numpy as np
-from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.analytics.campaigns import days_in_calendar, duration_days, placed_campaigns
 from lakemart.analytics.city_days import CITY_DAY
 from lakemart.functions.dates import CALENDAR, Calendar
 from lakemart.functions.text import tidy
-from lakemart.ml.features import feature_vector, weather_features, weekday_indicators
+from lakemart.ml.features import month_indicators, weather_features, weekday_indicators
+from lakemart.operators.partitioning import fan_out
 from lakemart.quality.suites import CHANNELS
+from lakemart.session import local_frame
 from lakemart.storage.scratch import materialize
 
 OTHER_CHANNELS = "Other"
-# The shares of a day's advertising that may live on in the next, and for how many days that is followed.
+# The shares of a day's advertising that may live on in the next.
 CARRY_OVERS = (0.0, 0.4, 0.7)
-CARRY_OVER_DAYS = 14
 # The spend at which a channel may reach half of its greatest effect, in multiples of its usual spend.
 HALF_SATURATIONS = (0.25, 1.0, 4.0)
 # Days beyond this quantile of a city's revenue are wholesale orders and wrong prices, not advertising.
 SPIKE_QUANTILE = 0.98
 
+_CONTRIBUTIONS = (
+    "channel string, spend double, added_revenue double, standard_error double, revenue_per_spend double,"
+    " marginal_revenue_per_spend double, carry_over double, half_saturation double"
+)
+
 
 @dataclass(frozen=True)
 class Shape:
+    """How spend turns into a response."""
+
     carry_over: float
     half_saturation: float
 
-    def response(self, channel: int) -> Column:
-        pressure = F.col(f"pressure_{channel}")[CARRY_OVERS.index(self.carry_over)]
+    def response(self, spend: np.ndarray) -> np.ndarray:
+        """From 0 to 1 for each day and channel, given the spend in multiples of the channel's usual one."""
+        from_nothing = pd.DataFrame(np.vstack([np.zeros_like(spend[:1]), spend]))
+        pressure = from_nothing.ewm(alpha=1 - self.carry_over, adjust=False).mean().to_numpy()[1:]
         return pressure / (pressure + self.half_saturation)
 
 
+SHAPES = tuple(Shape(*choice) for choice in product(CARRY_OVERS, HALF_SATURATIONS))
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Sums over trading city-days, as flat arrays. A city weighs as much as its mean revenue.
+
+    The terms of the cross products are every shape's responses, the controls, and last the revenue. An effect
+    times its response's ``exposure`` is the revenue that it added, and times ``marginal_exposure`` the revenue
+    that as much spend again would add at the present slope.
+    """
+
+    cross_products: np.ndarray
+    exposure: np.ndarray
+    marginal_exposure: np.ndarray
+    spend: np.ndarray
+    degrees_of_freedom: np.ndarray
+
+
 @dataclass(frozen=True)
 class Fit:
+    """One shape's effects, by channel. ``responses`` are the positions of its terms in the moments."""
+
     shape: Shape
+    responses: range
     effects: np.ndarray
     standard_errors: np.ndarray
     unexplained: float
 
 
-SHAPES = tuple(Shape(*choice) for choice in product(CARRY_OVERS, HALF_SATURATIONS))
-
-
 def channel_contributions(
     city_days: DataFrame, campaigns: DataFrame, calendar: Calendar = CALENDAR, channels: Sequence[str] = CHANNELS
 ) -> DataFrame:
     """For each channel with spend: the revenue it added, and what its next unit of spend would return.
 
-    ``city_days`` is the city-day mart. Spark reduces the panel to one covariance matrix over the responses
-    of all candidate shapes, whose size is fixed by the model; the best-fitting shape is picked from that.
+    ``city_days`` is the city-day mart. ``carry_over`` and ``half_saturation`` are the shape that fitted best.
     """
-    names = [*channels, OTHER_CHANNELS]
-    panel = materialize(_panel(city_days, _daily_spend(campaigns, calendar, channels), len(names)))
-    fit = _best_fit(panel, len(names))
-
-    def contribution(channel: int) -> Column:
-        response = fit.shape.response(channel)
-        exposure = F.sum(F.col("mean_revenue") * response)
-        marginal_exposure = F.sum(F.col("mean_revenue") * response * (1 - response))
-        effect, spend = float(fit.effects[channel]), F.sum(f"spend_{channel}")
-        return F.struct(
-            F.lit(names[channel]).alias("channel"),
-            spend.alias("spend"),
-            (effect * exposure).alias("added_revenue"),
-            (float(fit.standard_errors[channel]) * exposure).alias("standard_error"),
-            F.try_divide(effect * exposure, spend).alias("revenue_per_spend"),
-            F.try_divide(effect * marginal_exposure, spend).alias("marginal_revenue_per_spend"),
-            F.lit(fit.shape.carry_over).alias("carry_over"),
-            F.lit(fit.shape.half_saturation).alias("half_saturation"),
-        )
-
-    totals = panel.agg(F.array(*map(contribution, range(len(names)))).alias("channels"))
-    return totals.select(F.inline("channels")).where(F.col("spend") > 0)
+    spark, names = city_days.sparkSession, [*channels, OTHER_CHANNELS]
+    moments = _moments(materialize(_panel(city_days, _daily_spend(campaigns, calendar, channels))), len(names))
+    if moments is None:
+        return local_frame(spark, [], _CONTRIBUTIONS)
+    fit = min((_fit(moments, number) for number in range(len(SHAPES))), key=lambda found: found.unexplained)
+
+    exposure = moments.exposure[fit.responses]
+    added, errors = fit.effects * exposure, fit.standard_errors * exposure
+    marginal = fit.effects * moments.marginal_exposure[fit.responses]
+    shape = (fit.shape.carry_over, fit.shape.half_saturation)
+    rows = (
+        (names[n], spend, added[n], errors[n], added[n] / spend, marginal[n] / spend, *shape)
+        for n, spend in enumerate(moments.spend)
+        if spend > 0
+    )
+    return local_frame(spark, rows, _CONTRIBUTIONS)
 
 
 def _daily_spend(campaigns: DataFrame, calendar: Calendar, channels: Sequence[str]) -> DataFrame:
-    """``spend_<n>`` per city-day for the n-th channel, each campaign's spend spread evenly over its days."""
+    """Each city-day's ``spend`` as an array by channel, a campaign's being spread evenly over its days."""
     position = F.array_position(F.lit([name.lower() for name in channels]), tidy("channel"))
-    channel = F.when(position > 0, position - 1).otherwise(len(channels))
-    spans = (
-        placed_campaigns(campaigns)
-        .where(F.col("spend") > 0)
-        .groupBy("city", "start_date", "end_date", channel.alias("channel_no"))
-        .agg(F.sum("spend").cast("double").alias("spend"))
-    )
-    days = spans.select("city", "channel_no", (F.col("spend") / duration_days()).alias("spend"), days_in_calendar(calendar))
-    return days.groupBy(CITY_DAY).agg(
-        *(F.sum(F.when(F.col("channel_no") == n, F.col("spend"))).alias(f"spend_{n}") for n in range(len(channels) + 1))
-    )
+    channel = F.when(position > 0, position - 1).otherwise(len(channels)).alias("channel_no")
+    funded = placed_campaigns(campaigns).where(F.col("spend") > 0)
+    spans = funded.groupBy("city", "start_date", "end_date", channel).agg(F.sum("spend").cast("double").alias("spend"))
+    days = spans.withColumn("spend", F.col("spend") / duration_days()).select("*", days_in_calendar(calendar))
+    by_channel = (F.expr(f"sum(if(channel_no = {number}, spend, 0))") for number in range(len(channels) + 1))
+    return days.groupBy(CITY_DAY).agg(F.array(*by_channel).alias("spend"))
 
 
-def _panel(city_days: DataFrame, spend: DataFrame, channel_count: int) -> DataFrame:
-    """The city-days from each city's first sale to its last, with each channel's carried-over pressure."""
+def _panel(city_days: DataFrame, spend: DataFrame) -> DataFrame:
+    """The days of the cities with revenue. ``sales`` is null before a city's first sale and after its last."""
     city = Window.partitionBy("city")
-    day, revenue = F.col("date_day"), F.col("revenue").cast("double")
+    day, revenue = F.col("date_day"), F.greatest(F.col("revenue").cast("double"), F.lit(0.0))
     sale_day = F.when(F.col("order_count") > 0, day)
-    trading = F.when(day.between(F.min(sale_day).over(city), F.max(sale_day).over(city)), F.greatest(revenue, F.lit(0.0)))
+    is_trading = day.between(F.min(sale_day).over(city), F.max(sale_day).over(city))
     ceiling = F.percentile(F.when(revenue > 0, revenue), SPIKE_QUANTILE).over(city)
-    spends = [f"spend_{channel}" for channel in range(channel_count)]
-    days = materialize(
-        city_days.join(spend, CITY_DAY, "left")
-        .fillna(0.0, spends)
-        .withColumn("sales", F.when(trading > ceiling, ceiling).otherwise(trading))
+    controls = F.array(*weekday_indicators(), *month_indicators(), *weather_features())
+    sales = F.when(is_trading, F.least(revenue, ceiling))
+    return (
+        fan_out(city_days.join(spend, CITY_DAY, "left"), "city")
+        .select(*CITY_DAY, "spend", controls.alias("controls"), sales.alias("sales"))
         .withColumn("mean_revenue", F.avg("sales").over(city))
         .where(F.col("mean_revenue") > 0)
     )
 
+
+def _moments(panel: DataFrame, channel_count: int) -> Moments | None:
     # A channel's usual spend is that of the city-days on which it ran, relative to their cities' revenue.
-    usual = days.agg(
-        *(F.try_divide(F.sum(name), F.sum(F.when(F.col(name) > 0, F.col("mean_revenue")))) for name in spends)
-    ).first()
-    timeline = city.orderBy("date_day")
-    today = F.array(*(F.col(name) / F.col("mean_revenue") / (level or 1.0) for name, level in zip(spends, usual)))
-    lagged = days.withColumn("today", today).withColumns(
-        {f"lag_{age}": F.lag("today", age).over(timeline) for age in range(CARRY_OVER_DAYS)}
+    levels = (f"try_divide(sum(spend[{n}]), sum(if(spend[{n}] > 0, mean_revenue, 0)))" for n in range(channel_count))
+    day_count, *usual = panel.selectExpr("count(*)", *levels).first()
+    if not day_count:
+        return None
+    usual_spend = np.array([level or 1.0 for level in usual])
+
+    def reduce_city(days: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame([vars(_city_moments(days.sort_values("date_day"), usual_spend))])
+
+    names = [part.name for part in fields(Moments)]
+    schema = ", ".join(f"{name} array<double>" for name in names)
+    by_city = fan_out(panel, "city").groupBy("city").applyInPandas(reduce_city, schema)
+    totals = by_city.agg(*(Summarizer.sum(array_to_vector(F.col(name))) for name in names)).first()
+    return Moments(*(total.toArray() for total in totals))
+
+
+def _city_moments(days: pd.DataFrame, usual_spend: np.ndarray) -> Moments:
+    weight, trading = days["mean_revenue"].iloc[0], days["sales"].notna().to_numpy()
+    spend = np.stack([np.zeros_like(usual_spend) if day is None else day for day in days["spend"]])
+    responses = np.hstack([shape.response(spend / weight / usual_spend) for shape in SHAPES])[trading]
+    controls, sales = np.stack(days["controls"])[trading], days["sales"].to_numpy()[trading]
+    terms = np.ma.masked_invalid(np.column_stack([responses, controls, sales / weight]))
+    centred = (terms - terms.mean(axis=0)).filled(0.0)
+    return Moments(
+        cross_products=weight * (centred.T @ centred).ravel(),
+        exposure=weight * responses.sum(axis=0),
+        marginal_exposure=weight * (responses * (1 - responses)).sum(axis=0),
+        spend=spend[trading].sum(axis=0),
+        degrees_of_freedom=np.array([trading.sum() - 1.0]),
     )
 
-    def carried(channel: int, rate: float) -> str:
-        ages = range(CARRY_OVER_DAYS if rate else 1)
-        return " + ".join(f"{(1 - rate) * rate**age}D * coalesce(lag_{age}[{channel}], 0)" for age in ages)
-
-    pressures = {
-        f"pressure_{channel}": F.array(*(F.expr(carried(channel, rate)) for rate in CARRY_OVERS))
-        for channel in range(channel_count)
-    }
-    return lagged.withColumns(pressures).where(F.col("sales").isNotNull()).select(*days.columns, *pressures)
 
-
-def _best_fit(panel: DataFrame, channel_count: int) -> Fit:
-    months = [(F.month("date_day") == month).cast("double") for month in range(2, 13)]
-    controls = [*weekday_indicators(), *months, *weather_features()]
-    responses = [shape.response(channel) for shape in SHAPES for channel in range(channel_count)]
-    covariance, rows = _within_city_covariance(panel, [*responses, *controls, F.col("sales") / F.col("mean_revenue")])
-
-    def fit(number: int, shape: Shape) -> Fit:
-        used = [*range(number * channel_count, (number + 1) * channel_count), *range(len(responses), len(covariance) - 1)]
-        inverse = np.linalg.pinv(covariance[np.ix_(used, used)], rcond=1e-10, hermitian=True)
-        coefficients = inverse @ covariance[used, -1]
-        unexplained = max(covariance[-1, -1] - coefficients @ covariance[used, -1], 0.0)
-        errors = np.sqrt(np.abs(np.diag(inverse)) * unexplained / max(rows - len(used), 1))
-        return Fit(shape, coefficients[:channel_count], errors[:channel_count], unexplained)
-
-    return min((fit(number, shape) for number, shape in enumerate(SHAPES)), key=lambda found: found.unexplained)
-
-
-def _within_city_covariance(panel: DataFrame, terms: Sequence[Column]) -> tuple[np.ndarray, int]:
-    """The covariance of the terms around their city means, and the row count. Cities weigh by revenue."""
-    named = panel.select("city", "mean_revenue", *(term.alias(f"term_{n}") for n, term in enumerate(terms)))
-    city = Window.partitionBy("city")
-    centred = ((F.col(name) - F.avg(name).over(city)) * F.sqrt("mean_revenue") for name in named.columns[2:])
-    vectors = materialize(named.select(feature_vector(centred).alias("terms")))
-    rows = vectors.count()
-    if rows < 2:
-        return np.zeros((len(terms), len(terms))), rows
-    spread = vectors.agg(Summarizer.std(F.col("terms"))).first()[0].toArray()
-    correlation = np.nan_to_num(Correlation.corr(vectors, "terms").first()[0].toArray())
-    return correlation * np.outer(spread, spread), rows
+def _fit(moments: Moments, shape_number: int) -> Fit:
+    size, channel_count = round(len(moments.cross_products) ** 0.5), len(moments.spend)
+    products = moments.cross_products.reshape(size, size)
+    responses = range(shape_number * channel_count, (shape_number + 1) * channel_count)
+    used = [*responses, *range(len(moments.exposure), size - 1)]
+    inverse = np.linalg.pinv(products[np.ix_(used, used)], rcond=1e-10, hermitian=True)
+    coefficients = inverse @ products[used, -1]
+    unexplained = max(products[-1, -1] - coefficients @ products[used, -1], 0.0)
+    errors = np.sqrt(np.abs(np.diag(inverse)) * unexplained / max(moments.degrees_of_freedom[0] - len(used), 1))
+    return Fit(SHAPES[shape_number], responses, coefficients[:channel_count], errors[:channel_count], unexplained)

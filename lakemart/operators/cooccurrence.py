@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.operators.groups import per_key
+from lakemart.operators.partitioning import fan_out
 from lakemart.operators.running import top_per_group
 from lakemart.storage.scratch import materialize
 
@@ -110,9 +111,7 @@ def _pairs_of_tiles(members: DataFrame, aside: DataFrame, tile_size: int) -> Dat
     )
     every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
     visits = tiles.where(F.size("active") > 0).select("basket", F.col("active").alias("visitors"), every_tile)
-    # A visit is few bytes but much work, so the partition count is fixed and not left to adaptive coalescing.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    met = visits.repartition(tasks, "basket", "tile").join(tiles, ["basket", "tile"])
+    met = fan_out(visits, "basket", "tile").join(tiles, ["basket", "tile"])
     partners = F.concat(F.filter("active", lambda item: item > F.col("visitor")), F.col("passive"))
     pairs = met.withColumn("visitor", F.explode("visitors")).select("visitor", F.explode(partners).alias("host"))
     return pairs.select(F.least("visitor", "host").alias("item_a"), F.greatest("visitor", "host").alias("item_b"))

@@ -1,29 +1,27 @@
-"""SQL's MERGE for DataFrames and stored tables.
+"""SQL's MERGE for stored tables.
 
 Keys match by ``=``, so a null key matches nothing. A matched row changes only in the columns that the batch
-carries, an unmatched batch row is inserted, and nothing is deleted. A stored table is rewritten only in the
-files that hold a matching key, so the cost of a merge follows the batch and not the table.
+carries, an unmatched batch row is inserted, and nothing is deleted.
+
+A merge makes two passes. The first reads only the table's keys, in the range of the batch, to find the files that
+hold a match. The second rewrites those files. While the batch is small enough to broadcast, neither pass shuffles
+the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
-from functools import reduce
-from operator import and_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakemart.operators.batch import Batch
 from lakemart.operators.groups import per_key
 from lakemart.storage.table import Notes, StoredTable, Version, file_of_row
 
-# Gives a matched row's new value for a column name.
-MatchRule = Callable[[str], Column]
-
 _INCOMING = "_incoming"
 
 
@@ -31,112 +29,71 @@ class MergeConflict(ValueError):
     """Several batch rows match one stored row, so there is no telling which should win."""
 
 
-def take_incoming(column: str) -> Column:
-    """The batch's value wins, even if it is null."""
-    return F.col(_INCOMING)[column]
-
-
-def add_incoming(column: str) -> Column:
-    """The batch's value is added to the stored one."""
-    return F.col(column) + take_incoming(column)
-
-
-def take_newer(*version: str) -> MatchRule:
-    """The batch's values win only if its ``version`` columns are greater, with nulls lowest."""
-    is_newer = F.struct(*(take_incoming(name).alias(name) for name in version)) > F.struct(*version)
-    return lambda column: F.when(is_newer, take_incoming(column)).otherwise(F.col(column))
-
-
 @dataclass(frozen=True)
-class Extent:
-    """A batch's row count, and the least and greatest value of some of its columns."""
-
-    rows: int
-    least: Mapping[str, Any]
-    greatest: Mapping[str, Any]
-
-    @classmethod
-    def of(cls, batch: DataFrame, columns: Sequence[str]) -> Extent:
-        names = list(dict.fromkeys(columns))
-        bounds = (F.struct(*(extreme(name).alias(name) for name in names)) for extreme in (F.min, F.max))
-        rows, *ends = batch.agg(F.count("*"), *bounds).first()
-        return cls(rows, *({name: _aware(end[name]) for name in names} for end in ends))
-
-    def covers(self, columns: Sequence[str]) -> Column:
-        """A filter on constants, which lets Parquet skip the row groups that lie outside the batch."""
-        return reduce(and_, (F.col(name).between(self.least[name], self.greatest[name]) for name in columns))
-
-
-def merge(
-    target: DataFrame,
-    batch: DataFrame,
-    keys: Sequence[str],
-    *,
-    on_match: MatchRule = take_incoming,
-    defaults: Mapping[str, Any] | None = None,
-) -> DataFrame:
-    """The target after the merge. A batch key that matches the target must occur once.
+class OnMatch:
+    """What becomes of a matched row. By default the batch's values win, even if they are null.
 
-    Inserted rows fill the columns that the batch lacks from ``defaults``, or with null.
+    With ``if_newer`` they win only if the batch row is greater in those columns, nulls being lowest. With ``add``
+    they are added to the stored ones.
     """
-    values = [column for column in batch.columns if column not in keys]
-    unmatched = batch.join(per_key(target, keys), list(keys), "left_anti")
-    inserted = _as_new_rows(unmatched, target.schema, defaults)
-    if not values:
-        return target.unionByName(inserted)
 
-    paired = target.join(batch.select(*keys, F.struct(*values).alias(_INCOMING)), list(keys), "left")
-    matched = F.col(_INCOMING).isNotNull()
-    changes = {column: F.when(matched, on_match(column)).otherwise(F.col(column)) for column in values}
-    return paired.withColumns(changes).select(target.columns).unionByName(inserted)
+    if_newer: tuple[str, ...] = ()
+    add: bool = False
+
+    def changes(self, columns: Sequence[str]) -> dict[str, Column]:
+        """The new value of each column, for stored rows that are joined to the batch."""
+        applies = F.isnotnull(_INCOMING)
+        if self.if_newer:
+            applies &= F.struct(*map(_incoming, self.if_newer)) > F.struct(*self.if_newer)
+        values = {name: F.col(name) + _incoming(name) if self.add else _incoming(name) for name in columns}
+        return {name: F.when(applies, value).otherwise(F.col(name)) for name, value in values.items()}
 
 
 def merge_into(
     table: StoredTable,
-    batch: DataFrame,
+    batch: Batch | DataFrame,
     keys: Sequence[str],
     *,
-    on_match: MatchRule = take_incoming,
+    on_match: OnMatch = OnMatch(),
     defaults: Mapping[str, Any] | None = None,
     notes: Notes | None = None,
-    extent: Extent | None = None,
 ) -> int:
     """Merge a batch into a stored table and return how many stored rows it matched.
 
-    An empty batch writes nothing, and a :class:`MergeConflict` is raised before anything is written. The
-    batch is read several times: materialize one that is costly to compute or could change in between. A
-    caller that has measured the batch's keys already passes the ``extent``.
+    Inserted rows fill the columns that the batch lacks from ``defaults``, or with null. An empty batch writes
+    nothing, and a :class:`MergeConflict` is raised before the table is written to. A plain DataFrame is staged
+    first; a :class:`Batch` must have been measured on the keys.
     """
-    extent = extent or Extent.of(batch, keys)
-    if not extent.rows:
+    keys = list(keys)
+    batch = batch if isinstance(batch, Batch) else Batch.staged(batch, keys)
+    if not batch.size:
         return 0
     base = table.current()
-    hits = _hits_by_file(table, base, batch, keys, extent)
-    if any(hit.most_copies > 1 for hit in hits):
-        raise MergeConflict(f"several batch rows match one row of {table.path} on {', '.join(keys)}")
-
-    files = [hit.file for hit in hits]
-    if not files:
-        rows = _as_new_rows(batch, base.schema or batch.schema, defaults)
-    elif set(batch.columns) == set(keys):
-        unmatched = batch.join(per_key(table.read(base, files), keys), list(keys), "left_anti")
-        rows, files = _as_new_rows(unmatched, base.schema, defaults), []
-    else:
-        rows = merge(table.read(base, files), batch, keys, on_match=on_match, defaults=defaults)
+    rows = _as_new_rows(batch.rows, base.schema or batch.rows.schema, defaults)
+    matched, files = _find_matches(table, base, batch, keys) if base.paths else (0, [])
+    if matched:
+        stored = table.read(base, files)
+        known = stored.join(batch.rows, keys, "left_semi")
+        rows = rows.join(per_key(known, keys), keys, "left_anti")
+        if set(batch.rows.columns) == set(keys):
+            files = []
+        else:
+            rows = _updated(stored, batch.rows, keys, on_match).unionByName(rows)
     table.rewrite(base, files, rows, notes)
-    return sum(hit.matched for hit in hits)
-
-
-def replace_groups(table: StoredTable, groups: DataFrame, rows: DataFrame, notes: Notes | None = None) -> None:
-    """In one step, delete the stored rows whose key is among ``groups`` and insert ``rows``.
-
-    The key is all the columns of ``groups``.
-    """
-    base, keys = table.current(), groups.columns
-    hits = _hits_by_file(table, base, groups, keys, Extent.of(groups, keys)) if base.paths else []
-    files = [hit.file for hit in hits]
+    return matched
+
+
+def replace_groups(
+    table: StoredTable, groups: Batch, keys: Sequence[str], rows: DataFrame, notes: Notes | None = None
+) -> None:
+    """In one step, delete the stored rows whose ``keys`` occur in ``groups`` and insert ``rows``."""
+    base, keys, files = table.current(), list(keys), []
+    outdated = per_key(groups.rows, keys)
+    if base.paths:
+        hits = _stored_keys(table, base, groups, keys).join(outdated, keys, "left_semi")
+        files = hits.agg(F.collect_set("_file")).first()[0]
     if files:
-        rows = table.read(base, files).join(per_key(groups, keys), keys, "left_anti").unionByName(rows)
+        rows = table.read(base, files).join(outdated, keys, "left_anti").unionByName(rows)
     table.rewrite(base, files, rows, notes)
 
 
@@ -146,37 +103,41 @@ def repeated_keys(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> D
     ``batch_rows`` counts the key's rows and ``versions`` the different ones. ``outcome`` is ``conflict``
     if the target has the key, which refuses the merge, and otherwise ``double_insert``.
     """
+    keys = list(keys)
     versions = batch.groupBy(batch.columns).agg(F.count("*").alias("_copies"))
-    repeated = (
-        versions.groupBy(*keys)
-        .agg(F.sum("_copies").alias("batch_rows"), F.count("*").alias("versions"))
-        .where(F.col("batch_rows") > 1)
-    )
-    stored = target.join(repeated, list(keys), "left_semi").select(*keys).distinct()
-    return repeated.join(stored.withColumn("outcome", F.lit("conflict")), list(keys), "left").fillna(
-        {"outcome": "double_insert"}
-    )
-
-
-def _hits_by_file(table: StoredTable, base: Version, batch: DataFrame, keys: Sequence[str], extent: Extent):
-    """One row for each stored file that holds a key of the batch. Only the key columns are scanned."""
-    if not base.paths:
-        return []
-    stored = table.read(base).where(extent.covers(keys)).select(*keys, file_of_row().alias("_file"))
-    copies = per_key(batch, keys, F.count("*").alias("_copies"))
-    by_file = stored.join(copies, list(keys)).groupBy(F.col("_file").alias("file"))
-    return by_file.agg(F.count("*").alias("matched"), F.max("_copies").alias("most_copies")).collect()
+    counted = versions.groupBy(keys).agg(F.sum("_copies").alias("batch_rows"), F.count("*").alias("versions"))
+    repeated = counted.where(F.col("batch_rows") > 1)
+    conflicts = target.join(repeated, keys, "left_semi").select(*keys, F.lit("conflict").alias("outcome")).distinct()
+    return repeated.join(conflicts, keys, "left").fillna({"outcome": "double_insert"})
+
+
+def _find_matches(table: StoredTable, base: Version, batch: Batch, keys: list[str]) -> tuple[int, list[str]]:
+    """How many stored rows the batch matches, and the files that hold them."""
+    copies = per_key(batch.rows, keys, F.count("*").alias("_copies"))
+    matches = _stored_keys(table, base, batch, keys).join(copies, keys)
+    matched, files, most_copies = matches.agg(F.count("*"), F.collect_set("_file"), F.max("_copies")).first()
+    if matched and most_copies > 1:
+        raise MergeConflict(f"several batch rows match one row of {table.path} on {', '.join(keys)}")
+    return matched, files
+
+
+def _stored_keys(table: StoredTable, base: Version, batch: Batch, keys: list[str]) -> DataFrame:
+    return table.read(base).where(batch.covers(*keys)).select(*keys, file_of_row().alias("_file"))
+
+
+def _updated(stored: DataFrame, batch: DataFrame, keys: list[str], on_match: OnMatch) -> DataFrame:
+    values = [name for name in batch.columns if name not in keys]
+    paired = stored.join(batch.select(*keys, F.struct(*values).alias(_INCOMING)), keys, "left")
+    return paired.withColumns(on_match.changes(values)).drop(_INCOMING)
+
+
+def _incoming(column: str) -> Column:
+    return F.col(f"{_INCOMING}.{column}")
 
 
 def _as_new_rows(batch: DataFrame, schema: StructType, defaults: Mapping[str, Any] | None) -> DataFrame:
-    unknown = [column for column in batch.columns if column not in schema.names]
-    if unknown:
+    if unknown := [name for name in batch.columns if name not in schema.names]:
         raise ValueError(f"the target has no column(s) {', '.join(unknown)}")
     absent = (column for column in schema if column.name not in batch.columns)
     filled = {column.name: F.lit((defaults or {}).get(column.name)).cast(column.dataType) for column in absent}
-    return batch.withColumns(filled).select(schema.names)
-
-
-def _aware(value: Any) -> Any:
-    """Spark hands out timestamps in the machine's zone, without saying so."""
-    return value.astimezone(UTC) if isinstance(value, datetime) else value
+    return batch.withColumns(filled)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.dates import Calendar
 from lakemart.operators.groups import per_key
+from lakemart.operators.partitioning import fan_out
 
 BUCKET_DAYS = 16
 
@@ -29,7 +30,7 @@ def aggregate_over_spans(spans: DataFrame, daily: DataFrame, key: str, *aggregat
         .where(first <= last)
         .select(*span, F.explode(F.sequence(_bucket(first), _bucket(last))).alias("_bucket"))
     )
-    met = buckets.join(daily.withColumn("_bucket", _bucket(F.col("date_day"))), [key, "_bucket"])
+    met = fan_out(buckets, *span).join(daily.withColumn("_bucket", _bucket(F.col("date_day"))), [key, "_bucket"])
     inside = met.where(F.col("date_day").between(F.col("start_date"), F.col("end_date")))
     return spans.join(per_key(inside, span, *aggregates), span, "left")
 

@@ -16,6 +16,19 @@ from lakemart.functions.dates import micros, time_slot
 _SLOTS_PER_BLOCK = 64
 
 
+def sum_of_days_before(value: Column, key: str, days: int) -> Column:
+    """The sum of a key's daily ``value`` over so many days before each ``date_day``; days without a row add 0.
+
+    It is the difference of two running sums, because Spark would add up a sliding frame anew for every row.
+    """
+    timeline = Window.partitionBy(key).orderBy(F.unix_date("date_day"))
+    until_yesterday, earlier = (
+        F.coalesce(F.sum(value).over(timeline.rangeBetween(Window.unboundedPreceding, -back)), F.lit(0))
+        for back in (1, days + 1)
+    )
+    return until_yesterday - earlier
+
+
 def events_as_spans(events: DataFrame, key: str, at: str, gap: timedelta) -> DataFrame:
     """Reduce events to spans ``(key, first_at, last_at, events)`` that no session boundary can cross."""
     slots = events.groupBy(key, time_slot(at, gap).alias("_slot"))

@@ -17,6 +17,7 @@ from lakemart.plans.sales import Shop
 from lakemart.plans.staging import SOURCES, describe_views, folder_sources, preview, register_staging_views
 from lakemart.plans.star import StarSchema, count_models, model_table
 from lakemart.plans.upkeep import reconcile, refresh_line_facts, store_line_facts
+from lakemart.registry import job
 from lakemart.sources.tables import id_column, read_table, read_tables
 from lakemart.storage.warehouse import Warehouse
 
@@ -30,58 +31,69 @@ KEYED_ENTITIES = {
 }
 
 
+@job
 def staging_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the eight staging views; return their columns and how well each is filled."""
     register_staging_views(folder_sources(spark, data_dir))
     return describe_views(spark)
 
 
+@job
 def dim_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the location dimension, keyed by a hash of the city's name."""
     return _store_model(spark, data_dir, "dim_location")
 
 
+@job
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the customer dimension."""
     return _store_model(spark, data_dir, "dim_customers")
 
 
+@job
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the product dimension."""
     return _store_model(spark, data_dir, "dim_products")
 
 
+@job
 def dim_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the store dimension, which keeps stores in unlisted cities."""
     return _store_model(spark, data_dir, "dim_stores")
 
 
+@job
 def dim_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the dimension of the campaigns in listed cities."""
     return _store_model(spark, data_dir, "dim_campaigns")
 
 
+@job
 def dim_date_for_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension for every year that has an order, so that joining to it loses no dated order."""
     return describe_days(days_of_order_years(read_table(spark, data_dir, "shop_orders")))
 
 
+@job
 def fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the order-line facts, with the keys of customer, product, store and day."""
     return _store_model(spark, data_dir, "fct_orders")
 
 
+@job
 def fct_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the hourly weather facts of listed cities."""
     return _store_model(spark, data_dir, "fct_weather")
 
 
+@job
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six dimensions and two facts; return how many rows and things each holds."""
     built = StarSchema(spark).build(Warehouse.fresh(spark), folder_sources(spark, data_dir))
     return count_models(built.raise_errors().tables)
 
 
+@job
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all feeds, build the star schema on them and check it; return rows and failed checks per model."""
     feeds = Feeds(spark, data_dir)
@@ -89,6 +101,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_warehouse(warehouse, feeds, RUN_AT, orders_pulled_at=ORDERS_PULLED_AT).by_model()
 
 
+@job
 def fct_orders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the line facts, then bring only the orders of the later pulls up to date; return the table."""
     shop, table = Shop.from_folder(spark, data_dir), model_table(Warehouse.fresh(spark), "fct_order_lines")
@@ -97,22 +110,26 @@ def fct_orders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+@job
 def fct_orders_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month, the lines and money that the fact table keeps, repeats or drops; the last are quarantined."""
     quarantine = Warehouse.fresh(spark).table("quarantine.order_lines")
     return reconcile(Shop.from_folder(spark, data_dir), read_table(spark, data_dir, "city_locations"), quarantine)
 
 
+@job
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every state of every order with the span of time in which it held."""
     return model_table(Warehouse.fresh(spark), "order_history").overwrite(state_history(_pulls(spark, data_dir)))
 
 
+@job
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders move between each two statuses, and how long that takes."""
     return status_transitions(_pulls(spark, data_dir))
 
 
+@job
 def surrogate_key_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each natural key with its FarmHash fingerprint, to join exports of a warehouse that used those keys."""
     keys = (
@@ -125,6 +142,7 @@ def surrogate_key_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return distinct.withColumn("fingerprint", fingerprint_key("natural_key"))
 
 
+@job
 def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the smallest ids."""
     return preview(read_table(spark, data_dir, "shop_customers"), "customer_id")

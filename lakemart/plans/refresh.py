@@ -45,7 +45,6 @@ def refresh_warehouse(
     With ``orders_pulled_at``, orders come from the folder's pulls, the first made at that time.
     """
     loads = ingest_actions(warehouse, feeds, run_at)
-    loads["locations"] = lambda: warehouse.raw("city_locations").overwrite(feeds.table("city_locations"))
     if orders_pulled_at:
         others = (CUSTOMERS, STORES, PRODUCTS, ORDER_ITEMS_FROM_ZERO)
         loads["database"] = lambda: load_database(warehouse, feeds.shop(), run_at, others)

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.session import run_together
+from lakemart.session import finish_together
 from lakemart.sources.tables import bind_table, require_columns
 from lakemart.storage.warehouse import Warehouse
 
@@ -28,8 +28,8 @@ SOURCES = tuple(STAGING_VIEWS.values())
 
 def folder_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The sources as a data folder holds them, each checked for its declared columns."""
-    bound = run_together(spark, {name: partial(bind_table, spark, data_dir, name) for name in SOURCES})
-    return {name: source.result() for name, source in bound.items()}
+    bound = finish_together(spark, (partial(bind_table, spark, data_dir, name) for name in SOURCES))
+    return dict(zip(SOURCES, bound, strict=True))
 
 
 def warehouse_sources(warehouse: Warehouse) -> dict[str, DataFrame]:

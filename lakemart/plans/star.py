@@ -130,7 +130,9 @@ def model_table(warehouse: Warehouse, name: str) -> StoredTable:
 
 
 def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    return {name: model_table(warehouse, name).read() for name in MODELS}
+    """The models that have been built, by name."""
+    tables = {name: model_table(warehouse, name) for name in MODELS}
+    return {name: table.read() for name, table in tables.items() if table.current().number}
 
 
 def count_models(tables: Mapping[str, DataFrame]) -> DataFrame:

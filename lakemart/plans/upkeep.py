@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.amounts import line_amount, money_sum
 from lakemart.functions.dates import utc_month
+from lakemart.operators.batch import Batch
 from lakemart.operators.groups import per_key
-from lakemart.operators.merge import Extent, replace_groups
+from lakemart.operators.merge import replace_groups
 from lakemart.plans.history import all_pulls, current_versions
 from lakemart.plans.sales import Shop
 from lakemart.storage.scratch import materialize
@@ -18,8 +19,8 @@ from lakemart.storage.table import StoredTable
 
 
 def store_line_facts(table: StoredTable, shop: Shop) -> None:
-    """Write the facts in ranges of order ids. Ids rise with time, so changes then meet in few files."""
-    table.overwrite(shop.line_facts().repartitionByRange("order_id", "order_item_id"))
+    """Write the facts day by day, in files of even size. Recent orders change most, and so lie in few files."""
+    table.overwrite(shop.line_facts().hint("rebalance", "date_key"))
 
 
 def refresh_line_facts(table: StoredTable, shop: Shop, changes: DataFrame) -> None:
@@ -27,13 +28,10 @@ def refresh_line_facts(table: StoredTable, shop: Shop, changes: DataFrame) -> No
 
     ``changes`` holds all pulls since ``shop.orders``. Lines appear, change or vanish as their order does.
     """
-    changed = materialize(changes.select("order_id").distinct())
-    in_reach = Extent.of(changed, ["order_id"]).covers(["order_id"])
-    before = shop.orders.where(in_reach).join(changed, "order_id", "left_semi")
-    affected = replace(
-        shop, orders=current_versions(all_pulls(before, changes)), order_items=shop.order_items.where(in_reach)
-    )
-    replace_groups(table, changed, affected.line_facts())
+    changed = Batch.in_place(changes, ["order_id"])
+    orders = current_versions(all_pulls(changed.narrow(shop.orders, "order_id"), changes))
+    affected = replace(shop, orders=orders, order_items=changed.narrow(shop.order_items, "order_id"))
+    replace_groups(table, changed, ["order_id"], affected.line_facts())
 
 
 def judge_lines(shop: Shop) -> DataFrame:

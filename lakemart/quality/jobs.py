@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from lakemart.quality.checks import AcceptedValues, Check, NotNull, Relationship
 from lakemart.quality.matching import identity_clusters, propose_city_names
 from lakemart.quality.missed_changes import missed_changes
 from lakemart.quality.profile import profile_tables
+from lakemart.registry import job
 from lakemart.sources.tables import SHOP_TABLES, read_table, read_tables
 from lakemart.storage.warehouse import Warehouse
 
@@ -21,53 +21,59 @@ from lakemart.storage.warehouse import Warehouse
 CHECKED_AT = datetime(2026, 12, 20, tzinfo=UTC)
 
 
+@job
 def quality_suite_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures and status of each declared check on the eight sources."""
-    return _run_suite(Warehouse.fresh(spark), "staging", suites.STAGING_CHECKS, _sources(spark, data_dir))
+    return _run_suite(Warehouse.fresh(spark), "staging", _sources(spark, data_dir))
 
 
+@job
 def quality_suite_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures and status of each declared check on the six dimensions."""
     models = _models(spark, data_dir, *{check.table for check in suites.DIMENSION_CHECKS})
-    results = _run_suite(Warehouse.fresh(spark), "dimensions", suites.DIMENSION_CHECKS, models)
-    return results.withColumnRenamed("table_name", "model")
+    return _run_suite(Warehouse.fresh(spark), "dimensions", models).withColumnRenamed("table_name", "model")
 
 
+@job
 def quality_suite_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures and status of each declared check on the two facts, which are stored once for all of them."""
     warehouse = Warehouse.fresh(spark)
     built = StarSchema(spark).build(warehouse, _sources(spark, data_dir), only=["fct_orders", "fct_weather"])
-    results = _run_suite(warehouse, "facts", suites.FACT_CHECKS, built.raise_errors().tables)
-    return results.withColumnRenamed("table_name", "model")
+    return _run_suite(warehouse, "facts", built.raise_errors().tables).withColumnRenamed("table_name", "model")
 
 
+@job
 def quality_suite_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of the six hand-written rules, graded as pass, warn or error."""
     models = _models(spark, data_dir, "dim_campaigns", "dim_customers", "dim_products", "fct_orders")
-    results = _run_suite(Warehouse.fresh(spark), "business_rules", suites.business_checks(CHECKED_AT), models)
-    return results.select("check_name", "failures", "status")
+    return _run_suite(Warehouse.fresh(spark), "business_rules", models).select("check_name", "failures", "status")
 
 
+@job
 def dq_campaign_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns in listed cities that end before they start, overspend or run over 90 days."""
     return rules.broken_campaign_rules(*_models(spark, data_dir, "dim_campaigns").values())
 
 
+@job
 def dq_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products priced over three standard deviations above the mean, the most extreme first."""
     return rules.price_outliers(read_table(spark, data_dir, "shop_products"))
 
 
+@job
 def dq_order_before_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose order is older than the customer's account."""
     return rules.orders_before_customer(*_models(spark, data_dir, "fct_orders", "dim_customers").values())
 
 
+@job
 def dq_orders_in_future(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose order is dated after the orders were pulled."""
     return rules.orders_in_future(*_models(spark, data_dir, "fct_orders").values(), CHECKED_AT)
 
 
+@job
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each missing required value in the tables that have an id to name its row by."""
     with_ids = (*SHOP_TABLES, "marketing_campaigns")
@@ -75,21 +81,25 @@ def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.failing_cells(checks, _sources(spark, data_dir)).select("table_name", "row_id", "column_name")
 
 
+@job
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The emails, names and ids that more than one row holds."""
     return listings.offending_values(suites.SOURCE_UNIQUENESS, _sources(spark, data_dir))
 
 
+@job
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and order lines that refer to a customer, store, order or product that doesn't exist."""
     return listings.orphans(_staging_checks(Relationships), _sources(spark, data_dir))
 
 
+@job
 def dq_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities and channels outside their accepted lists, with how many rows hold each."""
     return listings.offending_values(_staging_checks(AcceptedValues), _sources(spark, data_dir))
 
 
+@job
 def dq_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose quantity, budget, spend or humidity is out of range."""
     reading = ("location", "observed_at")
@@ -97,22 +107,26 @@ def dq_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("table_name", "column_name", "row_id", *reading, "value")
 
 
+@job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, skew and length for every column of the five database tables."""
     return profile_tables(read_tables(spark, data_dir, *SHOP_TABLES))
 
 
+@job
 def orders_missed_by_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The late and undated order changes that the load by high-water mark never takes."""
     return missed_changes(*read_tables(spark, data_dir, "shop_orders", "order_extracts").values())
 
 
+@job
 def city_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """A proposed correction for each city spelling that the joins to locations lose."""
     tables = read_tables(spark, data_dir, "shop_customers", "shop_stores", "marketing_campaigns")
     return propose_city_names(tables.values(), read_table(spark, data_dir, "city_locations"))
 
 
+@job
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account with the cluster of accounts that appear to belong to the same person."""
     return identity_clusters(read_table(spark, data_dir, "shop_customers"))
@@ -131,5 +145,6 @@ def _staging_checks(kind: type[Check]) -> list[Check]:
     return [check for check in suites.STAGING_CHECKS if isinstance(check, kind)]
 
 
-def _run_suite(warehouse: Warehouse, suite: str, checks: Sequence[Check], tables: Tables) -> DataFrame:
-    return warehouse.table(f"checks.{suite}").overwrite(run_checks(warehouse.spark, checks, tables).to_frame())
+def _run_suite(warehouse: Warehouse, suite: str, tables: Tables) -> DataFrame:
+    report = run_checks(warehouse.spark, suites.suite_checks(suite, CHECKED_AT), tables)
+    return warehouse.table(f"checks.{suite}").overwrite(report.to_frame())

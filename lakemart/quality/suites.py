@@ -141,3 +141,12 @@ def business_checks(as_of: datetime | None = None) -> tuple[Check, ...]:
             severity=WARNING,
         ),
     )
+
+
+SUITES = ("staging", "dimensions", "facts", "business_rules")
+
+
+def suite_checks(suite: str, as_of: datetime | None = None) -> tuple[Check, ...]:
+    """The checks of one of the ``SUITES``."""
+    declared = {"staging": STAGING_CHECKS, "dimensions": DIMENSION_CHECKS, "facts": FACT_CHECKS}
+    return business_checks(as_of) if suite == "business_rules" else declared[suite]

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,23 +17,42 @@ from pyspark.sql.types import StructType
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
-# Results don't depend on any of these; they only make the jobs faster or their output easier to read.
-RECOMMENDED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    # Split a hot join key even where that costs a later shuffle.
+# No result depends on a setting in this module. They make the jobs faster or their output easier to read.
+TUNING = {
+    # Split a hot join key early, and even where that costs a later shuffle. An order line takes few bytes, so
+    # Spark's default would leave ten million of them to one task.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The default, INT96, carries no statistics, so filters on time could skip no row group.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "24m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "24m",
+    # The default, INT96, is slow to write and carries no statistics, so filters on time could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Looking up the files of a batch or a table would otherwise take one task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates the planning of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str = "lakemart", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session with the recommended settings, overridden by ``settings``."""
-    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
+    """Start or join a session. ``settings``, and tuning given to ``spark-submit``, win over the library's."""
+    spark = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    _fill_in_tuning(spark)
+    return spark
+
+
+@contextmanager
+def tuned(spark: SparkSession) -> Iterator[None]:
+    """Lend somebody else's session the ``TUNING`` that it doesn't set itself, and take it back afterwards."""
+    lent = _fill_in_tuning(spark)
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -41,14 +62,25 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def run_together(
-    spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]
-) -> dict[Name, Future[Result]]:
+def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result]]) -> dict[Name, Future[Result]]:
     """Submit independent Spark actions side by side and wait for all of them.
 
     One failure doesn't stop the others; it is raised when the result of its future is asked for.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         return {
-            name: pool.submit(inheritable_thread_target(spark)(action)) for name, action in actions.items()
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for name, action in actions.items()
         }
+
+
+def finish_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Like :func:`run_together`, but return the results in order, or raise the first failure once all have ended."""
+    return [outcome.result() for outcome in run_together(spark, dict(enumerate(actions))).values()]
+
+
+def _fill_in_tuning(spark: SparkSession) -> list[str]:
+    unset = [name for name in TUNING if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, TUNING[name])
+    return unset

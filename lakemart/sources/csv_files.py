@@ -5,7 +5,8 @@ it doesn't say where in its file a record stood. Here files are read as lines, e
 paired with its file's header, and Spark's CSV parser splits both.
 
 A file is a header and one record per non-empty line. Quotes are doubled inside quoted fields, backslashes are
-plain text, a byte order mark is ignored and nothing is trimmed.
+plain text, a byte order mark is ignored and nothing is trimmed. Records come as ``file_name``, ``record_no``
+from 1, and the declared columns as text. Empty and absent fields are null; unknown columns are ignored.
 """
 
 from __future__ import annotations
@@ -21,10 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from lakemart.storage.scratch import materialize, scratch_folder
+from lakemart.operators.partitioning import spread
+from lakemart.storage.files import Folder
+from lakemart.storage.scratch import materialize, scratch_path
 
 _CSV_OPTIONS = {"escape": '"'}
-_BYTE_ORDER_MARK = "\\A\ufeff"
+# A byte order mark and empty lines, then the header.
+_HEADER = r"\A\uFEFF?(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+_LINE_END = r"\r?\n|\r\z"
 
 
 def folder_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,15 +52,14 @@ def watch_folder(reader: DataStreamReader, folder: str) -> DataFrame:
     return _with_origin(reader.text(folder, lineSep="\n"))
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn raw lines, still in the order of their scan, into ``file_name, header, record_no, line``.
+def scanned_records(scanned: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records in raw lines that are still in the order of their scan.
 
-    The header is record 0. A large file is read in many splits. Lines are numbered within their split, and
-    each split continues from the line count of those before it, so no file passes through a single task.
+    A large file is read in many splits. Lines are numbered within their split, and each split continues from
+    the line count of those before it, so no file passes through a single task.
     """
     split = ["file_name", "split_start"]
-    text = F.regexp_replace("value", r"\r\z", "")
-    filled = scanned.select(*split, text.alias("line")).where(F.col("line") != "")
+    filled = scanned.select(*split, F.regexp_replace("value", r"\r\z", "").alias("line")).where("line != ''")
     # Splits and their ids depend on how a scan was planned, so both passes must see the same one.
     lines = materialize(filled.withColumn("line_id", F.monotonically_increasing_id()))
 
@@ -67,40 +71,28 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         (F.col("line_id") - lines_before).alias("header_id"),
         F.first("line").over(in_file_order).alias("header"),
     )
-    record_no = (F.col("line_id") - F.col("header_id")).alias("record_no")
-    return lines.join(materialize(starts), split).select("file_name", "header", record_no, "line")
+    starts = materialize(starts)
+    width = _widest_header(starts)
 
+    numbered = lines.join(_with_layout(starts, columns, width), split)
+    records = numbered.withColumn("record_no", F.col("line_id") - F.col("header_id")).where("record_no > 0")
+    return _bind(records, columns, width)
 
-def content_lines(files: DataFrame) -> DataFrame:
-    """The lines of files that a table holds as ``file_name`` and ``content``, as from :func:`number_lines`."""
-    text = F.regexp_replace("content", _BYTE_ORDER_MARK, "")
-    split = files.select("file_name", F.array_remove(F.split(text, r"\r?\n|\r\z"), "").alias("lines"))
-    lines = split.select("file_name", F.get("lines", 0).alias("header"), F.posexplode("lines").alias("index", "line"))
-    return lines.select("file_name", "header", F.col("index").cast("bigint").alias("record_no"), "line")
 
+def content_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records of files that a table holds as ``file_name`` and ``content``."""
+    headed, width = _with_headers(files)
+    lines = F.array_remove(F.split(F.regexp_replace("content", _HEADER, ""), _LINE_END), "")
+    split = _with_layout(headed, columns, width).select("file_name", "layout", lines.alias("lines"))
+    numbered = split.select("file_name", "layout", F.posexplode("lines").alias("index", "line"))
+    return _bind(spread(numbered.withColumn("record_no", F.col("index").cast("bigint") + 1)), columns, width)
 
-def bind_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Split numbered lines into the declared ``columns``, as text, by each file's own header.
-
-    Empty and absent fields are null; unknown columns and surplus fields are ignored. The header stays, as
-    record 0, where a null shows that the file lacks a column.
-    """
-    header_commas = F.max(F.regexp_count("header", F.lit(",")))
-    widest = (lines.where(F.col("record_no") == 0).agg(header_commas).first()[0] or 0) + 1
-    slots = [f"field_{index}" for index in range(widest)]
-    positional = ", ".join(f"{slot} string" for slot in slots)
-    parsed = F.struct(*(F.from_csv(text, positional, _CSV_OPTIONS).alias(text) for text in ("header", "line")))
-    # Spark pushes no filter through a generator, so later filters don't parse the line again.
-    fields = lines.select("file_name", "record_no", F.inline(F.array(parsed)))
-    names, values = (F.array(*(F.col(text)[slot] for slot in slots)) for text in ("header", "line"))
-    arrays = fields.select("file_name", "record_no", names.alias("_names"), values.alias("_values"))
-    bound = (F.get("_values", (F.array_position("_names", name) - 1).cast("int")).alias(name) for name in columns)
-    return arrays.select("file_name", "record_no", *bound)
 
-
-def csv_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per record: ``file_name``, ``record_no`` from 1, and the ``columns`` as text."""
-    return bind_columns(lines, columns).where(F.col("record_no") > 0)
+def missing_column_counts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``files`` without their ``content``, but with how many of the columns each header lacks."""
+    headed, width = _with_headers(files)
+    missing = F.size(F.filter("layout", lambda index: index < 0)).cast("bigint")
+    return _with_layout(headed, columns, width).withColumn("missing_columns", missing).drop("content", "layout")
 
 
 def unpack_files(files: DataFrame) -> str:
@@ -109,14 +101,15 @@ def unpack_files(files: DataFrame) -> str:
     The executors write, and a task that runs twice writes the same files. Characters that would hide a file,
     leave the folder or pass for a compression suffix are percent-encoded, which the readers undo.
     """
-    folder = scratch_folder(files.sparkSession, "drop")
+    spark = files.sparkSession
+    folder = Folder(spark, scratch_path(spark)).new_subfolder("drop")
     # Arrow knows Hadoop's s3a scheme as s3.
     uri = quote(re.sub("^s3a:", "s3:", folder), safe=":/@")
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
-            for name, content in zip(batch["file_name"], batch["content"]):
+            for name, content in zip(batch["file_name"], batch["content"], strict=True):
                 quoted = quote(name.as_py(), safe="")
                 safe_name = re.sub(r"\A[_.]|\.(?!csv\Z)", lambda unsafe: f"%{ord(unsafe[0]):02X}", quoted)
                 draft = f"{root}/.{uuid.uuid4().hex}"
@@ -126,10 +119,42 @@ def unpack_files(files: DataFrame) -> str:
                 filesystem.move(draft, f"{root}/{safe_name}")
             yield batch.select(["file_name"])
 
-    files.select("file_name", "content").mapInArrow(write_files, "file_name string").count()
+    written = files.select("file_name", "content").mapInArrow(write_files, "file_name string")
+    written.write.format("noop").mode("append").save()
     return folder
 
 
+def _with_headers(files: DataFrame) -> tuple[DataFrame, int]:
+    headed = files.withColumn("header", F.regexp_extract("content", _HEADER, 1))
+    return headed, _widest_header(headed)
+
+
+def _widest_header(headed: DataFrame) -> int:
+    """At least the number of fields in any ``header``, since Spark's parser must be told how many to expect."""
+    commas = headed.agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0]
+    return (commas or 0) + 1
+
+
+def _split(rows: DataFrame, text: str, width: int) -> DataFrame:
+    """Replace the column ``text`` by the array of its CSV fields."""
+    slots = [f"_field_{index}" for index in range(width)]
+    parsed = F.from_csv(text, ", ".join(f"{slot} string" for slot in slots), _CSV_OPTIONS)
+    # Spark pushes no filter through a generator, so later filters don't parse the text again.
+    return rows.select("*", F.inline(F.array(parsed))).withColumn(text, F.array(*slots)).drop(*slots)
+
+
+def _with_layout(headed: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
+    """Replace ``header`` by ``layout``: the index of each of the columns in it, or -1."""
+    layout = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
+    return _split(headed, "header", width).withColumn("layout", layout).drop("header")
+
+
+def _bind(lines: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
+    fields = _split(lines.select("file_name", "record_no", "layout", "line"), "line", width)
+    bound = (f"get(line, layout[{index}]) AS `{name}`" for index, name in enumerate(columns))
+    return fields.selectExpr("file_name", "record_no", *bound)
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     split_start = F.col("_metadata.file_block_start").alias("split_start")
     return text.select(_name_in_folder().alias("file_name"), split_start, "value")

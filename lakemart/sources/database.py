@@ -12,13 +12,16 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.session import run_together
+from lakemart.session import finish_together
 from lakemart.sources.normalize import conform
 from lakemart.sources.tables import INSTANT, SCHEMAS, id_column, read_table
 from lakemart.storage.scratch import materialize
 
 SETTINGS_PREFIX = "spark.lakemart.database."
 
+_BEGIN_READING = "BEGIN ISOLATION LEVEL REPEATABLE READ READ ONLY"
+_LIMITS = ("number", "first_id", "last_id", "last_time", "last_number")
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -66,13 +69,10 @@ class LiveShop:
 
     def extract(self, increments: Sequence[Increment]) -> dict[str, DataFrame]:
         with self._shared_snapshot() as options:
-            limits = self._read(options, _limits_statement(increments)).toDF(*_LIMITS).collect()
-            by_number = {row.number: row for row in limits}
-            reads = {
-                increment.feed: partial(self._land, options, increment, by_number[number])
-                for number, increment in enumerate(increments)
-            }
-            return {feed: landed.result() for feed, landed in run_together(self.spark, reads).items()}
+            found = self._read(options, _limits_statement(increments)).toDF(*_LIMITS).collect()
+            limits = zip(increments, sorted(found, key=lambda row: row.number), strict=True)
+            extracts = finish_together(self.spark, (partial(self._land, options, *table) for table in limits))
+        return {increment.feed: rows for increment, rows in zip(increments, extracts, strict=True)}
 
     def _land(self, options: Mapping[str, str], increment: Increment, limits: Row) -> DataFrame:
         schema = SCHEMAS[increment.feed]
@@ -121,14 +121,8 @@ def shop_source(spark: SparkSession, data_dir: str) -> ShopSource:
     """
     if not spark.conf.get(f"{SETTINGS_PREFIX}url", None):
         return ExportedShop(spark, data_dir)
-    settings = spark.conf.getAll.items()
-    return LiveShop(
-        spark, {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings if name.startswith(SETTINGS_PREFIX)}
-    )
-
-
-_BEGIN_READING = "BEGIN ISOLATION LEVEL REPEATABLE READ READ ONLY"
-_LIMITS = ("number", "first_id", "last_id", "last_time", "last_number")
+    settings = {name: value for name, value in spark.conf.getAll.items() if name.startswith(SETTINGS_PREFIX)}
+    return LiveShop(spark, {name.removeprefix(SETTINGS_PREFIX): value for name, value in settings.items()})
 
 
 def _limits_statement(increments: Sequence[Increment]) -> str:

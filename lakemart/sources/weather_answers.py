@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
-from operator import or_
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -32,30 +30,34 @@ _STRICT_JSON = {
 
 
 def parse_answers(responses: DataFrame) -> DataFrame:
-    """Replace each response's ``body`` by ``hourly``, ``utc_offset_seconds`` and ``problem``.
+    """Replace each response's ``body`` by the arrays ``times`` and the measures, its offset and its ``problem``.
 
     ``problem`` is null for a readable body, else ``no_body``, ``malformed``, ``no_times`` or ``unequal_arrays``.
     """
     # Spark stops at the end of the first JSON value. Inside an envelope, text after it is an error too.
-    envelope = F.concat(F.lit('{"answer":'), F.col("body"), F.lit("}"))
-    parsed = responses.withColumn("_parsed", F.from_json(envelope, _ENVELOPE, _STRICT_JSON))
-    hourly = F.col("_parsed.answer.hourly")
-    unequal = reduce(or_, (F.array_size(hourly[name]) != F.array_size(hourly["time"]) for name in WEATHER_MEASURES))
+    envelope = F.from_json(F.concat(F.lit('{"answer":'), "body", F.lit("}")), _ENVELOPE, _STRICT_JSON)
+    arrays = responses.withColumn("parsed", envelope).select("*", "parsed.answer.hourly.*")
+    lengths = [F.array_size(name) for name in _HOURLY.names]
     problem = (
-        F.when(F.col("body").isNull(), "no_body")
-        .when(F.col("_parsed.malformed").isNotNull(), "malformed")
-        .when(hourly["time"].isNull(), "no_times")
-        .when(unequal, "unequal_arrays")
+        F.when(F.isnull("body"), "no_body")
+        .when(F.isnotnull("parsed.malformed"), "malformed")
+        .when(F.isnull("time"), "no_times")
+        .when(F.least(*lengths) != F.greatest(*lengths), "unequal_arrays")
     )
-    offset = parse_id(F.col("_parsed.answer.utc_offset_seconds"))
-    return parsed.withColumns({"hourly": hourly, "utc_offset_seconds": offset, "problem": problem}).drop(
-        "body", "_parsed"
+    return arrays.select(
+        "response_id",
+        "location",
+        "fetched_at",
+        parse_id(F.col("parsed.answer.utc_offset_seconds")).try_cast("int").alias("utc_offset_seconds"),
+        F.transform("time", _labelled_utc).alias("times"),
+        *WEATHER_MEASURES,
+        problem.alias("problem"),
     )
 
 
 def unreadable_answers(answers: DataFrame) -> DataFrame:
     """The parsed answers that yield nothing, with the reason."""
-    return answers.where(F.col("problem").isNotNull()).select("response_id", "location", "fetched_at", "problem")
+    return answers.where(F.isnotnull("problem")).select("response_id", "location", "fetched_at", "problem")
 
 
 def hourly_readings(answers: DataFrame) -> DataFrame:
@@ -64,19 +66,17 @@ def hourly_readings(answers: DataFrame) -> DataFrame:
     The service answers in local wall time. ``observed_at`` is that time labelled UTC, as the warehouse keeps
     it; ``true_utc`` is the instant it means, if the answer states its offset.
     """
-    entries = F.arrays_zip(*(F.coalesce(F.col("hourly")[name], F.array()).alias(name) for name in _HOURLY.names))
-    hours = answers.where(F.col("problem").isNull()).select("*", F.posexplode(entries).alias("_index", "_hour"))
-    time = F.col("_hour.time")
-    observed_at = F.when(has_shape(time, TIME_PATTERN), F.concat(time, F.lit(":00Z")).try_cast("timestamp"))
-    timed = hours.withColumn("observed_at", observed_at).where(F.col("observed_at").isNotNull())
-    return timed.select(
+    arrays = (F.coalesce(name, F.array()).alias(name) for name in WEATHER_MEASURES)
+    entries = F.posexplode(F.arrays_zip(F.col("times").alias("observed_at"), *arrays)).alias("index", "hour")
+    hours = answers.where(F.isnull("problem")).select("*", entries).where(F.isnotnull("hour.observed_at"))
+    return hours.select(
         "response_id",
-        (F.col("_index") + 1).cast("bigint").alias("position"),
+        (F.col("index") + 1).cast("bigint").alias("position"),
         "location",
         "fetched_at",
-        "observed_at",
-        F.timestamp_seconds(F.unix_seconds("observed_at") - F.col("utc_offset_seconds").try_cast("int")).alias("true_utc"),
-        *(F.col("_hour")[name].alias(name) for name in WEATHER_MEASURES),
+        "hour.observed_at",
+        F.timestamp_seconds(F.unix_seconds("hour.observed_at") - F.col("utc_offset_seconds")).alias("true_utc"),
+        *(f"hour.{name}" for name in WEATHER_MEASURES),
     )
 
 
@@ -96,12 +96,17 @@ def fetch_answers(
     def call_service(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fixed = {"hourly": WEATHER_MEASURES, "timezone": "auto"}
         for requests in batches:
-            queries = (urlencode(row | fixed, doseq=True) for row in requests.drop(columns="city").to_dict("records"))
-            bodies = [(download or over_http)(f"{service_url}?{query}") for query in queries]
-            yield pd.DataFrame({"location": requests["city"], "body": bodies})
+            for request in requests.to_dict("records"):
+                city = request.pop("city")
+                body = (download or over_http)(f"{service_url}?{urlencode(request | fixed, doseq=True)}")
+                yield pd.DataFrame({"location": [city], "body": [body]})
 
     requests = plan.select("city", "latitude", "longitude", "start_date", "end_date").repartition(connections)
     answers = requests.mapInPandas(call_service, "location string, body string")
     fetched_at = F.current_timestamp()
-    response_id = F.xxhash64(fetched_at, F.monotonically_increasing_id())
-    return materialize(answers.select(response_id.alias("response_id"), "location", fetched_at.alias("fetched_at"), "body"))
+    response_id = F.xxhash64(fetched_at, F.monotonically_increasing_id()).alias("response_id")
+    return materialize(answers.select(response_id, "location", fetched_at.alias("fetched_at"), "body"))
+
+
+def _labelled_utc(wall_time: Column) -> Column:
+    return F.when(has_shape(wall_time, TIME_PATTERN), F.concat(wall_time, F.lit(":00Z")).try_cast("timestamp"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,10 @@ from pyspark.sql import SparkSession
 _RENAME_LOCK = threading.Lock()
 
 
+def unique_name(label: str) -> str:
+    return f"{label}-{uuid.uuid4().hex}"
+
+
 class Folder:
     """A folder on the file system that the session's Hadoop configuration gives its path."""
 
@@ -39,7 +45,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear with all its text at once. Raises FileExistsError if the name is taken."""
-        draft = self._child(f".draft-{uuid.uuid4().hex}")
+        draft = self._child(unique_name(".draft"))
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
@@ -51,14 +57,22 @@ class Folder:
             self._fs.delete(draft, False)
             raise FileExistsError(f"{self.path}/{name}")
 
-    def new_subfolder(self, label: str, *, temporary: bool = False) -> str:
-        """Create a uniquely named folder inside. A temporary one goes when the application ends."""
-        name = f"{label}-{uuid.uuid4().hex}"
-        folder = self._child(name)
+    def new_subfolder(self, label: str, *, until_exit: bool = False) -> str:
+        """Create a uniquely named folder inside, for good or until the application ends. Returns its full path."""
+        folder = self._fs.makeQualified(self._child(unique_name(label)))
         self._fs.mkdirs(folder)
-        if temporary:
+        if until_exit:
             self._fs.deleteOnExit(folder)
-        return self._fs.makeQualified(folder).toString()
+        return folder.toString()
+
+    @contextmanager
+    def temporary_subfolder(self, label: str) -> Iterator[str]:
+        """A new folder inside that is removed, with all that it holds, when the block ends."""
+        path = self.new_subfolder(label)
+        try:
+            yield path
+        finally:
+            self._fs.delete(self._hadoop_path(path), True)
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

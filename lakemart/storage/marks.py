@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakemart.session import local_frame
 from lakemart.storage.table import ConcurrentWrite, StoredTable, Version
@@ -30,6 +29,7 @@ def parse_time_mark(text: str) -> datetime | None:
 
 
 def parse_id_mark(text: str) -> int | None:
+    """A whole number that fits 64 bits."""
     readable = re.fullmatch(r"\s*[+-]?[0-9]{1,19}\s*", text) and abs(int(text)) < 2**63
     return int(text) if readable else None
 
@@ -46,14 +46,15 @@ def format_mark(mark: Mark) -> str:
 
 @dataclass(frozen=True)
 class MarkEntry:
+    """A feed's mark as it is stored, and when the load that set it ended."""
+
     text: str
     completed_at: datetime
 
 
-def find_mark(marks: DataFrame, name: str) -> MarkEntry | None:
-    """A feed's row of a control table, if it has one."""
-    row = marks.where(F.col("table_name") == name).first()
-    return MarkEntry(row.watermark_value, row.completed_at.astimezone(UTC)) if row else None
+def mark_entries(marks: DataFrame) -> dict[str, MarkEntry]:
+    """The entries of a control table by name. It has one row per feed, however large the feeds are."""
+    return {row.table_name: MarkEntry(row.watermark_value, row.completed_at.astimezone(UTC)) for row in marks.collect()}
 
 
 class ControlTable:
@@ -61,17 +62,18 @@ class ControlTable:
 
     def __init__(self, table: StoredTable):
         self.table = table
-        self._writing = threading.Lock()
+        self._lock = threading.RLock()
+        self._seen: tuple[int, dict[str, MarkEntry]] = (0, {})
 
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def entry(self, name: str, version: Version | None = None) -> MarkEntry | None:
-        return find_mark(self.table.read(version), name)
+    def entry(self, name: str) -> MarkEntry | None:
+        return self._entries(self.table.current()).get(name)
 
-    def get(self, name: str, parse: MarkParser, version: Version | None = None) -> Mark | None:
+    def get(self, name: str, parse: MarkParser) -> Mark | None:
         """A feed's mark. One that is missing or can't be read counts as none."""
-        entry = self.entry(name, version)
+        entry = self.entry(name)
         return parse(entry.text) if entry else None
 
     def advance(self, name: str, parse: MarkParser, mark: Mark, completed_at: datetime) -> bool:
@@ -79,16 +81,26 @@ class ControlTable:
 
         A writer that loses a race starts over from the winner's table, so no feed's mark is ever lost.
         """
-        with self._writing:
+        with self._lock:
             while True:
                 base = self.table.current()
-                stored = self.get(name, parse, base)
+                entries = self._entries(base)
+                stored = parse(entries[name].text) if name in entries else None
                 if stored is not None and mark <= stored:
                     return False
-                row = local_frame(self.table.spark, [(name, format_mark(mark), completed_at)], base.schema)
-                others = self.table.read(base).where(F.col("table_name") != name)
                 try:
-                    self.table.overwrite(others.unionByName(row).coalesce(1), base=base)
+                    self._replace(base, {**entries, name: MarkEntry(format_mark(mark), completed_at)})
                 except ConcurrentWrite:
                     continue
                 return True
+
+    def _entries(self, version: Version) -> dict[str, MarkEntry]:
+        with self._lock:
+            if self._seen[0] != version.number:
+                self._seen = (version.number, mark_entries(self.table.read(version)))
+            return self._seen[1]
+
+    def _replace(self, base: Version, entries: dict[str, MarkEntry]) -> None:
+        rows = ((name, entry.text, entry.completed_at) for name, entry in entries.items())
+        written = self.table.replace(base, local_frame(self.table.spark, rows, base.schema).coalesce(1))
+        self._seen = (written.number, entries)

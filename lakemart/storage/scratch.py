@@ -4,29 +4,45 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.storage.files import Folder
+from lakemart.storage.files import Folder, unique_name
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
-def shared_folder(spark: SparkSession) -> Folder:
+
+def shared_path(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may fall back to a temporary one."""
     context = spark.sparkContext
-    path = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not path:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lakemart-"))
-        path = context.getCheckpointDir()
-    return Folder(spark, path)
+    if path := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return path
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lakemart-"))
+    return context.getCheckpointDir()
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """The folder for intermediate results: that of the enclosing :func:`scratch_scope`, or the application's."""
+    return _scope.get() or _application_scratch(spark, shared_path(spark))
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder that lasts as long as the application."""
-    return shared_folder(spark).new_subfolder(label, temporary=True)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give back the scratch space used inside the block when it ends, so that an endless stream piles up none."""
+    with Folder(spark, shared_path(spark)).temporary_subfolder("scratch") as path:
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,6 +52,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     statistics and column pruning. Unlike a cache, it loses nothing with an executor.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(path)
+    path = f"{scratch_path(spark)}/{unique_name('rows')}"
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@cache
+def _application_scratch(spark: SparkSession, shared: str) -> str:
+    return Folder(spark, shared).new_subfolder("scratch", until_exit=True)

@@ -8,7 +8,6 @@ names the paths that make up the table. A change keeps the files it doesn't conc
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemart.session import local_frame
-from lakemart.storage.files import Folder
+from lakemart.storage.files import Folder, unique_name
 
 Notes = Mapping[str, Any]
 
@@ -56,6 +55,7 @@ class StoredTable:
         self._known = Version(schema=schema)
 
     def current(self) -> Version:
+        """The newest published version, number 0 if there is none."""
         known = self._known
         if known.number == 0 or self._versions.holds(_version_file(known.number + 1)):
             for newest in self._versions.names()[-1:]:
@@ -72,55 +72,55 @@ class StoredTable:
         paths = version.paths if paths is None else paths
         if not paths:
             return local_frame(self.spark, [], version.schema)
-        return self.spark.read.schema(version.schema).parquet(*(f"{self.path}/data/{path}" for path in paths))
+        return self.spark.read.schema(version.schema).parquet(*map(self._data_path, paths))
 
-    def overwrite(self, rows: DataFrame, notes: Notes | None = None, base: Version | None = None) -> DataFrame:
-        """Replace the contents, and the schema with them. Returns what the table then holds.
-
-        Rows derived from the table itself name their ``base``, so that a change made since is not lost.
-        """
-        return self.read(self._publish(base or self.current(), (), rows, notes))
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace the contents, and the schema with them. Returns what the table then holds."""
+        return self.read(self.replace(self.current(), rows))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows without matching any key. Returns the added rows as they were stored."""
         version = self.rewrite(self.current(), (), rows, notes)
         return self.read(version, version.paths[-1:])
 
-    def rewrite(
-        self, base: Version, files: Collection[str], rows: DataFrame, notes: Notes | None = None
-    ) -> Version:
+    def replace(self, base: Version, rows: DataFrame, notes: Notes | None = None) -> Version:
+        """Put ``rows`` in the place of all of ``base``, provided that is still the current version."""
+        return self._publish(base, (), rows, notes)
+
+    def rewrite(self, base: Version, files: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Version:
         """Put ``rows`` in the place of some files of ``base``, provided that is still the current version."""
         if base.schema is not None:
             if set(rows.columns) != set(base.schema.names):
                 raise ValueError(f"{self.path} has the columns {base.schema.names}, not {rows.columns}")
             rows = rows.to(base.schema)
         broken_up = {_folder_of(file) for file in files}
-        kept = [path for path in base.paths if _folder_of(path) not in broken_up]
-        if broken_up:
-            affected = [path for path in base.paths if _folder_of(path) in broken_up]
-            kept += sorted(self._files(base, affected) - set(files))
-        return self._publish(base, kept, rows, notes)
+        kept = []
+        for path in base.paths:
+            kept += self._files_in(path) if path in broken_up else [path]
+        return self._publish(base, sorted(set(kept) - set(files)), rows, notes)
 
     def compact(self, *keys: str) -> None:
         """Rewrite the table as files that each hold one range of ``keys``, so that merges touch few."""
         base = self.current()
-        self.overwrite(self.read(base).repartitionByRange(*keys).sortWithinPartitions(*keys), base=base)
+        self.replace(base, self.read(base).repartitionByRange(*keys).sortWithinPartitions(*keys))
 
     def unused_paths(self) -> list[str]:
         """What only earlier versions and failed writes refer to, for a retention job to remove."""
         in_use = set(self.current().paths)
         partly_used = {_folder_of(path) for path in in_use} - in_use
         stored = set(Folder(self.spark, f"{self.path}/data").names()) - partly_used
-        for folder in partly_used:
-            stored.update(f"{folder}/{name}" for name in Folder(self.spark, f"{self.path}/data/{folder}").names())
-        return [f"{self.path}/data/{path}" for path in sorted(stored - in_use)]
+        stored.update(file for folder in partly_used for file in self._files_in(folder))
+        return [self._data_path(path) for path in sorted(stored - in_use)]
+
+    def _data_path(self, path: str) -> str:
+        return f"{self.path}/data/{path}"
 
-    def _files(self, version: Version, paths: Collection[str]) -> set[str]:
-        return {"/".join(uri.split("/")[-2:]) for uri in self.read(version, paths).inputFiles()}
+    def _files_in(self, folder: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Folder(self.spark, self._data_path(folder)).names()]
 
     def _publish(self, base: Version, kept: Collection[str], rows: DataFrame, notes: Notes | None) -> Version:
-        folder = f"{base.number + 1}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{folder}")
+        folder = unique_name(str(base.number + 1))
+        rows.write.parquet(self._data_path(folder))
         version = Version(base.number + 1, rows.schema.toNullable(), (*kept, folder), {**base.notes, **(notes or {})})
         saved = {**vars(version), "schema": version.schema.jsonValue()}
         try:

@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from lakemart.sources.tables import SCHEMAS
+from lakemart.storage.files import Folder
 from lakemart.storage.marks import ControlTable
-from lakemart.storage.scratch import shared_folder
+from lakemart.storage.scratch import shared_path
 from lakemart.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -48,7 +49,7 @@ class Warehouse:
     @classmethod
     def fresh(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the session's shared folder, for a run that starts from nothing."""
-        root = shared_folder(spark).new_subfolder("warehouse")
+        root = Folder(spark, shared_path(spark)).new_subfolder("warehouse")
         log.info("Writing to a new warehouse in %s", root)
         return cls(spark, root)
 

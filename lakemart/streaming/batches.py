@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from lakemart.sources.tables import read_table, table_path
-from lakemart.storage.scratch import scratch_folder
+from lakemart.storage.files import unique_name
+from lakemart.storage.scratch import scratch_path, scratch_scope
 from lakemart.storage.table import Notes, StoredTable
 from lakemart.storage.warehouse import Warehouse
 
@@ -20,7 +21,13 @@ def each_batch(
     stream: DataFrame, warehouse: Warehouse, job: str, process: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A writer that hands every batch to ``process``. Its progress is kept beside the tables it writes."""
-    return stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints.{job}")).foreachBatch(process)
+
+    def process_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            process(batch, batch_id)
+
+    writer = stream.writeStream.option("checkpointLocation", warehouse.path(f"checkpoints.{job}"))
+    return writer.foreachBatch(process_and_tidy_up)
 
 
 def drain(writer: DataStreamWriter) -> None:
@@ -51,7 +58,7 @@ def backfill_stream(spark: SparkSession, data_dir: str, name: str, batches: int
     table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
     files = len(table.inputFiles())
     if files < batches:
-        folder = scratch_folder(spark, "landing")
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).mode("append").parquet(folder)
+        folder = f"{scratch_path(spark)}/{unique_name('landing')}"
+        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
         files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
     return landing_reader(spark, math.ceil(files / batches)).schema(table.schema).parquet(folder)

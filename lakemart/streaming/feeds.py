@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from pyspark.sql.types import StructType
 
 from lakemart.ingest.campaign_rules import CAMPAIGN_COLUMNS, clean_campaigns, file_date, has_bad_budget
 from lakemart.ingest.weather import READING_KEY, newest_readings, read_responses
+from lakemart.operators.batch import Batch
 from lakemart.operators.groups import keep_last
-from lakemart.operators.merge import Extent, merge_into, take_newer
-from lakemart.sources.csv_files import csv_records, number_lines
+from lakemart.operators.merge import OnMatch, merge_into
+from lakemart.session import finish_together
+from lakemart.sources.csv_files import scanned_records
 from lakemart.sources.tables import INSTANT, REAL, SCHEMAS, TEXT, WEATHER_MEASURES, WHOLE, schema_of
 from lakemart.storage.scratch import materialize
 from lakemart.storage.table import StoredTable
@@ -24,15 +27,18 @@ log = logging.getLogger(__name__)
 
 
 def live_campaigns(warehouse: Warehouse) -> StoredTable:
+    """Each campaign with the name and date of the file that it came from."""
     campaign = [SCHEMAS["marketing_campaigns"][name] for name in CAMPAIGN_COLUMNS]
     return warehouse.table("live.campaigns", StructType([*campaign, *schema_of(file_name=TEXT, file_date=TEXT)]))
 
 
 def skipped_campaign_files(warehouse: Warehouse) -> StoredTable:
+    """The files that were not loaded, with their ``problem``: ``misnamed`` or ``bad_budget``."""
     return warehouse.table("quarantine.campaign_files", schema_of(file_name=TEXT, problem=TEXT))
 
 
 def live_weather(warehouse: Warehouse) -> StoredTable:
+    """Each city and hour's reading, with the response that it came from."""
     measures = dict.fromkeys(WEATHER_MEASURES, REAL)
     schema = schema_of(location=TEXT, observed_at=INSTANT, **measures, response_id=WHOLE, fetched_at=INSTANT)
     return warehouse.table("live.weather", schema)
@@ -46,22 +52,25 @@ def upsert_campaign_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamW
     """
     campaigns, skipped_files = live_campaigns(warehouse), skipped_campaign_files(warehouse)
     version = ("file_date", "file_name")
+    is_dated = file_date().isNotNull()
+
+    def report(skipped: Batch) -> None:
+        if skipped.size:
+            merge_into(skipped_files, skipped, ["file_name"])
+            log.warning("Skipped %d refused or misnamed file(s); see %s", skipped.size, skipped_files.path)
+
+    def upsert(records: DataFrame) -> None:
+        valid = clean_campaigns(records, each_file_alone=True).drop("record_no").withColumn("file_date", file_date())
+        latest = keep_last(valid, ["campaign_id"], version)
+        merge_into(campaigns, latest, ["campaign_id"], on_match=OnMatch(if_newer=version))
 
     def process(batch: DataFrame, _: int) -> None:
-        is_dated = file_date().isNotNull()
-        records = csv_records(number_lines(batch.where(is_dated)), CAMPAIGN_COLUMNS)
+        records = materialize(scanned_records(batch.where(is_dated), CAMPAIGN_COLUMNS))
         misnamed = batch.where(~is_dated).select("file_name", F.lit("misnamed").alias("problem"))
         refused = records.where(has_bad_budget()).select("file_name", F.lit("bad_budget").alias("problem"))
-        skipped = materialize(misnamed.unionByName(refused).distinct())
-        extent = Extent.of(skipped, ["file_name"])
-        if extent.rows:
-            merge_into(skipped_files, skipped, ["file_name"], extent=extent)
-            log.warning("Skipped %d refused or misnamed file(s); see %s", extent.rows, skipped_files.path)
-
-        valid = clean_campaigns(records, each_file_alone=True).join(skipped, "file_name", "left_anti")
-        dated = valid.select(*CAMPAIGN_COLUMNS, "file_name", file_date().alias("file_date"))
-        latest = materialize(keep_last(dated, ["campaign_id"], version))
-        merge_into(campaigns, latest, ["campaign_id"], on_match=take_newer(*version))
+        skipped = Batch.staged(misnamed.unionByName(refused).distinct(), ["file_name"])
+        accepted = records.join(skipped.rows, "file_name", "left_anti")
+        finish_together(warehouse.spark, [partial(report, skipped), partial(upsert, accepted)])
 
     return each_batch(lines, warehouse, "campaigns", process)
 
@@ -72,7 +81,7 @@ def upsert_weather(responses: DataFrame, warehouse: Warehouse) -> DataStreamWrit
 
     def process(batch: DataFrame, _: int) -> None:
         readings, _ = read_responses(warehouse, batch)
-        newest = materialize(newest_readings(readings).drop("position"))
-        merge_into(weather, newest, READING_KEY, on_match=take_newer("fetched_at", "response_id"))
+        newest = newest_readings(readings).drop("position")
+        merge_into(weather, newest, READING_KEY, on_match=OnMatch(if_newer=("fetched_at", "response_id")))
 
     return each_batch(responses, warehouse, "weather", process)

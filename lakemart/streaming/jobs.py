@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.plans.sales import Shop
+from lakemart.registry import job
 from lakemart.sources.csv_files import unpack_files, watch_folder
 from lakemart.sources.tables import read_table, read_tables
 from lakemart.storage.warehouse import Warehouse
@@ -14,6 +15,7 @@ from lakemart.streaming import feeds, orders, sales
 from lakemart.streaming.batches import BACKFILL_BATCHES, backfill_stream, drain, landing_reader
 
 
+@job
 def stream_campaign_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and upsert the campaign files as they land; return each campaign from its latest file."""
     warehouse, files = Warehouse.fresh(spark), read_table(spark, data_dir, "campaign_files")
@@ -22,6 +24,7 @@ def stream_campaign_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.live_campaigns(warehouse).read().drop("file_date")
 
 
+@job
 def stream_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the weather answers as they land; return the newest reading for each city and hour."""
     warehouse = Warehouse.fresh(spark)
@@ -29,6 +32,7 @@ def stream_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.live_weather(warehouse).read()
 
 
+@job
 def stream_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the later pulls to the orders as a stream of changes; return each order's current version."""
     warehouse, changes = Warehouse.fresh(spark), backfill_stream(spark, data_dir, "order_extracts")
@@ -36,6 +40,7 @@ def stream_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.live_orders(warehouse).read().drop("extracted_at")
 
 
+@job
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the overlapping pulls into a feed with each version of an order once; return all it emitted."""
     warehouse = Warehouse.fresh(spark)
@@ -43,6 +48,7 @@ def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_versions(warehouse).read()
 
 
+@job
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the pulls; return the open orders that had not changed for a week at the last one."""
     warehouse, changes = Warehouse.fresh(spark), backfill_stream(spark, data_dir, "order_extracts")
@@ -50,6 +56,7 @@ def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.stalled_orders(warehouse).read()
 
 
+@job
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group orders into sessions as they arrive; return those in which a customer ordered more than once."""
     warehouse = Warehouse.fresh(spark)
@@ -57,6 +64,7 @@ def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_bursts(warehouse)
 
 
+@job
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the pulls while they arrive; return the counts of each one's faults."""
     warehouse, parents = Warehouse.fresh(spark), read_tables(spark, data_dir, "shop_customers", "shop_stores")
@@ -64,6 +72,7 @@ def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.pull_status(warehouse)
 
 
+@job
 def stream_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append facts as order lines arrive and quarantine the lines that match nothing; return the facts."""
     warehouse, lines = Warehouse.fresh(spark), backfill_stream(spark, data_dir, "shop_order_items")
@@ -71,6 +80,7 @@ def stream_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.live_line_facts(warehouse).read()
 
 
+@job
 def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the streams of orders and order lines; return each store's sales per hour."""
     warehouse = Warehouse.fresh(spark)

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakemart.functions.text import tidy
-from lakemart.operators.merge import Extent, add_incoming, merge_into, replace_groups, take_newer
+from lakemart.operators.batch import Batch
+from lakemart.operators.groups import per_key
+from lakemart.operators.merge import OnMatch, merge_into, replace_groups
 from lakemart.operators.timeseries import events_as_spans, merge_sessions
 from lakemart.plans.history import ORDER_STATE, VERSION_ORDER, as_first_pull, current_versions
 from lakemart.sources.tables import INSTANT, ORDER_COLUMNS, SCHEMAS, TEXT, WHOLE, schema_of
-from lakemart.storage.scratch import materialize
 from lakemart.storage.table import StoredTable
 from lakemart.storage.warehouse import Warehouse
 from lakemart.streaming.batches import batch_note, each_batch, has_batch
@@ -32,10 +33,12 @@ def live_orders(warehouse: Warehouse) -> StoredTable:
 
 
 def order_versions(warehouse: Warehouse) -> StoredTable:
+    """Every distinct version of every order. Rows are only ever appended."""
     return warehouse.table("live.order_versions", SCHEMAS["shop_orders"])
 
 
 def stalled_orders(warehouse: Warehouse) -> StoredTable:
+    """The open orders that nobody has touched for too long."""
     schema = schema_of(order_id=WHOLE, store_id=WHOLE, status=TEXT, updated_at=INSTANT)
     return warehouse.table("live.stalled_orders", schema)
 
@@ -47,6 +50,7 @@ def order_sessions(warehouse: Warehouse) -> StoredTable:
 
 
 def pull_counts(warehouse: Warehouse) -> StoredTable:
+    """For each pull, its rows so far and how many of them have each fault."""
     schema = schema_of(extracted_at=INSTANT, row_count=WHOLE, **dict.fromkeys(PULL_FAULTS, WHOLE))
     return warehouse.table("live.pull_counts", schema)
 
@@ -60,10 +64,11 @@ def upsert_orders(changes: DataFrame, first_pull: DataFrame, warehouse: Warehous
 def emit_new_versions(pulls: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each distinct version of an order to :func:`order_versions` once, however often it is pulled."""
     feed = order_versions(warehouse)
+    same = reduce(and_, (F.col(f"pulled.{name}").eqNullSafe(F.col(f"emitted.{name}")) for name in ORDER_COLUMNS))
 
     def process(batch: DataFrame, _: int) -> None:
-        emitted = feed.read().where(Extent.of(batch, ["order_id"]).covers(["order_id"])).alias("emitted")
-        same = reduce(and_, (F.col(f"pulled.{name}").eqNullSafe(F.col(f"emitted.{name}")) for name in ORDER_COLUMNS))
+        pulled = Batch.in_place(batch, ["order_id"])
+        emitted = pulled.narrow(feed.read(), "order_id").alias("emitted")
         feed.append(batch.select(*ORDER_COLUMNS).distinct().alias("pulled").join(emitted, same, "left_anti"))
 
     return each_batch(pulls, warehouse, "order_versions", process)
@@ -81,18 +86,19 @@ def track_stalled_orders(
     stalled = stalled_orders(warehouse)
 
     def process(batch: DataFrame, _: int) -> None:
-        extent = _apply_changes(orders, batch)
-        if not extent.rows:
+        changed = _apply_changes(orders, batch)
+        if not changed.size:
             return
-        clock, due = extent.greatest["extracted_at"], orders.read()
+        # The batch's last pull may hold only outdated versions, so the clock is read before those are dropped.
+        clock, due = Batch.in_place(batch, ["extracted_at"]).greatest("extracted_at"), orders.read()
         if noted := stalled.current().notes.get("clock"):
             previous = datetime.fromisoformat(noted)
-            was_changed = F.col("extracted_at") >= extent.least["extracted_at"]
+            was_changed = F.col("extracted_at") >= changed.least("extracted_at")
             clock, due = max(clock, previous), due.where(was_changed | (F.col("updated_at") >= previous - patience))
         listed = due.select("order_id", "store_id", tidy("status").alias("status"), "updated_at").where(
             F.col("status").isin(*OPEN_STATUSES) & (F.col("updated_at") < clock - patience)
         )
-        replace_groups(stalled, due.select("order_id"), listed, {"clock": clock.isoformat()})
+        replace_groups(stalled, Batch.in_place(due, ["order_id"]), ["order_id"], listed, {"clock": clock.isoformat()})
 
     return each_batch(changes, warehouse, "stalled_orders", process)
 
@@ -105,11 +111,10 @@ def track_sessions(orders: DataFrame, warehouse: Warehouse, gap: timedelta = SES
         if has_batch(sessions, batch_id):
             return
         dated = batch.dropna(subset=["customer_id", "order_date"])
-        arrived = materialize(events_as_spans(dated, "customer_id", "order_date", gap))
-        customers = arrived.select("customer_id")
-        known = sessions.read().join(customers, "customer_id", "left_semi")
-        united = merge_sessions(known.unionByName(arrived), "customer_id", gap)
-        replace_groups(sessions, customers, united, batch_note(batch_id))
+        arrived = Batch.staged(events_as_spans(dated, "customer_id", "order_date", gap), ["customer_id"])
+        spans = arrived.narrow(sessions.read(), "customer_id").unionByName(arrived.rows)
+        united = merge_sessions(spans, "customer_id", gap)
+        replace_groups(sessions, arrived, ["customer_id"], united, batch_note(batch_id))
 
     return each_batch(orders, warehouse, "order_sessions", process)
 
@@ -121,7 +126,7 @@ def order_bursts(warehouse: Warehouse) -> DataFrame:
 
 
 def monitor_pulls(pulls: DataFrame, customers: DataFrame, stores: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep :func:`pull_counts`: for each pull, its rows so far and how many of them have each fault."""
+    """Keep :func:`pull_counts`, checking the rows against customers and stores that are at rest."""
     counts = pull_counts(warehouse)
     accounts = customers.select("customer_id", "created_at", F.lit(True).alias("has_customer"))
     branches = stores.select("store_id", F.lit(True).alias("has_store"))
@@ -132,15 +137,15 @@ def monitor_pulls(pulls: DataFrame, customers: DataFrame, stores: DataFrame, war
         "before_customer": F.col("created_at") > F.col("order_date"),
         "in_future": F.col("order_date") > F.col("extracted_at"),
     }
+    tallies = [F.count("*").alias("row_count"), *(F.count_if(faults[name]).alias(name) for name in PULL_FAULTS)]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if has_batch(counts, batch_id):
             return
-        checked = batch.join(branches, "store_id", "left").join(accounts, "customer_id", "left")
-        found = checked.groupBy("extracted_at").agg(
-            F.count("*").alias("row_count"), *(F.count_if(faults[name]).alias(name) for name in PULL_FAULTS)
-        )
-        merge_into(counts, materialize(found), ["extracted_at"], on_match=add_incoming, notes=batch_note(batch_id))
+        named = accounts.join(per_key(batch, ["customer_id"]), "customer_id", "left_semi")
+        checked = batch.join(branches, "store_id", "left").join(named, "customer_id", "left")
+        found = checked.groupBy("extracted_at").agg(*tallies)
+        merge_into(counts, found, ["extracted_at"], on_match=OnMatch(add=True), notes=batch_note(batch_id))
 
     return each_batch(pulls, warehouse, "pull_counts", process)
 
@@ -157,7 +162,7 @@ def _started_from(first_pull: DataFrame, orders: StoredTable) -> StoredTable:
     return orders
 
 
-def _apply_changes(orders: StoredTable, changes: DataFrame) -> Extent:
-    extent = Extent.of(changes, ["order_id", "extracted_at"])
-    merge_into(orders, current_versions(changes), ["order_id"], on_match=take_newer(*VERSION_ORDER), extent=extent)
-    return extent
+def _apply_changes(orders: StoredTable, changes: DataFrame) -> Batch:
+    newest = Batch.staged(current_versions(changes), ["order_id", "extracted_at"])
+    merge_into(orders, newest, ["order_id"], on_match=OnMatch(if_newer=VERSION_ORDER))
+    return newest

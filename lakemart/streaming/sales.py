@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakemart.functions.amounts import MONEY, MONEY_TOTAL, line_amount, money_sum, whole_sum
 from lakemart.functions.dates import utc_hour
-from lakemart.operators.merge import Extent, add_incoming, merge_into
+from lakemart.operators.batch import Batch
+from lakemart.operators.merge import OnMatch, merge_into, replace_groups
 from lakemart.plans.sales import Shop, line_fact_columns
 from lakemart.plans.upkeep import judge_lines
+from lakemart.session import finish_together
 from lakemart.sources.tables import INSTANT, TEXT, WHOLE, schema_of
 from lakemart.storage.scratch import materialize
 from lakemart.storage.table import StoredTable
@@ -24,16 +27,19 @@ _TOTALS = {"line_count": WHOLE, "units": WHOLE, "revenue": MONEY_TOTAL}
 
 
 def live_line_facts(warehouse: Warehouse) -> StoredTable:
+    """The order lines that count as sales, with natural ids in place of surrogate keys."""
     ids = dict.fromkeys(("order_item_id", "order_id", "customer_id", "product_id", "store_id", "date_key"), WHOLE)
     sale = dict(order_date=INSTANT, status=TEXT, quantity=WHOLE, unit_price=MONEY, sales_amount=MONEY_TOTAL)
     return warehouse.table("live.line_facts", schema_of(**ids, **sale))
 
 
 def unmatched_lines(warehouse: Warehouse) -> StoredTable:
+    """The order lines that don't count, with their ``fault``."""
     return warehouse.table("quarantine.live_order_lines")
 
 
 def hourly_store_sales(warehouse: Warehouse) -> StoredTable:
+    """Lines, units and revenue for each store and UTC hour."""
     return warehouse.table("live.hourly_store_sales", schema_of(**_STORE_HOUR, **_TOTALS))
 
 
@@ -45,14 +51,14 @@ def append_line_facts(lines: DataFrame, shop: Shop, warehouse: Warehouse) -> Dat
     facts, quarantine = live_line_facts(warehouse), unmatched_lines(warehouse)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        judged = materialize(judge_lines(replace(shop, order_items=batch)))
+        orders = Batch.in_place(batch, ["order_id"]).narrow(shop.orders, "order_id")
+        judged = materialize(judge_lines(replace(shop, orders=orders, order_items=batch)))
         outputs = {
-            facts: judged.where(F.col("fault").isNull()).select(line_fact_columns()),
-            quarantine: judged.where(F.col("fault").isNotNull()).select(*batch.columns, "fault"),
+            facts: judged.where(F.isnull("fault")).select(line_fact_columns()),
+            quarantine: judged.where(F.isnotnull("fault")).select(*batch.columns, "fault"),
         }
-        for table, rows in outputs.items():
-            if not has_batch(table, batch_id):
-                table.append(rows, batch_note(batch_id))
+        due = [table for table in outputs if not has_batch(table, batch_id)]
+        finish_together(warehouse.spark, (partial(table.append, outputs[table], batch_note(batch_id)) for table in due))
 
     return each_batch(lines, warehouse, "line_facts", process)
 
@@ -69,24 +75,21 @@ def total_hourly_sales(orders: DataFrame, lines: DataFrame, warehouse: Warehouse
     amounts = lines.where(F.col("order_id").isNotNull()).select(
         "order_id", F.lit(1).alias("line_count"), F.col("quantity").alias("units"), line_amount().alias("revenue")
     )
-    sums = [whole_sum("line_count").alias("line_count"), whole_sum("units").alias("units"), money_sum("revenue").alias("revenue")]
-    is_placed = F.col("store_id").isNotNull()
-
-    def by_order(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("order_id").agg(*(F.max(name).alias(name) for name in _STORE_HOUR), *sums)
+    sums = [*(whole_sum(name).alias(name) for name in ("line_count", "units")), money_sum("revenue").alias("revenue")]
+    is_placed = F.isnotnull("store_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         # The ledger is written last, so a batch that is offered again finds it as it was the first time.
         if has_batch(ledger, batch_id):
             return
-        extent = Extent.of(batch, ["order_id"])
-        arrived = by_order(batch)
-        known = ledger.read().where(extent.covers(["order_id"])).join(arrived, "order_id", "left_semi")
-        combined = materialize(by_order(known.unionByName(arrived)))
+        known = Batch.in_place(batch, ["order_id"]).narrow(ledger.read(), "order_id")
+        by_order = known.unionByName(batch).groupBy("order_id")
+        combined = Batch.staged(by_order.agg(*(F.max(name).alias(name) for name in _STORE_HOUR), *sums), ["order_id"])
         if not has_batch(totals, batch_id):
-            due = combined.where(is_placed & (F.col("line_count") > 0)).groupBy(*_STORE_HOUR).agg(*sums)
-            merge_into(totals, due, list(_STORE_HOUR), on_match=add_incoming, notes=batch_note(batch_id))
-        waiting = combined.withColumns({name: F.when(is_placed, 0).otherwise(F.col(name)) for name in _TOTALS})
-        merge_into(ledger, waiting, ["order_id"], notes=batch_note(batch_id), extent=extent)
+            due = combined.rows.where(is_placed & (F.col("line_count") > 0)).groupBy(*_STORE_HOUR).agg(*sums)
+            merge_into(totals, due, list(_STORE_HOUR), on_match=OnMatch(add=True), notes=batch_note(batch_id))
+        waiting = combined.rows.withColumns({name: F.when(is_placed, 0).otherwise(F.col(name)) for name in _TOTALS})
+        replace_groups(ledger, combined, ["order_id"], waiting, batch_note(batch_id))
 
-    return each_batch(headers.unionByName(amounts, allowMissingColumns=True), warehouse, "hourly_store_sales", process)
+    arrivals = headers.unionByName(amounts, allowMissingColumns=True)
+    return each_batch(arrivals, warehouse, "hourly_store_sales", process)
