@@ -45,10 +45,12 @@ def rfm_scores(shop: Shop, bands: int = 5) -> DataFrame:
         return F.array(*(F.min(F.when(condition, F.col("value"))) for condition in reached))
 
     table = ranked.agg(F.array(*map(thresholds, range(len(merits))))).scalar()
-    scores = {
-        name: 1 + sum(F.zeroifnull((merit >= F.col("table")[measure][band]).cast("bigint")) for band in range(bands - 1))
-        for measure, (name, merit) in enumerate(merits.items())
-    }
+
+    def score(measure: int, merit: Column) -> Column:
+        reached = F.filter(F.col("table")[measure], lambda threshold: merit >= threshold)
+        return 1 + F.size(reached).cast("bigint")
+
+    scores = {name: score(measure, merit) for measure, (name, merit) in enumerate(merits.items())}
     return buyers.withColumn("table", table).withColumns(scores).drop("table")
 
 

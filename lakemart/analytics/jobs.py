@@ -26,6 +26,12 @@ def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.sales_subtotals(Shop.from_folder(spark, data_dir))
 
 
+@job
+def net_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's monthly revenue before and after cancellations and returns."""
+    return sales.net_revenue(Shop.from_folder(spark, data_dir))
+
+
 @job
 def top_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products with the highest revenue in each store city and month."""
@@ -118,6 +124,12 @@ def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.missing_stretches(read_table(spark, data_dir, "weather_hours"))
 
 
+@job
+def weather_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests to the weather service that would fetch the missing hours."""
+    return weather.refetch_plan(*_read(spark, data_dir, "weather_hours", "city_locations"))
+
+
 @job
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's temperature on a complete hourly grid, with gaps of up to six hours bridged."""

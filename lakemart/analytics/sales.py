@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.amounts import money_sum, or_zero, ratio
 from lakemart.functions.dates import CALENDAR, DAY, Calendar, utc_date
+from lakemart.functions.text import tidy
 from lakemart.operators.running import sum_before, top_per_group, with_running
 from lakemart.operators.timeseries import sum_of_days_before
 from lakemart.plans.dimensions import WEEKEND_DAYS, date_dimension
@@ -63,6 +64,24 @@ def sales_subtotals(shop: Shop) -> DataFrame:
     return cube.select(rolled_up, "city", "category", "quarter", "line_count", "order_count", "revenue")
 
 
+def net_revenue(shop: Shop) -> DataFrame:
+    """Each category's monthly revenue, and what is left of it without cancelled and returned orders.
+
+    The other reports count every status. ``return_rate`` is the returned part of what was not cancelled.
+    """
+    month = F.trunc("date_day", "month").alias("month_start")
+    by_status = shop.sales_lines().groupBy("category", month, "status").agg(*line_totals())
+
+    def revenue_of(status: str) -> Column:
+        return money_sum(F.when(tidy("status") == status, F.col("revenue"))).alias(f"{status}_revenue")
+
+    totals = by_status.groupBy("category", "month_start").agg(
+        money_sum("revenue").alias("gross_revenue"), revenue_of("cancelled"), revenue_of("returned")
+    )
+    sold, returned = F.col("gross_revenue") - F.col("cancelled_revenue"), F.col("returned_revenue")
+    return totals.withColumns({"net_revenue": sold - returned, "return_rate": ratio(returned, sold)})
+
+
 def best_sellers(shop: Shop, count: int = 5) -> DataFrame:
     """The products with the highest revenue in each store city and month; ties go to the smaller id."""
     month = F.month("date_day").cast("bigint").alias("month")

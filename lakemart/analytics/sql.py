@@ -46,6 +46,16 @@ FROM (SELECT *, quarter(date_day) AS quarter FROM sales_lines)
 GROUP BY CUBE (city, category, quarter) HAVING count(*) > 0
 """
 
+NET_REVENUE_SQL = f"""
+WITH {SALES_LINES}
+SELECT category, date_trunc('month', date_day)::DATE AS month_start, sum(amount) AS gross_revenue,
+       sum(if(outcome = 'cancelled', amount, 0)) AS cancelled_revenue,
+       sum(if(outcome = 'returned', amount, 0)) AS returned_revenue,
+       sum(if(outcome IN ('cancelled', 'returned'), 0, amount)) AS net_revenue,
+       returned_revenue::DOUBLE / nullif(net_revenue + returned_revenue, 0) AS return_rate
+FROM (SELECT *, lower(trim(status, ' ')) AS outcome FROM sales_lines) GROUP BY category, month_start
+"""
+
 BEST_SELLERS_SQL = f"""
 WITH {SALES_LINES}
 SELECT city, month, row_number() OVER (PARTITION BY city, month ORDER BY sum(amount) DESC, product_id) AS position,
@@ -259,6 +269,21 @@ FROM covered a ASOF JOIN covered b ON a.location = b.location AND a.hour < b.hou
 WHERE missing_hours > 0
 """
 
+REFETCH_REQUESTS_SQL = f"""
+WITH missing AS (
+    SELECT location AS city, unnest(generate_series(gap_start, gap_end, INTERVAL 1 HOUR)) AT TIME ZONE 'UTC' AS hour
+    FROM ({WEATHER_GAPS_SQL})
+),
+runs AS (
+    SELECT city, hour::DATE AS day, day - (dense_rank() OVER (PARTITION BY city ORDER BY day))::INTEGER AS run
+    FROM missing
+)
+SELECT city, latitude, longitude, min(day)::VARCHAR AS start_date, max(day)::VARCHAR AS end_date,
+       count(*) AS missing_hours
+FROM runs JOIN (SELECT DISTINCT city, latitude, longitude FROM city_locations) USING (city)
+WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY city, latitude, longitude, run
+"""
+
 HOURLY_TEMPERATURES_SQL = f"""
 WITH observed AS (
     SELECT location, {_HOUR} AS hour, avg(temperature_2m) AS degrees FROM weather_hours

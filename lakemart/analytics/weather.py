@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.amounts import finite, not_nan
-from lakemart.functions.dates import CALENDAR, HOUR, Calendar, slot_start, time_slot, utc_date
+from lakemart.functions.dates import CALENDAR, DAY, HOUR, Calendar, slot_start, time_slot, utc_date
+from lakemart.ingest.weather import located_places
 from lakemart.operators.groups import per_key
 from lakemart.operators.nearest import nearest_site
-from lakemart.operators.timeseries import asof_join, fill_slots, slot_gaps
+from lakemart.operators.timeseries import asof_join, fill_slots, merge_sessions, slot_gaps
 from lakemart.plans.sales import Shop, line_totals
 from lakemart.storage.scratch import materialize
 
@@ -31,6 +32,28 @@ def missing_stretches(weather: DataFrame) -> DataFrame:
     )
 
 
+def refetch_plan(weather: DataFrame, locations: DataFrame) -> DataFrame:
+    """The requests that would close the gaps: for each located city, the runs of days that lack an hour.
+
+    The service answers for whole days, so gaps on the same or neighbouring days share a request.
+    """
+    gaps = missing_stretches(weather).select(
+        F.col("location").alias("city"),
+        slot_start(time_slot("gap_start", DAY), DAY).alias("first_at"),
+        slot_start(time_slot("gap_end", DAY), DAY).alias("last_at"),
+        F.col("missing_hours").alias("events"),
+    )
+    requests = merge_sessions(gaps, "city", DAY).join(located_places(locations), "city")
+    return requests.select(
+        "city",
+        "latitude",
+        "longitude",
+        utc_date("first_at").cast("string").alias("start_date"),
+        utc_date("last_at").cast("string").alias("end_date"),
+        F.col("events").alias("missing_hours"),
+    )
+
+
 def hourly_temperatures(weather: DataFrame, calendar: Calendar = CALENDAR, longest_bridge: int = 6) -> DataFrame:
     """Each city's temperature for every hour between its first and last reading, short gaps interpolated."""
     usable = weather.where(calendar.contains("observed_at") & finite("temperature_2m").isNotNull())
@@ -68,8 +91,9 @@ def attach_weather(
         .groupBy(F.col("location").alias("city"), "observed_at")
         .agg(*(F.max(finite(measure)).alias(measure) for measure in ("temperature_2m", "precipitation")))
     )
-    located = orders.join(stores.select("store_id", "city"), "store_id", "left").select("order_id", "city", "order_date")
-    return asof_join(located, readings, "city", "order_date", "observed_at", max_age)
+    located = orders.join(stores.select("store_id", "city"), "store_id", "left")
+    placed = located.select("order_id", "city", "order_date")
+    return asof_join(placed, readings, "city", "order_date", "observed_at", max_age)
 
 
 def weather_sales(shop: Shop, weather: DataFrame) -> DataFrame:

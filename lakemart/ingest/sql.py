@@ -124,15 +124,24 @@ def _table_load(name: str, column: str, kind: str) -> str:
     """
 
 
-TABLE_LOADS_SQL = "UNION ALL".join(
-    [
-        _table_load("orders", "updated_at", "TIMESTAMPTZ"),
-        _table_load("customers", "created_at", "TIMESTAMPTZ"),
-        _table_load("stores", "opened_at", "TIMESTAMPTZ"),
-        _table_load("products", "created_at", "TIMESTAMPTZ"),
-        _table_load("order_items", "order_item_id", "BIGINT"),
-    ]
-)
+def _landed_table(name: str, column: str, kind: str) -> str:
+    mark = _mark(f"raw.{name}", kind)
+    return f"""
+    SELECT 'raw.{name}' AS table_name, 1 AS landing_version, count(*) AS rows_extracted,
+           {_mark_text(mark, kind)} AS from_mark, {_mark_text(f"max({column})", kind)} AS to_mark
+    FROM shop_{name} WHERE {column} >= coalesce({mark}, {column})
+    """
+
+
+_MARK_COLUMNS = [
+    ("orders", "updated_at", "TIMESTAMPTZ"),
+    ("customers", "created_at", "TIMESTAMPTZ"),
+    ("stores", "opened_at", "TIMESTAMPTZ"),
+    ("products", "created_at", "TIMESTAMPTZ"),
+    ("order_items", "order_item_id", "BIGINT"),
+]
+TABLE_LOADS_SQL = "UNION ALL".join(_table_load(*table) for table in _MARK_COLUMNS)
+LANDED_SNAPSHOT_SQL = "UNION ALL".join(_landed_table(*table) for table in _MARK_COLUMNS)
 
 _FILE_MARK = r"""coalesce((
     SELECT watermark_value FROM load_marks

@@ -57,11 +57,16 @@ def order_window(orders: DataFrame) -> DataFrame:
     )
 
 
+def located_places(locations: DataFrame) -> DataFrame:
+    """The distinct ``city, latitude, longitude`` that weather can be asked for."""
+    place = ["city", "latitude", "longitude"]
+    return locations.where(" AND ".join(f"{name} IS NOT NULL" for name in place)).select(place).distinct()
+
+
 def fetch_plan(orders: DataFrame, locations: DataFrame) -> DataFrame:
     """The requests that the orders call for: their range of days for each located city, or none."""
-    places = locations.select("city", "latitude", "longitude").distinct()
-    located = places.where(F.isnotnull("city") & F.isnotnull("latitude") & F.isnotnull("longitude"))
-    requests = located.withColumn("window", order_window(orders).select(F.struct("*")).scalar())
+    places = located_places(locations)
+    requests = places.withColumn("window", order_window(orders).select(F.struct("*")).scalar())
     return requests.where(F.isnotnull("window.start_date")).select(
         *places.columns,
         F.col("window.start_date").cast("string").alias("start_date"),

@@ -26,8 +26,8 @@ class RefreshReport:
 
     def by_model(self) -> DataFrame:
         """Each stored model's rows, its number of checks, and how many of them ended in an error."""
-        outcomes = self.checks.to_frame("model").groupBy("model")
-        tally = outcomes.agg(F.count("*").alias("checks"), F.count_if(F.col("status") == "error").alias("failed_checks"))
+        failed = F.count_if(F.col("status") == "error").alias("failed_checks")
+        tally = self.checks.to_frame("model").groupBy("model").agg(F.count("*").alias("checks"), failed)
         return count_models(self.build.tables).select("model", "row_count").join(tally, "model")
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemart.ingest.jobs import ORDERS_PULLED_AT, RUN_AT
 from lakemart.plans.staging import SOURCES
 from lakemart.plans.star import StarSchema
 from lakemart.quality import listings, rules, suites
 from lakemart.quality.checks import AcceptedValues, Check, NotNull, Relationships, Tables, run_checks
+from lakemart.quality.freshness import FEED_FRESHNESS, grade_freshness
 from lakemart.quality.matching import identity_clusters, propose_city_names
 from lakemart.quality.missed_changes import missed_changes
 from lakemart.quality.profile import profile_tables
@@ -17,8 +17,8 @@ from lakemart.registry import job
 from lakemart.sources.tables import SHOP_TABLES, read_table, read_tables
 from lakemart.storage.warehouse import Warehouse
 
-# When the folder's orders were pulled: an order dated later lay in the future.
-CHECKED_AT = datetime(2026, 12, 20, tzinfo=UTC)
+# An order dated after it was pulled lay in the future.
+CHECKED_AT = ORDERS_PULLED_AT
 
 
 @job
@@ -107,6 +107,25 @@ def dq_accepted_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.select("table_name", "column_name", "row_id", *reading, "value")
 
 
+@job
+def dq_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines that were entered again under a new id, with the revenue that they count twice."""
+    return rules.repeated_lines(read_table(spark, data_dir, "shop_order_items"))
+
+
+@job
+def dq_orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that have no line at all."""
+    return rules.orders_without_lines(*read_tables(spark, data_dir, "shop_orders", "shop_order_items").values())
+
+
+@job
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each feed last delivered, graded as pass, warn or error."""
+    tables = read_tables(spark, data_dir, *(limit.table for limit in FEED_FRESHNESS))
+    return grade_freshness(FEED_FRESHNESS, tables, RUN_AT)
+
+
 @job
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, skew and length for every column of the five database tables."""

@@ -1,4 +1,4 @@
-"""The hand-written business rules on the star schema. A comparison with null breaks none of them."""
+"""The hand-written business rules. A comparison with null breaks none of them."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.functions.amounts import MONEY_TOTAL, line_amount
+from lakemart.operators.groups import per_key
+
 LONGEST_CAMPAIGN_DAYS = 90
 # A z-score has the first grade whose bound it exceeds; up to the last bound it is no outlier.
 OUTLIER_GRADES = {"EXTREME": 10, "SEVERE": 5, "MODERATE": 3}
@@ -61,3 +64,21 @@ def orders_in_future(fct_orders: DataFrame, as_of: datetime | None = None) -> Da
     """The fact rows dated after ``as_of``, by default after the current time."""
     now = F.current_timestamp() if as_of is None else F.lit(as_of)
     return fct_orders.where(F.col("order_date") > now).select("order_item_id", "order_id", "order_date")
+
+
+def repeated_lines(order_items: DataFrame) -> DataFrame:
+    """The lines that an order holds several times under different ids, which no uniqueness check sees.
+
+    ``first_item_id`` is the line to keep, and ``excess_amount`` the revenue that its repeats add.
+    """
+    line = ["order_id", "product_id", "quantity", "unit_price"]
+    copies = order_items.dropna(subset=["order_id", "product_id"]).groupBy(line)
+    counted = copies.agg(F.min("order_item_id").alias("first_item_id"), (F.count("*") - 1).alias("repeats"))
+    excess = (line_amount() * F.col("repeats")).cast(MONEY_TOTAL)
+    return counted.where(F.col("repeats") > 0).withColumn("excess_amount", excess)
+
+
+def orders_without_lines(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """The orders that no line refers to, and that the facts therefore lack."""
+    bare = orders.join(per_key(order_items, ["order_id"]), "order_id", "left_anti")
+    return bare.select("order_id", "customer_id", "store_id", "order_date", "status")

@@ -200,6 +200,37 @@ UNION ALL
 SELECT 'marketing_campaigns', 'spend', campaign_id, NULL, NULL, spend FROM marketing_campaigns WHERE spend < 0
 """
 
+REPEATED_LINES_SQL = """
+SELECT order_id, product_id, quantity, unit_price, first_item_id, count(*) AS repeats,
+       sum(quantity::DECIMAL(20, 0) * unit_price) AS excess_amount
+FROM (
+    SELECT *, min(order_item_id) OVER (PARTITION BY order_id, product_id, quantity, unit_price) AS first_item_id
+    FROM shop_order_items WHERE order_id IS NOT NULL AND product_id IS NOT NULL
+)
+WHERE order_item_id > first_item_id GROUP BY ALL
+"""
+
+ORDERS_WITHOUT_LINES_SQL = "SELECT * EXCLUDE (updated_at) FROM shop_orders ANTI JOIN shop_order_items USING (order_id)"
+
+SOURCE_FRESHNESS_SQL = "UNION ALL".join(
+    f"""
+    SELECT '{table}' AS table_name, max({column}) FILTER ({column} <= '2027-01-05 00:00:00+00') AS newest,
+           count(*) FILTER ({column} > '2027-01-05 00:00:00+00') AS future_rows,
+           (epoch_us(TIMESTAMPTZ '2027-01-05 00:00:00+00') - epoch_us(newest)) / 3600e6 AS age_hours,
+           if(age_hours <= 24 * {warn_days}, 'pass', if(age_hours <= 24 * {error_days}, 'warn', 'error')) AS status
+    FROM {table}
+    """
+    for table, column, warn_days, error_days in [
+        ("order_extracts", "extracted_at", 4, 7),
+        ("shop_customers", "created_at", 2, 7),
+        ("shop_products", "created_at", 14, 60),
+        ("campaign_files", "landed_at", 3, 14),
+        ("weather_responses", "fetched_at", 2, 7),
+        ("marketing_campaigns", "ingested_at", 7, 30),
+        ("weather_hours", "ingested_at", 3, 14),
+    ]
+)
+
 _PROFILED = [
     *_columns(**{table: columns for table, columns in _REQUIRED_WITH_ID.items() if table.startswith("shop_")}),
     *_columns(shop_orders="updated_at", shop_customers="created_at", shop_products="created_at"),

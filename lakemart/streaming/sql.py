@@ -35,7 +35,8 @@ WHERE lower(trim(status, ' ')) IN ('pending', 'paid', 'shipped')
 ORDER_BURSTS_SQL = """
 WITH marked AS (
     SELECT customer_id, order_date,
-           order_date > lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) + INTERVAL 30 MINUTE AS opens
+           order_date - INTERVAL 30 MINUTE > lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date)
+               AS opens
     FROM shop_orders WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
 ),
 numbered AS (

@@ -1,13 +1,16 @@
-"""Comparing a job's rows with those of its SQL statement."""
+"""Comparing rows: those of a job with those of its SQL statement, or with rows written out in a test."""
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.sources.tables import SCHEMAS, table_path
 
@@ -24,12 +27,6 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    actual, expected = result.toArrow(), run_sql(data_dir, statement)
-    assert actual.column_names == expected.column_names
-    assert_same_rows(as_rows(actual), as_rows(expected))
-
-
 def as_rows(table: pa.Table | DataFrame) -> list[tuple]:
     """Plain tuples in a fixed order, with times as UTC instants whatever the machine's zone."""
     table = table.toArrow() if isinstance(table, DataFrame) else table
@@ -37,12 +34,12 @@ def as_rows(table: pa.Table | DataFrame) -> list[tuple]:
         column.cast(pa.timestamp("us", "UTC")) if getattr(column.type, "tz", None) else column
         for column in table.columns
     )
-    return sorted(zip(*(column.to_pylist() for column in columns)), key=_sort_key)
+    return sorted(zip(*(column.to_pylist() for column in columns), strict=True), key=_sort_key)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     """The same rows equally often. Floating-point numbers may differ by their rounding."""
-    for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+    for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key), strict=False):
         assert len(found) == len(wanted) and all(map(_is_same, found, wanted)), f"{found} != {wanted}"
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
@@ -58,3 +55,23 @@ def _is_same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, float):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(found) and math.isnan(wanted))
     return found == wanted
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text, in its final form if ``rows`` itself has been collected."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
+    """Change some of a session's settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -13,9 +13,11 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakemart.ingest.campaign_rules import CAMPAIGN_COLUMNS
+from lakemart.session import local_frame
 from lakemart.sources.tables import SCHEMAS, WEATHER_MEASURES, table_path
 
 CAMPAIGN_HEADER = ",".join(CAMPAIGN_COLUMNS)
@@ -30,6 +32,11 @@ def arrow_table(name: str, rows: list[tuple]) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], to_arrow_schema(schema))
 
 
+def frame(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Some rows of an input table."""
+    return local_frame(spark, rows, SCHEMAS[name])
+
+
 def write_folder(folder: Path, **tables: list[tuple]) -> str:
     """A data folder with the given rows. The other tables are empty."""
     folder.mkdir(exist_ok=True)
@@ -46,7 +53,7 @@ class AwkwardShop:
     """Small tables drawn from a few values each, so that ties, repeats, nulls and boundary cases abound."""
 
     CITIES = ["Belgrade"] * 6 + ["Niš"] * 3 + ["Novi Sad", "Twin", "Twin", "Twig"]
-    MISSPELLED = ["Belgrad", " belgrade ", "Niš", "NIS", "Ni", "Twix", "Twinn", "Novi  Sad", "Nowhere", "", None]
+    MISSPELLED = ["Belgrad", " belgrade ", "Nis\u030c", "NIS", "Ni", "Twix", "Twinn", "Novi  Sad", "Nowhere", "", None]
     CHANNELS = ["Email", "Email", "TV", "TV", "Google Ads", "tv", "Radio", "", None]
     STATUSES = ["pending", "paid", "Paid ", "shipped", "SHIPPED", "delivered", "cancelled", " ", None]
     PRICES = [Decimal(text) for text in ("0.00", "0.01", "1.00", "1.00", "2.50", "19.99", "-3.00")] + [None]
@@ -109,7 +116,8 @@ class AwkwardShop:
             for order_id in self.random.sample(range(self.BIG + 225, self.BIG + 275), 35):
                 fresh = self.order(order_id, pulled_at)
                 old = latest.get(order_id, fresh)
-                latest[order_id] = self.pick([fresh, old, old[:4] + fresh[4:], old[:5] + fresh[5:], fresh[:5] + old[5:]])
+                partly_changed = [old[:4] + fresh[4:], old[:5] + fresh[5:], fresh[:5] + old[5:]]
+                latest[order_id] = self.pick([fresh, old, *partly_changed])
                 rows += [(*latest[order_id], pulled_at)] * self.pick([1, 1, 3])
         return rows
 
@@ -144,8 +152,9 @@ class AwkwardShop:
 
     def shop_stores(self) -> list[tuple]:
         cities = ["Belgrade", "Belgrade", "Niš", "Twin", None, *self.random.sample(self.CITIES + self.MISSPELLED, 4)]
+        names = ["Centre", "Mall", "Web", None]
         return [
-            (number, self.pick(["Centre", "Mall", "Web", None]), city, self.pick(["Serbia", None]), self.creation_time())
+            (number, self.pick(names), city, self.pick(["Serbia", None]), self.creation_time())
             for number, city in enumerate(cities, 1)
         ]
 
@@ -168,7 +177,7 @@ class AwkwardShop:
         ]
 
     def campaign_span(self) -> tuple[date | None, date | None]:
-        start = self.pick([date(2026, 3, 25), date(2026, 3, 28), date(2025, 12, 20), date(2026, 12, 30), date(2027, 2, 1)])
+        start = date.fromisoformat(self.pick(["2026-03-25", "2026-03-28", "2025-12-20", "2026-12-30", "2027-02-01"]))
         start += timedelta(days=self.random.randrange(4))
         end = start + timedelta(days=self.pick([-1, 0, 0, 1, 2, 7, 30, 90, 91, 500]))
         return self.pick([(start, end)] * 10 + [(None, end), (start, None)])
@@ -217,7 +226,7 @@ class AwkwardShop:
             fields = [self.campaign_record(budgets)[name] for name in header]
             writer.writerow(self.pick([fields] * 12 + [fields[:3], [*fields, "surplus"]]))
             text.write(self.pick([""] * 12 + [line_end, " " + line_end]))
-        content = self.pick(["", "﻿"]) + text.getvalue()
+        content = self.pick(["", "\ufeff"]) + text.getvalue()
         return self.pick([content, content.rstrip("\r\n")])
 
     def campaign_files(self) -> list[tuple]:
@@ -226,7 +235,7 @@ class AwkwardShop:
         misnamed = ["a_final.csv", "a_20261201.CSV", "a_20261201.csv.gz", "a_120261201.csv"]
         contents = {name: self.campaign_content(["9" * 30]) for name in due}
         contents |= {name: self.campaign_content(["1,200", "n/a", "5."]) for name in early + misnamed}
-        contents |= {"empty_20270102.csv": "", "header_20261120.csv": CAMPAIGN_HEADER, "mark_20261121.csv": "﻿\r\n"}
+        contents |= {"empty_20270102.csv": "", "head_20261120.csv": CAMPAIGN_HEADER, "bom_20261121.csv": "\ufeff\r\n"}
         return [(name, self.pick([self.MARK, at("2026-12-02 00:00")]), text) for name, text in contents.items()]
 
     def weather_responses(self) -> list[tuple]:
@@ -267,7 +276,7 @@ class AwkwardShop:
         return [(name, text, self.MARK) for name, text in marks.items() if text]
 
     def events(self) -> list[tuple]:
-        wall_times = ["2026-03-29 02:30", "2026-03-29 03:00", "2026-10-25 02:30", "2026-10-25 03:00", "2026-03-08 02:30"]
-        times = [*map(datetime.fromisoformat, [*wall_times, "1969-07-20 20:17:40.000001"]), None]
+        clock_changes = ["2026-03-29 02:30", "2026-03-29 03:00", "2026-10-25 02:30", "2026-10-25 03:00"]
+        times = [*map(datetime.fromisoformat, [*clock_changes, "2026-03-08 02:30", "1969-07-20 20:17:40.000001"]), None]
         values = [0.1, 2.675, -2.675, 1.005, 1e-7, 1e15, 1e16, 123456789.125, math.nan, math.inf, None]
         return [(index // 2, moment, value) for index, value in enumerate(values) for moment in times]
