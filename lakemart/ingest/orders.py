@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from lakemart.functions.dates import from_micros
 from lakemart.ingest.tables import ORDERS, LoadReport, load_increment
 from lakemart.operators.groups import keep_last
-from lakemart.storage.scratch import materialize
 from lakemart.storage.warehouse import Warehouse
 
 
@@ -22,10 +21,9 @@ def load_order_pulls(
     The runs can't be fused: each one's mark decides which rows of the next pull are taken.
     """
     reports = [load_increment(warehouse, ORDERS, first_pull, first_pulled_at)]
-    pulls = materialize(later_pulls.distinct())
-    pull_times = pulls.agg(F.collect_set(F.unix_micros("extracted_at"))).first()[0]
+    pull_times = later_pulls.agg(F.collect_set(F.unix_micros("extracted_at"))).first()[0]
     for pulled_at in map(from_micros, sorted(pull_times)):
-        pull = pulls.where(F.col("extracted_at") == pulled_at).drop("extracted_at")
+        pull = later_pulls.where(F.col("extracted_at") == pulled_at).drop("extracted_at").distinct()
         reports.append(load_increment(warehouse, ORDERS, pull, pulled_at))
     return reports
 

@@ -78,11 +78,14 @@ def load_increment(warehouse: Warehouse, load: TableLoad, offered: DataFrame, ru
 def load_extract(warehouse: Warehouse, load: TableLoad, extract: DataFrame, run_at: datetime) -> LoadReport:
     """Upsert an extract, then raise the mark to its greatest value. An empty extract writes nothing.
 
-    The extract must read the same every time. The mark moves only after the merge is published, so a run that
-    stops in between is simply run again: it takes the same rows, and merging them twice changes nothing.
+    The mark moves only after the merge is published, so a run that stops in between is simply run again: it takes
+    the same rows, and merging them twice changes nothing.
     """
-    batch = Batch.in_place(extract, [load.key, load.mark_column])
-    updated = merge_into(warehouse.raw(load.feed), batch, [load.key], defaults={INGESTED_AT: run_at})
+    table = warehouse.raw(load.feed)
+    # Staging reads the source once and shows Spark how small an increment is. A first load has nothing to join.
+    measure = Batch.staged if table.current().paths else Batch.in_place
+    batch = measure(extract, [load.key, load.mark_column])
+    updated = merge_into(table, batch, [load.key], defaults={INGESTED_AT: run_at})
     reached = batch.greatest(load.mark_column)
     advanced = reached is not None and warehouse.marks.advance(load.table, load.parse_mark, reached, run_at)
     report = LoadReport(load.table, batch.size, updated, batch.size - updated, advanced)

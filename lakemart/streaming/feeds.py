@@ -59,8 +59,9 @@ def upsert_campaign_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamW
             merge_into(skipped_files, skipped, ["file_name"])
             log.warning("Skipped %d refused or misnamed file(s); see %s", skipped.size, skipped_files.path)
 
-    def upsert(records: DataFrame) -> None:
-        valid = clean_campaigns(records, each_file_alone=True).drop("record_no").withColumn("file_date", file_date())
+    def upsert(records: DataFrame, skipped: Batch) -> None:
+        cleaned = clean_campaigns(records, each_file_alone=True).drop("record_no")
+        valid = cleaned.join(skipped.rows, "file_name", "left_anti").withColumn("file_date", file_date())
         latest = keep_last(valid, ["campaign_id"], version)
         merge_into(campaigns, latest, ["campaign_id"], on_match=OnMatch(if_newer=version))
 
@@ -69,8 +70,7 @@ def upsert_campaign_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamW
         misnamed = batch.where(~is_dated).select("file_name", F.lit("misnamed").alias("problem"))
         refused = records.where(has_bad_budget()).select("file_name", F.lit("bad_budget").alias("problem"))
         skipped = Batch.staged(misnamed.unionByName(refused).distinct(), ["file_name"])
-        accepted = records.join(skipped.rows, "file_name", "left_anti")
-        finish_together(warehouse.spark, [partial(report, skipped), partial(upsert, accepted)])
+        finish_together(warehouse.spark, [partial(report, skipped), partial(upsert, records, skipped)])
 
     return each_batch(lines, warehouse, "campaigns", process)
 
