@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemart.ingest.campaign_rules import CAMPAIGN_COLUMNS, clean_campaigns, file_date, has_bad_budget
 from lakemart.operators.batch import Batch
-from lakemart.operators.merge import merge_into
+from lakemart.operators.merge import upsert
 from lakemart.sources.csv_files import (
     content_records,
     folder_files,
@@ -76,7 +76,7 @@ def load_campaign_files(warehouse: Warehouse, folder: str, run_at: datetime) ->
     campaigns = Batch.staged(clean_campaigns(records).select(*CAMPAIGN_COLUMNS), ["campaign_id"])
     report.campaigns_merged = campaigns.size
     if campaigns.size:
-        merge_into(warehouse.raw("marketing_campaigns"), campaigns, ["campaign_id"], defaults={INGESTED_AT: run_at})
+        upsert(warehouse.raw("marketing_campaigns"), campaigns, ["campaign_id"], defaults={INGESTED_AT: run_at})
         report.advanced = warehouse.marks.advance(CAMPAIGN_TABLE, parse_file_date_mark, files.latest_date, run_at)
     log.info("%s", report)
     return report

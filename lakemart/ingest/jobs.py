@@ -23,7 +23,7 @@ from lakemart.ingest.tables import ORDER_ITEMS_FROM_ZERO, land_snapshot, load_da
 from lakemart.ingest.tasks import Feeds, adopt, ingest
 from lakemart.ingest.weather import WEATHER_TABLE, fetch_plan, load_weather, orders_since, read_responses
 from lakemart.operators.batch import Batch
-from lakemart.operators.merge import MergeConflict, merge_into, repeated_keys
+from lakemart.operators.merge import MergeConflict, merge_into, repeated_keys, upsert
 from lakemart.registry import job
 from lakemart.sources.csv_files import content_records, scan_folder, scanned_records
 from lakemart.sources.normalize import with_exact_money, with_instants
@@ -120,7 +120,7 @@ def merge_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     table.overwrite(read_table(spark, data_dir, "shop_orders"))
     pulls = read_table(spark, data_dir, "order_extracts")
     statuses = last_pulled(pulls.select("order_id", "status", "updated_at", "extracted_at"))
-    merge_into(table, statuses, ["order_id"])
+    upsert(table, statuses, ["order_id"])
     return table.read()
 
 

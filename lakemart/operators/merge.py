@@ -5,7 +5,7 @@ carries, an unmatched batch row is inserted, and nothing is deleted.
 
 A merge makes two passes. The first reads only the table's keys, in the range of the batch, to find the files that
 hold a match. The second rewrites those files. While the batch is small enough to broadcast, neither pass shuffles
-the table.
+the table. :func:`upsert` and :func:`replace_groups` spare a small table the first pass and write all of it anew.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from lakemart.operators.batch import Batch
 from lakemart.operators.groups import per_key
 from lakemart.storage.table import Notes, StoredTable, Version, file_of_row
 
-_INCOMING = "_incoming"
+_INCOMING, _STORED = "_incoming", "_stored"
 
 
 class MergeConflict(ValueError):
@@ -83,13 +83,39 @@ def merge_into(
     return matched
 
 
-def replace_groups(
-    table: StoredTable, groups: Batch, keys: Sequence[str], rows: DataFrame, notes: Notes | None = None
+def upsert(
+    table: StoredTable,
+    batch: Batch | DataFrame,
+    keys: Sequence[str],
+    *,
+    on_match: OnMatch = OnMatch(),
+    defaults: Mapping[str, Any] | None = None,
+    notes: Notes | None = None,
 ) -> None:
-    """In one step, delete the stored rows whose ``keys`` occur in ``groups`` and insert ``rows``."""
-    base, keys, files = table.current(), list(keys), []
-    outdated = per_key(groups.rows, keys)
+    """:func:`merge_into` for a batch that is known to hold each key once, so that there is nothing to check first."""
+    base = table.current()
+    if not table.is_small(base):
+        merge_into(table, batch, keys, on_match=on_match, defaults=defaults, notes=notes)
+        return
+    rows = _rows_of(batch)
+    values = [name for name in rows.columns if name not in keys]
+    rows = _as_new_rows(rows, base.schema or rows.schema, defaults)
     if base.paths:
+        rows = _merged(table.read(base), rows, list(keys), on_match.changes(values))
+    table.replace(base, rows.to(base.schema or rows.schema), notes)
+
+
+def replace_groups(
+    table: StoredTable, groups: Batch | DataFrame, keys: Sequence[str], rows: DataFrame, notes: Notes | None = None
+) -> None:
+    """In one step, delete the stored rows whose ``keys`` occur in ``groups`` and insert ``rows``.
+
+    ``groups`` may be read several times.
+    """
+    base, keys = table.current(), list(keys)
+    outdated, files = per_key(_rows_of(groups), keys), base.paths
+    if not table.is_small(base):
+        groups = groups if isinstance(groups, Batch) else Batch.in_place(groups, keys)
         hits = _stored_keys(table, base, groups, keys).join(outdated, keys, "left_semi")
         files = hits.agg(F.collect_set("_file")).first()[0]
     if files:
@@ -131,6 +157,22 @@ def _updated(stored: DataFrame, batch: DataFrame, keys: list[str], on_match: OnM
     return paired.withColumns(on_match.changes(values)).drop(_INCOMING)
 
 
+def _merged(stored: DataFrame, new_rows: DataFrame, keys: list[str], changes: Mapping[str, Column]) -> DataFrame:
+    """All stored rows with their ``changes``, and the new rows that match none, from one outer join."""
+    incoming = new_rows.select(*keys, F.struct("*").alias(_INCOMING))
+    paired = stored.withColumn(_STORED, F.lit(True)).join(incoming, keys, "full")
+    values = {
+        name: F.when(F.col(_STORED), changes.get(name, F.col(name))).otherwise(_incoming(name))
+        for name in stored.columns
+        if name not in keys
+    }
+    return paired.withColumns(values).drop(_STORED, _INCOMING)
+
+
+def _rows_of(batch: Batch | DataFrame) -> DataFrame:
+    return batch.rows if isinstance(batch, Batch) else batch
+
+
 def _incoming(column: str) -> Column:
     return F.col(f"{_INCOMING}.{column}")
 

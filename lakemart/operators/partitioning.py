@@ -12,5 +12,9 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to be multiplied, in a way that adaptive execution doesn't coalesce again."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    """Partition rows that are about to be multiplied, in a way that adaptive execution doesn't coalesce again.
+
+    It asks for one partition more than a shuffle has. With the same number, Spark would reuse an earlier shuffle
+    on these keys, and that one it may coalesce into a single task.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1, *keys)

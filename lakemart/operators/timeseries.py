@@ -47,6 +47,17 @@ def merge_sessions(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     ).drop("_session")
 
 
+def sessions_near(sessions: DataFrame, spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
+    """The sessions that new ``spans`` from :func:`events_as_spans` may extend. All others are known to stay.
+
+    A session is near a span of its key if it comes within ``gap`` of the block of time that holds the span.
+    """
+    block = gap * _SLOTS_PER_BLOCK
+    reach = _periods(F.unix_micros("first_at") - micros(gap), F.unix_micros("last_at") + micros(gap), micros(block))
+    active = spans.select(key, time_slot("first_at", block).alias("_block"))
+    return sessions.withColumn("_block", reach).join(active, [key, "_block"], "left_semi").drop("_block").distinct()
+
+
 def slot_gaps(covered: DataFrame, key: str, slot: str) -> DataFrame:
     """The runs of slots missing between a key's covered ones, as ``first_slot`` and ``last_slot``."""
     following = F.lead(slot).over(Window.partitionBy(key).orderBy(slot))

@@ -32,6 +32,7 @@ def order_facts(
         .select("order_id", "customer_id", "store_id", "order_date", "status")
         .join(dim_stores.select("store_id", "store_key"), "store_id")
         .join(dim_customers.select("customer_id", "customer_key"), "customer_id")
+        .withColumn("date_key", date_key(utc_date("order_date")))
     )
     lines = order_items.join(dim_products.select("product_id", "product_key"), "product_id")
     return lines.join(headers, "order_id").select(
@@ -40,7 +41,7 @@ def order_facts(
         "customer_key",
         "product_key",
         "store_key",
-        date_key(utc_date("order_date")).alias("date_key"),
+        "date_key",
         "customer_id",
         "product_id",
         "store_id",

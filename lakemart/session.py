@@ -34,6 +34,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression dominates the planning of short jobs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat the same few hundred stages, which by default would be compiled each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +22,10 @@ from lakemart.storage.files import Folder, unique_name
 
 Notes = Mapping[str, Any]
 
+# Up to this size, writing a table anew costs less than the passes that find the files a change concerns.
+SMALL_TABLE_SETTING = "spark.lakemart.smallTableBytes"
+SMALL_TABLE_BYTES = 32 * 2**20
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer changed the table first. Nothing was published; the change can be tried again."""
@@ -52,6 +57,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self._versions = Folder(spark, f"{path}/versions")
+        self._data = Folder(spark, f"{path}/data")
         self._known = Version(schema=schema)
 
     def current(self) -> Version:
@@ -74,6 +80,11 @@ class StoredTable:
             return local_frame(self.spark, [], version.schema)
         return self.spark.read.schema(version.schema).parquet(*map(self._data_path, paths))
 
+    def is_small(self, version: Version) -> bool:
+        """Whether a version is best changed by rewriting all of it. Measuring stops at the limit."""
+        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+        return all(size <= limit for size in accumulate(map(self._data.size_of, version.paths)))
+
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace the contents, and the schema with them. Returns what the table then holds."""
         return self.read(self.replace(self.current(), rows))
@@ -88,12 +99,12 @@ class StoredTable:
         return self._publish(base, (), rows, notes)
 
     def rewrite(self, base: Version, files: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Version:
-        """Put ``rows`` in the place of some files of ``base``, provided that is still the current version."""
+        """Put ``rows`` in the place of some files or paths of ``base``, provided that is still current."""
         if base.schema is not None:
             if set(rows.columns) != set(base.schema.names):
                 raise ValueError(f"{self.path} has the columns {base.schema.names}, not {rows.columns}")
             rows = rows.to(base.schema)
-        broken_up = {_folder_of(file) for file in files}
+        broken_up = {_folder_of(file) for file in files} - set(files)
         kept = []
         for path in base.paths:
             kept += self._files_in(path) if path in broken_up else [path]
@@ -108,12 +119,12 @@ class StoredTable:
         """What only earlier versions and failed writes refer to, for a retention job to remove."""
         in_use = set(self.current().paths)
         partly_used = {_folder_of(path) for path in in_use} - in_use
-        stored = set(Folder(self.spark, f"{self.path}/data").names()) - partly_used
+        stored = set(self._data.names()) - partly_used
         stored.update(file for folder in partly_used for file in self._files_in(folder))
         return [self._data_path(path) for path in sorted(stored - in_use)]
 
     def _data_path(self, path: str) -> str:
-        return f"{self.path}/data/{path}"
+        return f"{self._data.path}/{path}"
 
     def _files_in(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in Folder(self.spark, self._data_path(folder)).names()]

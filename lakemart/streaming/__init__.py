@@ -5,4 +5,5 @@ in warehouse tables instead. Each micro-batch is reduced, and merged into the fi
 that is harmless to repeat. Arrival order, batch sizes and restarts therefore don't change any result.
 
 Every job returns a ``DataStreamWriter``: give it a trigger and start it, or pass it to ``batches.drain``.
+``streams.STREAMS`` lists them with their inputs and results.
 """

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter
 
-from lakemart.sources.tables import read_table, table_path
+from lakemart.session import finish_together
+from lakemart.sources.csv_files import unpack_files, watch_folder
+from lakemart.sources.tables import SCHEMAS, read_table, table_path
 from lakemart.storage.files import unique_name
 from lakemart.storage.scratch import scratch_path, scratch_scope
 from lakemart.storage.table import Notes, StoredTable
 from lakemart.storage.warehouse import Warehouse
 
 BACKFILL_BATCHES = 3
+CSV_FEED = "campaign_files"
 
 
 def each_batch(
@@ -45,20 +49,31 @@ def has_batch(table: StoredTable, batch_id: int) -> bool:
     return table.current().notes.get("batch_id", -1) >= batch_id
 
 
-def landing_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
-    """A reader of landing folders. By default Spark would ignore a file dated a week before the newest."""
-    return spark.readStream.options(maxFilesPerTrigger=max(files_per_batch, 1), maxFileAge="36500d")
+def append_once(outputs: Mapping[StoredTable, DataFrame], batch_id: int) -> None:
+    """Append a batch's rows to their tables side by side, except to those that have this batch already."""
+    due = [table for table in outputs if not has_batch(table, batch_id)]
+    if due:
+        finish_together(due[0].spark, (partial(table.append, outputs[table], batch_note(batch_id)) for table in due))
 
 
-def backfill_stream(spark: SparkSession, data_dir: str, name: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """A table as a stream of about ``batches`` batches, so that a stopped backfill keeps most of its work.
+def landed_rows(spark: SparkSession, folder: str, feed: str, files_per_batch: int) -> DataFrame:
+    """A landing folder as a stream. Campaigns land as CSV files, and every other feed as Parquet."""
+    # By default Spark would ignore a file that is dated a week before the newest.
+    reader = spark.readStream.options(maxFilesPerTrigger=max(files_per_batch, 1), maxFileAge="36500d")
+    return watch_folder(reader, folder) if feed == CSV_FEED else reader.schema(SCHEMAS[feed]).parquet(folder)
+
+
+def backfill_stream(spark: SparkSession, data_dir: str, feed: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """A table as a stream of about ``batches`` batches, so that no one batch has to hold all of it.
 
     The table's own files are streamed where they lie. Only one with too few files is first cut into more.
     """
-    table, folder = read_table(spark, data_dir, name), table_path(data_dir, name)
+    table, folder = read_table(spark, data_dir, feed), table_path(data_dir, feed)
     files = len(table.inputFiles())
-    if files < batches:
+    if feed == CSV_FEED:
+        folder, files = unpack_files(table), table.count()
+    elif files < batches:
         folder = f"{scratch_path(spark)}/{unique_name('landing')}"
         table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
         files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
-    return landing_reader(spark, math.ceil(files / batches)).schema(table.schema).parquet(folder)
+    return landed_rows(spark, folder, feed, math.ceil(files / batches))

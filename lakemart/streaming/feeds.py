@@ -14,7 +14,7 @@ from lakemart.ingest.campaign_rules import CAMPAIGN_COLUMNS, clean_campaigns, fi
 from lakemart.ingest.weather import READING_KEY, newest_readings, read_responses
 from lakemart.operators.batch import Batch
 from lakemart.operators.groups import keep_last
-from lakemart.operators.merge import OnMatch, merge_into
+from lakemart.operators.merge import OnMatch, upsert
 from lakemart.session import finish_together
 from lakemart.sources.csv_files import scanned_records
 from lakemart.sources.tables import INSTANT, REAL, SCHEMAS, TEXT, WEATHER_MEASURES, WHOLE, schema_of
@@ -56,21 +56,21 @@ def upsert_campaign_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     def report(skipped: Batch) -> None:
         if skipped.size:
-            merge_into(skipped_files, skipped, ["file_name"])
+            upsert(skipped_files, skipped, ["file_name"])
             log.warning("Skipped %d refused or misnamed file(s); see %s", skipped.size, skipped_files.path)
 
-    def upsert(records: DataFrame, skipped: Batch) -> None:
+    def store(records: DataFrame, skipped: Batch) -> None:
         cleaned = clean_campaigns(records, each_file_alone=True).drop("record_no")
         valid = cleaned.join(skipped.rows, "file_name", "left_anti").withColumn("file_date", file_date())
         latest = keep_last(valid, ["campaign_id"], version)
-        merge_into(campaigns, latest, ["campaign_id"], on_match=OnMatch(if_newer=version))
+        upsert(campaigns, latest, ["campaign_id"], on_match=OnMatch(if_newer=version))
 
     def process(batch: DataFrame, _: int) -> None:
         records = materialize(scanned_records(batch.where(is_dated), CAMPAIGN_COLUMNS))
         misnamed = batch.where(~is_dated).select("file_name", F.lit("misnamed").alias("problem"))
         refused = records.where(has_bad_budget()).select("file_name", F.lit("bad_budget").alias("problem"))
         skipped = Batch.staged(misnamed.unionByName(refused).distinct(), ["file_name"])
-        finish_together(warehouse.spark, [partial(report, skipped), partial(upsert, records, skipped)])
+        finish_together(warehouse.spark, [partial(report, skipped), partial(store, records, skipped)])
 
     return each_batch(lines, warehouse, "campaigns", process)
 
@@ -82,6 +82,6 @@ def upsert_weather(responses: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     def process(batch: DataFrame, _: int) -> None:
         readings, _ = read_responses(warehouse, batch)
         newest = newest_readings(readings).drop("position")
-        merge_into(weather, newest, READING_KEY, on_match=OnMatch(if_newer=("fetched_at", "response_id")))
+        upsert(weather, newest, READING_KEY, on_match=OnMatch(if_newer=("fetched_at", "response_id")))
 
     return each_batch(responses, warehouse, "weather", process)

@@ -1,89 +1,63 @@
-"""Backfills: each runs a streaming job over a data folder, into a fresh warehouse, until nothing is left."""
+"""Backfills: each runs a stream over a data folder, into a fresh warehouse, until nothing is left."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.plans.sales import Shop
 from lakemart.registry import job
-from lakemart.sources.csv_files import unpack_files, watch_folder
-from lakemart.sources.tables import read_table, read_tables
 from lakemart.storage.warehouse import Warehouse
-from lakemart.streaming import feeds, orders, sales
-from lakemart.streaming.batches import BACKFILL_BATCHES, backfill_stream, drain, landing_reader
+from lakemart.streaming.streams import STREAMS
 
 
 @job
 def stream_campaign_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and upsert the campaign files as they land; return each campaign from its latest file."""
-    warehouse, files = Warehouse.fresh(spark), read_table(spark, data_dir, "campaign_files")
-    reader = landing_reader(spark, math.ceil(files.count() / BACKFILL_BATCHES))
-    drain(feeds.upsert_campaign_files(watch_folder(reader, unpack_files(files)), warehouse))
-    return feeds.live_campaigns(warehouse).read().drop("file_date")
+    return STREAMS["campaigns"].backfill(data_dir, Warehouse.fresh(spark))
 
 
 @job
 def stream_weather_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the weather answers as they land; return the newest reading for each city and hour."""
-    warehouse = Warehouse.fresh(spark)
-    drain(feeds.upsert_weather(backfill_stream(spark, data_dir, "weather_responses"), warehouse))
-    return feeds.live_weather(warehouse).read()
+    return STREAMS["weather"].backfill(data_dir, Warehouse.fresh(spark))
 
 
 @job
 def stream_order_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the later pulls to the orders as a stream of changes; return each order's current version."""
-    warehouse, changes = Warehouse.fresh(spark), backfill_stream(spark, data_dir, "order_extracts")
-    drain(orders.upsert_orders(changes, read_table(spark, data_dir, "shop_orders"), warehouse))
-    return orders.live_orders(warehouse).read().drop("extracted_at")
+    return STREAMS["orders"].backfill(data_dir, Warehouse.fresh(spark))
 
 
 @job
 def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the overlapping pulls into a feed with each version of an order once; return all it emitted."""
-    warehouse = Warehouse.fresh(spark)
-    drain(orders.emit_new_versions(backfill_stream(spark, data_dir, "order_extracts"), warehouse))
-    return orders.order_versions(warehouse).read()
+    return STREAMS["order_versions"].backfill(data_dir, Warehouse.fresh(spark))
 
 
 @job
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the pulls; return the open orders that had not changed for a week at the last one."""
-    warehouse, changes = Warehouse.fresh(spark), backfill_stream(spark, data_dir, "order_extracts")
-    drain(orders.track_stalled_orders(changes, read_table(spark, data_dir, "shop_orders"), warehouse))
-    return orders.stalled_orders(warehouse).read()
+    return STREAMS["stalled_orders"].backfill(data_dir, Warehouse.fresh(spark))
 
 
 @job
 def stream_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group orders into sessions as they arrive; return those in which a customer ordered more than once."""
-    warehouse = Warehouse.fresh(spark)
-    drain(orders.track_sessions(backfill_stream(spark, data_dir, "shop_orders"), warehouse))
-    return orders.order_bursts(warehouse)
+    return STREAMS["order_sessions"].backfill(data_dir, Warehouse.fresh(spark))
 
 
 @job
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the pulls while they arrive; return the counts of each one's faults."""
-    warehouse, parents = Warehouse.fresh(spark), read_tables(spark, data_dir, "shop_customers", "shop_stores")
-    drain(orders.monitor_pulls(backfill_stream(spark, data_dir, "order_extracts"), *parents.values(), warehouse))
-    return orders.pull_status(warehouse)
+    return STREAMS["pull_counts"].backfill(data_dir, Warehouse.fresh(spark))
 
 
 @job
 def stream_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append facts as order lines arrive and quarantine the lines that match nothing; return the facts."""
-    warehouse, lines = Warehouse.fresh(spark), backfill_stream(spark, data_dir, "shop_order_items")
-    drain(sales.append_line_facts(lines, Shop.from_folder(spark, data_dir), warehouse))
-    return sales.live_line_facts(warehouse).read()
+    return STREAMS["line_facts"].backfill(data_dir, Warehouse.fresh(spark))
 
 
 @job
 def stream_hourly_store_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join the streams of orders and order lines; return each store's sales per hour."""
-    warehouse = Warehouse.fresh(spark)
-    streams = (backfill_stream(spark, data_dir, name) for name in ("shop_orders", "shop_order_items"))
-    drain(sales.total_hourly_sales(*streams, warehouse))
-    return sales.hourly_store_sales(warehouse).read()
+    return STREAMS["hourly_store_sales"].backfill(data_dir, Warehouse.fresh(spark))

@@ -13,10 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakemart.functions.text import tidy
 from lakemart.operators.batch import Batch
 from lakemart.operators.groups import per_key
-from lakemart.operators.merge import OnMatch, merge_into, replace_groups
-from lakemart.operators.timeseries import events_as_spans, merge_sessions
+from lakemart.operators.merge import OnMatch, replace_groups, upsert
+from lakemart.operators.timeseries import events_as_spans, merge_sessions, sessions_near
 from lakemart.plans.history import ORDER_STATE, VERSION_ORDER, as_first_pull, current_versions
 from lakemart.sources.tables import INSTANT, ORDER_COLUMNS, SCHEMAS, TEXT, WHOLE, schema_of
+from lakemart.storage.scratch import materialize
 from lakemart.storage.table import StoredTable
 from lakemart.storage.warehouse import Warehouse
 from lakemart.streaming.batches import batch_note, each_batch, has_batch
@@ -86,11 +87,11 @@ def track_stalled_orders(
     stalled = stalled_orders(warehouse)
 
     def process(batch: DataFrame, _: int) -> None:
-        changed = _apply_changes(orders, batch)
+        changed = Batch.in_place(batch, ["extracted_at"])
         if not changed.size:
             return
-        # The batch's last pull may hold only outdated versions, so the clock is read before those are dropped.
-        clock, due = Batch.in_place(batch, ["extracted_at"]).greatest("extracted_at"), orders.read()
+        _apply_changes(orders, batch)
+        clock, due = changed.greatest("extracted_at"), orders.read()
         if noted := stalled.current().notes.get("clock"):
             previous = datetime.fromisoformat(noted)
             was_changed = F.col("extracted_at") >= changed.least("extracted_at")
@@ -98,23 +99,33 @@ def track_stalled_orders(
         listed = due.select("order_id", "store_id", tidy("status").alias("status"), "updated_at").where(
             F.col("status").isin(*OPEN_STATUSES) & (F.col("updated_at") < clock - patience)
         )
-        replace_groups(stalled, Batch.in_place(due, ["order_id"]), ["order_id"], listed, {"clock": clock.isoformat()})
+        replace_groups(stalled, due, ["order_id"], listed, {"clock": clock.isoformat()})
 
     return each_batch(changes, warehouse, "stalled_orders", process)
 
 
 def track_sessions(orders: DataFrame, warehouse: Warehouse, gap: timedelta = SESSION_GAP) -> DataStreamWriter:
-    """Keep :func:`order_sessions`: each customer's runs of orders that follow each other within ``gap``."""
-    sessions = order_sessions(warehouse)
+    """Keep :func:`order_sessions`: each customer's runs of orders that follow each other within ``gap``.
+
+    Once the table is large, a batch reopens only the sessions that lie close to one of its orders, however long
+    the customer's history is.
+    """
+    sessions, session_key = order_sessions(warehouse), ["customer_id", "first_at"]
+
+    def united(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return merge_sessions(stored.unionByName(arrived), "customer_id", gap)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if has_batch(sessions, batch_id):
             return
-        dated = batch.dropna(subset=["customer_id", "order_date"])
-        arrived = Batch.staged(events_as_spans(dated, "customer_id", "order_date", gap), ["customer_id"])
-        spans = arrived.narrow(sessions.read(), "customer_id").unionByName(arrived.rows)
-        united = merge_sessions(spans, "customer_id", gap)
-        replace_groups(sessions, arrived, ["customer_id"], united, batch_note(batch_id))
+        base, note = sessions.current(), batch_note(batch_id)
+        arrived = events_as_spans(batch.dropna(subset=["customer_id", "order_date"]), "customer_id", "order_date", gap)
+        if sessions.is_small(base):
+            sessions.replace(base, united(sessions.read(base), arrived), note)
+            return
+        arrived = materialize(arrived)
+        reopened = Batch.staged(sessions_near(sessions.read(base), arrived, "customer_id", gap), session_key)
+        replace_groups(sessions, reopened, session_key, united(reopened.rows, arrived), note)
 
     return each_batch(orders, warehouse, "order_sessions", process)
 
@@ -144,8 +155,10 @@ def monitor_pulls(pulls: DataFrame, customers: DataFrame, stores: DataFrame, war
             return
         named = accounts.join(per_key(batch, ["customer_id"]), "customer_id", "left_semi")
         checked = batch.join(branches, "store_id", "left").join(named, "customer_id", "left")
-        found = checked.groupBy("extracted_at").agg(*tallies)
-        merge_into(counts, found, ["extracted_at"], on_match=OnMatch(add=True), notes=batch_note(batch_id))
+        base = counts.current()
+        by_pull = counts.read(base).unionByName(checked.groupBy("extracted_at").agg(*tallies)).groupBy("extracted_at")
+        summed = by_pull.agg(*(F.sum(name).alias(name) for name in ("row_count", *PULL_FAULTS)))
+        counts.replace(base, summed, batch_note(batch_id))
 
     return each_batch(pulls, warehouse, "pull_counts", process)
 
@@ -162,7 +175,5 @@ def _started_from(first_pull: DataFrame, orders: StoredTable) -> StoredTable:
     return orders
 
 
-def _apply_changes(orders: StoredTable, changes: DataFrame) -> Batch:
-    newest = Batch.staged(current_versions(changes), ["order_id", "extracted_at"])
-    merge_into(orders, newest, ["order_id"], on_match=OnMatch(if_newer=VERSION_ORDER))
-    return newest
+def _apply_changes(orders: StoredTable, changes: DataFrame) -> None:
+    upsert(orders, current_versions(changes), ["order_id"], on_match=OnMatch(if_newer=VERSION_ORDER))

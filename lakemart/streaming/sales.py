@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,15 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakemart.functions.amounts import MONEY, MONEY_TOTAL, line_amount, money_sum, whole_sum
 from lakemart.functions.dates import utc_hour
 from lakemart.operators.batch import Batch
-from lakemart.operators.merge import OnMatch, merge_into, replace_groups
+from lakemart.operators.merge import OnMatch, upsert
 from lakemart.plans.sales import Shop, line_fact_columns
 from lakemart.plans.upkeep import judge_lines
-from lakemart.session import finish_together
 from lakemart.sources.tables import INSTANT, TEXT, WHOLE, schema_of
 from lakemart.storage.scratch import materialize
 from lakemart.storage.table import StoredTable
 from lakemart.storage.warehouse import Warehouse
-from lakemart.streaming.batches import batch_note, each_batch, has_batch
+from lakemart.streaming.batches import append_once, batch_note, each_batch, has_batch
 
 _STORE_HOUR = {"store_id": WHOLE, "hour_start": INSTANT}
 _TOTALS = {"line_count": WHOLE, "units": WHOLE, "revenue": MONEY_TOTAL}
@@ -53,12 +51,9 @@ def append_line_facts(lines: DataFrame, shop: Shop, warehouse: Warehouse) -> Dat
     def process(batch: DataFrame, batch_id: int) -> None:
         orders = Batch.in_place(batch, ["order_id"]).narrow(shop.orders, "order_id")
         judged = materialize(judge_lines(replace(shop, orders=orders, order_items=batch)))
-        outputs = {
-            facts: judged.where(F.isnull("fault")).select(line_fact_columns()),
-            quarantine: judged.where(F.isnotnull("fault")).select(*batch.columns, "fault"),
-        }
-        due = [table for table in outputs if not has_batch(table, batch_id)]
-        finish_together(warehouse.spark, (partial(table.append, outputs[table], batch_note(batch_id)) for table in due))
+        accepted = judged.where(F.isnull("fault")).select(line_fact_columns())
+        set_aside = judged.where(F.isnotnull("fault")).select(*batch.columns, "fault")
+        append_once({facts: accepted, quarantine: set_aside}, batch_id)
 
     return each_batch(lines, warehouse, "line_facts", process)
 
@@ -66,30 +61,36 @@ def append_line_facts(lines: DataFrame, shop: Shop, warehouse: Warehouse) -> Dat
 def total_hourly_sales(orders: DataFrame, lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Join the two streams by order, whichever side comes first, and keep :func:`hourly_store_sales`.
 
-    A stream-stream join without a time limit would hold every line for ever. Here a ledger holds one row per
-    order: its store and hour once they are known, and until then the sum of the lines that wait for them.
+    A stream-stream join without a time limit would hold every line for ever, a hot order's in one task. Here
+    lines are summed by order first, and two tables that are only appended to remember the rest: each order's
+    store and hour, and the sums that arrived before their order. A batch adds its lines whose order is known,
+    and the earlier sums whose order it brings.
     """
     totals = hourly_store_sales(warehouse)
-    ledger = warehouse.table("live.order_ledger", schema_of(order_id=WHOLE, **_STORE_HOUR, **_TOTALS))
-    headers = orders.select("order_id", "store_id", utc_hour("order_date").alias("hour_start")).dropna()
-    amounts = lines.where(F.col("order_id").isNotNull()).select(
-        "order_id", F.lit(1).alias("line_count"), F.col("quantity").alias("units"), line_amount().alias("revenue")
-    )
+    placed = warehouse.table("live.placed_orders", schema_of(order_id=WHOLE, **_STORE_HOUR))
+    early = warehouse.table("live.early_lines", schema_of(order_id=WHOLE, **_TOTALS))
     sums = [*(whole_sum(name).alias(name) for name in ("line_count", "units")), money_sum("revenue").alias("revenue")]
     is_placed = F.isnotnull("store_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The ledger is written last, so a batch that is offered again finds it as it was the first time.
-        if has_batch(ledger, batch_id):
+        # The totals are written last, and the tables before them only gain what this batch brings anyway.
+        if has_batch(totals, batch_id):
             return
-        known = Batch.in_place(batch, ["order_id"]).narrow(ledger.read(), "order_id")
-        by_order = known.unionByName(batch).groupBy("order_id")
-        combined = Batch.staged(by_order.agg(*(F.max(name).alias(name) for name in _STORE_HOUR), *sums), ["order_id"])
-        if not has_batch(totals, batch_id):
-            due = combined.rows.where(is_placed & (F.col("line_count") > 0)).groupBy(*_STORE_HOUR).agg(*sums)
-            merge_into(totals, due, list(_STORE_HOUR), on_match=OnMatch(add=True), notes=batch_note(batch_id))
-        waiting = combined.rows.withColumns({name: F.when(is_placed, 0).otherwise(F.col(name)) for name in _TOTALS})
-        replace_groups(ledger, combined, ["order_id"], waiting, batch_note(batch_id))
+        by_order = batch.groupBy("order_id").agg(*(F.max(name).alias(name) for name in _STORE_HOUR), *sums)
+        arrived = Batch.staged(by_order, ["order_id"])
+        with_order, without_order = arrived.rows.where(is_placed), arrived.rows.where(~is_placed).drop(*_STORE_HOUR)
+        new_orders, in_range = with_order.drop(*_TOTALS), arrived.covers("order_id")
+        late = materialize(without_order.join(placed.read().where(in_range), "order_id"))
+        released = new_orders.join(early.read().where(in_range), "order_id")
+        append_once({placed: new_orders, early: without_order.join(late, "order_id", "left_anti")}, batch_id)
+
+        due = with_order.where(F.col("line_count") > 0).unionByName(late).unionByName(released)
+        added = due.groupBy(*_STORE_HOUR).agg(*sums)
+        upsert(totals, added, list(_STORE_HOUR), on_match=OnMatch(add=True), notes=batch_note(batch_id))
 
+    headers = orders.select("order_id", "store_id", utc_hour("order_date").alias("hour_start")).dropna()
+    amounts = lines.where(F.isnotnull("order_id")).select(
+        "order_id", F.lit(1).alias("line_count"), F.col("quantity").alias("units"), line_amount().alias("revenue")
+    )
     arrivals = headers.unionByName(amounts, allowMissingColumns=True)
     return each_batch(arrivals, warehouse, "hourly_store_sales", process)

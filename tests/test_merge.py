@@ -8,8 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakemart.operators.batch import Batch
-from lakemart.operators.merge import MergeConflict, OnMatch, merge_into, repeated_keys, replace_groups
+from lakemart.operators.merge import MergeConflict, OnMatch, merge_into, repeated_keys, replace_groups, upsert
 from lakemart.session import local_frame
+from lakemart.storage.table import SMALL_TABLE_BYTES, SMALL_TABLE_SETTING
 from lakemart.storage.warehouse import Warehouse
 from tests.compare import as_rows
 from tests.folders import at
@@ -27,6 +28,14 @@ def stored(spark, warehouse):
     return store
 
 
+@pytest.fixture(params=[SMALL_TABLE_BYTES, 0], ids=["small table", "large table"])
+def any_size(request, spark):
+    """Runs a test once with tables that are rewritten whole, and once with tables that are changed file by file."""
+    spark.conf.set(SMALL_TABLE_SETTING, request.param)
+    yield
+    spark.conf.unset(SMALL_TABLE_SETTING)
+
+
 @pytest.mark.parametrize(
     ("batch", "expected"),
     [
@@ -46,6 +55,20 @@ def test_merge(spark, stored, batch, expected):
     assert as_rows(table.read()) == expected
 
 
+def test_upsert_changes_only_the_batchs_columns_and_a_null_key_matches_nothing(spark, stored, any_size):
+    table = stored([(None, "a", "old"), (1, "a", "old"), (1, "b", None), (2, "c", "old")])
+    upsert(table, local_frame(spark, [(None, "n"), (1, None), (3, "d")], SOURCE), ["k"], defaults={"loaded": "new"})
+    assert table.read().columns == ["k", "v", "loaded"]
+    assert as_rows(table.read()) == [
+        (None, "a", "old"),
+        (None, "n", "new"),
+        (1, None, None),
+        (1, None, "old"),
+        (2, "c", "old"),
+        (3, "d", "new"),
+    ]
+
+
 def test_conflict_is_refused_before_anything_is_written(spark, stored):
     table = stored([(1, "a", "old")])
     batch = local_frame(spark, [(1, "x"), (1, "x"), (2, "y"), (2, "z"), (3, "z")], SOURCE)
@@ -66,17 +89,19 @@ def test_batch_with_an_unknown_column_is_refused(spark, stored):
         merge_into(stored([]), local_frame(spark, [(1, "x")], "k long, surprise string"), ["k"])
 
 
-def test_only_a_newer_version_wins_and_null_is_oldest(spark, stored):
+@pytest.mark.parametrize("merge", [merge_into, upsert])
+def test_only_a_newer_version_wins_and_null_is_oldest(spark, stored, merge):
     schema = "k long, version long, v string"
     table = stored([(1, 5, "kept"), (2, 5, "kept"), (3, None, "lost"), (4, 5, "lost")], schema)
     batch = local_frame(spark, [(1, None, "new"), (2, 5, "new"), (3, 0, "new"), (4, 6, None)], schema)
-    merge_into(table, batch, ["k"], on_match=OnMatch(if_newer=("version",)))
+    merge(table, batch, ["k"], on_match=OnMatch(if_newer=("version",)))
     assert as_rows(table.read()) == [(1, 5, "kept"), (2, 5, "kept"), (3, 0, "new"), (4, 6, None)]
 
 
-def test_counts_can_be_added(spark, stored):
+@pytest.mark.parametrize("merge", [merge_into, upsert])
+def test_counts_can_be_added(spark, stored, merge):
     table = stored([(1, 10), (2, 20)], "k long, n long")
-    merge_into(table, local_frame(spark, [(2, 5), (3, 7)], "k long, n long"), ["k"], on_match=OnMatch(add=True))
+    merge(table, local_frame(spark, [(2, 5), (3, 7)], "k long, n long"), ["k"], on_match=OnMatch(add=True))
     assert as_rows(table.read()) == [(1, 10), (2, 25), (3, 7)]
 
 
@@ -95,7 +120,7 @@ def test_only_files_with_a_match_are_rewritten(spark, warehouse):
     assert as_rows(table.read()) == [(key, -1 if key in (150, 399) else key) for key in range(400)]
 
 
-def test_groups_are_replaced_whole_and_may_vanish(spark, stored):
+def test_groups_are_replaced_whole_and_may_vanish(spark, stored, any_size):
     table = stored([(1, "a"), (1, "b"), (2, "c"), (3, "d")], SOURCE)
     groups = Batch.in_place(local_frame(spark, [(1,), (2,), (4,)], "k long"), ["k"])
     replace_groups(table, groups, ["k"], local_frame(spark, [(1, "z"), (4, "y")], SOURCE))

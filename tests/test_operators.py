@@ -16,9 +16,10 @@ from lakemart.operators.fuzzy import within_one_edit
 from lakemart.operators.graphs import basket_pagerank, connected_components
 from lakemart.operators.groups import keep_first, keep_last
 from lakemart.operators.nearest import EARTH_RADIUS_KM, nearest_site
+from lakemart.operators.partitioning import fan_out
 from lakemart.operators.running import max_before, sum_before, with_running
 from lakemart.operators.sampling import with_sample_flag
-from lakemart.operators.timeseries import asof_join, events_as_spans, merge_sessions
+from lakemart.operators.timeseries import asof_join, events_as_spans, merge_sessions, sessions_near
 from lakemart.session import local_frame
 from tests.compare import as_rows, assert_same_rows, settings
 from tests.folders import at
@@ -188,6 +189,22 @@ def test_sessions_are_the_same_when_they_are_built_in_two_steps(spark, rng):
     assert as_rows(merge_sessions(earlier.unionByName(spans(moments[200:])), "k", 30 * MINUTE).drop("k")) == sessions
 
 
+def test_sessions_near_new_events_include_all_that_those_extend_and_few_others(spark, rng):
+    start, gap = at("1969-12-01 00:00"), 30 * MINUTE
+    sessions = [(1, start + n * 3 * gap, start + (n * 3 + 1) * gap, 2) for n in range(1000)]
+    moments = [start + rng.randrange(47) * 64 * gap + rng.choice([-30, -1, 0, 29]) * MINUTE for _ in range(12)]
+    events = local_frame(spark, [(1, moment) for moment in moments] + [(2, start)], "k int, at timestamp")
+    stored = local_frame(spark, sessions, "k int, first_at timestamp, last_at timestamp, events long")
+    near = as_rows(sessions_near(stored, events_as_spans(events, "k", "at", gap), "k", gap))
+    extended = {row for row in sessions if any(row[1] - gap <= moment <= row[2] + gap for moment in moments)}
+    assert extended <= set(near) and len(set(near)) == len(near) < 300
+
+
+def test_fan_out_holds_after_a_shuffle_on_the_same_keys(spark):
+    grouped = spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count()
+    assert len({row[0] for row in fan_out(grouped, "k").select(F.spark_partition_id()).collect()}) > 1
+
+
 def test_sample_has_exact_sizes_in_any_row_order_and_changes_with_the_seed(spark):
     sizes = {None: 11, 1: 1, 2: 10, 3: 60_000}
     strata = [stratum for stratum, size in sizes.items() for _ in range(size)]

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,13 +12,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.plans.sales import Shop
-from lakemart.sources.csv_files import watch_folder
-from lakemart.sources.tables import SCHEMAS, read_table, table_path
+from lakemart.sources.tables import read_table, table_path
 from lakemart.storage.scratch import CHECKPOINT_SETTING
-from lakemart.storage.table import StoredTable
+from lakemart.storage.table import SMALL_TABLE_BYTES, SMALL_TABLE_SETTING, StoredTable
 from lakemart.storage.warehouse import Warehouse
 from lakemart.streaming import feeds, orders, sales, sql
-from lakemart.streaming.batches import drain, landing_reader
+from lakemart.streaming.batches import drain, landed_rows
+from lakemart.streaming.streams import STREAMS, Stream
 from tests.compare import as_rows, assert_same_rows, run_sql
 from tests.folders import CAMPAIGN_HEADER, at, frame
 
@@ -36,91 +34,43 @@ class CrashingWarehouse(Warehouse):
 
     def table(self, name, schema=None) -> StoredTable:
         table = super().table(name, schema)
-        rewrite = table.rewrite
+        publish = table._publish
 
-        def rewrite_and_crash(*arguments):
-            version = rewrite(*arguments)
+        def publish_and_crash(*arguments):
+            version = publish(*arguments)
             if self.is_armed:
                 raise Crash
             return version
 
-        table.rewrite = rewrite_and_crash
+        table._publish = publish_and_crash
         return table
 
 
-@dataclass(frozen=True)
-class Case:
-    """``start`` takes the streams of the ``feeds``, the shop at rest and the warehouse."""
-
-    feeds: tuple[str, ...]
-    start: Callable
-    result: Callable[[Warehouse], DataFrame]
-    statement: str
-
-
-CASES = {
-    "weather": Case(
-        ("weather_responses",),
-        lambda responses, _, warehouse: feeds.upsert_weather(responses, warehouse),
-        lambda warehouse: feeds.live_weather(warehouse).read(),
-        sql.NEWEST_READINGS_SQL,
-    ),
-    "current orders": Case(
-        ("order_extracts",),
-        lambda pulls, shop, warehouse: orders.upsert_orders(pulls, shop.orders, warehouse),
-        lambda warehouse: orders.live_orders(warehouse).read().drop("extracted_at"),
-        sql.CURRENT_ORDERS_SQL,
-    ),
-    "order versions": Case(
-        ("order_extracts",),
-        lambda pulls, _, warehouse: orders.emit_new_versions(pulls, warehouse),
-        lambda warehouse: orders.order_versions(warehouse).read(),
-        sql.ORDER_VERSIONS_SQL,
-    ),
-    "stalled orders": Case(
-        ("order_extracts",),
-        lambda pulls, shop, warehouse: orders.track_stalled_orders(pulls, shop.orders, warehouse),
-        lambda warehouse: orders.stalled_orders(warehouse).read(),
-        sql.STALLED_ORDERS_SQL,
-    ),
-    "bursts": Case(
-        ("shop_orders",),
-        lambda placed, _, warehouse: orders.track_sessions(placed, warehouse),
-        orders.order_bursts,
-        sql.ORDER_BURSTS_SQL,
-    ),
-    "pull faults": Case(
-        ("order_extracts",),
-        lambda pulls, shop, warehouse: orders.monitor_pulls(pulls, shop.customers, shop.stores, warehouse),
-        orders.pull_status,
-        sql.PULL_FAULTS_SQL,
-    ),
-    "line facts": Case(
-        ("shop_order_items",),
-        sales.append_line_facts,
-        lambda warehouse: sales.live_line_facts(warehouse).read(),
-        sql.LINE_FACTS_SQL,
-    ),
-    "hourly sales": Case(
-        ("shop_orders", "shop_order_items"),
-        lambda placed, lines, _, warehouse: sales.total_hourly_sales(placed, lines, warehouse),
-        lambda warehouse: sales.hourly_store_sales(warehouse).read(),
-        sql.HOURLY_STORE_SALES_SQL,
-    ),
+STATEMENTS = {
+    "weather": sql.NEWEST_READINGS_SQL,
+    "orders": sql.CURRENT_ORDERS_SQL,
+    "order_versions": sql.ORDER_VERSIONS_SQL,
+    "stalled_orders": sql.STALLED_ORDERS_SQL,
+    "order_sessions": sql.ORDER_BURSTS_SQL,
+    "pull_counts": sql.PULL_FAULTS_SQL,
+    "line_facts": sql.LINE_FACTS_SQL,
+    "hourly_store_sales": sql.HOURLY_STORE_SALES_SQL,
 }
+# With no table counting as small, state is changed file by file. The streams that count also run the other way.
+CASES = [(name, 0) for name in STATEMENTS]
+CASES += [(name, SMALL_TABLE_BYTES) for name in ("order_sessions", "hourly_store_sales", "stalled_orders")]
 
 
-def run_with_crashes(spark: SparkSession, case: Case, data_dir: str, root: Path) -> Warehouse:
+def run_with_crashes(spark: SparkSession, stream: Stream, data_dir: str, root: Path) -> Warehouse:
     """Land the feeds in three shuffled, uneven parts. After each, run into a crash and then start again."""
     shop, shuffled = Shop.from_folder(spark, data_dir), {}
-    for name in case.feeds:
+    for name in stream.feeds:
         table = pq.read_table(table_path(data_dir, name))
         shuffled[name] = table.take(random.Random(name).sample(range(table.num_rows), table.num_rows))
         (root / name).mkdir()
 
     def run(warehouse: CrashingWarehouse, *, crash: bool) -> None:
-        streams = (landing_reader(spark, 9).schema(SCHEMAS[name]).parquet(str(root / name)) for name in case.feeds)
-        writer = case.start(*streams, shop, warehouse)
+        writer = stream.follow(str(root), shop, warehouse, files_per_batch=9)
         warehouse.is_armed = crash
         drain(writer)
 
@@ -137,21 +87,24 @@ def run_with_crashes(spark: SparkSession, case: Case, data_dir: str, root: Path)
 @pytest.fixture(scope="module")
 def crashed(spark, awkward_dir, tmp_path_factory):
     """Each case's warehouse after its run. The runs are independent, and slow enough to be worth overlapping."""
-    with ThreadPoolExecutor(4) as pool:
-        return {
-            name: pool.submit(run_with_crashes, spark, case, awkward_dir, tmp_path_factory.mktemp("stream"))
-            for name, case in CASES.items()
-        }
 
+    def run(name: str, small_table_bytes: int, root: Path) -> Warehouse:
+        session = spark.newSession()
+        session.conf.set(SMALL_TABLE_SETTING, small_table_bytes)
+        return run_with_crashes(session, STREAMS[name], awkward_dir, root)
 
-@pytest.mark.parametrize("name", CASES)
-def test_crashes_and_order_of_arrival_do_not_change_the_result(crashed, awkward_dir, name):
-    result = CASES[name].result(crashed[name].result())
-    assert_same_rows(as_rows(result), as_rows(run_sql(awkward_dir, CASES[name].statement)))
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, *case, tmp_path_factory.mktemp("stream")) for case in CASES}
+
+
+@pytest.mark.parametrize(("name", "small_table_bytes"), CASES)
+def test_crashes_and_order_of_arrival_do_not_change_the_result(crashed, awkward_dir, name, small_table_bytes):
+    result = STREAMS[name].result(crashed[name, small_table_bytes].result())
+    assert_same_rows(as_rows(result), as_rows(run_sql(awkward_dir, STATEMENTS[name])))
 
 
 def test_accepted_and_quarantined_lines_add_up_to_all_lines(spark, crashed, awkward_dir):
-    warehouse = crashed["line facts"].result()
+    warehouse = crashed["line_facts", 0].result()
     tables = (sales.live_line_facts(warehouse), sales.unmatched_lines(warehouse))
     written = sorted(row for table in tables for row in as_rows(table.read().select("order_item_id")))
     assert written == as_rows(read_table(spark, awkward_dir, "shop_order_items").select("order_item_id"))
@@ -164,7 +117,7 @@ def test_order_stalls_when_the_clock_moves_on_and_leaves_when_it_is_delivered(sp
     def stalled_after(order_id: int, pulled_at: str) -> list[tuple]:
         pull = [(order_id, 1, 1, None, "delivered", at(pulled_at), at(pulled_at))]
         frame(spark, "order_extracts", pull).write.mode("append").parquet(str(landing))
-        pulls = landing_reader(spark, 9).schema(SCHEMAS["order_extracts"]).parquet(str(landing))
+        pulls = landed_rows(spark, str(landing), "order_extracts", files_per_batch=9)
         drain(orders.track_stalled_orders(pulls, first_pull, warehouse))
         return as_rows(orders.stalled_orders(warehouse).read().select("order_id", "status"))
 
@@ -184,7 +137,8 @@ def test_late_and_broken_campaign_files_replace_nothing_and_none_is_read_twice(s
 
     def run() -> None:
         scratch_before = set(shared.glob("scratch-*"))
-        drain(feeds.upsert_campaign_files(watch_folder(landing_reader(spark, 9), str(landing)), warehouse))
+        lines = landed_rows(spark, str(landing), "campaign_files", files_per_batch=9)
+        drain(feeds.upsert_campaign_files(lines, warehouse))
         assert set(shared.glob("scratch-*")) == scratch_before
 
     land("a_20261201.csv", (1, "newest", 5))
