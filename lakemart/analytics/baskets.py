@@ -8,14 +8,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.cooccurrence import (
-    basket_members,
-    frequent_pairs,
-    frequent_sets,
-    item_support,
-    neighbour_counts,
-)
-from lakemart.operators.graphs import basket_pagerank
+from lakemart.operators.cooccurrence import basket_members, frequent_pairs, frequent_sets, item_graph, item_support
+from lakemart.operators.graphs import pagerank
 
 
 def product_pairs(order_items: DataFrame, min_baskets: int = 3) -> DataFrame:
@@ -51,9 +45,8 @@ def product_bundles(
 
 def product_centrality(order_items: DataFrame, iterations: int = 10) -> DataFrame:
     """Each product's number of neighbours and its PageRank in the network of joint purchases."""
-    members = _members(order_items)
-    ranked = neighbour_counts(members).join(basket_pagerank(members, iterations), "item")
-    return ranked.withColumnRenamed("item", "product_id")
+    ranked = pagerank(item_graph(_members(order_items)), iterations)
+    return ranked.select(F.col("node").alias("product_id"), "neighbours", "score")
 
 
 def _members(order_items: DataFrame) -> DataFrame:

@@ -1,196 +1,214 @@
-"""Reports over a data folder. Those that store something start a fresh warehouse for it."""
+"""Reports over a data folder or a warehouse. What they store goes to ``Warehouse.for_results``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.analytics import baskets, campaigns, customers, sales, sketches, weather
+from lakemart.analytics import baskets, campaigns, customers, loyalty, prices, sales, sketches, weather
 from lakemart.analytics.city_days import city_day_table
 from lakemart.analytics.samples import sample_shop
 from lakemart.plans.sales import Shop
 from lakemart.plans.star import model_table
 from lakemart.registry import job
-from lakemart.sources.tables import read_table, read_tables
+from lakemart.sources.tables import Inputs, read_table, read_tables
 from lakemart.storage.warehouse import Warehouse
 
 
 @job
-def sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_month(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Orders, customers, units and revenue per month, with the weekend's part and the growth."""
-    return sales.monthly_sales(Shop.from_folder(spark, data_dir))
+    return sales.monthly_sales(Shop.read(spark, inputs))
 
 
 @job
-def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_cube(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Sales by store city, product category and quarter, with every subtotal."""
-    return sales.sales_subtotals(Shop.from_folder(spark, data_dir))
+    return sales.sales_subtotals(Shop.read(spark, inputs))
 
 
 @job
-def net_revenue_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_revenue_by_category(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each category's monthly revenue before and after cancellations and returns."""
-    return sales.net_revenue(Shop.from_folder(spark, data_dir))
+    return sales.net_revenue(Shop.read(spark, inputs))
 
 
 @job
-def top_products_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_by_city(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The five products with the highest revenue in each store city and month."""
-    return sales.best_sellers(Shop.from_folder(spark, data_dir))
+    return sales.best_sellers(Shop.read(spark, inputs))
 
 
 @job
-def store_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_rolling_revenue(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each store's daily revenue without gaps, with totals over 7 days, 28 days and the year to date."""
-    return sales.rolling_store_revenue(Shop.from_folder(spark, data_dir))
+    return sales.rolling_store_revenue(Shop.read(spark, inputs))
 
 
 @job
-def daily_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_order_anomalies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The days on which a store had far more orders than in its previous four weeks."""
-    return sales.busy_days(read_table(spark, data_dir, "shop_orders"))
+    return sales.busy_days(read_table(spark, inputs, "shop_orders"))
 
 
 @job
-def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_abc(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Products ranked by revenue and classed A, B or C by their cumulative share of it."""
-    return sales.abc_classes(Shop.from_folder(spark, data_dir))
+    return sales.abc_classes(Shop.read(spark, inputs))
 
 
 @job
-def customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_price_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The periods in which each product sold at one going price, recovered from its order lines."""
+    return prices.price_periods(Shop.read(spark, inputs))
+
+
+@job
+def customer_rfm(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every buyer scored from 1 to 5 on recency, frequency and spend."""
-    return customers.rfm_scores(Shop.from_folder(spark, data_dir))
+    return customers.rfm_scores(Shop.read(spark, inputs))
 
 
 @job
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The share of each sign-up month's customers who order in each later month."""
-    return customers.monthly_retention(*_read(spark, data_dir, "shop_customers", "shop_orders"))
+    return customers.monthly_retention(*_read(spark, inputs, "shop_customers", "shop_orders"))
+
+
+@job
+def customer_flows(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each month's new, retained, reactivated and lapsed buyers, with the revenue of each kind."""
+    return loyalty.monthly_flows(Shop.read(spark, inputs))
+
+
+@job
+def repurchase_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How many days customers take to order again, allowing for those who have had little time to."""
+    return loyalty.return_curve(read_table(spark, inputs, "shop_orders"))
 
 
 @job
-def city_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_market_reach(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each town's customers, buyers and revenue beside its population and income."""
-    return customers.market_reach(Shop.from_folder(spark, data_dir), read_table(spark, data_dir, "city_locations"))
+    return customers.market_reach(Shop.read(spark, inputs), read_table(spark, inputs, "city_locations"))
 
 
 @job
-def basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def basket_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The pairs of products that share at least three baskets, with confidence and lift."""
-    return baskets.product_pairs(read_table(spark, data_dir, "shop_order_items"))
+    return baskets.product_pairs(read_table(spark, inputs, "shop_order_items"))
 
 
 @job
-def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_itemsets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The sets of products that are often bought together, as candidates for bundles."""
-    return baskets.product_bundles(read_table(spark, data_dir, "shop_order_items"))
+    return baskets.product_bundles(read_table(spark, inputs, "shop_order_items"))
 
 
 @job
-def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_copurchase_rank(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How central each product is in the network of joint purchases."""
-    return baskets.product_centrality(read_table(spark, data_dir, "shop_order_items"))
+    return baskets.product_centrality(read_table(spark, inputs, "shop_order_items"))
 
 
 @job
-def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_performance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The sales in each campaign's city while it ran, against those just before and against its spend."""
-    city_days = sales.city_day_sales(Shop.from_folder(spark, data_dir))
-    return campaigns.campaign_results(read_table(spark, data_dir, "marketing_campaigns"), city_days)
+    city_days = sales.city_day_sales(Shop.read(spark, inputs))
+    return campaigns.campaign_results(read_table(spark, inputs, "marketing_campaigns"), city_days)
 
 
 @job
-def campaign_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_attribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """All revenue shared among the campaigns that ran, evenly and by latest start, with nothing counted twice."""
-    city_days = sales.city_day_sales(Shop.from_folder(spark, data_dir))
-    return campaigns.attribute_revenue(read_table(spark, data_dir, "marketing_campaigns"), city_days)
+    city_days = sales.city_day_sales(Shop.read(spark, inputs))
+    return campaigns.attribute_revenue(read_table(spark, inputs, "marketing_campaigns"), city_days)
 
 
 @job
-def campaign_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_overlaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many other campaigns competed with each one in its city."""
-    return campaigns.count_overlaps(read_table(spark, data_dir, "marketing_campaigns"))
+    return campaigns.count_overlaps(read_table(spark, inputs, "marketing_campaigns"))
 
 
 @job
-def channel_monthly_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_monthly_spend(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Spend and budget by channel and by the months in which they were used, exact to the cent."""
-    return campaigns.monthly_channel_spend(read_table(spark, data_dir, "marketing_campaigns"))
+    return campaigns.monthly_channel_spend(read_table(spark, inputs, "marketing_campaigns"))
 
 
 @job
-def weather_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_gaps(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The stretches of hours that each city's weather lacks, so that they can be fetched again."""
-    return weather.missing_stretches(read_table(spark, data_dir, "weather_hours"))
+    return weather.missing_stretches(read_table(spark, inputs, "weather_hours"))
 
 
 @job
-def weather_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_refetch_plan(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The requests to the weather service that would fetch the missing hours."""
-    return weather.refetch_plan(*_read(spark, data_dir, "weather_hours", "city_locations"))
+    return weather.refetch_plan(*_read(spark, inputs, "weather_hours", "city_locations"))
 
 
 @job
-def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_gap_fill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's temperature on a complete hourly grid, with gaps of up to six hours bridged."""
-    return weather.hourly_temperatures(read_table(spark, data_dir, "weather_hours"))
+    return weather.hourly_temperatures(read_table(spark, inputs, "weather_hours"))
 
 
 @job
-def orders_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_with_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every order with the latest reading, at most three hours old, from its store's city."""
-    return weather.attach_weather(*_read(spark, data_dir, "shop_orders", "shop_stores", "weather_hours"))
+    return weather.attach_weather(*_read(spark, inputs, "shop_orders", "shop_stores", "weather_hours"))
 
 
 @job
-def sales_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_by_weather(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What each category sells in wet and dry, cold and warm hours."""
-    return weather.weather_sales(Shop.from_folder(spark, data_dir), read_table(spark, data_dir, "weather_hours"))
+    return weather.weather_sales(Shop.read(spark, inputs), read_table(spark, inputs, "weather_hours"))
 
 
 @job
-def nearest_weather_city(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_weather_city(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """For each town without weather, the nearest city within 100 km that has some."""
-    return weather.borrow_weather(*_read(spark, data_dir, "city_locations", "weather_hours"))
+    return weather.borrow_weather(*_read(spark, inputs, "city_locations", "weather_hours"))
 
 
 @job
-def city_day_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_day_mart(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store and return sales, campaigns and weather for every store city and day."""
-    conditions = _read(spark, data_dir, "weather_hours", "marketing_campaigns")
-    mart = city_day_table(Shop.from_folder(spark, data_dir), *conditions)
-    return model_table(Warehouse.fresh(spark), "city_days").overwrite(mart)
+    conditions = _read(spark, inputs, "weather_hours", "marketing_campaigns")
+    mart = city_day_table(Shop.read(spark, inputs), *conditions)
+    return model_table(Warehouse.for_results(spark), "city_days").overwrite(mart)
 
 
 @job
-def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_buyers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's estimated distinct buyers per day and over the trailing 28 days."""
-    return sketches.distinct_buyers(*_read(spark, data_dir, "shop_orders", "shop_stores"))
+    return sketches.distinct_buyers(*_read(spark, inputs, "shop_orders", "shop_stores"))
 
 
 @job
-def approx_campaign_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_campaign_reach(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """An estimate of the different customers who ordered in each campaign's city while it ran."""
-    return sketches.campaign_reach(*_read(spark, data_dir, "marketing_campaigns", "shop_orders", "shop_stores"))
+    return sketches.campaign_reach(*_read(spark, inputs, "marketing_campaigns", "shop_orders", "shop_stores"))
 
 
 @job
-def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_order_value_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order value per store city and month."""
-    return sketches.order_value_quantiles(Shop.from_folder(spark, data_dir))
+    return sketches.order_value_quantiles(Shop.read(spark, inputs))
 
 
 @job
-def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_products(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The products on half a percent of all order lines or more, with estimated counts."""
-    return sketches.heavy_products(read_table(spark, data_dir, "shop_order_items"))
+    return sketches.heavy_products(read_table(spark, inputs, "shop_order_items"))
 
 
 @job
-def sample_orders_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def sample_orders_by_store(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Store a repeatable tenth of each store's orders as a small warehouse; return which orders were drawn."""
-    return sample_shop(Shop.from_folder(spark, data_dir), Warehouse.fresh(spark))
+    return sample_shop(Shop.read(spark, inputs), Warehouse(spark, Warehouse.for_results(spark).path("development")))
 
 
-def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    return list(read_tables(spark, data_dir, *names).values())
+def _read(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
+    return list(read_tables(spark, inputs, *names).values())

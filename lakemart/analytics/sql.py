@@ -398,3 +398,53 @@ GROUP BY ALL
 EXACT_PRODUCT_LINES_SQL = """
 SELECT product_id, count(*) AS lines FROM shop_order_items WHERE product_id IS NOT NULL GROUP BY product_id
 """
+
+PRICE_PERIODS_SQL = f"""
+WITH {SALES_LINES},
+going AS (
+    SELECT product_id, date_trunc('week', date_day)::DATE AS week, unit_price, count(*) AS lines
+    FROM sales_lines WHERE unit_price > 0 GROUP BY product_id, week, unit_price
+    QUALIFY row_number() OVER (PARTITION BY product_id, week ORDER BY lines DESC, unit_price DESC) = 1
+),
+changes AS (
+    FROM going QUALIFY unit_price IS DISTINCT FROM lag(unit_price) OVER (PARTITION BY product_id ORDER BY week)
+)
+SELECT product_id, row_number() OVER (PARTITION BY product_id ORDER BY changes.week) AS period_no, changes.unit_price,
+       changes.week AS first_week, max(going.week) AS last_week, sum(going.lines)::BIGINT AS line_count
+FROM going ASOF JOIN changes USING (product_id, week) GROUP BY product_id, changes.week, changes.unit_price
+"""
+
+MONTHLY_FLOWS_SQL = f"""
+WITH {SALES_LINES},
+active AS (
+    SELECT customer_id, date_trunc('month', date_day)::DATE AS month_start, sum(amount) AS amount
+    FROM sales_lines GROUP BY ALL
+),
+carried AS (SELECT customer_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, amount AS earlier FROM active),
+firsts AS (SELECT customer_id, min(month_start) AS first_month FROM active GROUP BY ALL)
+SELECT month_start,
+       CASE WHEN amount IS NULL THEN 'lapsed' WHEN earlier IS NOT NULL THEN 'retained'
+            WHEN month_start = first_month THEN 'new' ELSE 'reactivated' END AS flow,
+       count(*) AS customer_count, sum(coalesce(amount, earlier)) AS revenue
+FROM active FULL JOIN carried USING (customer_id, month_start) JOIN firsts USING (customer_id)
+WHERE year(month_start) = 2026 GROUP BY ALL
+"""
+
+RETURN_CURVE_SQL = """
+WITH visits AS (
+    SELECT list_sort(list(DISTINCT (order_date AT TIME ZONE 'UTC')::DATE)) AS dates FROM shop_orders
+    WHERE customer_id IS NOT NULL AND year(order_date AT TIME ZONE 'UTC') = 2026 GROUP BY customer_id
+),
+customers AS (
+    SELECT date_trunc('quarter', dates[1])::DATE AS cohort_quarter, len(dates) > 1 AS has_returned,
+           coalesce(dates[2], DATE '2026-12-31') - dates[1] AS days
+    FROM visits
+),
+returns AS (SELECT cohort_quarter, days, count(*) AS returned FROM customers WHERE has_returned GROUP BY ALL),
+steps AS (
+    SELECT cohort_quarter, r.days, count(*) AS waiting, returned
+    FROM returns r JOIN customers c USING (cohort_quarter) WHERE c.days >= r.days GROUP BY ALL
+)
+SELECT *, 1 - product(1 - returned / waiting) OVER (PARTITION BY cohort_quarter ORDER BY days) AS returned_share
+FROM steps
+"""

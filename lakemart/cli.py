@@ -12,15 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.functions.dates import CALENDAR, Calendar
 from lakemart.functions.keys import KEY_FUNCTIONS
+from lakemart.ingest.reconciliation import find_differences, repair_differences, whole_database
 from lakemart.ingest.tasks import TASKS, Feeds, adopt, ingest
 from lakemart.plans.refresh import refresh_warehouse
+from lakemart.plans.sales import Shop
 from lakemart.plans.staging import preview, warehouse_sources
 from lakemart.plans.star import MODELS, StarSchema, count_models, stored_models
 from lakemart.quality.checks import run_checks
 from lakemart.quality.suites import SUITES, suite_checks
-from lakemart.registry import all_jobs
+from lakemart.registry import REPORT_PACKAGES, all_jobs
 from lakemart.session import build_session
-from lakemart.storage.warehouse import Warehouse
+from lakemart.storage.warehouse import RESULTS_SETTING, Warehouse
+from lakemart.streaming.batches import drain
+from lakemart.streaming.streams import STREAMS
 
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 
@@ -65,6 +69,36 @@ def refresh_command(spark: SparkSession, options: argparse.Namespace) -> bool:
     return report.loads.succeeded and not report.checks.has_errors
 
 
+def reconcile_command(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Compare the loaded tables with the whole order database, and fail if they differ unless told to repair."""
+    warehouse, tables = Warehouse(spark, options.warehouse), whole_database(Feeds(spark, options.data).shop())
+    differences = find_differences(warehouse, tables)
+    _show(differences.groupBy("table_name", "difference").count().orderBy("table_name", "difference"))
+    if options.repair:
+        repair_differences(warehouse, tables, differences, datetime.now(UTC))
+    return options.repair or differences.isEmpty()
+
+
+def stream_command(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Follow landing folders from where the stream last stopped: until they are drained, or for good."""
+    warehouse, stream = Warehouse(spark, options.warehouse), STREAMS[options.stream]
+    writer = stream.follow(options.landing, Shop.read(spark, warehouse), warehouse, options.files_per_batch)
+    if options.every:
+        writer.trigger(processingTime=options.every).start().awaitTermination()
+    else:
+        drain(writer)
+    _show(stream.result(warehouse))
+    return True
+
+
+def report_command(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run a report or model on the loaded tables, and store its result as reports.<name>."""
+    spark = _storing_in(spark, options.warehouse)
+    warehouse = Warehouse(spark, options.warehouse)
+    _show(warehouse.table(f"reports.{options.report}").overwrite(all_jobs()[options.report](spark, warehouse)))
+    return True
+
+
 def show_command(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Print the first rows of a table, by its first column."""
     rows = Warehouse(spark, options.warehouse).table(options.table).read()
@@ -82,7 +116,7 @@ def compact_command(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def run_command(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run one job over a data folder, and print the start of its result or write all of it."""
-    result = all_jobs()[options.job](spark, options.data)
+    result = all_jobs()[options.job](_storing_in(spark, options.warehouse), options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -119,6 +153,15 @@ def build_parser() -> argparse.ArgumentParser:
     add("build", build_command, warehouse, star).add_argument("--model", action="append", choices=MODELS)
     add("check", check_command, warehouse).add_argument("--suite", action="append", choices=SUITES)
     add("refresh", refresh_command, warehouse, data, feeds, star)
+    reconcile = add("reconcile", reconcile_command, warehouse, data)
+    reconcile.add_argument("--repair", action="store_true", help="merge the missing and changed rows")
+    stream = add("stream", stream_command, warehouse)
+    stream.add_argument("stream", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="a folder with one subfolder of arriving files per feed")
+    stream.add_argument("--files-per-batch", type=int, default=1000)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")
+    report = add("report", report_command, warehouse)
+    report.add_argument("report", choices=all_jobs(REPORT_PACKAGES), metavar="name", help="such as sales_by_month")
     show = add("show", show_command, warehouse)
     show.add_argument("table", help="such as raw.orders or marts.fct_orders")
     show.add_argument("--rows", type=int, default=10)
@@ -127,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     compact.add_argument("key", nargs="+", help="the columns that the table is merged on")
     run = add("run", run_command, data)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the command jobs")
+    run.add_argument("--warehouse", help="where the job replaces its models and quarantines; by default a new one")
     run.add_argument("--output", help="a new folder to write the result to, as Parquet")
     commands.add_parser("jobs", help="List the jobs that the command run offers.").set_defaults(command=None)
     return parser
@@ -142,6 +186,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0 if options.command(build_session(), options) else 1
 
 
+def _storing_in(spark: SparkSession, root: str | None) -> SparkSession:
+    """A session whose jobs keep their tables in the warehouse at ``root``."""
+    if root:
+        spark = spark.newSession()
+        spark.conf.set(RESULTS_SETTING, root)
+    return spark
+
+
 def _feeds(spark: SparkSession, options: argparse.Namespace) -> Feeds:
     return Feeds(spark, options.data, options.drop_folder, options.weather_url)
 

@@ -6,19 +6,12 @@ import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.ingest.campaign_rules import CAMPAIGN_COLUMNS, clean_campaigns, file_date, has_bad_budget
 from lakemart.operators.batch import Batch
 from lakemart.operators.merge import upsert
-from lakemart.sources.csv_files import (
-    content_records,
-    folder_files,
-    missing_column_counts,
-    scan_folder,
-    scanned_records,
-)
+from lakemart.sources.csv_files import folder_files, scan_folder, scanned_records
 from lakemart.storage.marks import MarkEntry, parse_file_date_mark
 from lakemart.storage.scratch import materialize
 from lakemart.storage.warehouse import INGESTED_AT, RAW_TABLES, Warehouse
@@ -50,7 +43,7 @@ def load_campaign_files(warehouse: Warehouse, folder: str, run_at: datetime) ->
     """Clean and upsert the files dated at or after the mark, then raise the mark to the latest of them.
 
     Older and misnamed files are not opened. One budget that is no number refuses the whole batch before the
-    warehouse is touched. :func:`audit_files` names the files concerned.
+    warehouse is touched. ``campaign_audits.audit_files`` names the files concerned.
     """
     is_due = file_date() >= earliest_file_date(warehouse.marks.entry(CAMPAIGN_TABLE))
     misnamed = F.when(file_date().isNull(), F.col("file_name"))
@@ -80,28 +73,3 @@ def load_campaign_files(warehouse: Warehouse, folder: str, run_at: datetime) ->
         report.advanced = warehouse.marks.advance(CAMPAIGN_TABLE, parse_file_date_mark, files.latest_date, run_at)
     log.info("%s", report)
     return report
-
-
-def audit_files(files: DataFrame, mark: MarkEntry | None) -> DataFrame:
-    """For each ``file_name, landed_at, content``: whether the next load reads it, and what it would find there.
-
-    A file is late if it landed after the load that moved the mark past its date, so no load ever reads it.
-    """
-    budgets = content_records(files, ["budget"]).groupBy("file_name")
-    counts = budgets.agg(F.count("*").alias("records"), F.count_if(has_bad_budget()).alias("bad_budgets"))
-    decision = (
-        F.when(file_date().isNull(), "misnamed")
-        .when(file_date() >= earliest_file_date(mark), "read")
-        .otherwise("skipped")
-    )
-    landed_after_load = F.col("landed_at") > mark.completed_at if mark else F.lit(False)
-    audited = missing_column_counts(files, CAMPAIGN_COLUMNS).join(counts, "file_name", "left")
-    return audited.select(
-        "file_name",
-        file_date().alias("file_date"),
-        decision.alias("decision"),
-        ((decision == "skipped") & landed_after_load).alias("is_late"),
-        F.zeroifnull("records").alias("record_count"),
-        "missing_columns",
-        F.zeroifnull("bad_budgets").alias("bad_budgets"),
-    )

@@ -1,4 +1,7 @@
-"""Ingestion jobs over a data folder. Those that store something start a fresh warehouse for it."""
+"""Ingestion jobs over a data folder.
+
+Loads start from a fresh warehouse, so that they are repeatable. Quarantines go to ``Warehouse.for_results``.
+"""
 
 from __future__ import annotations
 
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import DAY
+from lakemart.ingest.campaign_audits import audit_files, header_layouts, pending_changes
 from lakemart.ingest.campaign_rules import (
     CAMPAIGN_COLUMNS,
     DATE_COLUMNS,
@@ -17,13 +21,15 @@ from lakemart.ingest.campaign_rules import (
     rejected_records,
     repair_dates,
 )
-from lakemart.ingest.campaigns import CAMPAIGN_TABLE, audit_files, load_campaign_files
+from lakemart.ingest.campaigns import CAMPAIGN_TABLE, load_campaign_files
 from lakemart.ingest.orders import last_pulled, load_order_pulls
+from lakemart.ingest.reconciliation import find_differences, whole_database
 from lakemart.ingest.tables import ORDER_ITEMS_FROM_ZERO, land_snapshot, load_database, load_in_full, summarize_loads
 from lakemart.ingest.tasks import Feeds, adopt, ingest
 from lakemart.ingest.weather import WEATHER_TABLE, fetch_plan, load_weather, orders_since, read_responses
 from lakemart.operators.batch import Batch
 from lakemart.operators.merge import MergeConflict, merge_into, repeated_keys, upsert
+from lakemart.plans.history import all_pulls, current_versions
 from lakemart.registry import job
 from lakemart.sources.csv_files import content_records, scan_folder, scanned_records
 from lakemart.sources.normalize import with_exact_money, with_instants
@@ -102,6 +108,16 @@ def extract_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return land_snapshot(warehouse, feeds.shop())
 
 
+@job
+def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the database once; return the rows in which the warehouse differs from it after the later pulls."""
+    feeds, warehouse = Feeds(spark, data_dir), Warehouse.fresh(spark)
+    load_database(warehouse, feeds.shop(), RUN_AT)
+    tables = whole_database(feeds.shop())
+    orders = current_versions(all_pulls(tables["shop_orders"], feeds.table("order_extracts"))).drop("extracted_at")
+    return find_differences(warehouse, tables | {"shop_orders": orders})
+
+
 @job
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all orders on three days without keys or marks (append, replace, append); return the table."""
@@ -164,6 +180,20 @@ def campaign_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(feeds.table("campaign_files"), feeds.mark(CAMPAIGN_TABLE))
 
 
+@job
+def campaign_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different headers of the campaign files, with their missing and unknown columns and when they came."""
+    return header_layouts(read_table(spark, data_dir, "campaign_files"))
+
+
+@job
+def campaign_load_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The campaigns that the next load would insert or change, without loading anything."""
+    feeds = Feeds(spark, data_dir)
+    files, stored = feeds.table("campaign_files"), feeds.table("marketing_campaigns")
+    return pending_changes(files, stored, feeds.mark(CAMPAIGN_TABLE))
+
+
 @job
 def campaign_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per campaign whose first record in the whole file history is valid."""
@@ -174,7 +204,7 @@ def campaign_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that cleaning drops, with their text; return where each stood and why it went."""
     rejected = rejected_records(materialize(_dated_records(spark, data_dir)))
-    return Warehouse.fresh(spark).table("quarantine.campaign_records").overwrite(rejected).drop("original")
+    return Warehouse.for_results(spark).table("quarantine.campaign_records").overwrite(rejected).drop("original")
 
 
 @job
@@ -193,7 +223,7 @@ def weather_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def weather_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hour of every readable weather answer, in labelled and true UTC; the others are quarantined."""
-    readings, _ = read_responses(Warehouse.fresh(spark), read_table(spark, data_dir, "weather_responses"))
+    readings, _ = read_responses(Warehouse.for_results(spark), read_table(spark, data_dir, "weather_responses"))
     return readings.drop("fetched_at")
 
 

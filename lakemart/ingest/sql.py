@@ -1,5 +1,7 @@
 """What the ingestion jobs return, stated in DuckDB SQL over the input tables. The tests compare the two."""
 
+from lakemart.plans.sql import CURRENT_ORDERS
+
 _RUN_AT = "TIMESTAMPTZ '2027-01-05 00:00:00+00'"
 _PULLED_AT = "TIMESTAMPTZ '2026-12-20 00:00:00+00'"
 _ORDER = "order_id, customer_id, store_id, order_date, status, updated_at"
@@ -250,6 +252,34 @@ SELECT file_name, file_date, decision,
 FROM decided LEFT JOIN headers USING (file_name)
 """
 
+HEADER_LAYOUTS_SQL = f"""
+WITH {CAMPAIGN_RECORDS},
+named AS (
+    SELECT landed_at, [name FOR name IN coalesce(header, []) IF name <> ''] AS names
+    FROM files LEFT JOIN headers USING (file_name)
+)
+SELECT array_to_string(names, ',') AS header, count(*) AS file_count,
+       min(landed_at) AS first_landed_at, max(landed_at) AS last_landed_at,
+       array_to_string([name FOR name IN {list(_CAMPAIGN)} IF NOT list_contains(names, name)], ',') AS missing_columns,
+       array_to_string([name FOR name IN names IF name NOT IN {_CAMPAIGN}], ',') AS unknown_columns
+FROM named GROUP BY names
+"""
+
+
+def _changed_columns(columns: str, one: str, other: str) -> str:
+    """The names of the columns in which two rows differ, joined by commas."""
+    names = (f"CASE WHEN {one}.{name} IS DISTINCT FROM {other}.{name} THEN '{name}' END" for name in columns.split())
+    return f"concat_ws(',', {', '.join(names)})"
+
+
+PENDING_CAMPAIGN_CHANGES_SQL = f"""
+WITH {_CAMPAIGN_BATCH}
+SELECT campaign_id, 'update' AS action, {_changed_columns(" ".join(_CAMPAIGN), "b", "m")} AS changed_columns
+FROM campaign_batch b JOIN marketing_campaigns m USING (campaign_id) WHERE changed_columns <> ''
+UNION ALL
+SELECT campaign_id, 'insert', NULL FROM campaign_batch ANTI JOIN marketing_campaigns USING (campaign_id)
+"""
+
 CLEAN_CAMPAIGNS_SQL = f"""
 WITH {CAMPAIGN_RECORDS}
 SELECT {", ".join(_CAMPAIGN)} FROM typed WHERE file_date IS NOT NULL
@@ -312,3 +342,24 @@ SELECT event_id, ts AT TIME ZONE 'UTC' AS ts_utc,
        try_cast(value::VARCHAR AS DECIMAL(18, 2)) AS amount
 FROM events
 """
+
+
+def _load_differences(name: str, source: str, mark_column: str, columns: str) -> str:
+    key = columns.split()[0]
+    return f"""
+    SELECT 'raw.{name}' AS table_name, s.{key} AS row_id, if(w.{key} IS NULL, 'missing', 'changed') AS difference,
+           CASE WHEN w.{key} IS NOT NULL THEN {_changed_columns(columns, "s", "w")} END AS changed_columns
+    FROM {source} s LEFT JOIN shop_{name} w ON w.{key} = s.{key} AND w.{mark_column} IS NOT NULL
+    WHERE changed_columns IS DISTINCT FROM ''
+    """
+
+
+# Only the orders are pulled again, so the other tables differ just by the rows that a load never takes.
+LOAD_DIFFERENCES_SQL = f"WITH {CURRENT_ORDERS}" + "UNION ALL".join(
+    [
+        _load_differences("orders", "current_orders", "updated_at", _ORDER.replace(",", "")),
+        _load_differences("customers", "shop_customers", "created_at", "customer_id"),
+        _load_differences("stores", "shop_stores", "opened_at", "store_id"),
+        _load_differences("products", "shop_products", "created_at", "product_id"),
+    ]
+)

@@ -16,6 +16,8 @@ from lakemart.storage.scratch import materialize
 
 # A customer's orders are counted several times over, fading with each of these half-lives.
 HALF_LIVES_DAYS = (15, 45, 135)
+# The pull of the weights towards zero counts as much as this many customers, so it matters only where they are few.
+PRIOR_CUSTOMERS = 10
 
 
 def repeat_purchase_odds(orders: DataFrame, cutoff: datetime, horizon: timedelta = 60 * DAY) -> DataFrame:
@@ -29,7 +31,8 @@ def repeat_purchase_odds(orders: DataFrame, cutoff: datetime, horizon: timedelta
     customers, returned = training.agg(F.count("*"), F.count_if("ordered_again")).first()
     if 0 < returned < customers:
         labelled = training.withColumn("label", F.col("ordered_again").cast("double"))
-        model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-4).fit(labelled)
+        penalty = max(PRIOR_CUSTOMERS / customers, 0.001)
+        model = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4).fit(labelled)
         probability = 1 / (1 + F.exp(-linear_score(model)))
     else:
         probability = F.lit((returned + 1) / (customers + 2))

@@ -1,4 +1,4 @@
-"""Model jobs over a data folder. Those that predict learn from the time before a cutoff only."""
+"""Models over a data folder or a warehouse. Those that predict learn from the time before a cutoff only."""
 
 from __future__ import annotations
 
@@ -16,45 +16,45 @@ from lakemart.ml.pricing import category_elasticity
 from lakemart.ml.recommendations import recommend_products
 from lakemart.plans.sales import Shop
 from lakemart.registry import job
-from lakemart.sources.tables import read_table, read_tables
+from lakemart.sources.tables import Inputs, read_table, read_tables
 
 # The first three quarters. The last one is held out, so that predictions can be compared with what happened.
 LEARNING_PERIOD = Calendar(CALENDAR.first_day, date(2026, 9, 30))
 
 
 @job
-def city_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def city_demand_forecast(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's predicted and actual daily orders in the four weeks after the learning period."""
-    tables = read_tables(spark, data_dir, "shop_orders", "shop_stores", "weather_hours", "marketing_campaigns")
+    tables = read_tables(spark, inputs, "shop_orders", "shop_stores", "weather_hours", "marketing_campaigns")
     return forecast_demand(*tables.values(), LEARNING_PERIOD)
 
 
 @job
-def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each customer's probability of ordering within 60 days of the learning period, and whether they did."""
-    return repeat_purchase_odds(read_table(spark, data_dir, "shop_orders"), midnight(LEARNING_PERIOD.day_after))
+    return repeat_purchase_odds(read_table(spark, inputs, "shop_orders"), midnight(LEARNING_PERIOD.day_after))
 
 
 @job
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every buyer in one of five segments learned from recency, frequency and spend."""
-    return segment_buyers(buyer_totals(Shop.from_folder(spark, data_dir)))
+    return segment_buyers(buyer_totals(Shop.read(spark, inputs)))
 
 
 @job
-def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_recommendations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Ten products for each customer that they had not bought by the end of the learning period."""
-    return recommend_products(Shop.from_folder(spark, data_dir, LEARNING_PERIOD).sales_lines())
+    return recommend_products(Shop.read(spark, inputs, LEARNING_PERIOD).sales_lines())
 
 
 @job
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+def price_elasticity(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """By how many percent the quantity on a line moves with one percent of its price, per category."""
-    return category_elasticity(*read_tables(spark, data_dir, "shop_order_items", "shop_products").values())
+    return category_elasticity(*read_tables(spark, inputs, "shop_order_items", "shop_products").values())
 
 
 @job
-def marketing_mix_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def marketing_mix_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The revenue that each marketing channel added, and the return on its average and next unit of spend."""
-    weather, campaigns = read_tables(spark, data_dir, "weather_hours", "marketing_campaigns").values()
-    return channel_contributions(city_day_table(Shop.from_folder(spark, data_dir), weather, campaigns), campaigns)
+    weather, campaigns = read_tables(spark, inputs, "weather_hours", "marketing_campaigns").values()
+    return channel_contributions(city_day_table(Shop.read(spark, inputs), weather, campaigns), campaigns)

@@ -17,6 +17,8 @@ RULE_MIN_CONFIDENCE = 0.05
 RULE_PRIOR_BASKETS = 10
 # The score of the most popular product where no rule speaks for it. It is below that of the weakest rule.
 POPULARITY_SCORE = 0.01
+# Evidence is added up in whole millionths, so that no score depends on the order of the additions.
+_MILLION = 10**6
 
 
 def recommend_products(purchases: DataFrame, count: int = 10) -> DataFrame:
@@ -35,14 +37,16 @@ def recommend_products(purchases: DataFrame, count: int = 10) -> DataFrame:
     owned = materialize(times.join(ranks, "product_id"))
 
     rules = association_rules(purchases).join(ranks.toDF("leads_to", "suggested"), "leads_to")
-    by_rule = owned.join(rules, "product_id").select(
-        "customer_id", F.col("suggested").alias("rank"), (F.col("times") * F.col("confidence")).alias("evidence")
-    )
-    candidates = by_rule.unionByName(_most_popular(owned, count).withColumn("evidence", F.lit(0.0)))
+    evidence = (F.col("times") * F.floor(F.col("confidence") * _MILLION)).alias("evidence")
+    by_rule = owned.join(rules, "product_id").select("customer_id", F.col("suggested").alias("rank"), evidence)
+    candidates = by_rule.unionByName(_most_popular(owned, count).withColumn("evidence", F.lit(0)))
+    ruled_out = owned.select("customer_id", "rank", F.lit(True).alias("is_owned"))
+    score = F.sum("evidence") / _MILLION + POPULARITY_SCORE / F.col("rank")
     scored = (
-        candidates.groupBy("customer_id", "rank")
-        .agg((F.round(F.sum("evidence"), 9) + POPULARITY_SCORE / F.col("rank")).alias("score"))
-        .join(owned, ["customer_id", "rank"], "left_anti")
+        candidates.unionByName(ruled_out, allowMissingColumns=True)
+        .groupBy("customer_id", "rank")
+        .agg(F.when(F.count("is_owned") == 0, score).alias("score"))
+        .where(F.isnotnull("score"))
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "rank"], count)
     return best.join(ranks, "rank").select("customer_id", "position", "product_id", "score")

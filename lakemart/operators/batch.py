@@ -14,7 +14,9 @@ from pyspark.sql.types import TimestampType
 
 from lakemart.functions.dates import from_micros
 from lakemart.operators.groups import per_key
+from lakemart.operators.partitioning import estimated_bytes
 from lakemart.storage.scratch import materialize
+from lakemart.storage.table import small_table_bytes
 
 
 @dataclass(frozen=True)
@@ -67,5 +69,15 @@ class Batch:
         return F.timestamp_micros(bound) if _is_instant(self.rows, column) else bound
 
 
+def referred_rows(table: DataFrame, referrers: DataFrame, key: str) -> DataFrame:
+    """At least the rows of a table that ``referrers`` name by ``key``. A small table is left whole.
+
+    An outer or anti join can't broadcast its left side, and so would shuffle a large table to look up a few rows.
+    """
+    if estimated_bytes(table) <= small_table_bytes(table.sparkSession):
+        return table
+    return materialize(Batch.in_place(referrers, [key]).narrow(table, key))
+
+
 def _is_instant(rows: DataFrame, column: str) -> bool:
     return rows.schema[column].dataType == TimestampType()

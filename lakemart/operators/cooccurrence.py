@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemart.operators.graphs import Graph
 from lakemart.operators.groups import per_key
 from lakemart.operators.partitioning import fan_out
 from lakemart.operators.running import top_per_group
@@ -24,9 +25,18 @@ MOST_SET_ASIDE = 32
 
 
 def basket_members(rows: DataFrame, basket: str, item: str) -> DataFrame:
-    """The distinct non-null ``(basket, item)`` pairs, with ``size``, the basket's number of items."""
-    members = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna().distinct()
-    return materialize(members.join(per_key(members, ["basket"], F.count("*").alias("size")), "basket"))
+    """The distinct non-null ``(basket, item)`` pairs, with ``size``, the basket's number of items.
+
+    A basket of up to ``TILE_SIZE`` rows is gathered in one shuffle. Longer ones stay spread over the tasks.
+    """
+    lines = rows.select(F.col(basket).alias("basket"), F.col(item).alias("item")).dropna()
+    long_baskets = materialize(lines.groupBy("basket").count().where(F.col("count") > TILE_SIZE))
+    by_basket = lines.join(long_baskets, "basket", "left_anti").groupBy("basket")
+    gathered = by_basket.agg(F.collect_set("item").alias("items"))
+    of_short = gathered.select("basket", F.explode("items").alias("item"), F.size("items").cast("bigint").alias("size"))
+    scattered = lines.join(long_baskets, "basket", "left_semi").distinct()
+    of_long = scattered.join(per_key(scattered, ["basket"], F.count("*").alias("size")), "basket")
+    return materialize(of_short.unionByName(of_long))
 
 
 def item_support(members: DataFrame) -> DataFrame:
@@ -43,14 +53,23 @@ def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = TILE_S
     return counted.where(F.col("together") >= min_baskets)
 
 
-def neighbour_counts(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """For each item that shares a basket, the number of distinct ``neighbours`` it shares one with."""
+def item_graph(members: DataFrame, tile_size: int = TILE_SIZE) -> Graph:
+    """The items that share a basket, linked once for every basket that holds both.
+
+    Each item's largest oversized basket is its clique, so the pairs in a basket that dwarfs the others are not listed.
+    """
     aside = _largest_baskets(members, 1, tile_size)
-    pairs = _listed_pairs(members, aside, tile_size).where(F.col("set_aside") == 0)
-    listed = pairs.select(F.explode(F.array("item_a", "item_b")).alias("item"), F.lit(1).alias("found"))
-    companions = per_key(aside, ["basket"], (F.count("*") - 1).alias("found"))
-    unlisted = aside.join(companions, "basket").select("item", "found")
-    return listed.unionByName(unlisted).groupBy("item").agg(F.sum("found").alias("neighbours"))
+    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("node", "neighbour")
+    edges = materialize(_listed_pairs(members, aside, tile_size)).select(
+        both_ways, F.col("listed").alias("weight"), (1 - F.col("set_aside")).alias("neighbours")
+    )
+    others = F.count("*") - 1
+    cliques = per_key(aside, ["basket"], others.alias("weight"), others.alias("neighbours"))
+    in_cliques = aside.join(cliques, "basket").withColumnRenamed("item", "node")
+    nodes = edges.unionByName(in_cliques, allowMissingColumns=True).groupBy("node").agg(
+        F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("strength"), F.max("basket").alias("clique")
+    )
+    return Graph(materialize(nodes), edges.drop("neighbours"))
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:

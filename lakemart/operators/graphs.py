@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,19 @@ from lakemart.operators.groups import per_key
 from lakemart.storage.scratch import materialize
 
 
+@dataclass(frozen=True)
+class Graph:
+    """A weighted, undirected graph in which a node may belong to one clique, whose edges are not listed.
+
+    ``edges`` has ``node``, ``neighbour`` and ``weight``, in both directions. Two members of a clique are linked with
+    a weight of 1 on top of that. ``nodes`` has each ``node`` with its ``clique`` or null, its number of distinct
+    ``neighbours`` and its ``strength``, the sum of all its weights.
+    """
+
+    nodes: DataFrame
+    edges: DataFrame
+
+
 def connected_components(links: DataFrame, node: str, group: str) -> DataFrame:
     """Connect the nodes that share a ``group`` value, through chains of any length.
 
@@ -48,24 +63,20 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("leads_down") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
-def basket_pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """PageRank ``score`` per ``item``, where two items are linked once for every basket that holds both.
+def pagerank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame:
+    """The nodes with their weighted PageRank ``score`` after so many iterations.
 
-    ``members`` is as :func:`lakemart.operators.cooccurrence.basket_members` gives it. What an item receives
-    through a basket is the basket's total outflow less its own, so a pass is linear in the members.
+    What a node receives from its clique is the clique's total outflow less its own, which takes no pairs.
     """
-    members = members.where(F.col("size") > 1)
-    nodes = materialize(
-        members.groupBy("item").agg(F.count("*").alias("baskets"), F.sum(F.col("size") - 1).alias("weight"))
-    )
-    even_share = 1 / max(nodes.count(), 1)
-    nodes = nodes.withColumn("score", F.lit(even_share))
-    outflow = F.col("score") / F.col("weight")
-    received = F.col("pooled") - F.col("baskets") * outflow
+    even_share = 1 / max(graph.nodes.count(), 1)
+    nodes = graph.nodes.withColumn("score", F.lit(even_share))
+    outflow = F.col("score") / F.col("strength")
+    score = (1 - damping) * even_share + damping * F.sum("received")
     for _ in range(iterations):
-        sent = members.join(nodes.select("item", outflow.alias("outflow")), "item")
-        pools = per_key(sent, ["basket"], F.sum("outflow").alias("pool"))
-        pooled = members.join(pools, "basket").groupBy("item").agg(F.sum("pool").alias("pooled"))
-        updated = nodes.join(pooled, "item").withColumn("score", (1 - damping) * even_share + damping * received)
-        nodes = materialize(updated.drop("pooled"))
-    return nodes.select("item", "score")
+        senders = nodes.select(F.col("node").alias("neighbour"), outflow.alias("outflow"))
+        along_edges = graph.edges.join(senders, "neighbour").withColumn("received", F.col("weight") * F.col("outflow"))
+        pools = per_key(nodes, ["clique"], F.sum(outflow).alias("pool"))
+        in_cliques = nodes.join(pools, "clique").withColumn("received", F.col("pool") - outflow)
+        scores = along_edges.unionByName(in_cliques, allowMissingColumns=True).groupBy("node").agg(score.alias("score"))
+        nodes = materialize(graph.nodes.join(scores, "node"))
+    return nodes

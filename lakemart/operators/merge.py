@@ -5,7 +5,7 @@ carries, an unmatched batch row is inserted, and nothing is deleted.
 
 A merge makes two passes. The first reads only the table's keys, in the range of the batch, to find the files that
 hold a match. The second rewrites those files. While the batch is small enough to broadcast, neither pass shuffles
-the table. :func:`upsert` and :func:`replace_groups` spare a small table the first pass and write all of it anew.
+the table. :func:`upsert` spares a small table the first pass and writes all of it anew.
 """
 
 from __future__ import annotations
@@ -110,12 +110,14 @@ def replace_groups(
 ) -> None:
     """In one step, delete the stored rows whose ``keys`` occur in ``groups`` and insert ``rows``.
 
-    ``groups`` may be read several times.
+    Only the files that hold one of the groups are rewritten. For a small table it doesn't pay to measure ``groups``
+    first, so unless they are a :class:`Batch` already, all of it is. ``groups`` may be read several times.
     """
     base, keys = table.current(), list(keys)
     outdated, files = per_key(_rows_of(groups), keys), base.paths
-    if not table.is_small(base):
-        groups = groups if isinstance(groups, Batch) else Batch.in_place(groups, keys)
+    if isinstance(groups, DataFrame) and not table.is_small(base):
+        groups = Batch.in_place(groups, keys)
+    if isinstance(groups, Batch) and files:
         hits = _stored_keys(table, base, groups, keys).join(outdated, keys, "left_semi")
         files = hits.agg(F.collect_set("_file")).first()[0]
     if files:

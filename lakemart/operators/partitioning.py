@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+_TASKS_PER_CORE = 4
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows that are costly to parse out to all cores, unless they come from enough files to occupy them."""
@@ -12,9 +14,14 @@ def spread(rows: DataFrame) -> DataFrame:
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition rows that are about to be multiplied, in a way that adaptive execution doesn't coalesce again.
+    """Partition rows that are about to be multiplied, in a way that adaptive execution doesn't coalesce again."""
+    spark = rows.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    enough = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    # Given the usual number, Spark would reuse an earlier shuffle on these keys, which it may coalesce into one task.
+    return rows.repartition(enough if enough < usual else usual + 1, *keys)
+
 
-    It asks for one partition more than a shuffle has. With the same number, Spark would reuse an earlier shuffle
-    on these keys, and that one it may coalesce into a single task.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1, *keys)
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of the rows' size, which for a table is that of its files. It runs no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

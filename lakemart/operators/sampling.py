@@ -5,32 +5,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A stratum's lots are counted in this many leading bits; only one such bin is ever sorted.
-_BIN_BITS = 14
+from lakemart.operators.groups import per_key
 
 
 def with_sample_flag(rows: DataFrame, stratum: str, row_id: str, one_in: int, seed: int) -> DataFrame:
     """Add ``sampled``, true for exactly ceil(n / ``one_in``) of the n rows of each stratum, null included.
 
     Every row draws a lot by hashing its unique id with the seed, and the lowest lots win, so the sample
-    doesn't depend on row order or partitioning. A histogram of the lots locates each stratum's last winner
-    without sorting the stratum.
+    doesn't depend on row order or partitioning. A histogram of the lots in sqrt(n) bins locates each stratum's last
+    winner, so only the bins and the rows of one of them are sorted, never the stratum.
     """
-    lot = F.xxhash64(F.lit(seed), row_id)
-    drawn = rows.withColumns(
-        {
-            "_stratum": F.struct(stratum),
-            "_lot": F.struct(lot.alias("lot"), row_id),
-            "_bin": F.shiftright(lot, 64 - _BIN_BITS),
-        }
-    )
-    whole_stratum = Window.partitionBy("_stratum")
-    quota = F.ceil(F.sum("count").over(whole_stratum) / one_in)
-    in_earlier_bins = F.sum("count").over(whole_stratum.orderBy("_bin")) - F.col("count")
-    histogram = drawn.groupBy("_stratum", "_bin").count().withColumn("_needed", quota - in_earlier_bins)
+    lot = F.struct(F.xxhash64(F.lit(seed), row_id).alias("number"), row_id)
+    stratified = rows.withColumns({"_stratum": F.struct(stratum), "_lot": lot})
+    sized = stratified.join(per_key(stratified, ["_stratum"], F.count("*").alias("_size")), "_stratum")
+    drawn = sized.withColumn("_bin", F.floor(F.col("_lot.number") / 2.0**64 * F.sqrt("_size")))
+    quota = F.ceil(F.col("_size") / one_in)
+    in_earlier_bins = F.sum("count").over(Window.partitionBy("_stratum").orderBy("_bin")) - F.col("count")
+    histogram = drawn.groupBy("_stratum", "_size", "_bin").count().withColumn("_needed", quota - in_earlier_bins)
     last_bins = histogram.where(F.col("_needed").between(1, F.col("count")))
 
     place = F.row_number().over(Window.partitionBy("_stratum", "_bin").orderBy("_lot"))
     contenders = drawn.join(last_bins, ["_stratum", "_bin"]).withColumn("_place", place)
     cutoffs = contenders.where(F.col("_place") == F.col("_needed")).select("_stratum", F.col("_lot").alias("_cutoff"))
-    return drawn.join(cutoffs, "_stratum").select(*rows.columns, (F.col("_lot") <= F.col("_cutoff")).alias("sampled"))
+    has_won = F.col("_lot") <= F.col("_cutoff")
+    return stratified.join(cutoffs, "_stratum").select(*rows.columns, has_won.alias("sampled"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.dates import HOUR, micros
 from lakemart.functions.text import tidy
-from lakemart.operators.groups import keep_last
+from lakemart.operators.groups import keep_last, per_key
 
 VERSION_ORDER = ("updated_at", "extracted_at")
 ORDER_STATE = ("customer_id", "store_id", "order_date", "status")
@@ -27,37 +27,50 @@ def all_pulls(orders: DataFrame, later_pulls: DataFrame) -> DataFrame:
     return as_first_pull(orders).select(later_pulls.columns).unionByName(later_pulls)
 
 
+def pulled_again(orders: DataFrame, later_pulls: DataFrame) -> DataFrame:
+    """The orders of the first pull that a later one has too. The others have a single version."""
+    return orders.join(per_key(later_pulls, ["order_id"]), "order_id", "left_semi")
+
+
 def current_versions(pulls: DataFrame) -> DataFrame:
     """Each order's newest version. One without ``updated_at`` is older than any with."""
     return keep_last(pulls, ["order_id"], VERSION_ORDER)
 
 
-def dated_versions(pulls: DataFrame) -> DataFrame:
-    """One version per order and ``updated_at``. Those without a time have no place in a history."""
-    dated = pulls.where(F.col("updated_at").isNotNull())
-    return keep_last(dated, ["order_id", "updated_at"], ["extracted_at"])
+def dated_versions(orders: DataFrame, later_pulls: DataFrame) -> DataFrame:
+    """Of the orders in the later pulls, one version per ``updated_at``. Those without a time have no place."""
+    dated = all_pulls(pulled_again(orders, later_pulls), later_pulls.distinct()).where(F.isnotnull("updated_at"))
+    next_update = F.lead("updated_at").over(Window.partitionBy("order_id").orderBy(*VERSION_ORDER))
+    corrected = dated.withColumn("_corrected", next_update.eqNullSafe(F.col("updated_at")))
+    return corrected.where(~F.col("_corrected")).drop("_corrected")
 
 
-def state_history(pulls: DataFrame) -> DataFrame:
-    """Each state of each order with the span in which it held: a slowly changing dimension of type 2."""
+def state_history(orders: DataFrame, later_pulls: DataFrame) -> DataFrame:
+    """Each state of each order with the span in which it held: a slowly changing dimension of type 2.
+
+    Most orders are never pulled again. Their one version is passed on without being sorted.
+    """
     timeline = Window.partitionBy("order_id").orderBy("updated_at")
     state = F.struct(*ORDER_STATE)
-    changes = dated_versions(pulls).withColumn("_same", state.eqNullSafe(F.lag(state).over(timeline)))
-    valid_to = F.lead("updated_at").over(timeline)
-    return changes.where(~F.col("_same")).select(
+    compared = dated_versions(orders, later_pulls).withColumn("_same", state.eqNullSafe(F.lag(state).over(timeline)))
+    changes = compared.where(~F.col("_same")).withColumns(
+        {"version_no": F.row_number().over(timeline), "valid_to": F.lead("updated_at").over(timeline)}
+    )
+    settled = orders.where(F.isnotnull("updated_at")).join(per_key(later_pulls, ["order_id"]), "order_id", "left_anti")
+    return changes.unionByName(settled.withColumn("version_no", F.lit(1)), allowMissingColumns=True).select(
         "order_id",
-        F.row_number().over(timeline).cast("bigint").alias("version_no"),
+        F.col("version_no").cast("bigint"),
         *ORDER_STATE,
         F.col("updated_at").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
+        "valid_to",
+        F.isnull("valid_to").alias("is_current"),
     )
 
 
-def status_transitions(pulls: DataFrame) -> DataFrame:
+def status_transitions(orders: DataFrame, later_pulls: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and the hours from entering one to entering the next."""
     timeline = Window.partitionBy("order_id").orderBy("updated_at")
-    versions = dated_versions(pulls.select("order_id", "status", *VERSION_ORDER))
+    versions = dated_versions(orders, later_pulls)
     stated = versions.withColumn("to_status", tidy("status")).where(F.col("to_status").isNotNull())
     entries = stated.withColumn("from_status", F.lag("to_status").over(timeline)).where(
         ~F.col("to_status").eqNullSafe(F.col("from_status"))

@@ -1,8 +1,11 @@
-"""Modelling jobs over a data folder. Those that store something start a fresh warehouse for it."""
+"""Modelling jobs over a data folder.
+
+Models replace their tables in ``Warehouse.for_results``. The two refreshes start from a fresh warehouse.
+"""
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +14,14 @@ from lakemart.functions.keys import fingerprint_key
 from lakemart.ingest.jobs import ORDERS_PULLED_AT, RUN_AT
 from lakemart.ingest.tasks import Feeds, adopt
 from lakemart.plans.dimensions import days_of_order_years, describe_days
-from lakemart.plans.history import all_pulls, state_history, status_transitions
+from lakemart.plans.history import state_history, status_transitions
 from lakemart.plans.refresh import refresh_warehouse
 from lakemart.plans.sales import Shop
-from lakemart.plans.staging import SOURCES, describe_views, folder_sources, preview, register_staging_views
+from lakemart.plans.staging import describe_views, folder_sources, preview, register_staging_views
 from lakemart.plans.star import StarSchema, count_models, model_table
 from lakemart.plans.upkeep import reconcile, refresh_line_facts, store_line_facts
 from lakemart.registry import job
-from lakemart.sources.tables import id_column, read_table, read_tables
+from lakemart.sources.tables import id_column, read_table
 from lakemart.storage.warehouse import Warehouse
 
 # Each kind of thing that has a surrogate key, and the table whose first column is its natural key.
@@ -89,7 +92,7 @@ def fct_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the six dimensions and two facts; return how many rows and things each holds."""
-    built = StarSchema(spark).build(Warehouse.fresh(spark), folder_sources(spark, data_dir))
+    built = StarSchema(spark).build(Warehouse.for_results(spark), folder_sources(spark, data_dir))
     return count_models(built.raise_errors().tables)
 
 
@@ -104,7 +107,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def fct_orders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the line facts, then bring only the orders of the later pulls up to date; return the table."""
-    shop, table = Shop.from_folder(spark, data_dir), model_table(Warehouse.fresh(spark), "fct_order_lines")
+    shop, table = Shop.read(spark, data_dir), model_table(Warehouse.fresh(spark), "fct_order_lines")
     store_line_facts(table, shop)
     refresh_line_facts(table, shop, read_table(spark, data_dir, "order_extracts"))
     return table.read()
@@ -113,20 +116,21 @@ def fct_orders_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def fct_orders_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """By month, the lines and money that the fact table keeps, repeats or drops; the last are quarantined."""
-    quarantine = Warehouse.fresh(spark).table("quarantine.order_lines")
-    return reconcile(Shop.from_folder(spark, data_dir), read_table(spark, data_dir, "city_locations"), quarantine)
+    quarantine = Warehouse.for_results(spark).table("quarantine.order_lines")
+    return reconcile(Shop.read(spark, data_dir), read_table(spark, data_dir, "city_locations"), quarantine)
 
 
 @job
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every state of every order with the span of time in which it held."""
-    return model_table(Warehouse.fresh(spark), "order_history").overwrite(state_history(_pulls(spark, data_dir)))
+    history = state_history(*_pulls(spark, data_dir))
+    return model_table(Warehouse.for_results(spark), "order_history").overwrite(history)
 
 
 @job
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many orders move between each two statuses, and how long that takes."""
-    return status_transitions(_pulls(spark, data_dir))
+    return status_transitions(*_pulls(spark, data_dir))
 
 
 @job
@@ -149,9 +153,10 @@ def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_model(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    rows = StarSchema(spark).derive(name, read_tables(spark, data_dir, *SOURCES))
-    return model_table(Warehouse.fresh(spark), name).overwrite(rows)
+    star = StarSchema(spark)
+    inputs = star.derive(star.models[name].inputs, partial(read_table, spark, data_dir))
+    return star.store(Warehouse.for_results(spark), name, inputs)
 
 
-def _pulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return all_pulls(read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "order_extracts"))
+def _pulls(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "shop_orders"), read_table(spark, data_dir, "order_extracts")

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.amounts import line_amount, money_sum, whole_sum
 from lakemart.functions.dates import CALENDAR, Calendar, date_key, utc_date
-from lakemart.sources.tables import SHOP_TABLES, read_table
-from lakemart.storage.warehouse import Warehouse
+from lakemart.sources.tables import SHOP_TABLES, Inputs, read_table
 
 
 def line_totals() -> list[Column]:
@@ -38,12 +37,9 @@ class Shop:
     calendar: Calendar = CALENDAR
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, data_dir: str, calendar: Calendar = CALENDAR) -> Shop:
-        return cls(*(read_table(spark, data_dir, name) for name in SHOP_TABLES), calendar)
-
-    @classmethod
-    def from_warehouse(cls, warehouse: Warehouse, calendar: Calendar = CALENDAR) -> Shop:
-        return cls(*(warehouse.raw(name).read() for name in SHOP_TABLES), calendar)
+    def read(cls, spark: SparkSession, inputs: Inputs, calendar: Calendar = CALENDAR) -> Shop:
+        """The shop as a data folder or a warehouse holds it."""
+        return cls(*(read_table(spark, inputs, name) for name in SHOP_TABLES), calendar)
 
     def counted_orders(self) -> DataFrame:
         """The orders whose lines count, with the store's ``city`` and the UTC ``date_day``."""

@@ -37,18 +37,11 @@ def warehouse_sources(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: warehouse.raw(name).read() for name in SOURCES}
 
 
-def stage(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """The given sources under their view names, without registering anything in the session."""
+def register_staging_views(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Make the given sources available to SQL in their session, and return them under their view names."""
     staged = {view: sources[name] for view, name in STAGING_VIEWS.items() if name in sources}
     for view, rows in staged.items():
         require_columns(rows, STAGING_VIEWS[view])
-    return staged
-
-
-def register_staging_views(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Stage the sources and make them available to SQL in their session."""
-    staged = stage(sources)
-    for view, rows in staged.items():
         rows.createOrReplaceTempView(view)
     return staged
 

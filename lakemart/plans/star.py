@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import CALENDAR, Calendar
 from lakemart.functions.keys import KeyFunction, surrogate_key
+from lakemart.operators.partitioning import estimated_bytes
 from lakemart.plans import dimensions, facts
-from lakemart.plans.staging import register_staging_views, stage
+from lakemart.plans.staging import STAGING_VIEWS, register_staging_views
 from lakemart.session import run_together
 from lakemart.storage.table import StoredTable
 from lakemart.storage.warehouse import Warehouse
@@ -32,15 +33,21 @@ ENTITY_COLUMNS = {
     "fct_weather": "location_city",
 }
 MODELS = tuple(ENTITY_COLUMNS)
+# Below this size of its main input a model is not partitioned, since a year of days would be mostly tiny files.
+PARTITION_FROM_BYTES = 4 * 2**30
 
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the ``inputs`` in order. ``after`` names models that it refers to without reading."""
+    """``build`` takes the ``inputs`` in order. ``after`` names models that it refers to without reading.
+
+    The model is stored in partitions of ``partition_by`` once its first input is large.
+    """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
     after: tuple[str, ...] = ()
+    partition_by: str | None = None
 
 
 @dataclass
@@ -60,7 +67,14 @@ class BuildReport:
 class StarSchema:
     """The models for one calendar and one kind of surrogate key."""
 
-    def __init__(self, spark: SparkSession, calendar: Calendar = CALENDAR, key: KeyFunction = surrogate_key):
+    def __init__(
+        self,
+        spark: SparkSession,
+        calendar: Calendar = CALENDAR,
+        key: KeyFunction = surrogate_key,
+        partition_from_bytes: int = PARTITION_FROM_BYTES,
+    ):
+        self.partition_from_bytes = partition_from_bytes
         self.models = {
             "dim_location": Model(partial(dimensions.location_dimension, key=key), ("stg_locations",)),
             "dim_customers": Model(partial(dimensions.customer_dimension, key=key), ("stg_customers",)),
@@ -74,19 +88,27 @@ class StarSchema:
                 partial(facts.order_facts, calendar=calendar),
                 ("stg_order_items", "stg_orders", "dim_customers", "dim_products", "dim_stores"),
                 after=("dim_date",),
+                partition_by="date_key",
             ),
             "fct_weather": Model(facts.weather_facts, ("stg_weather", "dim_location")),
         }
 
-    def derive(self, name: str, sources: Mapping[str, DataFrame]) -> DataFrame:
-        """A model as one lazy plan straight from the sources, storing nothing."""
-        staged = stage(sources)
+    def derive(self, names: Collection[str], read_source: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        """Models or views as lazy plans, storing nothing. Each source that they need is asked for once."""
 
+        @cache
         def plan(relation: str) -> DataFrame:
             model = self.models.get(relation)
-            return model.build(*map(plan, model.inputs)) if model else staged[relation]
+            return model.build(*map(plan, model.inputs)) if model else read_source(STAGING_VIEWS[relation])
+
+        return {name: plan(name) for name in names}
 
-        return plan(name)
+    def store(self, warehouse: Warehouse, name: str, relations: Mapping[str, DataFrame]) -> DataFrame:
+        """Replace one model's table, given its inputs by name, and return what it then holds."""
+        model = self.models[name]
+        inputs = [relations[need] for need in model.inputs]
+        is_large = model.partition_by and estimated_bytes(inputs[0]) >= self.partition_from_bytes
+        return model_table(warehouse, name).overwrite(model.build(*inputs), model.partition_by if is_large else None)
 
     def build(
         self, warehouse: Warehouse, sources: Mapping[str, DataFrame], only: Collection[str] = MODELS
@@ -99,13 +121,10 @@ class StarSchema:
         available = register_staging_views(sources)
         report, waiting = BuildReport(), self._with_upstream(only)
 
-        def store(name: str) -> DataFrame:
-            model = self.models[name]
-            return model_table(warehouse, name).overwrite(model.build(*(available[need] for need in model.inputs)))
-
         while ready := [name for name in waiting if self._upstream(name) <= report.tables.keys()]:
             waiting = [name for name in waiting if name not in ready]
-            for name, outcome in run_together(warehouse.spark, {name: partial(store, name) for name in ready}).items():
+            writes = {name: partial(self.store, warehouse, name, available) for name in ready}
+            for name, outcome in run_together(warehouse.spark, writes).items():
                 if error := outcome.exception():
                     log.error("Model %s failed and keeps its earlier table: %s", name, error)
                     report.errors[name] = error

@@ -1,20 +1,25 @@
-"""Data quality jobs over a data folder. The suites store their results in a fresh warehouse."""
+"""Data quality jobs over a data folder. The suites store their results in ``Warehouse.for_results``."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.ingest.jobs import ORDERS_PULLED_AT, RUN_AT
+from lakemart.ingest.weather import read_responses
 from lakemart.plans.staging import SOURCES
-from lakemart.plans.star import StarSchema
+from lakemart.plans.star import MODELS, StarSchema
 from lakemart.quality import listings, rules, suites
 from lakemart.quality.checks import AcceptedValues, Check, NotNull, Relationships, Tables, run_checks
 from lakemart.quality.freshness import FEED_FRESHNESS, grade_freshness
 from lakemart.quality.matching import identity_clusters, propose_city_names
 from lakemart.quality.missed_changes import missed_changes
 from lakemart.quality.profile import profile_tables
+from lakemart.quality.weather import repeated_hours, revision_sizes
 from lakemart.registry import job
 from lakemart.sources.tables import SHOP_TABLES, read_table, read_tables
+from lakemart.storage.scratch import materialize
 from lakemart.storage.warehouse import Warehouse
 
 # An order dated after it was pulled lay in the future.
@@ -24,29 +29,31 @@ CHECKED_AT = ORDERS_PULLED_AT
 @job
 def quality_suite_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures and status of each declared check on the eight sources."""
-    return _run_suite(Warehouse.fresh(spark), "staging", _sources(spark, data_dir))
+    return _run_suite(Warehouse.for_results(spark), "staging", _sources(spark, data_dir))
 
 
 @job
 def quality_suite_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures and status of each declared check on the six dimensions."""
     models = _models(spark, data_dir, *{check.table for check in suites.DIMENSION_CHECKS})
-    return _run_suite(Warehouse.fresh(spark), "dimensions", models).withColumnRenamed("table_name", "model")
+    return _run_suite(Warehouse.for_results(spark), "dimensions", models).withColumnRenamed("table_name", "model")
 
 
 @job
 def quality_suite_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failures and status of each declared check on the two facts, which are stored once for all of them."""
-    warehouse = Warehouse.fresh(spark)
-    built = StarSchema(spark).build(warehouse, _sources(spark, data_dir), only=["fct_orders", "fct_weather"])
-    return _run_suite(warehouse, "facts", built.raise_errors().tables).withColumnRenamed("table_name", "model")
+    """The failures and status of each declared check on the two facts."""
+    models = _models(spark, data_dir, *(name for name in MODELS if name != "dim_campaigns"))
+    # Six passes read the order facts, so their joins run once, for the checked columns alone.
+    checked = dict.fromkeys(check.column for check in suites.FACT_CHECKS if check.table == "fct_orders")
+    models = {**models, "fct_orders": materialize(models["fct_orders"].select(*checked))}
+    return _run_suite(Warehouse.for_results(spark), "facts", models).withColumnRenamed("table_name", "model")
 
 
 @job
 def quality_suite_business_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failures of the six hand-written rules, graded as pass, warn or error."""
     models = _models(spark, data_dir, "dim_campaigns", "dim_customers", "dim_products", "fct_orders")
-    return _run_suite(Warehouse.fresh(spark), "business_rules", models).select("check_name", "failures", "status")
+    return _run_suite(Warehouse.for_results(spark), "business_rules", models).select("check_name", "failures", "status")
 
 
 @job
@@ -119,6 +126,19 @@ def dq_orders_without_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.orders_without_lines(*read_tables(spark, data_dir, "shop_orders", "shop_order_items").values())
 
 
+@job
+def dq_repeated_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that a city's weather holds more than once, with the measures in which the rows disagree."""
+    return repeated_hours(read_table(spark, data_dir, "weather_hours"))
+
+
+@job
+def weather_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much the weather service revises each measure of a city when an hour is fetched again."""
+    readings, _ = read_responses(Warehouse.for_results(spark), read_table(spark, data_dir, "weather_responses"))
+    return revision_sizes(readings)
+
+
 @job
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each feed last delivered, graded as pass, warn or error."""
@@ -156,8 +176,7 @@ def _sources(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def _models(spark: SparkSession, data_dir: str, *names: str) -> Tables:
-    star, sources = StarSchema(spark), _sources(spark, data_dir)
-    return {name: star.derive(name, sources) for name in names}
+    return StarSchema(spark).derive(names, partial(read_table, spark, data_dir))
 
 
 def _staging_checks(kind: type[Check]) -> list[Check]:

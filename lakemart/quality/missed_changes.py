@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.operators.groups import per_key
 from lakemart.operators.running import max_before, with_running
-from lakemart.plans.history import all_pulls
+from lakemart.plans.history import all_pulls, pulled_again
 from lakemart.sources.tables import ORDER_COLUMNS
 
 
@@ -22,9 +21,9 @@ def missed_changes(orders: DataFrame, later_pulls: DataFrame) -> DataFrame:
         "extracted_at", F.timestamp_micros("mark").alias("mark")
     )
 
-    pulled_again = orders.join(per_key(later_pulls, ["order_id"]), "order_id", "left_semi")
+    pulls = all_pulls(pulled_again(orders, later_pulls), later_pulls)
     first_pulled = F.when(F.every(F.col("extracted_at").isNotNull()), F.min("extracted_at"))
-    versions = all_pulls(pulled_again, later_pulls).groupBy(*ORDER_COLUMNS).agg(first_pulled.alias("extracted_at"))
+    versions = pulls.groupBy(*ORDER_COLUMNS).agg(first_pulled.alias("extracted_at"))
 
     # With copies gone, an order has at most one row per pull.
     earlier = Window.partitionBy("order_id").orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, -1)

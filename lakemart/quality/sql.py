@@ -3,6 +3,7 @@
 The checks are listed here a second time, by kind and not by table, so that a slip in either list shows.
 """
 
+from lakemart.ingest.sql import WEATHER_READINGS
 from lakemart.plans.sql import PULLS, STAR
 
 _CITIES = "('Niš', 'Belgrade', 'Novi Sad')"
@@ -306,3 +307,25 @@ reached(customer_id, member) AS (
 )
 SELECT customer_id, min(member) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY customer_id
 """
+
+_CONFLICTS = (f"CASE WHEN count(DISTINCT [{name}]) > 1 THEN '{name}' END" for name in _MEASURES.split())
+REPEATED_HOURS_SQL = f"""
+SELECT location, observed_at, count(*) AS row_count, concat_ws(',', {", ".join(_CONFLICTS)}) AS conflicts
+FROM weather_hours WHERE observed_at IS NOT NULL GROUP BY location, observed_at HAVING count(*) > 1
+"""
+
+REVISION_SIZES_SQL = f"""
+WITH {WEATHER_READINGS},
+cells AS (
+    SELECT location, observed_at, unnest({_MEASURES.split()}) AS measure,
+           unnest([{_MEASURES.replace(" ", ", ")}]) AS reading
+    FROM readings
+),
+hours AS (
+    SELECT location, measure, max(reading) - min(reading) AS revision
+    FROM cells WHERE isfinite(reading) GROUP BY location, measure, observed_at HAVING count(*) > 1
+)
+SELECT location, measure, count(*) AS repeated_hours, count(*) FILTER (revision > 0) AS revised_hours,
+       avg(revision) AS mean_revision, max(revision) AS max_revision
+FROM hours GROUP BY ALL
+"""

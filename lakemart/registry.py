@@ -5,7 +5,7 @@ Each package keeps its own in a module named ``jobs``.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import wraps
 from importlib import import_module
 
@@ -16,12 +16,14 @@ from lakemart.session import tuned
 Job = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = ("ingest", "plans", "quality", "analytics", "ml", "streaming")
+# Their jobs read only loaded tables, and so take a warehouse as well as a data folder.
+REPORT_PACKAGES = ("analytics", "ml")
 
 _jobs: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line, and run it with the library's tuning in any session."""
+    """Offer a function on the command line, and lend it the library's tuning in any session while it runs."""
 
     @wraps(function)
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +34,7 @@ def job(function: Job) -> Job:
     return run
 
 
-def all_jobs() -> dict[str, Job]:
-    """Every job by name."""
-    for package in PACKAGES:
-        import_module(f"lakemart.{package}.jobs")
-    return dict(_jobs)
+def all_jobs(packages: Iterable[str] = PACKAGES) -> dict[str, Job]:
+    """Every job by name, or those of some packages."""
+    modules = {import_module(f"lakemart.{package}.jobs").__name__ for package in packages}
+    return {name: run for name, run in _jobs.items() if run.__module__ in modules}

@@ -2,7 +2,7 @@
 
 Spark's CSV reader binds every file by position, so one file with swapped columns silently swaps values, and
 it doesn't say where in its file a record stood. Here files are read as lines, each line is numbered and
-paired with its file's header, and Spark's CSV parser splits both.
+paired with its file's header, and both are split into their fields.
 
 A file is a header and one record per non-empty line. Quotes are doubled inside quoted fields, backslashes are
 plain text, a byte order mark is ignored and nothing is trimmed. Records come as ``file_name``, ``record_no``
@@ -29,7 +29,6 @@ from lakemart.storage.scratch import materialize, scratch_path
 _CSV_OPTIONS = {"escape": '"'}
 # A byte order mark and empty lines, then the header.
 _HEADER = r"\A\uFEFF?(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
-_LINE_END = r"\r?\n|\r\z"
 
 
 def folder_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +58,7 @@ def scanned_records(scanned: DataFrame, columns: Sequence[str]) -> DataFrame:
     the line count of those before it, so no file passes through a single task.
     """
     split = ["file_name", "split_start"]
-    filled = scanned.select(*split, F.regexp_replace("value", r"\r\z", "").alias("line")).where("line != ''")
+    filled = scanned.select(*split, _without_return("value").alias("line")).where("line != ''")
     # Splits and their ids depend on how a scan was planned, so both passes must see the same one.
     lines = materialize(filled.withColumn("line_id", F.monotonically_increasing_id()))
 
@@ -82,17 +81,18 @@ def scanned_records(scanned: DataFrame, columns: Sequence[str]) -> DataFrame:
 def content_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of files that a table holds as ``file_name`` and ``content``."""
     headed, width = _with_headers(files)
-    lines = F.array_remove(F.split(F.regexp_replace("content", _HEADER, ""), _LINE_END), "")
-    split = _with_layout(headed, columns, width).select("file_name", "layout", lines.alias("lines"))
-    numbered = split.select("file_name", "layout", F.posexplode("lines").alias("index", "line"))
-    return _bind(spread(numbered.withColumn("record_no", F.col("index").cast("bigint") + 1)), columns, width)
+    content = F.col("content")
+    unmarked = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
+    lines = F.posexplode(F.array_remove(F.array_remove(F.split(unmarked, "\n"), ""), "\r")).alias("index", "line")
+    numbered = _with_layout(headed, columns, width).select("file_name", "layout", lines).where("index > 0")
+    records = numbered.withColumns({"record_no": F.col("index").cast("bigint"), "line": _without_return("line")})
+    return _bind(spread(records), columns, width)
 
 
-def missing_column_counts(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``files`` without their ``content``, but with how many of the columns each header lacks."""
+def file_headers(files: DataFrame) -> DataFrame:
+    """``files`` with ``header``, the array of the names in each one's header, in place of their ``content``."""
     headed, width = _with_headers(files)
-    missing = F.size(F.filter("layout", lambda index: index < 0)).cast("bigint")
-    return _with_layout(headed, columns, width).withColumn("missing_columns", missing).drop("content", "layout")
+    return _split(headed.drop("content"), "header", width).withColumn("header", F.array_compact("header"))
 
 
 def unpack_files(files: DataFrame) -> str:
@@ -131,16 +131,20 @@ def _with_headers(files: DataFrame) -> tuple[DataFrame, int]:
 
 def _widest_header(headed: DataFrame) -> int:
     """At least the number of fields in any ``header``, since Spark's parser must be told how many to expect."""
-    commas = headed.agg(F.max(F.regexp_count("header", F.lit(",")))).first()[0]
-    return (commas or 0) + 1
+    widest = headed.select(F.size(F.split("header", ",")).alias("width")).orderBy(F.desc("width")).first()
+    return widest.width if widest else 1
 
 
 def _split(rows: DataFrame, text: str, width: int) -> DataFrame:
-    """Replace the column ``text`` by the array of its CSV fields."""
-    slots = [f"_field_{index}" for index in range(width)]
-    parsed = F.from_csv(text, ", ".join(f"{slot} string" for slot in slots), _CSV_OPTIONS)
+    """Replace the column ``text`` by the array of its CSV fields, in which an empty one may be null.
+
+    Only lines with a quote go through Spark's parser, which is very slow on one that has not exactly ``width`` fields.
+    """
+    slots, has_quote = [f"_field_{index}" for index in range(width)], F.col(text).contains('"')
+    parsed = F.when(has_quote, F.from_csv(text, ", ".join(f"{slot} string" for slot in slots), _CSV_OPTIONS))
+    fields = F.when(has_quote, F.array(*slots)).otherwise(F.split(text, ","))
     # Spark pushes no filter through a generator, so later filters don't parse the text again.
-    return rows.select("*", F.inline(F.array(parsed))).withColumn(text, F.array(*slots)).drop(*slots)
+    return rows.select("*", F.inline(F.array(parsed))).withColumn(text, F.explode(F.array(fields))).drop(*slots)
 
 
 def _with_layout(headed: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
@@ -151,10 +155,14 @@ def _with_layout(headed: DataFrame, columns: Sequence[str], width: int) -> DataF
 
 def _bind(lines: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
     fields = _split(lines.select("file_name", "record_no", "layout", "line"), "line", width)
-    bound = (f"get(line, layout[{index}]) AS `{name}`" for index, name in enumerate(columns))
+    bound = (f"nullif(get(line, layout[{index}]), '') AS `{name}`" for index, name in enumerate(columns))
     return fields.selectExpr("file_name", "record_no", *bound)
 
 
+def _without_return(line: str) -> Column:
+    return F.when(F.col(line).endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     split_start = F.col("_metadata.file_block_start").alias("split_start")
     return text.select(_name_in_folder().alias("file_name"), split_start, "value")

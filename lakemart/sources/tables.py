@@ -5,6 +5,8 @@ A data folder holds one Parquet file or folder per table, named ``<table>.parque
 
 from __future__ import annotations
 
+from typing import Protocol, runtime_checkable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -79,6 +81,17 @@ SCHEMAS = {
 SHOP_TABLES = ("shop_orders", "shop_order_items", "shop_customers", "shop_products", "shop_stores")
 
 
+@runtime_checkable
+class LoadedFeeds(Protocol):
+    """Something that holds the input tables in place of a data folder, such as a warehouse."""
+
+    def read_feed(self, feed: str) -> DataFrame: ...
+
+
+# The path of a data folder, or a warehouse.
+Inputs = str | LoadedFeeds
+
+
 class MissingColumns(ValueError):
     """A source lacks columns that its schema declares."""
 
@@ -92,13 +105,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
     """A table under its declared schema. No file is opened until the rows are needed."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    if isinstance(inputs, LoadedFeeds):
+        return inputs.read_feed(name)
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(inputs, name))
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in names}
+def read_tables(spark: SparkSession, inputs: Inputs, *names: str) -> dict[str, DataFrame]:
+    return {name: read_table(spark, inputs, name) for name in names}
 
 
 def require_columns(rows: DataFrame, name: str) -> None:

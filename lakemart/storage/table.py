@@ -8,7 +8,7 @@ names the paths that make up the table. A change keeps the files it doesn't conc
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 from typing import Any
@@ -22,7 +22,7 @@ from lakemart.storage.files import Folder, unique_name
 
 Notes = Mapping[str, Any]
 
-# Up to this size, writing a table anew costs less than the passes that find the files a change concerns.
+# Up to this size, joining or rewriting a whole table costs less than the passes that find what a batch concerns.
 SMALL_TABLE_SETTING = "spark.lakemart.smallTableBytes"
 SMALL_TABLE_BYTES = 32 * 2**20
 
@@ -43,6 +43,11 @@ class Version:
     schema: StructType | None = None
     paths: tuple[str, ...] = ()
     notes: Notes = field(default_factory=dict)
+    partition_by: str | None = None
+
+
+def small_table_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
 
 
 def file_of_row() -> Column:
@@ -67,7 +72,7 @@ class StoredTable:
             for newest in self._versions.names()[-1:]:
                 saved = json.loads(self._versions.read_text(newest))
                 schema = StructType.fromJson(saved["schema"])
-                known = self._known = Version(saved["number"], schema, tuple(saved["paths"]), saved["notes"])
+                known = self._known = Version(**saved | {"schema": schema, "paths": tuple(saved["paths"])})
         return known
 
     def read(self, version: Version | None = None, paths: Collection[str] | None = None) -> DataFrame:
@@ -78,16 +83,21 @@ class StoredTable:
         paths = version.paths if paths is None else paths
         if not paths:
             return local_frame(self.spark, [], version.schema)
-        return self.spark.read.schema(version.schema).parquet(*map(self._data_path, paths))
+        rows = self.spark.read.schema(version.schema).parquet(*map(self._data_path, paths))
+        return rows.select(version.schema.names) if version.partition_by else rows
 
     def is_small(self, version: Version) -> bool:
         """Whether a version is best changed by rewriting all of it. Measuring stops at the limit."""
-        limit = int(self.spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+        limit = small_table_bytes(self.spark)
         return all(size <= limit for size in accumulate(map(self._data.size_of, version.paths)))
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace the contents, and the schema with them. Returns what the table then holds."""
-        return self.read(self.replace(self.current(), rows))
+    def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Replace the contents, and the schema with them. Returns what the table then holds.
+
+        With ``partition_by``, each value of that column gets a folder of evenly sized files, which filters and joins
+        on the column can skip. Such a table can only be replaced as a whole.
+        """
+        return self.read(self._publish(self.current(), (), rows, None, partition_by))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows without matching any key. Returns the added rows as they were stored."""
@@ -100,6 +110,8 @@ class StoredTable:
 
     def rewrite(self, base: Version, files: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Version:
         """Put ``rows`` in the place of some files or paths of ``base``, provided that is still current."""
+        if base.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {base.partition_by} and can only be replaced as a whole")
         if base.schema is not None:
             if set(rows.columns) != set(base.schema.names):
                 raise ValueError(f"{self.path} has the columns {base.schema.names}, not {rows.columns}")
@@ -129,10 +141,14 @@ class StoredTable:
     def _files_in(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in Folder(self.spark, self._data_path(folder)).names()]
 
-    def _publish(self, base: Version, kept: Collection[str], rows: DataFrame, notes: Notes | None) -> Version:
+    def _publish(
+        self, base: Version, kept: Sequence[str], rows: DataFrame, notes: Notes | None, partition_by: str | None = None
+    ) -> Version:
         folder = unique_name(str(base.number + 1))
-        rows.write.parquet(self._data_path(folder))
-        version = Version(base.number + 1, rows.schema.toNullable(), (*kept, folder), {**base.notes, **(notes or {})})
+        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
+        writer.parquet(self._data_path(folder))
+        notes = {**base.notes, **(notes or {})}
+        version = Version(base.number + 1, rows.schema.toNullable(), (*kept, folder), notes, partition_by)
         saved = {**vars(version), "schema": version.schema.jsonValue()}
         try:
             self._versions.create_text(_version_file(version.number), json.dumps(saved))

@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 INGESTED_AT = "ingested_at"
 CONTROL_TABLE = "raw.load_marks"
+RESULTS_SETTING = "spark.lakemart.results"
 
 # The warehouse table that each feed is loaded into.
 RAW_TABLES = {
@@ -53,6 +54,12 @@ class Warehouse:
         log.info("Writing to a new warehouse in %s", root)
         return cls(spark, root)
 
+    @classmethod
+    def for_results(cls, spark: SparkSession) -> Warehouse:
+        """Where jobs replace their models, reports and quarantines: the root that the session names, or a fresh one."""
+        root = spark.conf.get(RESULTS_SETTING, None)
+        return cls(spark, root) if root else cls.fresh(spark)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
@@ -62,3 +69,7 @@ class Warehouse:
     def raw(self, feed: str) -> StoredTable:
         """The table that holds a feed's loaded rows."""
         return self.table(RAW_TABLES[feed], with_ingested_at(SCHEMAS[feed]))
+
+    def read_feed(self, feed: str) -> DataFrame:
+        """A feed's loaded rows in the feed's own columns, so that a warehouse can stand in for a data folder."""
+        return self.raw(feed).read().select(SCHEMAS[feed].names)

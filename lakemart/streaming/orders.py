@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakemart.functions.text import tidy
-from lakemart.operators.batch import Batch
-from lakemart.operators.groups import per_key
+from lakemart.operators.batch import Batch, referred_rows
 from lakemart.operators.merge import OnMatch, replace_groups, upsert
 from lakemart.operators.timeseries import events_as_spans, merge_sessions, sessions_near
 from lakemart.plans.history import ORDER_STATE, VERSION_ORDER, as_first_pull, current_versions
@@ -68,8 +67,7 @@ def emit_new_versions(pulls: DataFrame, warehouse: Warehouse) -> DataStreamWrite
     same = reduce(and_, (F.col(f"pulled.{name}").eqNullSafe(F.col(f"emitted.{name}")) for name in ORDER_COLUMNS))
 
     def process(batch: DataFrame, _: int) -> None:
-        pulled = Batch.in_place(batch, ["order_id"])
-        emitted = pulled.narrow(feed.read(), "order_id").alias("emitted")
+        emitted = referred_rows(feed.read(), batch, "order_id").alias("emitted")
         feed.append(batch.select(*ORDER_COLUMNS).distinct().alias("pulled").join(emitted, same, "left_anti"))
 
     return each_batch(pulls, warehouse, "order_versions", process)
@@ -153,7 +151,7 @@ def monitor_pulls(pulls: DataFrame, customers: DataFrame, stores: DataFrame, war
     def process(batch: DataFrame, batch_id: int) -> None:
         if has_batch(counts, batch_id):
             return
-        named = accounts.join(per_key(batch, ["customer_id"]), "customer_id", "left_semi")
+        named = referred_rows(accounts, batch, "customer_id")
         checked = batch.join(branches, "store_id", "left").join(named, "customer_id", "left")
         base = counts.current()
         by_pull = counts.read(base).unionByName(checked.groupBy("extracted_at").agg(*tallies)).groupBy("extracted_at")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakemart.functions.amounts import MONEY, MONEY_TOTAL, line_amount, money_sum, whole_sum
 from lakemart.functions.dates import utc_hour
-from lakemart.operators.batch import Batch
+from lakemart.operators.batch import Batch, referred_rows
 from lakemart.operators.merge import OnMatch, upsert
 from lakemart.plans.sales import Shop, line_fact_columns
 from lakemart.plans.upkeep import judge_lines
@@ -49,8 +49,10 @@ def append_line_facts(lines: DataFrame, shop: Shop, warehouse: Warehouse) -> Dat
     facts, quarantine = live_line_facts(warehouse), unmatched_lines(warehouse)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        orders = Batch.in_place(batch, ["order_id"]).narrow(shop.orders, "order_id")
-        judged = materialize(judge_lines(replace(shop, orders=orders, order_items=batch)))
+        orders = referred_rows(shop.orders, batch, "order_id")
+        customers = referred_rows(shop.customers.select("customer_id"), orders, "customer_id")
+        products = referred_rows(shop.products.select("product_id"), batch, "product_id")
+        judged = judge_lines(replace(shop, orders=orders, order_items=batch, customers=customers, products=products))
         accepted = judged.where(F.isnull("fault")).select(line_fact_columns())
         set_aside = judged.where(F.isnotnull("fault")).select(*batch.columns, "fault")
         append_once({facts: accepted, quarantine: set_aside}, batch_id)

@@ -30,7 +30,7 @@ class Stream:
     def backfill(self, data_dir: str, warehouse: Warehouse) -> DataFrame:
         """Stream a data folder's tables to their end and return the result."""
         arriving = (backfill_stream(warehouse.spark, data_dir, feed) for feed in self.feeds)
-        drain(self.writer(*arriving, Shop.from_folder(warehouse.spark, data_dir), warehouse))
+        drain(self.writer(*arriving, Shop.read(warehouse.spark, data_dir), warehouse))
         return self.result(warehouse)
 
 

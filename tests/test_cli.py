@@ -5,8 +5,11 @@ from __future__ import annotations
 import pytest
 
 from lakemart import cli
+from lakemart.analytics.sql import MONTHLY_SALES_SQL
 from lakemart.plans.star import MODELS, stored_models
 from lakemart.registry import all_jobs
+from tests.compare import as_rows, assert_same_rows, run_sql
+from tests.folders import at, frame
 
 
 @pytest.fixture
@@ -39,6 +42,28 @@ def test_refresh_fails_with_a_check_but_keeps_its_tables(run, warehouse, empty_d
     assert filled == {name: name != "dim_campaigns" for name in MODELS}
 
 
+def test_reconciliation_fails_until_it_is_repaired_and_reports_then_equal_the_folders(run, warehouse, awkward_dir):
+    both = ("--warehouse", warehouse.root, "--data", awkward_dir)
+    run("ingest", *both, "--task", "database")
+    marks = as_rows(warehouse.marks.read())
+    code, differences = run("reconcile", *both)
+    assert code == 1 and "missing" in differences
+    assert [run("reconcile", *both, *flags)[0] for flags in (["--repair"], [])] == [0, 0]
+    assert as_rows(warehouse.marks.read()) == marks
+
+    assert run("report", "sales_by_month", "--warehouse", warehouse.root)[0] == 0
+    stored = warehouse.table("reports.sales_by_month").read()
+    assert_same_rows(as_rows(stored), as_rows(run_sql(awkward_dir, MONTHLY_SALES_SQL)))
+
+
+def test_stream_goes_on_from_where_it_stopped(spark, run, warehouse, tmp_path):
+    for status in ("paid", "shipped"):
+        pull = frame(spark, "order_extracts", [(1, 1, 1, None, status, None, at("2026-12-23 00:00"))] * 2)
+        pull.write.mode("append").parquet(str(tmp_path / "order_extracts"))
+        assert run("stream", "order_versions", "--warehouse", warehouse.root, "--landing", str(tmp_path))[0] == 0
+    assert as_rows(warehouse.table("live.order_versions").read().select("status")) == [("paid",), ("shipped",)]
+
+
 def test_failed_task_fails_the_command(run, warehouse, tmp_path):
     assert run("ingest", "--warehouse", warehouse.root, "--data", str(tmp_path), "--task", "locations")[0] == 1
 
@@ -47,3 +72,9 @@ def test_jobs_are_listed_and_run_by_name(spark, run, awkward_dir, tmp_path):
     assert [line.split()[0] for line in run("jobs")[1].splitlines()] == sorted(all_jobs())
     assert run("run", "table_preview", "--data", awkward_dir, "--output", str(tmp_path / "out"))[0] == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 10
+
+
+def test_job_replaces_its_table_in_the_warehouse_that_it_is_given(run, warehouse, awkward_dir, empty_dir):
+    for data_dir, rows in ((awkward_dir, 60), (empty_dir, 0)):
+        assert run("run", "dim_customers", "--data", data_dir, "--warehouse", warehouse.root)[0] == 0
+        assert stored_models(warehouse)["dim_customers"].count() == rows

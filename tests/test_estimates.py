@@ -82,13 +82,13 @@ def test_heavy_products_are_found_among_far_more_products_than_the_sketch_tracks
 
 
 def test_sample_holds_a_tenth_of_each_store_and_exactly_what_those_orders_refer_to(spark, data_dir, warehouse):
-    shop = Shop.from_folder(spark, data_dir)
+    shop = Shop.read(spark, data_dir)
     draw = sample_shop(shop, warehouse)
     sizes = as_rows(draw.groupBy("store_id").agg(F.count("*"), F.count_if("sampled")))
     assert sum(orders for _, orders, _ in sizes) == shop.orders.count()
     assert all(sampled == math.ceil(orders / 10) for _, orders, sampled in sizes)
 
-    sample = Shop.from_warehouse(warehouse)
+    sample = Shop.read(spark, warehouse)
     for whole, part, referrers, key in [
         (shop.orders, sample.orders, draw.where("sampled"), "order_id"),
         (shop.order_items, sample.order_items, sample.orders, "order_id"),

@@ -26,12 +26,15 @@ STATEMENTS = {
     "ingest_weather": ingest.LOADED_WEATHER_SQL,
     "ingest_all_sources": ingest.ADVANCED_MARKS_SQL,
     "extract_from_database": ingest.LANDED_SNAPSHOT_SQL,
+    "load_reconciliation": ingest.LOAD_DIFFERENCES_SQL,
     "full_load": ingest.FULL_LOADS_SQL,
     "merge_partial_columns": ingest.MERGED_STATUSES_SQL,
     "merge_insert_only": ingest.CUSTOMER_STORE_LINKS_SQL,
     "merge_conflicts": ingest.REPEATED_ORDER_KEYS_SQL,
     "campaign_csv_records": ingest.CAMPAIGN_RECORDS_SQL,
     "campaign_file_audit": ingest.CAMPAIGN_FILE_AUDIT_SQL,
+    "campaign_header_drift": ingest.HEADER_LAYOUTS_SQL,
+    "campaign_load_preview": ingest.PENDING_CAMPAIGN_CHANGES_SQL,
     "campaign_clean": ingest.CLEAN_CAMPAIGNS_SQL,
     "campaign_rejects": ingest.REJECTED_CAMPAIGNS_SQL,
     "campaign_date_repair": ingest.REPAIRED_DATES_SQL,
@@ -69,6 +72,8 @@ STATEMENTS = {
     "dq_accepted_range": quality.OUT_OF_RANGE_SQL,
     "dq_repeated_lines": quality.REPEATED_LINES_SQL,
     "dq_orders_without_lines": quality.ORDERS_WITHOUT_LINES_SQL,
+    "dq_repeated_hours": quality.REPEATED_HOURS_SQL,
+    "weather_revisions": quality.REVISION_SIZES_SQL,
     "source_freshness": quality.SOURCE_FRESHNESS_SQL,
     "column_profile": quality.COLUMN_PROFILE_SQL,
     "orders_missed_by_mark": quality.MISSED_CHANGES_SQL,
@@ -81,8 +86,11 @@ STATEMENTS = {
     "store_rolling_revenue": analytics.ROLLING_STORE_REVENUE_SQL,
     "daily_order_anomalies": analytics.BUSY_DAYS_SQL,
     "product_abc": analytics.ABC_CLASSES_SQL,
+    "product_price_history": analytics.PRICE_PERIODS_SQL,
     "customer_rfm": analytics.RFM_SCORES_SQL,
     "cohort_retention": analytics.COHORT_RETENTION_SQL,
+    "customer_flows": analytics.MONTHLY_FLOWS_SQL,
+    "repurchase_curve": analytics.RETURN_CURVE_SQL,
     "city_market_reach": analytics.MARKET_REACH_SQL,
     "basket_pairs": analytics.PRODUCT_PAIRS_SQL,
     "frequent_itemsets": analytics.PRODUCT_BUNDLES_SQL,

@@ -120,9 +120,11 @@ def test_only_files_with_a_match_are_rewritten(spark, warehouse):
     assert as_rows(table.read()) == [(key, -1 if key in (150, 399) else key) for key in range(400)]
 
 
-def test_groups_are_replaced_whole_and_may_vanish(spark, stored, any_size):
+@pytest.mark.parametrize("measured", [True, False])
+def test_groups_are_replaced_whole_and_may_vanish(spark, stored, any_size, measured):
     table = stored([(1, "a"), (1, "b"), (2, "c"), (3, "d")], SOURCE)
-    groups = Batch.in_place(local_frame(spark, [(1,), (2,), (4,)], "k long"), ["k"])
+    groups = local_frame(spark, [(1,), (2,), (4,)], "k long")
+    groups = Batch.in_place(groups, ["k"]) if measured else groups
     replace_groups(table, groups, ["k"], local_frame(spark, [(1, "z"), (4, "y")], SOURCE))
     assert as_rows(table.read()) == [(1, "z"), (3, "d"), (4, "y")]
 

@@ -6,20 +6,21 @@ import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from lakemart.operators.cooccurrence import basket_members, frequent_pairs, frequent_sets, neighbour_counts
+from lakemart.operators.cooccurrence import basket_members, frequent_pairs, frequent_sets, item_graph
+from lakemart.operators.diff import diff_tables
 from lakemart.operators.fuzzy import within_one_edit
-from lakemart.operators.graphs import basket_pagerank, connected_components
+from lakemart.operators.graphs import connected_components, pagerank
 from lakemart.operators.groups import keep_first, keep_last
 from lakemart.operators.nearest import EARTH_RADIUS_KM, nearest_site
 from lakemart.operators.partitioning import fan_out
 from lakemart.operators.running import max_before, sum_before, with_running
 from lakemart.operators.sampling import with_sample_flag
-from lakemart.operators.timeseries import asof_join, events_as_spans, merge_sessions, sessions_near
+from lakemart.operators.timeseries import asof_join, events_as_spans, merge_sessions, sessions_near, slot_gaps
 from lakemart.session import local_frame
 from tests.compare import as_rows, assert_same_rows, settings
 from tests.folders import at
@@ -40,6 +41,13 @@ def test_kept_row_is_whole_and_nulls_sort_lowest(spark):
     assert as_rows(keep_last(table, ["k"], ["at"])) == [(None, 6, "e"), (1, 2, None)]
 
 
+def test_differences_tell_a_row_of_nulls_from_no_row_and_ignore_the_copys_own_columns(spark):
+    source = local_frame(spark, [(1, None, None), (2, None, None), (3, "a", None)], "k int, u string, v string")
+    copied = [(1, None, None, 0), (3, None, "a", 0), (4, None, None, 0)]
+    copy = local_frame(spark, copied, "k int, u string, v string, loaded int")
+    assert as_rows(diff_tables(source, copy, "k")) == [(2, "missing", None), (3, "changed", "u,v"), (4, "surplus", None)]
+
+
 def test_running_totals_carry_over_from_slice_to_slice(spark, rng):
     values = [None] * 120 + [rng.choice([None, rng.randint(-9, 99)]) for _ in range(180)]
     rows = local_frame(spark, rng.sample(list(enumerate(values)), len(values)), "n int, v long")
@@ -79,7 +87,7 @@ class TestBaskets:
 
     def test_neighbours(self, members, baskets):
         expected = Counter(item for pair in self.count_sets(baskets, 2) for item in pair)
-        assert as_rows(neighbour_counts(members, tile_size=3)) == sorted(expected.items())
+        assert as_rows(item_graph(members, tile_size=3).nodes.select("node", "neighbours")) == sorted(expected.items())
 
     def test_sets_of_every_size(self, members, baskets):
         counts = sum((self.count_sets(baskets, size) for size in range(2, 7)), Counter())
@@ -87,7 +95,8 @@ class TestBaskets:
         assert 3 < max(len(items) for items, _ in expected) < 6
         assert as_rows(frequent_sets(members, 5, tile_size=3)) == expected
 
-    def test_pagerank(self, members, baskets):
+    @pytest.mark.parametrize("tile_size", [3, 256])
+    def test_pagerank(self, members, baskets, tile_size):
         links = defaultdict(dict)
         for (one, other), weight in self.count_sets(baskets, 2).items():
             links[one][other] = links[other][one] = weight
@@ -96,7 +105,8 @@ class TestBaskets:
             sent = {item: scores[item] / sum(links[item].values()) for item in links}
             received = {item: sum(weight * sent[other] for other, weight in links[item].items()) for item in links}
             scores = {item: 0.15 / len(links) + 0.85 * received[item] for item in links}
-        assert_same_rows(as_rows(basket_pagerank(members, 4)), list(scores.items()))
+        ranked = pagerank(item_graph(members, tile_size), 4)
+        assert_same_rows(as_rows(ranked.select("node", "score")), list(scores.items()))
 
 
 def test_basket_that_holds_the_whole_catalogue_is_counted_without_listing_its_pairs(spark):
@@ -104,7 +114,7 @@ def test_basket_that_holds_the_whole_catalogue_is_counted_without_listing_its_pa
     ordinary = local_frame(spark, [(basket, item) for basket in (1, 2) for item in (5, 6)], "b long, i long")
     members = basket_members(everything.unionByName(ordinary), "b", "i")
     assert as_rows(frequent_pairs(members, 3)) == [(5, 6, 3)]
-    assert as_rows(neighbour_counts(members).groupBy("neighbours").count()) == [(199_999, 200_000)]
+    assert as_rows(item_graph(members).nodes.groupBy("neighbours").count()) == [(199_999, 200_000)]
 
 
 def test_components_follow_a_long_chain_and_a_large_group(spark, rng):
@@ -200,6 +210,13 @@ def test_sessions_near_new_events_include_all_that_those_extend_and_few_others(s
     assert extended <= set(near) and len(set(near)) == len(near) < 300
 
 
+def test_gaps_are_found_within_and_across_blocks_on_both_sides_of_zero(spark, rng):
+    slots = {"dense": rng.sample(range(-300, 300), 560), "sparse": [-129, -64, -1, 0, 63, 65, 1000], "single": [5]}
+    rows = local_frame(spark, [(key, slot) for key in slots for slot in slots[key] * 2], "k string, slot long")
+    steps = [(key, one + 1, other - 1) for key in slots for one, other in pairwise(sorted(slots[key]))]
+    assert as_rows(slot_gaps(rows, "k", "slot")) == sorted(step for step in steps if step[1] <= step[2])
+
+
 def test_fan_out_holds_after_a_shuffle_on_the_same_keys(spark):
     grouped = spark.range(1000).groupBy((F.col("id") % 100).alias("k")).count()
     assert len({row[0] for row in fan_out(grouped, "k").select(F.spark_partition_id()).collect()}) > 1

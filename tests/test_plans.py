@@ -22,6 +22,7 @@ REPORTS = """
     dq_relationships dq_repeated_lines dq_unique net_revenue_by_category order_status_transitions
     orders_missed_by_mark orders_with_weather price_elasticity product_abc sales_by_month sales_by_weather sales_cube
     store_rolling_revenue top_products_by_city weather_fetch_plan weather_gap_fill weather_gaps weather_refetch_plan
+    campaign_header_drift campaign_load_preview customer_flows dq_repeated_hours product_price_history repurchase_curve
 """.split()
 
 # What a cluster sees: no side is small enough to broadcast, and a hot partition is far above the threshold.
@@ -53,7 +54,8 @@ def test_report_has_no_cross_join_no_python_and_no_window_over_everything(spark,
 
 def test_fact_table_reads_only_what_it_needs_and_forces_no_broadcast(spark, awkward_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = physical_plan(StarSchema(spark).derive("fct_orders", folder_sources(spark, awkward_dir)))
+        models = StarSchema(spark).derive(["fct_orders"], folder_sources(spark, awkward_dir).get)
+        plan = physical_plan(models["fct_orders"])
     assert "GreaterThanOrEqual(order_date" in plan and "LessThanOrEqual(order_date" in plan
     assert "ReadSchema: struct<customer_id:bigint>" in plan and "ReadSchema: struct<product_id:bigint>" in plan
     assert "Broadcast" not in plan

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -14,11 +15,11 @@ from lakemart.ingest.jobs import RUN_AT
 from lakemart.ingest.tasks import Feeds
 from lakemart.plans.refresh import refresh_warehouse
 from lakemart.plans.sales import Shop
-from lakemart.plans.staging import STAGING_VIEWS, folder_sources, stage
+from lakemart.plans.staging import STAGING_VIEWS, folder_sources, register_staging_views
 from lakemart.plans.star import MODELS, StarSchema, model_table, stored_models
 from lakemart.plans.upkeep import reconcile, refresh_line_facts, store_line_facts
 from lakemart.sources.tables import MissingColumns, bind_table, read_table
-from tests.compare import as_rows, settings
+from tests.compare import as_rows, physical_plan, settings
 from tests.folders import at, frame
 
 
@@ -76,7 +77,8 @@ def test_one_model_is_built_with_only_what_it_needs(spark, warehouse, sources):
 
 def test_facts_follow_the_calendar_they_are_given(spark, sources):
     star = StarSchema(spark, Calendar(date(2025, 12, 31), date(2026, 1, 1)))
-    assert as_rows(star.derive("fct_orders", sources).select("date_key").distinct()) == [(20251231,), (20260101,)]
+    facts = star.derive(["fct_orders"], sources.get)["fct_orders"]
+    assert as_rows(facts.select("date_key").distinct()) == [(20251231,), (20260101,)]
 
 
 def test_source_that_lacks_a_declared_column_is_named(spark, sources, tmp_path):
@@ -85,7 +87,7 @@ def test_source_that_lacks_a_declared_column_is_named(spark, sources, tmp_path):
     with pytest.raises(MissingColumns, match="shop_stores lacks .* city"):
         bind_table(spark, str(tmp_path), "shop_stores")
     with pytest.raises(MissingColumns, match="shop_stores lacks .* city"):
-        stage({"shop_stores": incomplete})
+        register_staging_views({"shop_stores": incomplete})
 
 
 def test_failed_load_stops_the_refresh_before_the_build(spark, warehouse, awkward_dir, tmp_path):
@@ -95,7 +97,7 @@ def test_failed_load_stops_the_refresh_before_the_build(spark, warehouse, awkwar
 
 
 def test_change_to_one_order_rewrites_only_some_files_and_equals_a_rebuild(spark, warehouse, awkward_dir):
-    shop, table = Shop.from_folder(spark, awkward_dir), warehouse.table("marts.lines")
+    shop, table = Shop.read(spark, awkward_dir), warehouse.table("marts.lines")
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         store_line_facts(table, shop)
     files_before, order = set(table.read().inputFiles()), table.read().first()
@@ -109,10 +111,20 @@ def test_change_to_one_order_rewrites_only_some_files_and_equals_a_rebuild(spark
 
 
 def test_reconciliation_accounts_for_every_line_and_quarantines_the_dropped(spark, warehouse, awkward_dir, sources):
-    shop, quarantine = Shop.from_folder(spark, awkward_dir), warehouse.table("quarantine.lines")
+    shop, quarantine = Shop.read(spark, awkward_dir), warehouse.table("quarantine.lines")
     verdicts = reconcile(shop, read_table(spark, awkward_dir, "city_locations"), quarantine)
     source_lines, fact_rows = verdicts.agg(F.sum("source_lines"), F.sum("fact_rows")).first()
-    facts = StarSchema(spark).derive("fct_orders", sources)
+    facts = StarSchema(spark).derive(["fct_orders"], sources.get)["fct_orders"]
     assert (source_lines, fact_rows) == (shop.order_items.count(), facts.count())
     dropped = shop.order_items.join(facts, "order_item_id", "left_anti")
     assert as_rows(quarantine.read().drop("verdict")) == as_rows(dropped)
+
+
+def test_large_facts_are_stored_by_day_with_the_same_rows_and_a_day_is_read_alone(spark, warehouse, sources):
+    star = StarSchema(spark, Calendar(date(2026, 3, 27), date(2026, 3, 31)), partition_from_bytes=1)
+    star.build(warehouse, sources, only=["fct_orders"]).raise_errors()
+    stored = stored_models(warehouse)["fct_orders"]
+    assert as_rows(stored) == as_rows(star.derive(["fct_orders"], sources.get)["fct_orders"]) != []
+    assert re.search(r"PartitionFilters: .*date_key\S* = 20260328", physical_plan(stored.where("date_key = 20260328")))
+    with pytest.raises(ValueError, match="as a whole"):
+        model_table(warehouse, "fct_orders").append(stored)

@@ -63,7 +63,7 @@ CASES += [(name, SMALL_TABLE_BYTES) for name in ("order_sessions", "hourly_store
 
 def run_with_crashes(spark: SparkSession, stream: Stream, data_dir: str, root: Path) -> Warehouse:
     """Land the feeds in three shuffled, uneven parts. After each, run into a crash and then start again."""
-    shop, shuffled = Shop.from_folder(spark, data_dir), {}
+    shop, shuffled = Shop.read(spark, data_dir), {}
     for name in stream.feeds:
         table = pq.read_table(table_path(data_dir, name))
         shuffled[name] = table.take(random.Random(name).sample(range(table.num_rows), table.num_rows))
