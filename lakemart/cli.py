@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakemart.functions.dates import CALENDAR, Calendar
 from lakemart.functions.keys import KEY_FUNCTIONS
@@ -57,7 +58,9 @@ def check_command(spark: SparkSession, options: argparse.Namespace) -> bool:
     warehouse = Warehouse(spark, options.warehouse)
     checks = [check for suite in options.suite or SUITES for check in suite_checks(suite)]
     report = run_checks(spark, checks, warehouse_sources(warehouse) | stored_models(warehouse))
-    _show(warehouse.table("checks.latest").overwrite(report.to_frame()).where("status != 'pass'"), len(checks))
+    results = warehouse.table("checks.latest").overwrite(report.to_frame())
+    warehouse.table("checks.history").append(results.withColumn("checked_at", F.current_timestamp()))
+    _show(results.where("status != 'pass'"), len(checks))
     return not report.has_errors
 
 

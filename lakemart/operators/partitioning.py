@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 _TASKS_PER_CORE = 4
+# Parquet is split between row groups only, so with less than this much for each core some are left idle.
+_BYTES_PER_CORE = 64 * 2**20
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal rows that are costly to parse out to all cores, unless they come from enough files to occupy them."""
+    """Deal rows that are costly to parse out to all cores, unless their scan is large enough to occupy them."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if len(rows.inputFiles()) >= cores else rows.repartition(cores)
+    return rows if estimated_bytes(rows) >= cores * _BYTES_PER_CORE else rows.repartition(cores)
 
 
 def fan_out(rows: DataFrame, *keys: str) -> DataFrame:

@@ -25,6 +25,8 @@ Notes = Mapping[str, Any]
 # Up to this size, joining or rewriting a whole table costs less than the passes that find what a batch concerns.
 SMALL_TABLE_SETTING = "spark.lakemart.smallTableBytes"
 SMALL_TABLE_BYTES = 32 * 2**20
+# Every so many versions an append first unites the small ones before it, or a stream would leave ever more files.
+GATHER_EVERY = 64
 
 
 class ConcurrentWrite(RuntimeError):
@@ -101,7 +103,10 @@ class StoredTable:
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows without matching any key. Returns the added rows as they were stored."""
-        version = self.rewrite(self.current(), (), rows, notes)
+        base = self.current()
+        if base.number % GATHER_EVERY == 0:
+            base = self._gather_small_paths(base)
+        version = self.rewrite(base, (), rows, notes)
         return self.read(version, version.paths[-1:])
 
     def replace(self, base: Version, rows: DataFrame, notes: Notes | None = None) -> Version:
@@ -135,6 +140,10 @@ class StoredTable:
         stored.update(file for folder in partly_used for file in self._files_in(folder))
         return [self._data_path(path) for path in sorted(stored - in_use)]
 
+    def _gather_small_paths(self, base: Version) -> Version:
+        small = [path for path in base.paths if self._data.size_of(path) <= small_table_bytes(self.spark)]
+        return self.rewrite(base, small, self.read(base, small).hint("rebalance")) if len(small) > 1 else base
+
     def _data_path(self, path: str) -> str:
         return f"{self._data.path}/{path}"
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from lakemart import cli
@@ -29,6 +32,7 @@ def test_adopt_ingest_build_check_show_and_compact(run, warehouse, awkward_dir):
     assert stored_models(warehouse)["dim_date"].count() == 31
     code, failures = run("check", *target, "--suite", "staging")
     assert code == 1 and "accepted_values" in failures
+    assert warehouse.table("checks.history").read().where("checked_at IS NOT NULL").count() == 57
 
     assert run("compact", *target, "raw.orders", "order_id")[1].startswith(warehouse.path("raw.orders"))
     assert "20270102" in run("show", *target, "marts.dim_date", "--rows", "2")[1]
@@ -78,3 +82,9 @@ def test_job_replaces_its_table_in_the_warehouse_that_it_is_given(run, warehouse
     for data_dir, rows in ((awkward_dir, 60), (empty_dir, 0)):
         assert run("run", "dim_customers", "--data", data_dir, "--warehouse", warehouse.root)[0] == 0
         assert stored_models(warehouse)["dim_customers"].count() == rows
+
+
+def test_documentation_lists_every_job_as_the_command_line_does(run):
+    page = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    listed = [tuple(line.split(maxsplit=1)) for line in run("jobs")[1].splitlines()]
+    assert sorted(re.findall(r"^\| `(\w+)` \| (.*) \|$", page, re.MULTILINE)) == listed

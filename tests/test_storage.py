@@ -73,6 +73,15 @@ def test_notes_are_published_with_the_rows_and_outlast_later_writes(spark, wareh
     assert warehouse.table("raw.numbers").current().notes == {"batch_id": 7}
 
 
+def test_small_appends_do_not_pile_up(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("lakemart.storage.table.GATHER_EVERY", 3)
+    table = warehouse.table("raw.numbers")
+    for number in range(6):
+        assert as_rows(table.append(spark.range(number, number + 1), {"batch_id": number})) == [(number,)]
+    assert as_rows(table.read()) == [(number,) for number in range(6)]
+    assert (len(table.current().paths), table.current().notes) == (2, {"batch_id": 5})
+
+
 def test_compaction_keeps_the_rows_and_reports_the_old_files_without_removing_them(spark, warehouse):
     table = warehouse.table("raw.numbers")
     for start in (0, 1):
