@@ -256,7 +256,7 @@ FROM (
 ) GROUP BY channel, month_start
 """
 
-_HOUR = "floor(epoch(observed_at) / 3600)::BIGINT"
+_HOUR = "floor(epoch(date_trunc('second', observed_at)) / 3600)::BIGINT"
 
 WEATHER_GAPS_SQL = f"""
 WITH covered AS (
@@ -328,7 +328,7 @@ totals AS (
            CASE WHEN degrees IS NULL THEN 'unknown' WHEN degrees < 10 THEN 'cold' WHEN degrees < 20 THEN 'mild'
                 ELSE 'warm' END AS warmth,
            category, count(*) AS line_count, sum(amount) AS revenue
-    FROM sales_lines LEFT JOIN hours ON location = city AND hour = floor(epoch(order_date) / 3600)
+    FROM sales_lines LEFT JOIN hours ON location = city AND hour = floor(epoch(date_trunc('second', order_date)) / 3600)
     GROUP BY ALL
 )
 SELECT *, line_count / sum(line_count) OVER (PARTITION BY sky, warmth) AS line_share FROM totals

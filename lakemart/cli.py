@@ -23,11 +23,17 @@ from lakemart.quality.checks import run_checks
 from lakemart.quality.suites import SUITES, suite_checks
 from lakemart.registry import REPORT_PACKAGES, all_jobs
 from lakemart.session import build_session
+from lakemart.sources.tables import MissingColumns
+from lakemart.storage.table import ConcurrentWrite, MissingTable
 from lakemart.storage.warehouse import RESULTS_SETTING, Warehouse
 from lakemart.streaming.batches import drain
 from lakemart.streaming.streams import STREAMS
 
+log = logging.getLogger(__name__)
+
 Command = Callable[[SparkSession, argparse.Namespace], bool]
+# Their message says what is wrong with the input or the warehouse, and a traceback would add nothing.
+SELF_EXPLAINING_ERRORS = (MissingTable, MissingColumns, ConcurrentWrite, FileExistsError)
 
 
 def adopt_command(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -186,7 +192,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakemart").setLevel(logging.INFO)
-    return 0 if options.command(build_session(), options) else 1
+    try:
+        return 0 if options.command(build_session(), options) else 1
+    except SELF_EXPLAINING_ERRORS as error:
+        log.error("%s", error)
+        return 1
 
 
 def _storing_in(spark: SparkSession, root: str | None) -> SparkSession:

@@ -14,9 +14,8 @@ from pyspark.sql.types import TimestampType
 
 from lakemart.functions.dates import from_micros
 from lakemart.operators.groups import per_key
-from lakemart.operators.partitioning import estimated_bytes
+from lakemart.operators.partitioning import is_small
 from lakemart.storage.scratch import materialize
-from lakemart.storage.table import small_table_bytes
 
 
 @dataclass(frozen=True)
@@ -74,9 +73,7 @@ def referred_rows(table: DataFrame, referrers: DataFrame, key: str) -> DataFrame
 
     An outer or anti join can't broadcast its left side, and so would shuffle a large table to look up a few rows.
     """
-    if estimated_bytes(table) <= small_table_bytes(table.sparkSession):
-        return table
-    return materialize(Batch.in_place(referrers, [key]).narrow(table, key))
+    return table if is_small(table) else materialize(Batch.in_place(referrers, [key]).narrow(table, key))
 
 
 def _is_instant(rows: DataFrame, column: str) -> bool:

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.operators.groups import per_key
 from lakemart.storage.scratch import materialize
 
+# A task contracts this many Arrow batches of edges at a time, by default a million edges.
+_BATCHES_AT_ONCE = 100
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -29,16 +36,36 @@ def connected_components(links: DataFrame, node: str, group: str) -> DataFrame:
 
     Returns ``node`` and ``component``, the least node connected to it, for every node but those least ones.
     Each group starts as a star around its least node. The large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014), then need only logarithmically many passes.
+    "Connected Components in MapReduce and Beyond" (2014), then need only logarithmically many passes. After each,
+    every task turns the edges that it holds into stars, which spares most of them.
     """
     shared = per_key(links, [group], F.min(node).alias("low"), F.max(node).alias("_top"))
     stars = links.join(shared.where(F.col("low") < F.col("_top")), group).where(F.col(node) > F.col("low"))
-    edges = materialize(stars.select(F.col(node).alias("high"), "low").distinct())
+    edges = _contracted(stars.select(F.col(node).alias("high"), "low").distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = _contracted(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias(node), F.col("low").alias("component"))
 
 
+def _contracted(edges: DataFrame) -> DataFrame:
+    return materialize(edges.mapInArrow(_as_stars, edges.schema.toNullable()))
+
+
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace some edges by one from each of their nodes to the least node that they connect it to."""
+    while taken := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(taken)
+        nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
+        one, other = ends.reshape(2, -1)
+        root = np.arange(len(nodes))
+        while (root[one] != root[other]).any():
+            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+            while (root != root[root]).any():
+                root = root[root]
+        follows = nodes != nodes[root]
+        yield pa.record_batch({"high": nodes[follows], "low": nodes[root[follows]]})
+
+
 def _parents(edges: DataFrame) -> DataFrame:
     return per_key(edges, ["high"], F.min("low").alias("parent"))
 

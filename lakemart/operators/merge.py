@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from lakemart.operators.batch import Batch
 from lakemart.operators.groups import per_key
+from lakemart.operators.partitioning import is_small
 from lakemart.storage.table import Notes, StoredTable, Version, file_of_row
 
 _INCOMING, _STORED = "_incoming", "_stored"
@@ -73,8 +74,10 @@ def merge_into(
     matched, files = _find_matches(table, base, batch, keys) if base.paths else (0, [])
     if matched:
         stored = table.read(base, files)
-        known = stored.join(batch.rows, keys, "left_semi")
-        rows = rows.join(per_key(known, keys), keys, "left_anti")
+        known = stored.where(batch.covers(*keys))
+        if not is_small(stored):
+            known = per_key(known.join(batch.rows, keys, "left_semi"), keys)
+        rows = rows.join(known, keys, "left_anti")
         if set(batch.rows.columns) == set(keys):
             files = []
         else:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import micros, time_slot
+from lakemart.operators.bitmaps import number_runs
 
 _SLOTS_PER_BLOCK = 64
 
@@ -61,21 +62,11 @@ def sessions_near(sessions: DataFrame, spans: DataFrame, key: str, gap: timedelt
 def slot_gaps(covered: DataFrame, key: str, slot: str) -> DataFrame:
     """The runs of slots missing between a key's covered ones, as ``first_slot`` and ``last_slot``.
 
-    Each block of slots crosses the shuffle as the bits of one number, and only its runs of covered slots are sorted.
+    Only the runs of covered slots are sorted, not the slots.
     """
-    bit = F.expr(f"shiftleft(1L, int(pmod(`{slot}`, {_SLOTS_PER_BLOCK})))")
-    block_start = (F.col(slot) - F.pmod(slot, _SLOTS_PER_BLOCK)).alias("_start")
-    blocks = covered.groupBy(key, block_start).agg(F.bit_or(bit).alias("_bits"))
-
-    def covered_unlike(neighbours: Column) -> Column:
-        edges = F.col("_bits").bitwiseAND(F.bitwise_not(neighbours))
-        slots = F.sequence("_start", F.col("_start") + _SLOTS_PER_BLOCK - 1)
-        return F.filter(slots, lambda _, index: F.getbit(edges, index) == 1)
-
-    firsts, lasts = covered_unlike(F.shiftleft("_bits", 1)), covered_unlike(F.shiftrightunsigned("_bits", 1))
-    runs = blocks.select(key, F.inline(F.arrays_zip(firsts, lasts)).alias("_first", "_last"))
-    following = F.lead("_first").over(Window.partitionBy(key).orderBy("_first"))
-    gaps = runs.select(key, (F.col("_last") + 1).alias("first_slot"), (following - 1).alias("last_slot"))
+    following = F.lead("first").over(Window.partitionBy(key).orderBy("first"))
+    runs = number_runs(covered, slot, key)
+    gaps = runs.select(key, (F.col("last") + 1).alias("first_slot"), (following - 1).alias("last_slot"))
     return gaps.where(F.col("first_slot") <= F.col("last_slot"))
 
 

@@ -9,9 +9,11 @@ from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from lakemart.functions.dates import CALENDAR, Calendar
 from lakemart.functions.keys import KeyFunction, surrogate_key
+from lakemart.operators.bitmaps import count_numbers
 from lakemart.operators.partitioning import estimated_bytes
 from lakemart.plans import dimensions, facts
 from lakemart.plans.staging import STAGING_VIEWS, register_staging_views
@@ -156,12 +158,11 @@ def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
 
 def count_models(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each model's ``row_count`` and ``entity_count``, the number of distinct things it describes."""
-    counts = (
-        rows.agg(
-            F.lit(name).alias("model"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(ENTITY_COLUMNS[name]).alias("entity_count"),
-        )
-        for name, rows in tables.items()
-    )
-    return reduce(DataFrame.unionByName, counts)
+
+    def count(name: str) -> DataFrame:
+        rows, entity = tables[name], ENTITY_COLUMNS[name]
+        is_id = isinstance(rows.schema[entity].dataType, IntegralType)
+        counts = count_numbers(rows, entity) if is_id else rows.agg(F.count("*"), F.count_distinct(entity))
+        return counts.select(F.lit(name), "*").toDF("model", "row_count", "entity_count")
+
+    return reduce(DataFrame.unionByName, map(count, tables))

@@ -8,14 +8,17 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
+from lakemart.operators.bitmaps import near_repeats
+from lakemart.operators.partitioning import is_small
 from lakemart.session import local_frame, run_together
 
 log = logging.getLogger(__name__)
@@ -90,7 +93,11 @@ class Unique(Check):
     name = "unique"
 
     def violations(self, tables: Tables) -> DataFrame:
-        return _value_counts(tables[self.table], self.column).where(F.col("row_count") > 1)
+        values = tables[self.table].select(self.column)
+        # Ids rarely repeat, and their bitmaps show where they do without shuffling the ids themselves.
+        if isinstance(values.schema[0].dataType, IntegralType) and not is_small(tables[self.table]):
+            values = near_repeats(values, self.column)
+        return _value_counts(values, self.column).where(F.col("row_count") > 1)
 
 
 @dataclass(frozen=True)
@@ -173,16 +180,8 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) ->
     """Count the failures of every check, side by side. No check keeps another from running."""
     passes: dict[object, list[Check]] = defaultdict(list)
     for check in checks:
-        shares_scan = isinstance(check, RowCheck) and check.column in getattr(tables.get(check.table), "columns", ())
-        passes[check.table if shares_scan else check].append(check)
-
-    failures: dict[Check, int] = {}
-    counted = run_together(spark, {tuple(group): partial(_count, group, tables) for group in passes.values()})
-    for group, outcome in counted.items():
-        if error := outcome.exception():
-            log.error("Could not run %s: %s", ", ".join(map(str, group)), error)
-        else:
-            failures.update(zip(group, outcome.result()))
+        passes[check.table if isinstance(check, RowCheck) else check].append(check)
+    failures = _count_passes(spark, passes.values(), tables)
 
     report = CheckReport(spark, [CheckResult(check, failures.get(check)) for check in checks])
     errors = sum(result.status == "error" for result in report.results)
@@ -190,6 +189,20 @@ def run_checks(spark: SparkSession, checks: Sequence[Check], tables: Tables) ->
     return report
 
 
+def _count_passes(spark: SparkSession, passes: Iterable[Sequence[Check]], tables: Tables) -> dict[Check, int]:
+    """The failures of the checks that could be run. Those of a shared scan that broke are tried again one by one."""
+    failures: dict[Check, int] = {}
+    counted = run_together(spark, {tuple(group): partial(_count, group, tables) for group in passes})
+    for group, outcome in counted.items():
+        if not outcome.exception():
+            failures.update(zip(group, outcome.result(), strict=True))
+        elif len(group) > 1:
+            failures.update(_count_passes(spark, ([check] for check in group), tables))
+        else:
+            log.error("Could not run %s: %s", group[0], outcome.exception())
+    return failures
+
+
 def _count(checks: Sequence[Check], tables: Tables) -> Sequence[int]:
     if len(checks) == 1:
         return [checks[0].count(tables)]

@@ -7,6 +7,8 @@ paired with its file's header, and both are split into their fields.
 A file is a header and one record per non-empty line. Quotes are doubled inside quoted fields, backslashes are
 plain text, a byte order mark is ignored and nothing is trimmed. Records come as ``file_name``, ``record_no``
 from 1, and the declared columns as text. Empty and absent fields are null; unknown columns are ignored.
+
+A folder includes its subfolders, as a prefix of an object store does, and a ``file_name`` is the path inside it.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from lakemart.storage.scratch import materialize, scratch_path
 _CSV_OPTIONS = {"escape": '"'}
 # A byte order mark and empty lines, then the header.
 _HEADER = r"\A\uFEFF?(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
+# An unpacked name that is too long for a file system is continued in a subfolder.
+_LONGEST_NAME, _CONTINUED = 200, "%/%"
 
 
 def folder_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,32 +40,42 @@ def folder_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Spark passes over hidden files and those of zero bytes, which is what an upload in progress looks like.
     """
-    listing = spark.read.format("binaryFile").load(folder)
-    return listing.select(_name_in_folder().alias("file_name"), F.col("modificationTime").alias("landed_at"))
+    listing = spark.read.format("binaryFile").load(folder, recursiveFileLookup=True)
+    return listing.select(_name_in_folder(spark, folder), F.col("modificationTime").alias("landed_at"))
 
 
 def scan_folder(spark: SparkSession, folder: str, chosen: Column | None = None) -> DataFrame:
     """The raw lines of a folder's files. Files whose ``file_name`` fails ``chosen`` are never opened."""
-    lines = _with_origin(spark.read.text(folder, lineSep="\n"))
+    lines = _with_origin(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
     return lines if chosen is None else lines.where(chosen)
 
 
 def watch_folder(reader: DataStreamReader, folder: str) -> DataFrame:
     """The raw lines of a folder's files as a stream. A batch always holds whole files."""
-    return _with_origin(reader.text(folder, lineSep="\n"))
+    return _with_origin(reader.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
 
 
 def scanned_records(scanned: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The records in raw lines that are still in the order of their scan.
+    """The records in raw lines that are still in the order of their scan."""
+    return line_records(staged_lines(scanned), columns)
+
+
+def staged_lines(scanned: DataFrame) -> DataFrame:
+    """Read the files once, and keep their non-empty lines with ids that count up within each split.
+
+    Splits and ids depend on how a scan was planned, so every later pass must see the same one.
+    """
+    filled = scanned.select("file_name", "split_start", _without_return("value").alias("line")).where("line != ''")
+    return materialize(filled.withColumn("line_id", F.monotonically_increasing_id()))
+
+
+def line_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The records in the :func:`staged_lines` of whole files.
 
     A large file is read in many splits. Lines are numbered within their split, and each split continues from
     the line count of those before it, so no file passes through a single task.
     """
     split = ["file_name", "split_start"]
-    filled = scanned.select(*split, _without_return("value").alias("line")).where("line != ''")
-    # Splits and their ids depend on how a scan was planned, so both passes must see the same one.
-    lines = materialize(filled.withColumn("line_id", F.monotonically_increasing_id()))
-
     splits = lines.groupBy(split).agg(F.count("*").alias("lines"), F.min("line_id").alias("line_id"))
     in_file_order = Window.partitionBy("file_name").orderBy("split_start")
     lines_before = F.sum("lines").over(in_file_order) - F.col("lines")
@@ -95,14 +109,13 @@ def file_headers(files: DataFrame) -> DataFrame:
     return _split(headed.drop("content"), "header", width).withColumn("header", F.array_compact("header"))
 
 
-def unpack_files(files: DataFrame) -> str:
-    """Write a table of ``file_name`` and ``content`` out as files in a new scratch folder; return its path.
+def unpack_files(files: DataFrame, folder: str | None = None) -> str:
+    """Write a table of ``file_name`` and ``content`` out as files, by default to a new scratch folder; return its path.
 
-    The executors write, and a task that runs twice writes the same files. Characters that would hide a file,
-    leave the folder or pass for a compression suffix are percent-encoded, which the readers undo.
+    The executors write, and a task that runs twice writes the same files. The readers get every name back.
     """
     spark = files.sparkSession
-    folder = Folder(spark, scratch_path(spark)).new_subfolder("drop")
+    folder = folder or Folder(spark, scratch_path(spark)).new_subfolder("drop")
     # Arrow knows Hadoop's s3a scheme as s3.
     uri = quote(re.sub("^s3a:", "s3:", folder), safe=":/@")
 
@@ -110,13 +123,13 @@ def unpack_files(files: DataFrame) -> str:
         filesystem, root = pyarrow.fs.FileSystem.from_uri(uri)
         for batch in batches:
             for name, content in zip(batch["file_name"], batch["content"], strict=True):
-                quoted = quote(name.as_py(), safe="")
-                safe_name = re.sub(r"\A[_.]|\.(?!csv\Z)", lambda unsafe: f"%{ord(unsafe[0]):02X}", quoted)
-                draft = f"{root}/.{uuid.uuid4().hex}"
+                draft, path = f"{root}/.{uuid.uuid4().hex}", f"{root}/{_path_for(name.as_py())}"
+                if _CONTINUED in path:
+                    filesystem.create_dir(path.rpartition("/")[0])
                 with filesystem.open_output_stream(draft) as stream:
                     # An empty line holds no record either, but keeps an empty file visible.
                     stream.write(content.as_buffer() or b"\n")
-                filesystem.move(draft, f"{root}/{safe_name}")
+                filesystem.move(draft, path)
             yield batch.select(["file_name"])
 
     written = files.select("file_name", "content").mapInArrow(write_files, "file_name string")
@@ -163,14 +176,22 @@ def _without_return(line: str) -> Column:
     return F.when(F.col(line).endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(F.col(line))
 
 
-def _with_origin(text: DataFrame) -> DataFrame:
+def _with_origin(text: DataFrame, folder: str) -> DataFrame:
     split_start = F.col("_metadata.file_block_start").alias("split_start")
-    return text.select(_name_in_folder().alias("file_name"), split_start, "value")
+    return text.select(_name_in_folder(text.sparkSession, folder), split_start, "value")
+
+
+def _path_for(name: str) -> str:
+    """A name as a path that neither hides its file, leaves its folder nor passes for that of a compressed file."""
+    safe = re.sub(r"\A[_.]|\.(?!csv\Z)", lambda unsafe: f"%{ord(unsafe[0]):02X}", quote(name, safe=""))
+    return _CONTINUED.join(re.findall(f".{{1,{_LONGEST_NAME}}}", safe)) or _CONTINUED
 
 
-def _name_in_folder() -> Column:
-    # Spark reports the name as part of a URI, and the name may be percent-encoded itself.
-    return _percent_decoded(_percent_decoded(F.col("_metadata.file_name")))
+def _name_in_folder(spark: SparkSession, folder: str) -> Column:
+    """The ``file_name`` of a scanned row. Spark reports its path as a URI, and :func:`_path_for` may have made it."""
+    up_to_folder = rf"\A[^:]+:(//[^/]*)?(/[^/]+){{{Folder(spark, folder).depth()}}}/"
+    path = _percent_decoded(F.regexp_replace("_metadata.file_path", up_to_folder, ""))
+    return _percent_decoded(F.replace(path, F.lit(_CONTINUED))).alias("file_name")
 
 
 def _percent_decoded(text: Column) -> Column:

@@ -95,7 +95,8 @@ class LiveShop:
         if not options["url"].startswith("jdbc:postgresql:"):
             yield options
             return
-        connection = self._connect()
+        options = {"driver": "org.postgresql.Driver", **options}
+        connection = self._connect(options)
         try:
             statement = connection.createStatement()
             statement.execute(_BEGIN_READING)
@@ -106,12 +107,13 @@ class LiveShop:
         finally:
             connection.close()
 
-    def _connect(self):
-        java = self.spark._jvm.java
-        properties = java.util.Properties()
-        for name, value in self.options.items():
+    def _connect(self, options: Mapping[str, str]):
+        """A connection of the application's own. Java's DriverManager would not see a class from ``--jars``."""
+        jvm = self.spark._jvm
+        properties = jvm.java.util.Properties()
+        for name, value in options.items():
             properties.setProperty(name, value)
-        return java.sql.DriverManager.getConnection(self.options["url"], properties)
+        return getattr(jvm, options["driver"])().connect(options["url"], properties)
 
 
 def shop_source(spark: SparkSession, data_dir: str) -> ShopSource:

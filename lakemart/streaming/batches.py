@@ -12,8 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakemart.session import finish_together
 from lakemart.sources.csv_files import unpack_files, watch_folder
 from lakemart.sources.tables import SCHEMAS, read_table, table_path
-from lakemart.storage.files import unique_name
-from lakemart.storage.scratch import scratch_path, scratch_scope
+from lakemart.storage.files import Folder
+from lakemart.storage.scratch import scratch_scope
 from lakemart.storage.table import Notes, StoredTable
 from lakemart.storage.warehouse import Warehouse
 
@@ -63,17 +63,29 @@ def landed_rows(spark: SparkSession, folder: str, feed: str, files_per_batch: in
     return watch_folder(reader, folder) if feed == CSV_FEED else reader.schema(SCHEMAS[feed]).parquet(folder)
 
 
-def backfill_stream(spark: SparkSession, data_dir: str, feed: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
-    """A table as a stream of about ``batches`` batches, so that no one batch has to hold all of it.
+def backfill_stream(warehouse: Warehouse, data_dir: str, feed: str, batches: int = BACKFILL_BATCHES) -> DataFrame:
+    """A table as a stream of about ``batches`` batches, so that a stopped backfill keeps most of its work.
 
     The table's own files are streamed where they lie. Only one with too few files is first cut into more.
     """
+    spark = warehouse.spark
     table, folder = read_table(spark, data_dir, feed), table_path(data_dir, feed)
-    files = len(table.inputFiles())
     if feed == CSV_FEED:
-        folder, files = unpack_files(table), table.count()
-    elif files < batches:
-        folder = f"{scratch_path(spark)}/{unique_name('landing')}"
-        table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches)).parquet(folder)
-        files = len(spark.read.schema(table.schema).parquet(folder).inputFiles())
+        folder = _landed_once(warehouse, feed, partial(unpack_files, table))
+        return landed_rows(spark, folder, feed, math.ceil(table.count() / batches))
+    files = len(table.inputFiles())
+    if files < batches:
+        cutter = table.write.mode("append").option("maxRecordsPerFile", math.ceil(table.count() / batches))
+        folder = _landed_once(warehouse, feed, cutter.parquet)
+        files = len(Folder(spark, folder).names())
     return landed_rows(spark, folder, feed, math.ceil(files / batches))
+
+
+def _landed_once(warehouse: Warehouse, feed: str, fill: Callable[[str], object]) -> str:
+    """A folder that ``fill`` has completed. Later calls get the same one, whose files the stream's progress names."""
+    home = Folder(warehouse.spark, warehouse.path(f"backfill.{feed}"))
+    if not home.holds("landed"):
+        folder = home.new_subfolder("files")
+        fill(folder)
+        home.create_text("landed", folder)
+    return home.read_text("landed")

@@ -16,7 +16,7 @@ from lakemart.operators.batch import Batch
 from lakemart.operators.groups import keep_last
 from lakemart.operators.merge import OnMatch, upsert
 from lakemart.session import finish_together
-from lakemart.sources.csv_files import scanned_records
+from lakemart.sources.csv_files import line_records, staged_lines
 from lakemart.sources.tables import INSTANT, REAL, SCHEMAS, TEXT, WEATHER_MEASURES, WHOLE, schema_of
 from lakemart.storage.scratch import materialize
 from lakemart.storage.table import StoredTable
@@ -66,8 +66,10 @@ def upsert_campaign_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamW
         upsert(campaigns, latest, ["campaign_id"], on_match=OnMatch(if_newer=version))
 
     def process(batch: DataFrame, _: int) -> None:
-        records = materialize(scanned_records(batch.where(is_dated), CAMPAIGN_COLUMNS))
-        misnamed = batch.where(~is_dated).select("file_name", F.lit("misnamed").alias("problem"))
+        # Of a misnamed file only the name is wanted, even if all its lines are empty.
+        staged = staged_lines(batch.withColumn("value", F.when(is_dated, F.col("value")).otherwise("unread")))
+        records = materialize(line_records(staged.where(is_dated), CAMPAIGN_COLUMNS))
+        misnamed = staged.where(~is_dated).select("file_name", F.lit("misnamed").alias("problem"))
         refused = records.where(has_bad_budget()).select("file_name", F.lit("bad_budget").alias("problem"))
         skipped = Batch.staged(misnamed.unionByName(refused).distinct(), ["file_name"])
         finish_together(warehouse.spark, [partial(report, skipped), partial(store, records, skipped)])

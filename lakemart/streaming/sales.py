@@ -66,7 +66,7 @@ def total_hourly_sales(orders: DataFrame, lines: DataFrame, warehouse: Warehouse
     A stream-stream join without a time limit would hold every line for ever, a hot order's in one task. Here
     lines are summed by order first, and two tables that are only appended to remember the rest: each order's
     store and hour, and the sums that arrived before their order. A batch adds its lines whose order is known,
-    and the earlier sums whose order it brings.
+    and the earlier sums whose order it brings. Every order and every line must land only once.
     """
     totals = hourly_store_sales(warehouse)
     placed = warehouse.table("live.placed_orders", schema_of(order_id=WHOLE, **_STORE_HOUR))

@@ -65,7 +65,8 @@ GROUP BY extracted_at
 LINE_FACTS_SQL = f"WITH {SALES_LINES} {LINE_FACTS}"
 
 HOURLY_STORE_SALES_SQL = """
-SELECT store_id, to_timestamp(floor(epoch(order_date) / 3600) * 3600) AS hour_start, count(*) AS line_count,
+SELECT store_id, date_trunc('hour', order_date AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS hour_start,
+       count(*) AS line_count,
        coalesce(sum(quantity), 0)::BIGINT AS units,
        coalesce(sum(quantity::DECIMAL(20, 0) * unit_price), 0) AS revenue
 FROM shop_order_items JOIN shop_orders USING (order_id)

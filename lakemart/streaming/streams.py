@@ -28,8 +28,8 @@ class Stream:
         return self.writer(*arriving, shop, warehouse)
 
     def backfill(self, data_dir: str, warehouse: Warehouse) -> DataFrame:
-        """Stream a data folder's tables to their end and return the result."""
-        arriving = (backfill_stream(warehouse.spark, data_dir, feed) for feed in self.feeds)
+        """Stream a data folder's tables to their end and return the result. A second call goes on from the first."""
+        arriving = (backfill_stream(warehouse, data_dir, feed) for feed in self.feeds)
         drain(self.writer(*arriving, Shop.read(warehouse.spark, data_dir), warehouse))
         return self.result(warehouse)
 

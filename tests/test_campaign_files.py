@@ -92,6 +92,20 @@ def test_unpacked_files_keep_their_names_whatever_characters_those_hold(spark, a
     assert as_rows(folder_files(spark, unpack_files(files)).select("file_name")) == as_rows(files.select("file_name"))
 
 
+def test_names_too_long_for_a_file_system_survive_unpacking(spark):
+    names = ["ж" * 120 + "_20261204.csv", "_" * 450, "100%/%.csv", ""]
+    folder = unpack_files(frame(spark, "campaign_files", [(name, RUN_AT, "x\n1") for name in names]))
+    assert as_rows(scanned_records(scan_folder(spark, folder), ["x"])) == [(name, 1, "1") for name in sorted(names)]
+
+
+def test_files_of_one_name_in_two_subfolders_stay_apart(spark, tmp_path):
+    for desk, text in (("north", "x,y\n1,2"), ("south desk", "y,x\n3,4")):
+        (tmp_path / desk).mkdir()
+        (tmp_path / desk / "a.csv").write_text(text)
+    records = scanned_records(scan_folder(spark, f"{tmp_path}/"), ["x"])
+    assert as_rows(records) == [("north/a.csv", 1, "1"), ("south desk/a.csv", 1, "4")]
+
+
 def test_each_rule_rejects_with_its_reason_and_the_boundary_cases_stay(spark):
     cases = [
         ({"spend": "0", "end_date": "2026-11-01", "budget": "-1.005", "city": "Belgrad"}, None),

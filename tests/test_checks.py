@@ -73,6 +73,11 @@ def test_check_that_cannot_run_is_an_error_and_stops_no_other(spark, tables):
     assert report.has_errors
 
 
+def test_check_that_breaks_while_it_runs_does_not_take_those_of_its_scan_with_it(spark, tables):
+    report = run_checks(spark, [AcceptedRange("child", "text", least=0), NotNull("child", "text")], tables)
+    assert [result.failures for result in report.results] == [None, 2]
+
+
 def test_warning_does_not_fail_the_run(spark, tables):
     rule = Rule("child", None, "all_rows", lambda given: given["child"], severity=WARNING)
     report = run_checks(spark, [rule], tables)

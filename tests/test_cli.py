@@ -72,6 +72,11 @@ def test_failed_task_fails_the_command(run, warehouse, tmp_path):
     assert run("ingest", "--warehouse", warehouse.root, "--data", str(tmp_path), "--task", "locations")[0] == 1
 
 
+def test_missing_table_is_reported_in_one_line(run, warehouse, caplog):
+    assert run("show", "--warehouse", warehouse.root, "marts.nothing") == (1, "")
+    assert "marts/nothing has not been written yet" in caplog.text
+
+
 def test_jobs_are_listed_and_run_by_name(spark, run, awkward_dir, tmp_path):
     assert [line.split()[0] for line in run("jobs")[1].splitlines()] == sorted(all_jobs())
     assert run("run", "table_preview", "--data", awkward_dir, "--output", str(tmp_path / "out"))[0] == 0

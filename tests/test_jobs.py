@@ -15,8 +15,10 @@ from lakemart.plans import refresh_sql
 from lakemart.plans import sql as plans
 from lakemart.quality import sql as quality
 from lakemart.registry import all_jobs
+from lakemart.storage.table import SMALL_TABLE_SETTING
 from lakemart.streaming import sql as streaming
 from tests.compare import as_rows, assert_same_rows, run_sql
+from tests.folders import AwkwardShop, write_folder
 
 STATEMENTS = {
     "ingest_orders": ingest.LOADED_ORDERS_SQL,
@@ -117,7 +119,9 @@ STATEMENTS = {
     "stream_fct_orders": streaming.LINE_FACTS_SQL,
     "stream_hourly_store_sales": streaming.HOURLY_STORE_SALES_SQL,
 }
-FOLDERS = ("sample_dir", "awkward_dir", "empty_dir")
+FOLDERS = ("sample_dir", "awkward_dir", "empty_dir", "seemingly_large_dir")
+# No table counts as small under these, so a job takes the plans and paths that it would take on a cluster.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SMALL_TABLE_SETTING: "0"}
 # DuckDB has no XXH64. These columns are tested with the star schema.
 SURROGATE_KEYS = {"location_key", "customer_key", "product_key", "store_key", "campaign_key"}
 
@@ -125,11 +129,21 @@ JOBS = all_jobs()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
+def seemingly_large_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Other awkward tables, over which the jobs run with ``AS_IF_LARGE``."""
+    return write_folder(tmp_path_factory.mktemp("seemingly_large"), **AwkwardShop(seed=5).tables())
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, seemingly_large_dir) -> Iterator[dict[tuple[str, str], Future]]:
     """Starts the selected jobs side by side, because a small job spends most of its time on one core, planning."""
 
     def run(name: str, data_dir: str) -> pa.Table:
-        return JOBS[name](spark.newSession(), data_dir).toArrow()
+        session = spark.newSession()
+        if data_dir == seemingly_large_dir:
+            for setting, value in AS_IF_LARGE.items():
+                session.conf.set(setting, value)
+        return JOBS[name](session, data_dir).toArrow()
 
     tests = (item for item in request.session.items if item.module is request.module and "results" in item.fixturenames)
     cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in tests]

@@ -11,6 +11,7 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from lakemart.operators.bitmaps import count_numbers, near_repeats
 from lakemart.operators.cooccurrence import basket_members, frequent_pairs, frequent_sets, item_graph
 from lakemart.operators.diff import diff_tables
 from lakemart.operators.fuzzy import within_one_edit
@@ -45,7 +46,18 @@ def test_differences_tell_a_row_of_nulls_from_no_row_and_ignore_the_copys_own_co
     source = local_frame(spark, [(1, None, None), (2, None, None), (3, "a", None)], "k int, u string, v string")
     copied = [(1, None, None, 0), (3, None, "a", 0), (4, None, None, 0)]
     copy = local_frame(spark, copied, "k int, u string, v string, loaded int")
-    assert as_rows(diff_tables(source, copy, "k")) == [(2, "missing", None), (3, "changed", "u,v"), (4, "surplus", None)]
+    differences = diff_tables(source, copy, "k")
+    assert as_rows(differences) == [(2, "missing", None), (3, "changed", "u,v"), (4, "surplus", None)]
+
+
+def test_bitmaps_count_numbers_and_find_their_repeats_up_to_both_ends_of_64_bits(spark):
+    repeated = [-(2**63), -1, 64, 2**63 - 1]
+    numbers = [*range(-500, 500), -(2**63), 2**63 - 1, *repeated, 64, None, None]
+    rows = local_frame(spark, zip(numbers), "id long")
+    assert as_rows(count_numbers(rows, "id")) == [(len(numbers), 1002)]
+    near = Counter(number for (number,) in as_rows(near_repeats(rows, "id")))
+    assert {number: count for number, count in near.items() if count > 1} == dict.fromkeys(repeated, 2) | {64: 3}
+    assert len(near) == 2 * 64 + 2
 
 
 def test_running_totals_carry_over_from_slice_to_slice(spark, rng):
@@ -117,11 +129,13 @@ def test_basket_that_holds_the_whole_catalogue_is_counted_without_listing_its_pa
     assert as_rows(item_graph(members).nodes.groupBy("neighbours").count()) == [(199_999, 200_000)]
 
 
-def test_components_follow_a_long_chain_and_a_large_group(spark, rng):
+@pytest.mark.parametrize("partitioning", [{}, UNCOALESCED | {"spark.sql.shuffle.partitions": "7"}], ids=["one", "many"])
+def test_components_follow_a_long_chain_and_a_large_group(spark, rng, partitioning):
     chain = rng.sample(range(10, 130), 120)
     links = [(node, f"link {index}") for index in range(119) for node in chain[index : index + 2]]
     links += [(node, "placeholder") for node in range(1000, 3000)] + [(5, "alone"), (6, "twice"), (6, "twice")]
-    components = connected_components(local_frame(spark, links, "node long, shared string"), "node", "shared")
+    with settings(spark, partitioning):
+        components = connected_components(local_frame(spark, links, "node long, shared string"), "node", "shared")
     assert as_rows(components) == [(node, 10) for node in range(11, 130)] + [(node, 1000) for node in range(1001, 3000)]
 
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lakemart.plans.sales import Shop
 from lakemart.sources.tables import read_table, table_path
@@ -110,6 +110,16 @@ def test_accepted_and_quarantined_lines_add_up_to_all_lines(spark, crashed, awkw
     assert written == as_rows(read_table(spark, awkward_dir, "shop_order_items").select("order_item_id"))
 
 
+@pytest.mark.parametrize("name", ["campaigns", "pull_counts"])
+def test_backfill_that_was_broken_off_goes_on_without_counting_twice(spark, warehouse, awkward_dir, name):
+    crashing = CrashingWarehouse(spark, warehouse.root)
+    crashing.is_armed = True
+    with pytest.raises(StreamingQueryException, match="Crash"):
+        STREAMS[name].backfill(awkward_dir, crashing)
+    expected = run_sql(awkward_dir, {**STATEMENTS, "campaigns": sql.LATEST_CAMPAIGNS_SQL}[name])
+    assert_same_rows(as_rows(STREAMS[name].backfill(awkward_dir, warehouse)), as_rows(expected))
+
+
 def test_order_stalls_when_the_clock_moves_on_and_leaves_when_it_is_delivered(spark, warehouse, tmp_path):
     first_pull = frame(spark, "shop_orders", [(1, 1, 1, None, "Paid ", at("2026-12-10 00:00"))])
     landing = tmp_path / "pulls"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import replace
 from decimal import Decimal
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +142,16 @@ def test_extract_is_brought_to_the_declared_types(spark):
     assert as_rows(conformed) == [(1, "Green", "Tea", Decimal("2.68"), at("2026-08-20 22:00"))]
 
 
+def test_every_connection_to_postgresql_joins_one_snapshot_that_is_held_until_the_extract_ends(spark, monkeypatch):
+    connection = MagicMock()
+    connection.createStatement().executeQuery().getString.return_value = "0003-1B"
+    monkeypatch.setattr(LiveShop, "_connect", lambda *_: connection)
+    with LiveShop(spark, {"url": "jdbc:postgresql://db.example/shop"})._shared_snapshot() as options:
+        assert "SET TRANSACTION SNAPSHOT '0003-1B'" in options["sessionInitStatement"]
+        connection.close.assert_not_called()
+    connection.close.assert_called_once()
+
+
 class TestLiveDatabase:
     """Against an in-memory database inside Spark's own process, which opens no port."""
 
@@ -175,6 +186,12 @@ class TestLiveDatabase:
         for feed, exported in ExportedShop(spark, awkward_dir).extract(increments).items():
             assert as_rows(live[feed]) == as_rows(exported.fillna("(none)"))
 
+    def test_own_connection_is_opened_through_the_named_class(self, spark, url):
+        options = {"url": url, "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+        connection = LiveShop(spark, options)._connect(options)
+        assert connection.createStatement().executeQuery("SELECT 1 FROM stores").next()
+        connection.close()
+
     def test_session_settings_choose_the_database_and_the_loads_read_it(self, spark, url, warehouse, awkward_dir):
         session = spark.newSession()
         session.conf.set(f"{SETTINGS_PREFIX}url", url)
