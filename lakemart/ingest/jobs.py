@@ -147,9 +147,9 @@ def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.fresh(spark).table("raw.customer_stores")
     known = read_table(spark, data_dir, "shop_orders").select(link).distinct()
     table.overwrite(known.withColumn(INGESTED_AT, F.lit(ORDERS_PULLED_AT)))
-    pulled = Batch.staged(read_table(spark, data_dir, "order_extracts").select(link).distinct(), link)
+    pulled = materialize(read_table(spark, data_dir, "order_extracts").select(link).distinct())
     for run_at in (RUN_AT - DAY, RUN_AT):
-        merge_into(table, pulled, link, defaults={INGESTED_AT: run_at})
+        upsert(table, pulled, link, defaults={INGESTED_AT: run_at})
     return table.read()
 
 

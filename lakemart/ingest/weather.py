@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakemart.functions.dates import Calendar, utc_date
 from lakemart.operators.batch import Batch
 from lakemart.operators.groups import keep_last
-from lakemart.operators.merge import upsert
+from lakemart.operators.merge import merge_into, upsert
 from lakemart.operators.partitioning import spread
 from lakemart.sources.database import Increment, ShopSource
 from lakemart.sources.tables import WEATHER_MEASURES
@@ -84,7 +84,7 @@ def read_responses(warehouse: Warehouse, responses: DataFrame) -> tuple[DataFram
     unreadable = Batch.in_place(unreadable_answers(answers), ["response_id"])
     if unreadable.size:
         quarantine = warehouse.table(UNREADABLE_RESPONSES)
-        upsert(quarantine, unreadable, ["response_id"])
+        upsert(quarantine, unreadable.rows, ["response_id"])
         log.warning("%d weather response(s) could not be read; see %s", unreadable.size, quarantine.path)
     return hourly_readings(answers), unreadable.size
 
@@ -109,7 +109,7 @@ def load_weather(
     batch = Batch.staged(newest_readings(wanted).select(*READING_KEY, *WEATHER_MEASURES), READING_KEY)
     report = WeatherLoadReport(days, unreadable, batch.size)
     if batch.size:
-        upsert(warehouse.raw("weather_hours"), batch, READING_KEY, defaults={INGESTED_AT: run_at})
+        merge_into(warehouse.raw("weather_hours"), batch, READING_KEY, defaults={INGESTED_AT: run_at})
         report.advanced = warehouse.marks.advance(WEATHER_TABLE, parse_id_mark, window.max_order_id, run_at)
     log.info("%s", report)
     return report

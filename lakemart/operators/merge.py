@@ -70,42 +70,26 @@ def merge_into(
     if not batch.size:
         return 0
     base = table.current()
-    rows = _as_new_rows(batch.rows, base.schema or batch.rows.schema, defaults)
     matched, files = _find_matches(table, base, batch, keys) if base.paths else (0, [])
-    if matched:
-        stored = table.read(base, files)
-        known = stored.where(batch.covers(*keys))
-        if not is_small(stored):
-            known = per_key(known.join(batch.rows, keys, "left_semi"), keys)
-        rows = rows.join(known, keys, "left_anti")
-        if set(batch.rows.columns) == set(keys):
-            files = []
-        else:
-            rows = _updated(stored, batch.rows, keys, on_match).unionByName(rows)
-    table.rewrite(base, files, rows, notes)
+    table.rewrite(base, *_merged(table, base, files, batch.rows, keys, on_match, defaults), notes)
     return matched
 
 
 def upsert(
     table: StoredTable,
-    batch: Batch | DataFrame,
+    rows: DataFrame,
     keys: Sequence[str],
     *,
     on_match: OnMatch = OnMatch(),
     defaults: Mapping[str, Any] | None = None,
     notes: Notes | None = None,
 ) -> None:
-    """:func:`merge_into` for a batch that is known to hold each key once, so that there is nothing to check first."""
-    base = table.current()
-    if not table.is_small(base):
-        merge_into(table, batch, keys, on_match=on_match, defaults=defaults, notes=notes)
-        return
-    rows = _rows_of(batch)
-    values = [name for name in rows.columns if name not in keys]
-    rows = _as_new_rows(rows, base.schema or rows.schema, defaults)
-    if base.paths:
-        rows = _merged(table.read(base), rows, list(keys), on_match.changes(values))
-    table.replace(base, rows.to(base.schema or rows.schema), notes)
+    """:func:`merge_into` for rows that read the same every time and hold each key once, and so need no checking."""
+    base, keys = table.current(), list(keys)
+    if table.is_small(base):
+        table.rewrite(base, *_merged(table, base, base.paths, rows, keys, on_match, defaults), notes)
+    else:
+        merge_into(table, rows, keys, on_match=on_match, defaults=defaults, notes=notes)
 
 
 def replace_groups(
@@ -117,7 +101,7 @@ def replace_groups(
     first, so unless they are a :class:`Batch` already, all of it is. ``groups`` may be read several times.
     """
     base, keys = table.current(), list(keys)
-    outdated, files = per_key(_rows_of(groups), keys), base.paths
+    outdated, files = per_key(groups.rows if isinstance(groups, Batch) else groups, keys), base.paths
     if isinstance(groups, DataFrame) and not table.is_small(base):
         groups = Batch.in_place(groups, keys)
     if isinstance(groups, Batch) and files:
@@ -156,26 +140,36 @@ def _stored_keys(table: StoredTable, base: Version, batch: Batch, keys: list[str
     return table.read(base).where(batch.covers(*keys)).select(*keys, file_of_row().alias("_file"))
 
 
+def _merged(
+    table: StoredTable,
+    base: Version,
+    files: Sequence[str],
+    batch: DataFrame,
+    keys: list[str],
+    on_match: OnMatch,
+    defaults: Mapping[str, Any] | None,
+) -> tuple[Sequence[str], DataFrame]:
+    """The files to give up and the rows to write, given ``files`` that hold every match of the batch."""
+    inserted = _as_new_rows(batch, base.schema or batch.schema, defaults)
+    if not files:
+        return (), inserted
+    stored = table.read(base, files)
+    inserted = _unmatched(inserted, stored, keys)
+    if set(batch.columns) == set(keys):
+        return (), inserted
+    return files, _updated(stored, batch, keys, on_match).unionByName(inserted)
+
+
 def _updated(stored: DataFrame, batch: DataFrame, keys: list[str], on_match: OnMatch) -> DataFrame:
     values = [name for name in batch.columns if name not in keys]
     paired = stored.join(batch.select(*keys, F.struct(*values).alias(_INCOMING)), keys, "left")
     return paired.withColumns(on_match.changes(values)).drop(_INCOMING)
 
 
-def _merged(stored: DataFrame, new_rows: DataFrame, keys: list[str], changes: Mapping[str, Column]) -> DataFrame:
-    """All stored rows with their ``changes``, and the new rows that match none, from one outer join."""
-    incoming = new_rows.select(*keys, F.struct("*").alias(_INCOMING))
-    paired = stored.withColumn(_STORED, F.lit(True)).join(incoming, keys, "full")
-    values = {
-        name: F.when(F.col(_STORED), changes.get(name, F.col(name))).otherwise(_incoming(name))
-        for name in stored.columns
-        if name not in keys
-    }
-    return paired.withColumns(values).drop(_STORED, _INCOMING)
-
-
-def _rows_of(batch: Batch | DataFrame) -> DataFrame:
-    return batch.rows if isinstance(batch, Batch) else batch
+def _unmatched(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose keys are not stored. A large table is first cut down to the keys in question."""
+    known = stored if is_small(stored) else per_key(stored.join(rows, keys, "left_semi"), keys)
+    return rows.join(known, keys, "left_anti")
 
 
 def _incoming(column: str) -> Column:

@@ -106,7 +106,8 @@ def content_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
 def file_headers(files: DataFrame) -> DataFrame:
     """``files`` with ``header``, the array of the names in each one's header, in place of their ``content``."""
     headed, width = _with_headers(files)
-    return _split(headed.drop("content"), "header", width).withColumn("header", F.array_compact("header"))
+    names = F.filter("header", lambda name: name != "")
+    return _split(headed.drop("content"), "header", width).withColumn("header", names)
 
 
 def unpack_files(files: DataFrame, folder: str | None = None) -> str:

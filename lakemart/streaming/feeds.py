@@ -56,7 +56,7 @@ def upsert_campaign_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     def report(skipped: Batch) -> None:
         if skipped.size:
-            upsert(skipped_files, skipped, ["file_name"])
+            upsert(skipped_files, skipped.rows, ["file_name"])
             log.warning("Skipped %d refused or misnamed file(s); see %s", skipped.size, skipped_files.path)
 
     def store(records: DataFrame, skipped: Batch) -> None:

@@ -69,6 +69,12 @@ def test_upsert_changes_only_the_batchs_columns_and_a_null_key_matches_nothing(s
     ]
 
 
+def test_upsert_on_all_columns_only_inserts(spark, stored, any_size):
+    table = stored([(1, "a")], SOURCE)
+    upsert(table, local_frame(spark, [(1, "a"), (1, "b")], SOURCE), ["k", "v"])
+    assert as_rows(table.read()) == [(1, "a"), (1, "b")]
+
+
 def test_conflict_is_refused_before_anything_is_written(spark, stored):
     table = stored([(1, "a", "old")])
     batch = local_frame(spark, [(1, "x"), (1, "x"), (2, "y"), (2, "z"), (3, "z")], SOURCE)
