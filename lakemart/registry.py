@@ -11,7 +11,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.session import tuned
+from lakemart.session import tune
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -23,12 +23,12 @@ _jobs: dict[str, Job] = {}
 
 
 def job(function: Job) -> Job:
-    """Offer a function on the command line, and lend it the library's tuning in any session while it runs."""
+    """Offer a function on the command line, and give it the library's tuning in any session."""
 
     @wraps(function)
     def run(spark: SparkSession, data_dir: str) -> DataFrame:
-        with tuned(spark):
-            return function(spark, data_dir)
+        tune(spark)
+        return function(spark, data_dir)
 
     _jobs[function.__name__] = run
     return run

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -42,19 +41,15 @@ SESSION_SETTINGS = {
 def build_session(app_name: str = "lakemart", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. ``settings``, and tuning given to ``spark-submit``, win over the library's."""
     spark = SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    _fill_in_tuning(spark)
+    tune(spark)
     return spark
 
 
-@contextmanager
-def tuned(spark: SparkSession) -> Iterator[None]:
-    """Lend somebody else's session the ``TUNING`` that it doesn't set itself, and take it back afterwards."""
-    lent = _fill_in_tuning(spark)
-    try:
-        yield
-    finally:
-        for name in lent:
-            spark.conf.unset(name)
+def tune(spark: SparkSession, defaults: Mapping[str, str] = TUNING) -> None:
+    """Give a session the settings that it has not chosen itself. They stay, as a lazy result is computed later."""
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
@@ -79,10 +74,3 @@ def run_together(spark: SparkSession, actions: Mapping[Name, Callable[[], Result
 def finish_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Like :func:`run_together`, but return the results in order, or raise the first failure once all have ended."""
     return [outcome.result() for outcome in run_together(spark, dict(enumerate(actions))).values()]
-
-
-def _fill_in_tuning(spark: SparkSession) -> list[str]:
-    unset = [name for name in TUNING if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, TUNING[name])
-    return unset

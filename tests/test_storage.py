@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from lakemart.session import TUNING, finish_together, local_frame, tuned
+from lakemart.session import TUNING, finish_together, local_frame, tune
 from lakemart.storage.marks import format_mark, parse_file_date_mark, parse_id_mark, parse_time_mark
 from lakemart.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_path
 from lakemart.storage.table import ConcurrentWrite, MissingTable
@@ -147,12 +147,11 @@ def test_cluster_without_a_checkpoint_folder_is_refused_rather_than_given_a_loca
         shared_path(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_tuning_respects_a_sessions_own_settings_and_is_taken_back(spark):
-    session, (own, lent, *_) = spark.newSession(), TUNING
+def test_tuning_respects_a_sessions_own_settings_and_stays_for_lazy_results(spark):
+    session, (own, given, *_) = spark.newSession(), TUNING
     session.conf.set(own, "false")
-    with tuned(session):
-        assert (session.conf.get(own), session.conf.get(lent)) == ("false", TUNING[lent])
-    assert (session.conf.get(own), session.conf.get(lent, None)) == ("false", None)
+    tune(session)
+    assert (session.conf.get(own), session.conf.get(given)) == ("false", TUNING[given])
 
 
 def test_actions_that_run_together_all_finish_before_a_failure_is_raised(spark, warehouse):
