@@ -47,6 +47,16 @@ def connected_components(links: DataFrame, node: str, group: str) -> DataFrame:
     return edges.select(F.col("high").alias(node), F.col("low").alias("component"))
 
 
+def least_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of a task's nodes, numbered from 0, the least that the edges ``one`` - ``other`` connect it to."""
+    root = np.arange(nodes)
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _contracted(edges: DataFrame) -> DataFrame:
     return materialize(edges.mapInArrow(_as_stars, edges.schema.toNullable()))
 
@@ -56,12 +66,7 @@ def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     while taken := list(islice(batches, _BATCHES_AT_ONCE)):
         edges = pa.Table.from_batches(taken)
         nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
-        one, other = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root != root[root]).any():
-                root = root[root]
+        root = least_connected(*ends.reshape(2, -1), len(nodes))
         follows = nodes != nodes[root]
         yield pa.record_batch({"high": nodes[follows], "low": nodes[root[follows]]})
 

@@ -33,6 +33,10 @@ class Folder:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._root))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def full_path(self) -> str:
+        """The path with its file system, which means the same on every machine."""
+        return self._fs.makeQualified(self._root).toString()
+
     def depth(self) -> int:
         """How many folders its full path names, itself included."""
         return self._fs.makeQualified(self._root).depth()

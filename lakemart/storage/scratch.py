@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -34,6 +34,11 @@ def scratch_path(spark: SparkSession) -> str:
     return _scope.get() or _application_scratch(spark, shared_path(spark))
 
 
+def new_scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in scratch space."""
+    return f"{scratch_path(spark)}/{unique_name(label)}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Give back the scratch space used inside the block when it ends, so that an endless stream piles up none."""
@@ -51,10 +56,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, pins results that a recomputation could change, and gives later steps real size
     statistics and column pruning. Unlike a cache, it loses nothing with an executor.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_path(spark)}/{unique_name('rows')}"
+    return _written(rows, new_scratch_path(rows.sparkSession, "rows"))
+
+
+def with_own_scratch(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize a result of many steps, and give back all the scratch space that those steps have used."""
+    path = new_scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return _written(compute(), path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @cache
