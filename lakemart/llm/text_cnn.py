@@ -2,7 +2,8 @@
 
 A word's embedding is the sum of several rows of one table: two chosen by hashes of the word, so that no single
 collision makes two words alike, and others by its first bytes, so that forms of a stem share what is learned.
-Filters of several widths slide over the text, each keeps its greatest response, and a logistic unit weighs those.
+Filters of several widths slide over the text, max pooling keeps each one's few greatest responses (Kalchbrenner et
+al., 2014), which tells a repeated signal from a stray one, and a logistic unit weighs those.
 """
 
 from __future__ import annotations
@@ -17,26 +18,27 @@ import pyarrow as pa
 from lakemart.llm.batches import offsets_of
 from lakemart.llm.word_hashes import HashedWords, mix
 
-_PREFIX_BYTES = (4, 6)
+_PREFIX_BYTES = (4, 6, 8)
 # Row 0 of the table stays zero. It pads each text, so that even an empty one has a place for every filter.
 _PADDING = 0
 _WORDS_AT_ONCE = 2**13
 # So many imagined texts of the usual kind are added to each row's counts before its evidence is weighed.
-_PRIOR_TEXTS = 8
+_PRIOR_TEXTS = 20
 
 
 @dataclass(frozen=True)
 class CnnSettings:
-    """The network's shape, with ``filters`` of each width, and how long it is trained."""
+    """The network's shape, with ``filters`` of each width that keep so many ``maxima``, and how long it is trained."""
 
     buckets: int = 2**20
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
+    maxima: int = 3
     steps: int = 1500
     batch_texts: int = 16
     learning_rate: float = 0.005
-    embedding_rate: float = 0.02
+    embedding_rate: float = 0.3
     seed: int = 0
 
     def table_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,18 +63,20 @@ class TextCnn:
         self._taps = (np.arange(widths.max())[:, None] < widths)[:, :, None]
         self.embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
         kernels = random.normal(0, 0.1, (widths.max(), len(widths), settings.dimensions))
+        # Each filter starts out averaging dimension 0, the evidence, and responds from a different level of it on.
         kernels[:, :, 0] = 1 / widths
         self.kernels = (kernels * self._taps).astype(np.float32)
-        self.biases = -random.uniform(0, 2 / widths).astype(np.float32)
-        self.weights = np.full(len(widths), 1 / len(widths), np.float32)
+        self.biases = (np.resize(np.linspace(0.1, -2, settings.filters), len(widths)) / widths).astype(np.float32)
+        self.weights = np.full((settings.maxima, len(widths)), 1 / len(widths), np.float32)
         self.intercept = np.full(1, -3, np.float32)
 
     def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> TextCnn:
         """Minimise the log loss over texts given as table rows: by Adam, and for the embeddings by plain descent."""
         if not len(examples):
             return self
-        self.embeddings[:, 0] = _evidence(examples, labels, self.settings.buckets)
         random = np.random.default_rng(self.settings.seed)
+        self.embeddings[1:] = 0.01 * random.standard_normal(self.embeddings[1:].shape, np.float32)
+        self.embeddings[:, 0] = _evidence(examples, labels, self.settings.buckets)
         adam = _Adam([self.kernels, self.biases, self.weights, self.intercept])
         for step in range(self.settings.steps):
             batch = random.integers(len(examples), size=self.settings.batch_texts)
@@ -81,8 +85,8 @@ class TextCnn:
             dense, touched, by_word = self.gradients(rows, offsets, labels[batch])
             pace = 1 - step / self.settings.steps
             adam.step(dense, pace * self.settings.learning_rate)
-            for feature in touched:
-                np.subtract.at(self.embeddings, feature, pace * self.settings.embedding_rate * by_word)
+            moves, rate = by_word.any(axis=-1), pace * self.settings.embedding_rate
+            np.subtract.at(self.embeddings, touched[:, moves], rate * by_word[None, moves])
             self.embeddings[_PADDING] = 0
         return self
 
@@ -97,29 +101,37 @@ class TextCnn:
         peaks, places = self._pooled(rows, offsets)
         active, probabilities = self._output(peaks)
         by_logit = (probabilities - labels) / len(labels)
-        by_peak = by_logit[:, None] * self.weights * (active > 0)
-        touched = rows[:, np.arange(len(self.kernels))[:, None, None] + places]
-        by_kernel = np.einsum("bf,tbfd->tfd", by_peak, self.embeddings[touched].sum(axis=0)) * self._taps
-        by_word = np.einsum("bf,tfd->tbfd", by_peak, self.kernels).astype(np.float32)
-        return [by_kernel, by_peak.sum(axis=0), by_logit @ active, by_logit.sum(keepdims=True)], touched, by_word
+        by_peak = by_logit[:, None, None] * self.weights * (active > 0)
+        touched = rows[:, np.add.outer(np.arange(len(self.kernels)), places)]
+        by_kernel = np.einsum("bmf,tbmfd->tfd", by_peak, self._embedded(touched)) * self._taps
+        by_word = np.einsum("bmf,tfd->tbmfd", by_peak.astype(np.float32), self.kernels)
+        by_weight = np.einsum("b,bmf->mf", by_logit, active)
+        return [by_kernel, by_peak.sum(axis=(0, 1)), by_weight, by_logit.sum(keepdims=True)], touched, by_word
+
+    def _embedded(self, rows: np.ndarray) -> np.ndarray:
+        return self.embeddings.take(rows, axis=0).sum(axis=0)
 
     def _output(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         active = np.maximum(peaks + self.biases, 0).astype(np.float64)
-        return active, 1 / (1 + np.exp(-np.clip(active @ self.weights + self.intercept, -30, 30)))
+        logits = (active * self.weights).sum(axis=(1, 2)) + self.intercept
+        return active, 1 / (1 + np.exp(-logits.clip(-30, 30)))
 
     def _pooled(self, rows: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's greatest response in each text, and its place. Long texts are taken a stretch at a time."""
+        """By text, rank and filter: the greatest responses and their places. A long text is taken in stretches."""
         reach, filters = len(self.kernels) - 1, np.arange(len(self.biases))
-        peaks = np.full((len(offsets) - 1, len(filters)), -np.inf, np.float32)
+        peaks = np.full((len(offsets) - 1, *self.weights.shape), -np.inf, np.float32)
         places = np.zeros(peaks.shape, np.int64)
         for text, (start, stop) in enumerate(pairwise(offsets.tolist())):
             for first in range(start, stop - reach, _WORDS_AT_ONCE):
                 count = min(_WORDS_AT_ONCE, stop - reach - first)
-                embedded = self.embeddings.take(rows[:, first : first + count + reach], axis=0).sum(axis=0)
-                responses = sum(kernel @ embedded[tap : tap + count].T for tap, kernel in enumerate(self.kernels))
-                best = responses.argmax(axis=1)
-                places[text] = np.where(responses[filters, best] > peaks[text], first + best, places[text])
-                peaks[text] = np.maximum(responses[filters, best], peaks[text])
+                embedded = self._embedded(rows[:, first : first + count + reach])
+                fresh = sum(kernel @ embedded[tap : tap + count].T for tap, kernel in enumerate(self.kernels))
+                responses, earlier_places = np.hstack([fresh, peaks[text].T]), places[text].copy()
+                for rank in range(len(self.weights)):
+                    best = responses.argmax(axis=1)
+                    carried = earlier_places[np.maximum(best - count, 0), filters]
+                    places[text, rank] = np.where(best < count, first + best, carried)
+                    peaks[text, rank], responses[filters, best] = responses[filters, best], -np.inf
         return peaks, places
 
 
