@@ -106,7 +106,8 @@ class Vocabulary:
         self.encoder = SegmentEncoder(self._encode_segments)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        data, token_offsets = flat_bytes(self._spellings.take(np.minimum(ids.astype(np.uint32), len(self._spellings) - 1)))
+        entries = np.minimum(ids.astype(np.uint32), len(self._spellings) - 1)
+        data, token_offsets = flat_bytes(self._spellings.take(entries))
         texts = cut_bytes(data, token_offsets[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 

@@ -42,7 +42,7 @@ _LISTED_PARTNERS = 8
 
 @dataclass(frozen=True)
 class PathSearch:
-    """Find each pair of ``threshold`` similarity with a probability of at least ``recall``, and closer ones more surely."""
+    """Finds a pair of ``threshold`` similarity with a probability of ``recall``, and closer ones more surely."""
 
     threshold: float = 0.8
     recall: float = 0.999
@@ -60,7 +60,7 @@ class PathSearch:
         """
         small, crowded, runs, depth = [], [], 0, _PLANNED_DEPTH
         while runs < (needed := self.runs_needed(depth)):
-            roots = sets.select(F.explode(F.sequence(F.lit(runs), F.lit(needed - 1))).alias("path"), "set_id", "signature")
+            roots = sets.withColumn("path", F.explode(F.sequence(F.lit(runs), F.lit(needed - 1))))
             for level, (small_buckets, crowds) in enumerate(self._descend(roots, sets), start=1):
                 small.append(small_buckets)
                 crowded.append(crowds.select("set_id", F.col("path").alias("crowd")))
@@ -121,8 +121,8 @@ class PathSearch:
         members = small.join(sets.select("set_id", "sketch"), "set_id")
         buckets = members.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("set_id", "sketch"))).alias("all"))
         compare = partial(_compare_buckets, least_agreement=self._least_agreement())
-        found = buckets.select("all.set_id", "all.sketch").mapInArrow(compare, "one bigint, other bigint, crowded boolean")
-        return materialize(found.distinct())
+        columns = buckets.select("all.set_id", "all.sketch")
+        return materialize(columns.mapInArrow(compare, "one bigint, other bigint, crowded boolean").distinct())
 
 
 def signature_of(shingles: np.ndarray) -> np.ndarray:
@@ -142,7 +142,7 @@ def _mean_similarities(buckets: DataFrame, signatures: DataFrame) -> DataFrame:
     drawn = materialize(buckets.groupBy("path").agg(F.posexplode(F.array(*draws)).alias("draw", "set_id")))
     sampled = drawn.join(signatures, "set_id").groupBy("path")
     in_turn = sampled.agg(F.sort_array(F.collect_list(F.struct("draw", "signature")))["signature"].alias("drawn"))
-    agreements = sum(agreeing(F.col("drawn")[one], F.col("drawn")[other]) for one, other in pairwise(range(_DENSITY_SAMPLE)))
+    agreements = sum(agreeing(*pair) for pair in pairwise(F.col("drawn")[draw] for draw in range(_DENSITY_SAMPLE)))
     return in_turn.select("path", (agreements / ((_DENSITY_SAMPLE - 1) * SIGNATURE_TOKENS)).alias("similarity"))
 
 

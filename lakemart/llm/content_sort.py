@@ -20,7 +20,7 @@ from lakemart.storage.scratch import materialize
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# A splitter is a text's first bytes; then its hash, which parts texts that start alike; then a salt, which parts copies.
+# A splitter is a text's first bytes, then its hash to part texts that start alike, then a salt to part copies.
 _PREFIX_BYTES = 24
 _CONTENT_KEY_BYTES = _PREFIX_BYTES + 8
 _KEY_BYTES = _CONTENT_KEY_BYTES + 8
@@ -41,7 +41,7 @@ def find_copies(docs: DataFrame, ranges: int | None = None) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, ranges: int | None = None) -> DataFrame:
-    """The rows that :func:`find_copies` keeps, with all their columns. They travel with the sort, so no join follows."""
+    """The rows that :func:`find_copies` keeps, with all their columns, which travel with the sort."""
     others = [F.col(f"`{name}`") for name in docs.columns if name != "text"]
     kept = _mark_copies(docs, F.struct(*others), ranges, with_text=True).where("kept")
     return kept.select("cargo.*", "text").select(*(f"`{name}`" for name in docs.columns))

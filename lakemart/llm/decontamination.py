@@ -48,7 +48,9 @@ def measure_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule = ContaminationRule()
+) -> DataFrame:
     """The rows that :func:`measure_contamination` finds clean, with all their columns."""
     verdicts = _verdicts(_index_in_scratch(docs), benchmark, rule)
     contaminated = materialize(verdicts.where("contaminated").select("doc_id"))
@@ -61,7 +63,7 @@ def item_windows(benchmark: DataFrame, width: int) -> DataFrame:
     items = benchmark.select("item_id", words(whole_text()).alias("words")).where(F.size("words") > 0)
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - width + 1, F.lit(1)))
     windows = items.select("item_id", F.explode(F.transform(firsts, lambda first: F.slice("words", first, width))))
-    return windows.select("item_id", F.col("col").alias("terms"), F.unhex(F.md5(F.array_join("col", " "))).alias("phrase_id"))
+    return windows.toDF("item_id", "terms").withColumn("phrase_id", F.unhex(F.md5(F.array_join("terms", " "))))
 
 
 def _index_in_scratch(docs: DataFrame) -> PositionalIndex:

@@ -31,7 +31,9 @@ SHINGLE_WORDS = 5
 _SUMMARY = pa.struct({"digest": pa.binary(), "signature": pa.list_(pa.int32()), "sketch": pa.binary()})
 
 
-def similarity_classes(docs: DataFrame, search: PathSearch = PathSearch(), shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, search: PathSearch = PathSearch(), shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """Link the documents whose shingle sets have a Jaccard similarity of ``search.threshold`` or more.
 
     Returns one row per document: ``doc_id``; ``class_id``, the least id that a chain of links connects it to;
@@ -42,7 +44,8 @@ def similarity_classes(docs: DataFrame, search: PathSearch = PathSearch(), shing
     """
     limit_batches(docs.sparkSession)
     texts = docs.select("doc_id", doc_key().alias("key"), "text")
-    summaries = materialize(texts.select("doc_id", "key", _summary("text", shingle_words).alias("of")).select("doc_id", "key", "of.*"))
+    summarized = texts.withColumn("summary", _summary("text", shingle_words))
+    summaries = materialize(summarized.select("doc_id", "key", "summary.*"))
     sets = materialize(
         summaries.where(F.isnotnull("digest"))
         .groupBy("digest")
@@ -68,7 +71,9 @@ def similarity_classes(docs: DataFrame, search: PathSearch = PathSearch(), shing
     )
 
 
-def drop_near_copies(docs: DataFrame, search: PathSearch = PathSearch(), shingle_words: int = SHINGLE_WORDS) -> DataFrame:
+def drop_near_copies(
+    docs: DataFrame, search: PathSearch = PathSearch(), shingle_words: int = SHINGLE_WORDS
+) -> DataFrame:
     """One row of each class of :func:`similarity_classes`, that with the least id, with all its columns."""
     kept = similarity_classes(docs, search, shingle_words).where("kept").select(F.col("class_id").alias("key"))
     rows = docs.select(doc_key().alias("key"), F.xxhash64("text").alias("version"), F.struct("*").alias("row"))
@@ -81,7 +86,7 @@ def _verified_links(texts: DataFrame, sets: DataFrame, search: PathSearch, shing
     gatherings = materialize(gatherings)
     # Crowds that overlap become one, so that no pair is counted in two.
     joined = connected_components(gatherings, "set_id", "crowd")
-    members = joined.select(F.explode(F.array("set_id", "component")).alias("set_id"), F.col("component").alias("crowd"))
+    members = joined.select(F.explode(F.array("set_id", "component")), "component").toDF("set_id", "crowd")
     crowds = materialize(members.distinct())
 
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("set_id")).union(crowds.select("set_id"))
@@ -115,7 +120,7 @@ def _pair_links(pairs: DataFrame, sets: DataFrame, threshold: Fraction) -> DataF
 
 
 def _summary(text: str, width: int) -> Column:
-    """A set's 128-bit ``digest``, its ``signature``, and one byte of each token as its ``sketch``. Null if it is empty."""
+    """A set's 128-bit ``digest``, its ``signature``, and a byte of each token as ``sketch``. Null if it is empty."""
 
     def summarize(shingles: np.ndarray) -> tuple | None:
         if not len(shingles):

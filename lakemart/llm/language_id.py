@@ -52,7 +52,8 @@ class ProfileSpace:
         vectors = np.array([self.letter_vector(code_point) for code_point in alphabet])
         # A product of signs is the exclusive or of their bits, eight of which fit a byte.
         rotated = [np.packbits(np.roll(vectors, turns, axis=1) < 0, axis=1) for turns in reversed(range(self.gram))]
-        starts = np.flatnonzero(text_of_letter[: len(letters) - self.gram + 1] == text_of_letter[self.gram - 1 :])
+        text_at_end = text_of_letter[self.gram - 1 :]
+        starts = np.flatnonzero(text_of_letter[: len(text_at_end)] == text_at_end)
 
         profiles = np.zeros((bundles, self.dimensions), np.int64)
         for places in np.array_split(starts, len(starts) // _PLACES_AT_ONCE + 1):
@@ -78,9 +79,10 @@ class ProfileSpace:
         alphabet = [_BOUNDARY, *(point for point in present if unicodedata.category(chr(point))[0] in "LM")]
         place_of = np.zeros(present[-1] + 1, np.int32)
         place_of[alphabet] = np.arange(len(alphabet))
-        letters, owners = place_of[code_points], np.repeat(np.arange(len(framed), dtype=np.int32), list(map(len, framed)))
-        counts = np.concatenate([[True], (letters[1:] > 0) | (letters[:-1] > 0) | (owners[1:] != owners[:-1])])
-        return letters[counts], owners[counts], alphabet
+        letters = place_of[code_points]
+        owners = np.repeat(np.arange(len(framed), dtype=np.int32), list(map(len, framed)))
+        stays = np.concatenate([[True], (letters[1:] > 0) | (letters[:-1] > 0) | (owners[1:] != owners[:-1])])
+        return letters[stays], owners[stays], alphabet
 
 
 @dataclass(frozen=True)

@@ -77,7 +77,8 @@ def _detections(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     numbered = F.transform("words", lambda word, place: F.concat(F.lit(":"), word, F.lit(" "), place.cast("string")))
     text = F.when(F.size("rules") > 0, F.array_join(numbered, ""))
     # The outer transform names the numbered text, so that it is built once and not for every rule.
-    found = F.transform(F.array(text), lambda once: F.flatten(F.transform("rules", lambda rule: _matches(once, rule))))[0]
+    by_rule = F.transform(F.array(text), lambda once: F.transform("rules", lambda rule: _matches(once, rule)))
+    found = F.flatten(by_rule[0])
 
     listed = gated.select(*_DOCUMENT, F.size("words").alias("n_words"), F.array_prepend(found, None).alias("found"))
     exploded = listed.withColumn("found", F.explode_outer("found"))

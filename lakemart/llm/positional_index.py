@@ -58,7 +58,8 @@ class PositionalIndex:
         leading = terms.where(F.col("rarity") <= _LEADING_LISTS)
         lists = _as_starts(sieve(self.postings, leading, "term").join(leading, "term"), slop)
         agreed = lists.groupBy(*_MATCH, "length").agg(F.bit_count(F.bit_or(_bit("rarity"))).alias("lists"))
-        candidates = materialize(agreed.where(F.col("lists") == F.least("length", F.lit(_LEADING_LISTS))).select(_MATCH))
+        in_all = F.col("lists") == F.least("length", F.lit(_LEADING_LISTS))
+        candidates = materialize(agreed.where(in_all).select(_MATCH))
 
         sought = candidates.join(terms, "phrase_id").withColumn("delay", _delays(slop))
         sought = sought.withColumn("position", F.col("start") + F.col("offset") + F.col("delay"))

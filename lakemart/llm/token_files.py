@@ -96,7 +96,8 @@ def _write_file(
                 ended = np.insert(ids, offsets[1:], end_id)
                 writer.append(batch["doc_id"][rows], ended, offsets + np.arange(len(offsets)))
         writer.finish()
-    yield pa.record_batch({"file": [name], "documents": [writer.documents], "ids": [writer.ids], "bytes": [writer.bytes]})
+    listed = {"file": name, "documents": writer.documents, "ids": writer.ids, "bytes": writer.bytes}
+    yield pa.RecordBatch.from_pylist([listed])
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:

@@ -42,7 +42,11 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, settings: CnnSettings = CnnSettings(), bound: SampleBound = SampleBound()
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        settings: CnnSettings = CnnSettings(),
+        bound: SampleBound = SampleBound(),
     ) -> ToxicityModel:
         """Fit the network on a bounded random sample, then calibrate the thresholds on all labelled documents.
 
@@ -91,8 +95,9 @@ def calibrate(scored: DataFrame) -> dict[str, float]:
 
     Leaving 0.5 costs as much as one error for each unit of log odds, so a language with few labels stays near it.
     """
-    steps = scored.where(F.isnotnull("lang")).groupBy("lang", "toxic", F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step"))
-    tried = steps.count().withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
+    step = F.floor(F.col("score") * _THRESHOLD_STEPS).alias("step")
+    histogram = scored.where(F.isnotnull("lang")).groupBy("lang", "toxic", step).count()
+    tried = histogram.withColumn("cut", F.explode(F.sequence(F.lit(1), F.lit(_THRESHOLD_STEPS - 1))))
     is_wrong = (F.col("step") >= F.col("cut")) != (F.col("toxic") == 1)
     errors = tried.groupBy("lang", "cut").agg(F.sum(F.col("count") * is_wrong.cast("int")).alias("errors"))
     threshold = F.col("cut") / _THRESHOLD_STEPS
@@ -112,7 +117,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
     drawn = [distinct.where(F.col("toxic") == label).orderBy("draw").limit(bound.texts).toArrow() for label in (0, 1)]
     chosen = pa.concat_tables(rows.filter(rows["bytes"].to_numpy().cumsum() <= bound.bytes) for rows in drawn)
     texts = draws.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), ["doc_id", "draw"])
-    return texts.select("draw", "toxic", "text").distinct().toArrow().sort_by([("draw", "ascending"), ("toxic", "descending")])
+    sample = texts.select("draw", "toxic", "text").distinct().toArrow()
+    return sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
 
 
 def _distinct_examples(sample: pa.Table, settings: CnnSettings) -> tuple[list[np.ndarray], np.ndarray]:

@@ -80,10 +80,11 @@ def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
 
 
 def test_a_languages_threshold_decides_and_no_labels_reject_nothing(spark):
-    docs = local_frame(spark, [(1, "x", "strict"), (2, "x", "other"), (3, "x", None)], "doc_id bigint, text string, lang string")
+    rows = [(1, "x", "strict"), (2, "x", "other"), (3, "x", None)]
+    docs = local_frame(spark, rows, "doc_id bigint, text string, lang string")
     untaught = ToxicityModel.fit(docs, local_frame(spark, [(1, None), (None, 1)], "doc_id bigint, toxic int"), SMALL)
     assert untaught.drop_rejected(docs).count() == 3
-    assert as_rows(ToxicityModel(untaught.network, {"strict": 0.02}).drop_rejected(docs).select("doc_id")) == [(2,), (3,)]
+    assert as_rows(ToxicityModel(untaught.network, {"strict": 0.02}).drop_rejected(docs)) == rows[1:]
 
 
 @pytest.mark.parametrize("gram", [1, 3, 4])
@@ -91,9 +92,10 @@ def test_a_profile_is_the_sum_of_its_bound_letter_vectors(gram):
     space = ProfileSpace(dimensions=64, gram=gram)
     texts = ["Abc, abc  cba!", "", "é", "12", "東京 नमस्ते", "x" * 500]
     for text, profile in zip(texts, space.bundle(pa.array(texts), np.arange(len(texts)), len(texts)), strict=True):
-        vectors = [space.letter_vector(ord(letter)) for letter in regex.sub(r"[^\p{L}\p{M}]+", " ", f" {text.lower()} ")]
+        spaced = regex.sub(r"[^\p{L}\p{M}]+", " ", f" {text.lower()} ")
+        vectors = [space.letter_vector(ord(letter)) for letter in spaced]
         grams = (vectors[start : start + gram] for start in range(len(vectors) - gram + 1))
-        bound = (math.prod(np.roll(vector, gram - 1 - place) for place, vector in enumerate(letters)) for letters in grams)
+        bound = (math.prod(map(np.roll, letters, reversed(range(gram)))) for letters in grams)
         assert (profile == sum(bound, np.zeros(64, int))).all()
         assert (profile == space.bundle(pa.array([text]), np.zeros(1, int), 1)).all()
 
@@ -109,8 +111,8 @@ def test_prototypes_ignore_the_partitioning_and_texts_without_letters_are_undete
     profiles = LanguageProfiles.fit(examples.repartition(4))
     assert (profiles.prototypes == LanguageProfiles.fit(examples.coalesce(1)).prototypes).all()
 
-    docs = documents(spark, enumerate(["KALA " * 10**6, "mine minu", None, "", "12 ?! ́"]))
-    found = as_rows(docs.select("doc_id", profiles.identify(spark, "text").alias("nearest")).select("doc_id", "nearest.*"))
+    docs = documents(spark, enumerate(["KALA " * 10**6, "mine minu", None, "", "12 ?! \u0301"]))
+    found = as_rows(docs.withColumn("nearest", profiles.identify(spark, "text")).select("doc_id", "nearest.*"))
     assert [language for _, language, _ in found] == ["aa", "bb", "und", "und", "und"]
     assert [score for *_, score in found[1:]] == [1, 0, 0, 0]
     with pytest.raises(ValueError, match="more than 2"):

@@ -17,7 +17,8 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose
 def brute_force(rows) -> Counter:
     groups = defaultdict(list)
     for doc_id, text in rows:
-        groups[re.sub(r"[\x20\x09-\x0D]", "", text or "")].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
+        content = re.sub(r"[\x20\x09-\x0D]", "", text or "")
+        groups[content].append((-len(text or ""), doc_id is None, doc_id or 0, doc_id))
     return Counter(
         (doc_id, min(group)[-1], len(group), place == 0, hashlib.sha256(content.encode()).hexdigest())
         for content, group in groups.items()
@@ -30,8 +31,10 @@ def rows() -> list[tuple]:
     """A third are copies of one text, and another third start with it."""
     generator = random.Random(3)
     hot = prose(generator, 30)
-    texts = [hot + " " * generator.randrange(3) for _ in range(400)] + [f"{hot} {number % 390}" for number in range(400)]
-    texts += [prose(generator, generator.randrange(3)) for _ in range(400)] + [*ODD_TEXTS, "a b", "a\x0b\x0cb", "ab", "Ab"]
+    texts = [hot + " " * generator.randrange(3) for _ in range(400)]
+    texts += [f"{hot} {number % 390}" for number in range(400)]
+    texts += [prose(generator, generator.randrange(3)) for _ in range(400)]
+    texts += [*ODD_TEXTS, "a b", "a\x0b\x0cb", "ab", "Ab"]
     generator.shuffle(texts)
     return [*enumerate(texts), (None, hot), (None, "alone"), (5000, "twice"), (5000, "twice"), (5000, "same id")]
 

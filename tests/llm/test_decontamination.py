@@ -43,7 +43,8 @@ def test_the_index_knows_every_documents_length(index, texts):
 @pytest.mark.parametrize("slop", [0, 2])
 def test_search_equals_a_scan(spark, index, texts, slop):
     generator = random.Random(13)
-    phrases = [generator.choices("aabcd", k=generator.randrange(7)) for _ in range(30)] + [["É", "é"], ["é", "é"], ["a", "absent"]]
+    phrases = [generator.choices("aabcd", k=generator.randrange(7)) for _ in range(30)]
+    phrases += [["É", "é"], ["é", "é"], ["a", "absent"]]
     found = index.search(local_frame(spark, enumerate(phrases), "phrase_id int, terms array<string>"), slop)
     assert as_rows(found) == [
         (phrase_id, doc_id, *span)
@@ -59,7 +60,7 @@ def numbers(first: int, stop: int) -> str:
 
 @pytest.fixture(scope="module")
 def benchmark(spark):
-    items = [(1, numbers(0, 20)), (1, numbers(0, 20)), (2, numbers(7, 20)), (3, "Short item"), (4, None), (None, "unnamed")]
+    items = [(1, numbers(0, 20))] * 2 + [(2, numbers(7, 20)), (3, "Short item"), (4, None), (None, "unnamed")]
     return with_clashing_columns(local_frame(spark, items, "item_id bigint, text string"))
 
 

@@ -10,7 +10,6 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from lakemart.llm.chosen_path import PathSearch, signature_of
 from lakemart.llm.corpus import read_corpus_table
@@ -94,7 +93,7 @@ def test_a_null_id_yields_to_a_real_one_and_is_otherwise_kept(spark):
 def crowd_links(spark, sets: dict[int, set], block_members: int):
     rows = [(set_id, 1, sorted(members)) for set_id, members in sets.items()]
     frame = local_frame(spark, rows, "set_id bigint, copies bigint, shingles array<bigint>")
-    return links_within(frame.select("set_id", F.lit(0).cast("bigint").alias("crowd")), frame, Fraction(4, 5), block_members)
+    return links_within(frame.selectExpr("set_id", "0L AS crowd"), frame, Fraction(4, 5), block_members)
 
 
 def test_tiles_count_every_link_of_a_crowd_once(spark):
@@ -121,7 +120,7 @@ def test_signatures_agree_as_often_as_their_sets_overlap():
 
 
 def test_hashes_tell_apart_exactly_the_shingles_that_differ():
-    texts = ["abcdefghi abcdefghj x y z", "abcdefghj abcdefghi x y z", "Abcdefghi, abcdefghj-x y\nz", "a a a a a a a", "a", ""]
+    texts = ["abcdefghi abcdefghj x y z", "abcdefghj abcdefghi x y z", "Abcdefghi, abcdefghj-x y\nz", "a " * 7, "a", ""]
     hashed = [set(hashes) for hashes in HashedWords.of(pa.array(texts)).shingle_sets(5)]
     assert [[len(one & other) for one in hashed] for other in hashed] == [
         [len(shingles(one) & shingles(other)) for one in texts] for other in texts

@@ -51,7 +51,7 @@ def planted_dir(spark, tmp_path_factory) -> str:
     return write_corpus(
         tmp_path_factory.mktemp("planted"),
         documents=[(doc_id, text, ("en", "de", None)[doc_id % 3]) for doc_id, text in texts.items()],
-        labels=[*((doc_id, None, int(doc_id in TOXIC)) for doc_id in (*CLEAN, *TOXIC)), (COPY, None, None), (999, 1, 1)],
+        labels=[(doc_id, None, int(doc_id in TOXIC)) for doc_id in (*CLEAN, *TOXIC)] + [(COPY,), (999, 1, 1)],
         benchmark=[(9, item), (10, item), (11, None), (12, "...")],
         pages=[(doc_id, None, text) for doc_id, text in texts.items()],
     )
@@ -62,7 +62,7 @@ def no_corpus_dir(spark, tmp_path_factory) -> str:
     return write_corpus(tmp_path_factory.mktemp("no_corpus"))
 
 
-@pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", STATEMENTS)
 @pytest.mark.parametrize("folder", ["sample_dir", "planted_dir"])
 def test_job_returns_what_its_statement_says(request, spark, job, folder):
     data_dir = request.getfixturevalue(folder)
@@ -78,7 +78,7 @@ def test_empty_tables_give_no_rows(spark, no_corpus_dir, name):
     assert all_jobs(["llm"])[name](spark, no_corpus_dir).collect() == []
 
 
-@pytest.mark.parametrize("job", [jobs.exact_copies, jobs.license_scan, jobs.benchmark_overlap], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", [jobs.exact_copies, jobs.license_scan, jobs.benchmark_overlap])
 def test_sorting_scanning_and_searching_need_no_python_and_no_cross_join(spark, planted_dir, job):
     plan = physical_plan(job(spark, planted_dir))
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))

@@ -46,15 +46,15 @@ def brute_force(text: str) -> list[tuple]:
         (order, rule, first, last), (other_order, other_rule, other_first, other_last) = one, other
         if rule.priority != other_rule.priority:
             return rule.priority > other_rule.priority and first <= other_last and other_first <= last
-        return first <= other_first and other_last <= last and (first, -last, order) < (other_first, -other_last, other_order)
+        return other_last <= last and (first, -last, order) < (other_first, -other_last, other_order)
 
-    standing = (one for one in found if one[1].priority < Priority.DENIAL and not any(beats(other, one) for other in found))
-    return [(rule.label, first, last) for _, rule, first, last in standing]
+    standing = (one for one in found if not any(beats(other, one) for other in found))
+    return [(rule.label, first, last) for _, rule, first, last in standing if rule.priority < Priority.DENIAL]
 
 
 def test_no_gate_shuts_out_a_match_of_its_rule(examples):
     assert len(examples) == len(RULES) > 300
-    assert [(rule, text) for rule, texts in examples.items() for text in texts if rule.keyword not in text.split()] == []
+    assert [text for rule, texts in examples.items() for text in texts if rule.keyword not in text.split()] == []
 
 
 def test_detections_equal_brute_force(spark, examples):
@@ -69,7 +69,7 @@ def test_summaries_of_hand_worked_cases(spark):
     texts = {
         "Licensed under CC BY-NC-SA 4.0.": (8, 1, 2, 2, ["cc-by"], ["cc-by", "cc-by-nc-sa"], 0.8),
         "GNU Lesser General Public License": (5, 0, None, None, [], ["lgpl"], 0.6),
-        "MIT\nLicense, or the Apache License, Version 2.0": (9, 2, 0, 4, ["apache", "mit"], ["apache", "apache-2.0", "mit"], 0.8),
+        "MIT\nLicense, or Apache License 2.0": (7, 2, 0, 3, ["apache", "mit"], ["apache", "apache-2.0", "mit"], 0.8),
         "It is not licensed under the GPL v3.": (8, 0, None, None, [], [], 0.0),
         "summit license, mit licenseé, cc bye": (6, 0, None, None, [], [], 0.0),
         "cc by " * 20_000: (40_000, 20_000, 0, 39_998, ["cc-by"], ["cc-by"], 0.6),

@@ -26,7 +26,8 @@ from tests import compare
 from tests.compare import as_rows
 from tests.llm.corpora import ODD_TEXTS, documents
 
-FRAGMENTS = [*" \n\t\r.,'sa1é  　\x85\x1c東", "  ", "'ll", "the", "<|endoftext|>", "<|", "🙂"]
+FRAGMENTS = [*" \n\t\r.,'sa1é\u00a0\u2003\u3000\x85\x1c東", "  ", "'ll", "the", "<|endoftext|>", "<|", "🙂"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +43,8 @@ def vocabulary() -> Vocabulary:
 @pytest.fixture(scope="module")
 def rows(spark, sample_dir) -> list[tuple]:
     real = as_rows(read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text"))
-    return [(None, "no id"), *enumerate(ODD_TEXTS, start=-50), *real, (2**40, "again"), (2**40, "again"), (2**40, "long " * 10**6)]
+    under_one_id = [(2**40, text) for text in ("again", "again", "long " * 10**6)]
+    return [(None, "no id"), *enumerate(ODD_TEXTS, start=-50), *real, *under_one_id]
 
 
 def ids_of(library: Tokenizer, text: str | None) -> list[int]:
@@ -55,7 +57,7 @@ def encoded(vocabulary: Vocabulary, texts: list[str]) -> list[list[int]]:
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join), min_size=1, max_size=4))
+@given(st.lists(TEXTS, min_size=1, max_size=4))
 def test_any_texts_encode_as_the_library_does(library, vocabulary, texts):
     assert encoded(vocabulary, texts) == [ids_of(library, text) for text in texts]
 

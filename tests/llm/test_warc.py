@@ -34,6 +34,10 @@ def members(path) -> list[bytes]:
     return found
 
 
+def fields(record: bytes) -> dict[bytes, bytes]:
+    return dict(line.split(b": ", 1) for line in record.split(b"\r\n\r\n")[0].split(b"\r\n")[1:])
+
+
 def test_equal_payloads_of_100_bytes_revisit_the_smallest_page_id(spark, tmp_path):
     html = {5: TRICKY, 3: TRICKY, None: TRICKY, 7: "s" * 99, 8: "s" * 99, 9: "é" * 50, 10: "é" * 50, 11: None, 12: ""}
     html[13] = "long " * 2_000_000
@@ -41,8 +45,9 @@ def test_equal_payloads_of_100_bytes_revisit_the_smallest_page_id(spark, tmp_pat
     warc.write_archives(captures(spark, [(page, None, text) for page, text in html.items()]), str(tmp_path))
     resolved = warc.resolve_revisits(warc.read_records(spark, str(tmp_path))).drop("url", "record_id")
     payloads = {page: (text or "").encode() for page, text in html.items()}
+    types = dict.fromkeys(html, "response") | dict.fromkeys(originals, "revisit")
     assert {row[0]: row[1:] for row in as_rows(resolved)} == {
-        page: (len(data), hashlib.sha256(data).hexdigest(), "revisit" if page in originals else "response", originals.get(page))
+        page: (len(data), hashlib.sha256(data).hexdigest(), types[page], originals.get(page))
         for page, data in payloads.items()
     }
 
@@ -52,11 +57,12 @@ def test_a_revisit_is_its_own_gzip_member_that_names_its_original(spark, tmp_pat
     manifest = warc.write_archives(pages, str(tmp_path))
     records = [record for (name,) in as_rows(manifest.select("file")) for record in members(tmp_path / name)]
     response, revisit = sorted(records)
-    first, second = (dict(line.split(b": ", 1) for line in record.split(b"\r\n\r\n")[0].split(b"\r\n")[1:]) for record in (response, revisit))
+    first, second = fields(response), fields(revisit)
     assert response.endswith(TRICKY.encode() + b"\r\n\r\n") and b"xxx" not in revisit
     assert first[b"WARC-Date"] == second[b"WARC-Refers-To-Date"] == b"2027-01-05T12:00:00Z"
     assert first[b"WARC-Record-ID"] == second[b"WARC-Refers-To"] != second[b"WARC-Record-ID"]
-    assert first[b"WARC-Target-URI"] == second[b"WARC-Refers-To-Target-URI"] == b"http://a.example/%C3%A9%20x%0D%0AWARC-Type:%20y"
+    assert first[b"WARC-Target-URI"] == second[b"WARC-Refers-To-Target-URI"]
+    assert first[b"WARC-Target-URI"] == b"http://a.example/%C3%A9%20x%0D%0AWARC-Type:%20y"
 
 
 def test_archives_are_restored_in_full_and_deduplicated_again_with_a_later_crawl(spark, tmp_path):
