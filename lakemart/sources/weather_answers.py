@@ -9,7 +9,7 @@ from urllib.request import urlopen
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from lakemart.functions.amounts import parse_id
 from lakemart.functions.dates import has_shape
@@ -21,7 +21,7 @@ TIME_PATTERN = "yyyy-MM-dd'T'HH:mm"
 _HOURLY = schema_of(time=ArrayType(TEXT), **dict.fromkeys(WEATHER_MEASURES, ArrayType(REAL)))
 ANSWER_SCHEMA = schema_of(utc_offset_seconds=TEXT, hourly=_HOURLY)
 
-_ENVELOPE = schema_of(answer=ANSWER_SCHEMA, malformed=TEXT)
+_ENVELOPE = schema_of(parts=ArrayType(StructType([*ANSWER_SCHEMA, *schema_of(seal=TEXT)])), malformed=TEXT)
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "malformed",
     "allowSingleQuotes": "false",
@@ -34,13 +34,17 @@ def parse_answers(responses: DataFrame) -> DataFrame:
 
     ``problem`` is null for a readable body, else ``no_body``, ``malformed``, ``no_times`` or ``unequal_arrays``.
     """
-    # Spark stops at the end of the first JSON value. Inside an envelope, text after it is an error too.
-    envelope = F.from_json(F.concat(F.lit('{"answer":'), "body", F.lit("}")), _ENVELOPE, _STRICT_JSON)
-    arrays = responses.withColumn("parsed", envelope).select("*", "parsed.answer.hourly.*")
+    # Spark stops at the end of the first JSON value. So the body is put between two seals that it cannot imitate, and
+    # is exactly one value if both are found beside it.
+    seal = F.xxhash64("body").cast("string")
+    sealed = F.format_string('{"parts":[{"seal":"%1$s"},%2$s,{"seal":"%1$s"}]}', seal, "body")
+    parsed = responses.withColumn("parsed", F.from_json(sealed, _ENVELOPE, _STRICT_JSON))
+    arrays = parsed.withColumn("answer", F.get("parsed.parts", 1)).select("*", "answer.hourly.*")
+    is_intact = F.isnull("parsed.malformed") & F.col("parsed.parts.seal").eqNullSafe(F.array(seal, F.lit(None), seal))
     lengths = [F.array_size(name) for name in _HOURLY.names]
     problem = (
         F.when(F.isnull("body"), "no_body")
-        .when(F.isnotnull("parsed.malformed"), "malformed")
+        .when(~is_intact, "malformed")
         .when(F.isnull("time"), "no_times")
         .when(F.least(*lengths) != F.greatest(*lengths), "unequal_arrays")
     )
@@ -48,7 +52,7 @@ def parse_answers(responses: DataFrame) -> DataFrame:
         "response_id",
         "location",
         "fetched_at",
-        parse_id(F.col("parsed.answer.utc_offset_seconds")).try_cast("int").alias("utc_offset_seconds"),
+        parse_id(F.col("answer.utc_offset_seconds")).try_cast("int").alias("utc_offset_seconds"),
         F.transform("time", _labelled_utc).alias("times"),
         *WEATHER_MEASURES,
         problem.alias("problem"),
