@@ -28,7 +28,8 @@ from lakemart.operators.partitioning import spread
 from lakemart.storage.files import Folder
 from lakemart.storage.scratch import materialize, scratch_path
 
-_CSV_OPTIONS = {"escape": '"'}
+# A comma, then a field's quoted part if it starts with a quote, then its plain part.
+_FIELD = r',(?:"((?:[^"]++|"")*+)"?)?([^,]*+)'
 # A byte order mark and empty lines, then the header.
 _HEADER = r"\A\uFEFF?(?:\r?\n)*+([^\n]*?)\r?(?:\n|\z)"
 # An unpacked name that is too long for a file system is continued in a subfolder.
@@ -84,30 +85,25 @@ def line_records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
         (F.col("line_id") - lines_before).alias("header_id"),
         F.first("line").over(in_file_order).alias("header"),
     )
-    starts = materialize(starts)
-    width = _widest_header(starts)
-
-    numbered = lines.join(_with_layout(starts, columns, width), split)
+    numbered = lines.join(materialize(_with_layout(starts, columns)), split)
     records = numbered.withColumn("record_no", F.col("line_id") - F.col("header_id")).where("record_no > 0")
-    return _bind(records, columns, width)
+    return _bind(records, columns)
 
 
 def content_records(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records of files that a table holds as ``file_name`` and ``content``."""
-    headed, width = _with_headers(files)
     content = F.col("content")
     unmarked = F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
     lines = F.posexplode(F.array_remove(F.array_remove(F.split(unmarked, "\n"), ""), "\r")).alias("index", "line")
-    numbered = _with_layout(headed, columns, width).select("file_name", "layout", lines).where("index > 0")
+    numbered = _with_layout(_with_headers(files), columns).select("file_name", "layout", lines).where("index > 0")
     records = numbered.withColumns({"record_no": F.col("index").cast("bigint"), "line": _without_return("line")})
-    return _bind(spread(records), columns, width)
+    return _bind(spread(records), columns)
 
 
 def file_headers(files: DataFrame) -> DataFrame:
     """``files`` with ``header``, the array of the names in each one's header, in place of their ``content``."""
-    headed, width = _with_headers(files)
     names = F.filter("header", lambda name: name != "")
-    return _split(headed.drop("content"), "header", width).withColumn("header", names)
+    return _split(_with_headers(files).drop("content"), "header").withColumn("header", names)
 
 
 def unpack_files(files: DataFrame, folder: str | None = None) -> str:
@@ -138,37 +134,27 @@ def unpack_files(files: DataFrame, folder: str | None = None) -> str:
     return folder
 
 
-def _with_headers(files: DataFrame) -> tuple[DataFrame, int]:
-    headed = files.withColumn("header", F.regexp_extract("content", _HEADER, 1))
-    return headed, _widest_header(headed)
-
-
-def _widest_header(headed: DataFrame) -> int:
-    """At least the number of fields in any ``header``, since Spark's parser must be told how many to expect."""
-    widest = headed.select(F.size(F.split("header", ",")).alias("width")).orderBy(F.desc("width")).first()
-    return widest.width if widest else 1
+def _with_headers(files: DataFrame) -> DataFrame:
+    return files.withColumn("header", F.regexp_extract("content", _HEADER, 1))
 
 
-def _split(rows: DataFrame, text: str, width: int) -> DataFrame:
-    """Replace the column ``text`` by the array of its CSV fields, in which an empty one may be null.
-
-    Only lines with a quote go through Spark's parser, which is very slow on one that has not exactly ``width`` fields.
-    """
-    slots, has_quote = [f"_field_{index}" for index in range(width)], F.col(text).contains('"')
-    parsed = F.when(has_quote, F.from_csv(text, ", ".join(f"{slot} string" for slot in slots), _CSV_OPTIONS))
-    fields = F.when(has_quote, F.array(*slots)).otherwise(F.split(text, ","))
+def _split(rows: DataFrame, text: str) -> DataFrame:
+    """Replace the column ``text`` by the array of its CSV fields, with one expression for any number of them."""
+    quoted, plain = (F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(_FIELD), part) for part in (1, 2))
+    unquoted = F.zip_with(quoted, plain, lambda inner, rest: F.concat(F.replace(inner, F.lit('""'), F.lit('"')), rest))
+    fields = F.when(F.col(text).contains('"'), unquoted).otherwise(F.split(text, ","))
     # Spark pushes no filter through a generator, so later filters don't parse the text again.
-    return rows.select("*", F.inline(F.array(parsed))).withColumn(text, F.explode(F.array(fields))).drop(*slots)
+    return rows.withColumn(text, F.explode(F.array(fields)))
 
 
-def _with_layout(headed: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
+def _with_layout(headed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace ``header`` by ``layout``: the index of each of the columns in it, or -1."""
     layout = F.transform(F.lit(list(columns)), lambda name: (F.array_position("header", name) - 1).cast("int"))
-    return _split(headed, "header", width).withColumn("layout", layout).drop("header")
+    return _split(headed, "header").withColumn("layout", layout).drop("header")
 
 
-def _bind(lines: DataFrame, columns: Sequence[str], width: int) -> DataFrame:
-    fields = _split(lines.select("file_name", "record_no", "layout", "line"), "line", width)
+def _bind(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    fields = _split(lines.select("file_name", "record_no", "layout", "line"), "line")
     bound = (f"nullif(get(line, layout[{index}]), '') AS `{name}`" for index, name in enumerate(columns))
     return fields.selectExpr("file_name", "record_no", *bound)
 

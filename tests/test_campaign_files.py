@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import random
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -16,7 +17,7 @@ from lakemart.ingest.campaigns import CAMPAIGN_TABLE, CampaignLoadReport, load_c
 from lakemart.sources.csv_files import content_records, folder_files, scan_folder, scanned_records, unpack_files
 from lakemart.sources.tables import read_table
 from lakemart.storage.marks import parse_file_date_mark
-from tests.compare import as_rows, settings
+from tests.compare import as_rows, physical_plan, settings
 from tests.folders import CAMPAIGN_HEADER, at, frame
 
 RUN_AT = at("2027-01-05 00:00")
@@ -66,6 +67,26 @@ def test_columns_bind_by_each_files_own_header(spark, drop):
     assert as_rows(scanned_records(scan_folder(spark, drop(files)), ["x", "y"])) == expected
 
 
+def test_any_line_is_split_as_the_csv_module_splits_it(spark):
+    choose = random.Random(1).choices
+    lines = ["".join(choose('""",,a \\', k=length)) for length in range(1, 12) for _ in range(40)]
+    table = frame(spark, "campaign_files", [("a.csv", RUN_AT, "\n".join(["x,y,z", *lines]))])
+    fields = ([*next(csv.reader([line])), "", ""][:3] for line in lines)
+    expected = [("a.csv", number, *(field or None for field in row)) for number, row in enumerate(fields, 1)]
+    assert as_rows(content_records(table, ["x", "y", "z"])) == expected
+
+
+def test_stray_file_of_50000_fields_changes_neither_the_plan_nor_the_other_files_rows(spark, drop):
+    def read(files: dict[str, str]) -> tuple[list[str], list[tuple]]:
+        records = scanned_records(scan_folder(spark, drop(files)), CAMPAIGN_COLUMNS)
+        projections = re.findall(r"(?:In|Out)put \[\d+\]", physical_plan(records))
+        return projections, as_rows(records.where("file_name = 'a.csv'"))
+
+    wide = ",".join(f'"key {number}":{number}' for number in range(50_000))
+    assert read({"a.csv": content({"campaign_name": '"Sale, big"'})}) == read({"junk.json": f"{wide}\n{wide}"})
+    assert as_rows(records_of(spark, junk=f"{wide}\n{wide}")) == [("junk", 1, *[None] * 8)]
+
+
 def test_file_that_is_read_in_many_splits_keeps_its_header_and_record_numbers(spark, drop):
     choose = random.Random(0).choice
     rows = [(str(number), choose(["a", 'b,"c"', "é" * 700])) for number in range(1, 401)]
