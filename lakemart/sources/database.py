@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from itertools import accumulate
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -21,6 +22,7 @@ SETTINGS_PREFIX = "spark.lakemart.database."
 
 _BEGIN_READING = "BEGIN ISOLATION LEVEL REPEATABLE READ READ ONLY"
 _LIMITS = ("number", "first_id", "last_id", "last_time", "last_number")
+_HISTOGRAM_BUCKETS = 1024
 
 
 @dataclass(frozen=True)
@@ -59,9 +61,9 @@ class ExportedShop:
 class LiveShop:
     """The running database, whose tables are named like the feeds without ``shop_`` and keep UTC times.
 
-    ``options`` are those of Spark's JDBC source. Each table is read over ``numPartitions`` connections, one
-    range of ids each. A single statement first fixes where every table ends, so rows written during the
-    extract are left to the next one. On PostgreSQL all connections also share one exported snapshot.
+    ``options`` are those of Spark's JDBC source. Each table is read over ``numPartitions`` connections, whose
+    ranges of ids hold about equally many rows. A single statement first fixes where every table ends, so rows written
+    during the extract are left to the next one. On PostgreSQL all connections also share one exported snapshot.
     """
 
     spark: SparkSession
@@ -76,14 +78,46 @@ class LiveShop:
 
     def _land(self, options: Mapping[str, str], increment: Increment, limits: Row) -> DataFrame:
         schema = SCHEMAS[increment.feed]
-        condition = "1 = 0"
+        condition, ranges = "1 = 0", ["1 = 1"]
         if limits.first_id is not None:
             last = limits.last_time if _is_timed(increment) else limits.last_number
             condition = f"{_since_clause(increment)} AND {increment.mark_column} <= {_literal(last)}"
-            ranges = {"lowerBound": limits.first_id, "upperBound": limits.last_id}
-            options = {**options, **ranges, "partitionColumn": id_column(increment.feed)}
-        statement = f"SELECT {', '.join(schema.names)} FROM {_table(increment)} WHERE {condition}"
-        return materialize(conform(self._read(options, statement), schema))
+            ranges = self._even_ranges(options, increment, condition, limits)
+        statement = f"(SELECT {', '.join(schema.names)} FROM {_table(increment)} WHERE {condition}) extract_rows"
+        rows = self.spark.read.jdbc(options["url"], statement, predicates=ranges, properties=dict(options))
+        return materialize(conform(rows, schema))
+
+    def _even_ranges(self, options: Mapping[str, str], increment: Increment, condition: str, limits: Row) -> list[str]:
+        """Conditions that cut all ids into ranges of about equally many rows.
+
+        Equal spans of ids would not do, since one changed old row stretches them. The database counts the ids in
+        buckets instead, and in finer ones wherever a bucket holds more than a quarter of a range's share.
+        """
+        key, count = id_column(increment.feed), int(options["numPartitions"])
+
+        def histogram(first: int, last: int) -> list[tuple[int, int, int]]:
+            width = (last - first) // _HISTOGRAM_BUCKETS + 1
+            ids = f"SELECT {key} AS id, {key} / {width} AS bucket FROM {_table(increment)} WHERE {condition}"
+            buckets = f"({ids} AND {key} BETWEEN {first} AND {last}) ids GROUP BY bucket"
+            counts = self._read(options, f"SELECT MIN(id) AS low, MAX(id) AS high, COUNT(*) AS held FROM {buckets}")
+            return sorted(map(tuple, counts.collect()))
+
+        def refined(buckets: Sequence[tuple[int, int, int]], most_rows: int) -> Iterator[tuple[int, int]]:
+            for low, high, held in buckets:
+                if held > most_rows and low < high:
+                    yield from refined(histogram(low, high), most_rows)
+                else:
+                    yield low, held
+
+        coarse = histogram(limits.first_id, limits.last_id)
+        share = sum(held for *_, held in coarse) // count + 1
+        fine = dict(refined(coarse, share // 4 + 1))
+        starts: dict[int, int] = {}
+        for low, rows_before in zip(fine, accumulate(fine.values(), initial=0)):
+            starts.setdefault(min(rows_before // share, count - 1), low)
+        cuts = list(starts.values())[1:]
+        above, below = ["1 = 1", *(f"{key} >= {cut}" for cut in cuts)], [*(f"{key} < {cut}" for cut in cuts), "1 = 1"]
+        return [f"{lower} AND {upper}" for lower, upper in zip(above, below, strict=True)]
 
     def _read(self, options: Mapping[str, str], statement: str) -> DataFrame:
         return self.spark.read.format("jdbc").options(**options, dbtable=f"({statement}) extract_rows").load()

@@ -186,6 +186,15 @@ class TestLiveDatabase:
         for feed, exported in ExportedShop(spark, awkward_dir).extract(increments).items():
             assert as_rows(live[feed]) == as_rows(exported.fillna("(none)"))
 
+    @pytest.mark.parametrize("old_id", [-(2**60), 7])
+    def test_one_old_id_among_many_recent_ones_leaves_no_connection_more_than_its_share(self, spark, url, old_id):
+        own = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+        ids = [old_id, *range(10**9, 10**9 + 4000)]
+        self.insert(own, "shop_orders", frame(spark, "shop_orders", [(n, 1, 1, NINE, "paid", NINE) for n in ids]))
+        extract = LiveShop(spark, {"url": own}).extract([Increment("shop_orders", "updated_at")])["shop_orders"]
+        sizes = [size for _, size in as_rows(extract.groupBy("_metadata.file_path").count())]
+        assert (sum(sizes), len(sizes)) == (len(ids), 8) and max(sizes) <= 1.3 * len(ids) / 8
+
     def test_own_connection_is_opened_through_the_named_class(self, spark, url):
         options = {"url": url, "driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
         connection = LiveShop(spark, options)._connect(options)
