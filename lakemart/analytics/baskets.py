@@ -8,7 +8,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.cooccurrence import basket_members, frequent_pairs, frequent_sets, item_graph, item_support
+from lakemart.operators.cooccurrence import (
+    basket_members,
+    frequent_pairs,
+    frequent_sets,
+    item_support,
+    neighbour_counts,
+)
 from lakemart.operators.graphs import pagerank
 
 
@@ -45,8 +51,10 @@ def product_bundles(
 
 def product_centrality(order_items: DataFrame, iterations: int = 10) -> DataFrame:
     """Each product's number of neighbours and its PageRank in the network of joint purchases."""
-    ranked = pagerank(item_graph(_members(order_items)), iterations)
-    return ranked.select(F.col("node").alias("product_id"), "neighbours", "score")
+    members = _members(order_items)
+    scores = pagerank(members.withColumnsRenamed({"basket": "group", "item": "node"}), iterations)
+    neighbours = neighbour_counts(members).withColumnRenamed("item", "node")
+    return neighbours.join(scores, "node").withColumnRenamed("node", "product_id")
 
 
 def _members(order_items: DataFrame) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemart.operators.cooccurrence import basket_members, frequent_pairs, item_support
+from lakemart.operators.cooccurrence import basket_members, item_support, weighted_partners
 from lakemart.operators.groups import per_key
 from lakemart.operators.running import sum_before, top_per_group, with_running
 from lakemart.storage.scratch import materialize
 
-# What makes "who buys A also buys B" a rule: the baskets that hold both, and their share of those with A.
-RULE_MIN_BASKETS = 2
+# What makes "who buys A also buys B" a rule: the weight of the baskets that hold both, and its share of those with A.
+RULE_MIN_BASKETS = 1.5
 RULE_MIN_CONFIDENCE = 0.05
+# A basket weighs 1 as long as it gives a product at most so many partners. A larger one shares that much among them.
+FULL_WEIGHT_PARTNERS = 6
 # Imagined baskets that hold A alone, so that a rare product's two baskets don't pass for certainty.
 RULE_PRIOR_BASKETS = 10
 # The score of the most popular product where no rule speaks for it. It is below that of the weakest rule.
@@ -53,13 +57,18 @@ def recommend_products(purchases: DataFrame, count: int = 10) -> DataFrame:
 
 
 def association_rules(purchases: DataFrame) -> DataFrame:
-    """The rules "a basket with ``product_id`` also holds ``leads_to``", with their ``confidence``."""
+    """The rules "a basket with ``product_id`` also holds ``leads_to``", with their ``confidence``.
+
+    A basket that weighs less than the least confidence makes no rule by itself, however often it is repeated. So its
+    pairs are never listed, and no product has more than ``FULL_WEIGHT_PARTNERS / RULE_MIN_CONFIDENCE`` rules.
+    """
     members = basket_members(purchases, "order_id", "product_id")
-    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("item", "leads_to")
-    pairs = frequent_pairs(members, RULE_MIN_BASKETS).select(both_ways, "together").join(item_support(members), "item")
-    confidence = F.col("together") / (F.col("support") + RULE_PRIOR_BASKETS)
-    rules = pairs.select(F.col("item").alias("product_id"), "leads_to", confidence.alias("confidence"))
-    return rules.where(F.col("confidence") >= RULE_MIN_CONFIDENCE)
+    weight = F.least(F.floor(FULL_WEIGHT_PARTNERS * _MILLION / (F.col("size") - 1)), F.lit(_MILLION))
+    support, baskets = materialize(item_support(members)), (F.col("support") + RULE_PRIOR_BASKETS) * _MILLION
+    needed = F.greatest(RULE_MIN_CONFIDENCE * baskets, F.lit(RULE_MIN_BASKETS * _MILLION)).alias("needed")
+    largest_listed = math.ceil(FULL_WEIGHT_PARTNERS / RULE_MIN_CONFIDENCE) + 1
+    rules = weighted_partners(members, weight, support.select("item", needed), largest_listed).join(support, "item")
+    return rules.select("item", "partner", F.col("weight") / baskets).toDF("product_id", "leads_to", "confidence")
 
 
 def _most_popular(owned: DataFrame, count: int) -> DataFrame:

@@ -9,10 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.operators.graphs import Graph
 from lakemart.operators.groups import per_key
 from lakemart.operators.partitioning import fan_out
 from lakemart.operators.running import top_per_group
@@ -22,6 +21,8 @@ from lakemart.storage.scratch import materialize
 TILE_SIZE = 256
 # Setting aside fewer baskets than allowed only lists more pairs; the counts are the same.
 MOST_SET_ASIDE = 32
+# A basket dwarfs those that it outsizes so many times.
+_DWARFING = 4
 
 
 def basket_members(rows: DataFrame, basket: str, item: str) -> DataFrame:
@@ -47,29 +48,45 @@ def item_support(members: DataFrame) -> DataFrame:
 def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs ``item_a < item_b`` that are ``together`` in at least ``min_baskets`` baskets."""
     # With fewer than min_baskets set aside, every frequent pair is still listed in some basket.
-    aside = _largest_baskets(members, min(min_baskets - 1, MOST_SET_ASIDE), tile_size)
+    aside = _largest_baskets(members, min(min_baskets - 1, MOST_SET_ASIDE), tile_size).drop("size")
     pairs = _listed_pairs(members, aside, tile_size)
     counted = pairs.select("item_a", "item_b", (F.col("listed") + F.col("set_aside")).alias("together"))
     return counted.where(F.col("together") >= min_baskets)
 
 
-def item_graph(members: DataFrame, tile_size: int = TILE_SIZE) -> Graph:
-    """The items that share a basket, linked once for every basket that holds both.
+def neighbour_counts(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+    """Each ``item`` that shares a basket, with its ``neighbours``: the number of different items that it does with.
 
-    Each item's largest oversized basket is its clique, so the pairs in a basket that dwarfs the others are not listed.
+    Items that set the same oversized baskets aside are of one *kind* and have the same neighbours there. So these
+    baskets list pairs of kinds, of which a few huge baskets make only a few, and no pairs of items.
     """
-    aside = _largest_baskets(members, 1, tile_size)
-    both_ways = F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias("node", "neighbour")
-    edges = materialize(_listed_pairs(members, aside, tile_size)).select(
-        both_ways, F.col("listed").alias("weight"), (1 - F.col("set_aside")).alias("neighbours")
-    )
-    others = F.count("*") - 1
-    cliques = per_key(aside, ["basket"], others.alias("weight"), others.alias("neighbours"))
-    in_cliques = aside.join(cliques, "basket").withColumnRenamed("item", "node")
-    nodes = edges.unionByName(in_cliques, allowMissingColumns=True).groupBy("node").agg(
-        F.sum("neighbours").alias("neighbours"), F.sum("weight").alias("strength"), F.max("basket").alias("clique")
-    )
-    return Graph(materialize(nodes), edges.drop("neighbours"))
+    is_dwarfed = F.col("size") * _DWARFING <= F.max("size").over(Window.partitionBy("item"))
+    largest = _largest_baskets(members, MOST_SET_ASIDE, tile_size).withColumn("is_dwarfed", is_dwarfed)
+    aside = materialize(largest.where("NOT is_dwarfed").select("basket", "item"))
+    elsewhere = _listed_pairs(members, aside, tile_size).where(F.col("set_aside") == 0)
+    singly = elsewhere.select(F.explode(F.array("item_a", "item_b")).alias("item"), F.lit(1).alias("neighbours"))
+    counted = singly.unionByName(_neighbours_by_kind(aside, tile_size))
+    return counted.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+
+
+def weighted_partners(members: DataFrame, weight: Column, needed: DataFrame, largest_listed: int) -> DataFrame:
+    """Each ``item`` with every ``partner`` whose shared baskets' ``weight`` adds up to what the item has ``needed``.
+
+    ``weight`` is a whole number that depends on a basket's ``size``. The caller must see to it that the baskets of more
+    than ``largest_listed`` items can't reach what is needed by themselves. They are then only asked about the pairs
+    that they might still lift over it, so the sums are exact although their own pairs are never listed.
+    """
+    weighted = members.where(F.col("size") > 1).withColumn("weight", weight)
+    small, large = (weighted.where(side) for side in (F.col("size") <= largest_listed, F.col("size") > largest_listed))
+    summed = _pairs_of_small_baskets(small, "weight").groupBy("item_a", "item_b").agg(F.sum("weight").alias("weight"))
+    listed = summed.select(_both_ways("item", "partner"), "weight").join(needed, "item")
+    hopeful = listed.join(per_key(large, ["item"], F.sum("weight").alias("at_most")), "item", "left")
+    hopeful = materialize(hopeful.where(F.col("weight") + F.zeroifnull("at_most") >= F.col("needed")).drop("at_most"))
+
+    asked = hopeful.drop("weight").join(large, "item")
+    shared = asked.join(large.select("basket", F.col("item").alias("partner")), ["basket", "partner"], "left_semi")
+    totals = hopeful.unionByName(shared.select(hopeful.columns)).groupBy("item", "partner", "needed")
+    return totals.agg(F.sum("weight").alias("weight")).where(F.col("weight") >= F.col("needed")).drop("needed")
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -96,7 +113,23 @@ def frequent_sets(members: DataFrame, min_baskets: int, tile_size: int = TILE_SI
 
 def _largest_baskets(members: DataFrame, count: int, tile_size: int) -> DataFrame:
     oversized = members.where(F.col("size") > tile_size)
-    return top_per_group(oversized, ["item"], [F.desc("size"), "basket"], count).select("basket", "item")
+    return top_per_group(oversized, ["item"], [F.desc("size"), "basket"], count).drop("position")
+
+
+def _neighbours_by_kind(aside: DataFrame, tile_size: int) -> DataFrame:
+    """For each item, the others in a basket that both set aside. A kind is named after its least item."""
+    lists = aside.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("baskets"))
+    kinds = materialize(per_key(lists, ["baskets"], F.min("item").alias("kind"), F.count("*").alias("items")))
+    held = kinds.select(F.explode("baskets").alias("basket"), F.col("kind").alias("item"))
+    sized = held.join(per_key(held, ["basket"], F.count("*").alias("size")), "basket")
+    met = _listed_pairs(sized, held.limit(0), tile_size).select(_both_ways("own", "kind")).join(kinds, "kind")
+    reached = met.select(F.col("own").alias("kind"), "items").union(kinds.select("kind", F.col("items") - 1))
+    totals = per_key(reached, ["kind"], F.sum("items").alias("neighbours"))
+    return lists.join(kinds.join(totals, "kind"), "baskets").select("item", "neighbours")
+
+
+def _both_ways(*names: str) -> Column:
+    return F.stack(F.lit(2), "item_a", "item_b", "item_b", "item_a").alias(*names)
 
 
 def _listed_pairs(members: DataFrame, aside: DataFrame, tile_size: int) -> DataFrame:
@@ -112,10 +145,11 @@ def _listed_pairs(members: DataFrame, aside: DataFrame, tile_size: int) -> DataF
     return counted.select("item_a", "item_b", "listed", shared.alias("set_aside"))
 
 
-def _pairs_of_small_baskets(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    firsts = baskets.select("items", F.posexplode("items").alias("index", "item_a"))
-    return firsts.select("item_a", F.explode(F.slice("items", F.col("index") + 2, F.size("items"))).alias("item_b"))
+def _pairs_of_small_baskets(members: DataFrame, *carried: str) -> DataFrame:
+    baskets = members.groupBy("basket", *carried).agg(F.sort_array(F.collect_list("item")).alias("items"))
+    firsts = baskets.select(*carried, "items", F.posexplode("items").alias("index", "item_a"))
+    later = F.slice("items", F.col("index") + 2, F.size("items"))
+    return firsts.select(*carried, "item_a", F.explode(later).alias("item_b"))
 
 
 def _pairs_of_tiles(members: DataFrame, aside: DataFrame, tile_size: int) -> DataFrame:

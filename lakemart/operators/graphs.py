@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
@@ -18,19 +17,6 @@ from lakemart.storage.scratch import materialize
 _BATCHES_AT_ONCE = 100
 
 
-@dataclass(frozen=True)
-class Graph:
-    """A weighted, undirected graph in which a node may belong to one clique, whose edges are not listed.
-
-    ``edges`` has ``node``, ``neighbour`` and ``weight``, in both directions. Two members of a clique are linked with
-    a weight of 1 on top of that. ``nodes`` has each ``node`` with its ``clique`` or null, its number of distinct
-    ``neighbours`` and its ``strength``, the sum of all its weights.
-    """
-
-    nodes: DataFrame
-    edges: DataFrame
-
-
 def connected_components(links: DataFrame, node: str, group: str) -> DataFrame:
     """Connect the nodes that share a ``group`` value, through chains of any length.
 
@@ -95,20 +81,21 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return degrees.where((F.col("leads_down") == 1) & (F.col("edges") > 1)).isEmpty()
 
 
-def pagerank(graph: Graph, iterations: int, damping: float = 0.85) -> DataFrame:
-    """The nodes with their weighted PageRank ``score`` after so many iterations.
+def pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
+    """Each linked ``node`` with its PageRank ``score``, two nodes being linked once for each ``group`` that has both.
 
-    What a node receives from its clique is the clique's total outflow less its own, which takes no pairs.
+    ``members`` has the distinct rows of ``group`` and ``node`` with the group's ``size``. Scores pass from the nodes to
+    their groups and back: a node receives the outflow of all its groups less its own. That is exact and forms no edge.
     """
-    even_share = 1 / max(graph.nodes.count(), 1)
-    nodes = graph.nodes.withColumn("score", F.lit(even_share))
-    outflow = F.col("score") / F.col("strength")
-    score = (1 - damping) * even_share + damping * F.sum("received")
+    members = members.where(F.col("size") > 1)
+    nodes = per_key(members, ["node"], F.count("*").alias("groups"), F.sum(F.col("size") - 1).alias("strength"))
+    nodes = materialize(nodes)
+    even_share = 1 / max(nodes.count(), 1)
+    scored, outflow = nodes.withColumn("score", F.lit(even_share)), F.col("score") / F.col("strength")
+    next_score = (1 - damping) * even_share + damping * (F.col("pooled") - F.col("groups") * outflow)
     for _ in range(iterations):
-        senders = nodes.select(F.col("node").alias("neighbour"), outflow.alias("outflow"))
-        along_edges = graph.edges.join(senders, "neighbour").withColumn("received", F.col("weight") * F.col("outflow"))
-        pools = per_key(nodes, ["clique"], F.sum(outflow).alias("pool"))
-        in_cliques = nodes.join(pools, "clique").withColumn("received", F.col("pool") - outflow)
-        scores = along_edges.unionByName(in_cliques, allowMissingColumns=True).groupBy("node").agg(score.alias("score"))
-        nodes = materialize(graph.nodes.join(scores, "node"))
-    return nodes
+        sent = members.join(scored.select("node", outflow.alias("outflow")), "node")
+        pools = per_key(sent, ["group"], F.sum("outflow").alias("pool"))
+        pooled = per_key(members.join(pools, "group"), ["node"], F.sum("pool").alias("pooled"))
+        scored = materialize(scored.join(pooled, "node").withColumn("score", next_score).drop("pooled"))
+    return scored.select("node", "score")
