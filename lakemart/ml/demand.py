@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.analytics.city_days import CITY_DAY, city_day_conditions
@@ -15,8 +15,6 @@ from lakemart.storage.scratch import materialize
 
 # A city's level is its mean demand over at least this many known days, in whole weeks.
 LEVEL_DAYS = 56
-# Days beyond this quantile of a city's demand are one-off events, which shouldn't raise its level.
-SPIKE_QUANTILE = 0.99
 
 
 def forecast_demand(
@@ -56,12 +54,11 @@ def _with_features(panel: DataFrame, is_known: Column, recent_days: int) -> Data
         sums = (sum_of_days_before(value, "city", recent_days) for value in (known, known.isNotNull().cast("int")))
         return F.try_divide(*sums)
 
-    ceiling = 2 * F.percentile(F.when(is_known, F.col("actual")), SPIKE_QUANTILE).over(Window.partitionBy("city")) + 1
     warmth, rain = weather_features()
     conditions = {"warmth": warmth, "rain": rain, "advertising": F.log1p("campaign_count")}
     features = [*weekday_indicators(), *(F.col(name) - recent_mean(name) for name in conditions)]
     return (
-        panel.withColumns({"usual": F.least("actual", ceiling), **conditions})
-        .withColumns({"level": F.zeroifnull(recent_mean("usual")), "features": feature_vector(features)})
-        .select(*CITY_DAY, "actual", "level", F.try_divide("usual", "level").alias("label"), "features")
+        panel.withColumns(conditions)
+        .withColumns({"level": F.zeroifnull(recent_mean("actual")), "features": feature_vector(features)})
+        .select(*CITY_DAY, "actual", "level", F.try_divide("actual", "level").alias("label"), "features")
     )

@@ -1,26 +1,29 @@
 """A marketing mix model: the revenue that each channel adds.
 
 The form is the usual one (see Jin et al., "Bayesian Methods for Media Mix Modeling with Carryover and Shape
-Effects", 2017), fitted by least squares on a panel of cities and days:
+Effects", 2017), fitted on a panel of cities and days:
 
     revenue = the city's mean revenue * (base + weekday + month + weather + sum of effect * response)
 
 A channel's response is its spend, carried over into the following days and then saturated, so that each
-further unit is worth less. Every term is measured against its mean in the city, so it proves nothing that
-large cities both sell and spend much.
+further unit is worth less. Each channel has a shape of its own. Every term is measured against its mean in the
+city, so it proves nothing that large cities both sell and spend much. Revenue is taken as it is; Huber's loss keeps a
+wholesale order or a wrong price from steering the fit.
 
-Each city, which is one row per day of the calendar, is reduced to cross products in a task. Their sum has a size
-that is fixed by the model, and is all that it takes to fit every candidate shape.
+In each pass, tasks reduce their cities, which are one row per day of the calendar, to cross products. Their sum has
+a size that is fixed by the model, and is all that it takes to try every channel on a grid of shapes. The next pass
+reweighs the days by their errors and lays a finer grid around each channel's best shape.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields
+from functools import partial
 from itertools import product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
@@ -34,16 +37,20 @@ from lakemart.ml.features import month_indicators, weather_features, weekday_ind
 from lakemart.operators.partitioning import fan_out
 from lakemart.quality.suites import CHANNELS
 from lakemart.session import local_frame
-from lakemart.storage.scratch import materialize
+from lakemart.storage.scratch import materialize, scratch_scope
 
 OTHER_CHANNELS = "Other"
-# The shares of a day's advertising that may live on in the next.
-CARRY_OVERS = (0.0, 0.4, 0.7)
-# The spend at which a channel may reach half of its greatest effect, in multiples of its usual spend.
-HALF_SATURATIONS = (0.25, 1.0, 4.0)
-# Days beyond this quantile of a city's revenue are wholesale orders and wrong prices, not advertising.
-SPIKE_QUANTILE = 0.98
-
+# The greatest share of a day's advertising that may live on in the next.
+MOST_CARRY_OVER = 0.95
+# The spend at which a channel may reach half of its greatest effect, as powers of two of its usual spend. The response
+# is as good as a step at the lower end, and as good as a straight line at the upper one.
+HALF_SATURATION_POWERS = (-5, 7)
+# How much of those ranges each pass's grid spans. The first pass knows no errors yet, so the second repeats its search.
+GRID_SPANS = (1, 1, 1 / 2, 1 / 4, 1 / 10, 1 / 25)
+# Errors beyond so many times a city's mean error count in proportion, not squared.
+HUBER_ERRORS = 3
+
+_GRID_STEPS = np.linspace(-0.5, 0.5, 5)
 _CONTRIBUTIONS = (
     "channel string, spend double, added_revenue double, standard_error double, revenue_per_spend double,"
     " marginal_revenue_per_spend double, carry_over double, half_saturation double"
@@ -51,27 +58,41 @@ _CONTRIBUTIONS = (
 
 
 @dataclass(frozen=True)
-class Shape:
-    """How spend turns into a response."""
+class Shapes:
+    """How spend turns into a response: a row of candidates for each channel."""
+
+    carry_over: np.ndarray
+    saturation_power: np.ndarray
 
-    carry_over: float
-    half_saturation: float
+    @classmethod
+    def middle(cls, channel_count: int) -> Shapes:
+        ones = np.ones((channel_count, 1))
+        return cls(ones * MOST_CARRY_OVER / 2, ones * np.mean(HALF_SATURATION_POWERS))
 
-    def response(self, spend: np.ndarray) -> np.ndarray:
-        """From 0 to 1 for each day and channel, given the spend in multiples of the channel's usual one."""
-        from_nothing = pd.DataFrame(np.vstack([np.zeros_like(spend[:1]), spend]))
-        pressure = from_nothing.ewm(alpha=1 - self.carry_over, adjust=False).mean().to_numpy()[1:]
-        return pressure / (pressure + self.half_saturation)
+    def grid(self, span: float) -> Shapes:
+        """Candidates around each channel's only shape."""
+        along, across = span * np.array(list(product(_GRID_STEPS, repeat=2))).T
+        return Shapes(
+            np.clip(self.carry_over + along * MOST_CARRY_OVER, 0, MOST_CARRY_OVER),
+            np.clip(self.saturation_power + across * np.ptp(HALF_SATURATION_POWERS), *HALF_SATURATION_POWERS),
+        )
 
+    def chosen(self, terms: np.ndarray) -> Shapes:
+        return Shapes(self.carry_over.ravel()[terms, None], self.saturation_power.ravel()[terms, None])
 
-SHAPES = tuple(Shape(*choice) for choice in product(CARRY_OVERS, HALF_SATURATIONS))
+    def responses(self, spend: np.ndarray) -> np.ndarray:
+        """From 0 to 1 for each day and candidate, given each day's spend in multiples of the channel's usual one."""
+        pressure = (1 - self.carry_over) * spend[:, :, None]
+        for day in range(1, len(spend)):
+            pressure[day] += self.carry_over * pressure[day - 1]
+        return (pressure / (pressure + 2**self.saturation_power)).reshape(len(spend), -1)
 
 
 @dataclass(frozen=True)
 class Moments:
     """Sums over trading city-days, as flat arrays. A city weighs as much as its mean revenue.
 
-    The terms of the cross products are every shape's responses, the controls, and last the revenue. An effect
+    The terms of the cross products are every candidate's responses, the controls, and last the revenue. An effect
     times its response's ``exposure`` is the revenue that it added, and times ``marginal_exposure`` the revenue
     that as much spend again would add at the present slope.
     """
@@ -85,11 +106,11 @@ class Moments:
 
 @dataclass(frozen=True)
 class Fit:
-    """One shape's effects, by channel. ``responses`` are the positions of its terms in the moments."""
+    """One shape for each channel, and the ``coefficients`` of their ``terms`` in the moments and then the controls."""
 
-    shape: Shape
-    responses: range
-    effects: np.ndarray
+    shapes: Shapes
+    terms: np.ndarray
+    coefficients: np.ndarray
     standard_errors: np.ndarray
     unexplained: float
 
@@ -99,20 +120,22 @@ def channel_contributions(
 ) -> DataFrame:
     """For each channel with spend: the revenue it added, and what its next unit of spend would return.
 
-    ``city_days`` is the city-day mart. ``carry_over`` and ``half_saturation`` are the shape that fitted best.
+    ``city_days`` is the city-day mart. ``carry_over`` and ``half_saturation`` are the shape that fitted the channel
+    best. ``standard_error`` takes that shape as given, so it understates the doubt about a weak channel.
     """
     spark, names = city_days.sparkSession, [*channels, OTHER_CHANNELS]
-    moments = _moments(materialize(_panel(city_days, _daily_spend(campaigns, calendar, channels))), len(names))
-    if moments is None:
+    with scratch_scope(spark):
+        fitted = _fit_in_passes(materialize(_panel(city_days, _daily_spend(campaigns, calendar, channels))), len(names))
+    if fitted is None:
         return local_frame(spark, [], _CONTRIBUTIONS)
-    fit = min((_fit(moments, number) for number in range(len(SHAPES))), key=lambda found: found.unexplained)
+    moments, fit = fitted
 
-    exposure = moments.exposure[fit.responses]
-    added, errors = fit.effects * exposure, fit.standard_errors * exposure
-    marginal = fit.effects * moments.marginal_exposure[fit.responses]
-    shape = (fit.shape.carry_over, fit.shape.half_saturation)
+    effects, exposure = fit.coefficients[: len(names)], moments.exposure[fit.terms]
+    added, errors = effects * exposure, fit.standard_errors[: len(names)] * exposure
+    marginal = effects * moments.marginal_exposure[fit.terms]
+    shapes = np.hstack([fit.shapes.carry_over, 2**fit.shapes.saturation_power])
     rows = (
-        (names[n], spend, added[n], errors[n], added[n] / spend, marginal[n] / spend, *shape)
+        (names[n], spend, added[n], errors[n], added[n] / spend, marginal[n] / spend, *shapes[n])
         for n, spend in enumerate(moments.spend)
         if spend > 0
     )
@@ -133,12 +156,11 @@ def _daily_spend(campaigns: DataFrame, calendar: Calendar, channels: Sequence[st
 def _panel(city_days: DataFrame, spend: DataFrame) -> DataFrame:
     """The days of the cities with revenue. ``sales`` is null before a city's first sale and after its last."""
     city = Window.partitionBy("city")
-    day, revenue = F.col("date_day"), F.greatest(F.col("revenue").cast("double"), F.lit(0.0))
+    day = F.col("date_day")
     sale_day = F.when(F.col("order_count") > 0, day)
     is_trading = day.between(F.min(sale_day).over(city), F.max(sale_day).over(city))
-    ceiling = F.percentile(F.when(revenue > 0, revenue), SPIKE_QUANTILE).over(city)
     controls = F.array(*weekday_indicators(), *month_indicators(), *weather_features())
-    sales = F.when(is_trading, F.least(revenue, ceiling))
+    sales = F.when(is_trading, F.col("revenue").cast("double"))
     return (
         fan_out(city_days.join(spend, CITY_DAY, "left"), "city")
         .select(*CITY_DAY, "spend", controls.alias("controls"), sales.alias("sales"))
@@ -147,7 +169,7 @@ def _panel(city_days: DataFrame, spend: DataFrame) -> DataFrame:
     )
 
 
-def _moments(panel: DataFrame, channel_count: int) -> Moments | None:
+def _fit_in_passes(panel: DataFrame, channel_count: int) -> tuple[Moments, Fit] | None:
     # A channel's usual spend is that of the city-days on which it ran, relative to their cities' revenue.
     levels = (f"try_divide(sum(spend[{n}]), sum(if(spend[{n}] > 0, mean_revenue, 0)))" for n in range(channel_count))
     day_count, *usual = panel.selectExpr("count(*)", *levels).first()
@@ -155,39 +177,78 @@ def _moments(panel: DataFrame, channel_count: int) -> Moments | None:
         return None
     usual_spend = np.array([level or 1.0 for level in usual])
 
-    def reduce_city(days: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame([vars(_city_moments(days.sort_values("date_day"), usual_spend))])
-
-    names = [part.name for part in fields(Moments)]
-    schema = ", ".join(f"{name} array<double>" for name in names)
-    by_city = fan_out(panel, "city").groupBy("city").applyInPandas(reduce_city, schema)
-    totals = by_city.agg(*(Summarizer.sum(array_to_vector(F.col(name))) for name in names)).first()
-    return Moments(*(total.toArray() for total in totals))
-
-
-def _city_moments(days: pd.DataFrame, usual_spend: np.ndarray) -> Moments:
-    weight, trading = days["mean_revenue"].iloc[0], days["sales"].notna().to_numpy()
-    spend = np.stack([np.zeros_like(usual_spend) if day is None else day for day in days["spend"]])
-    responses = np.hstack([shape.response(spend / weight / usual_spend) for shape in SHAPES])[trading]
-    controls, sales = np.stack(days["controls"])[trading], days["sales"].to_numpy()[trading]
-    terms = np.ma.masked_invalid(np.column_stack([responses, controls, sales / weight]))
-    centred = (terms - terms.mean(axis=0)).filled(0.0)
+    spend = F.coalesce("spend", F.array_repeat(F.lit(0.0), channel_count))
+    day = F.struct("date_day", F.concat(spend, "controls", F.array("sales")).alias("numbers"))
+    by_city = fan_out(panel, "city").groupBy("city")
+    cities = materialize(by_city.agg(F.array_sort(F.collect_list(day))["numbers"].alias("days")))
+
+    names, fit = [part.name for part in fields(Moments)], None
+    for span in GRID_SPANS:
+        grid = (Shapes.middle(channel_count) if span == 1 else fit.shapes).grid(span)
+        reduce_cities = partial(_summed_moments, usual_spend=usual_spend, grid=grid, earlier=fit)
+        by_task = cities.mapInArrow(reduce_cities, ", ".join(f"{name} array<double>" for name in names))
+        totals = by_task.agg(*(Summarizer.sum(array_to_vector(F.col(name))) for name in names)).first()
+        moments = Moments(*(total.toArray() for total in totals))
+        fit = _best_fit(moments, grid)
+    return moments, fit
+
+
+def _summed_moments(batches: Iterator[pa.RecordBatch], **model) -> Iterator[pa.RecordBatch]:
+    totals: dict[str, np.ndarray] = {}
+    for days in (city.values for batch in batches for city in batch["days"]):
+        moments = _city_moments(days.flatten().to_numpy(zero_copy_only=False).reshape(len(days), -1), **model)
+        totals = {name: totals.get(name, 0) + part for name, part in vars(moments).items()}
+    if totals:
+        yield pa.RecordBatch.from_pylist([totals])
+
+
+def _city_moments(days: np.ndarray, usual_spend: np.ndarray, grid: Shapes, earlier: Fit | None) -> Moments:
+    """``days`` has a row for each day: the spend by channel, the controls and the sales, with NaN where unknown."""
+    spend, controls, sales = np.split(days, [len(usual_spend), -1], axis=1)
+    trading, weight = ~np.isnan(sales[:, 0]), np.nanmean(sales)
+
+    def responses(shapes: Shapes) -> np.ndarray:
+        return shapes.responses(spend / weight / usual_spend)[trading]
+
+    def centred(of_channels: np.ndarray, trust: np.ndarray) -> np.ndarray:
+        terms = np.ma.masked_invalid(np.hstack([of_channels, controls[trading], sales[trading] / weight]))
+        return (terms - np.ma.average(terms, axis=0, weights=trust)).filled(0.0)
+
+    trust = np.ones(trading.sum())
+    if earlier:
+        errors = centred(responses(earlier.shapes), trust) @ np.append(-earlier.coefficients, 1)
+        errors = np.abs(errors - np.median(errors))
+        np.divide(HUBER_ERRORS * errors.mean(), errors, out=trust, where=errors > HUBER_ERRORS * errors.mean())
+    candidates = responses(grid)
+    terms = centred(candidates, trust)
     return Moments(
-        cross_products=weight * (centred.T @ centred).ravel(),
-        exposure=weight * responses.sum(axis=0),
-        marginal_exposure=weight * (responses * (1 - responses)).sum(axis=0),
+        cross_products=weight * (terms.T * trust @ terms).ravel(),
+        exposure=weight * candidates.sum(axis=0),
+        marginal_exposure=weight * (candidates * (1 - candidates)).sum(axis=0),
         spend=spend[trading].sum(axis=0),
         degrees_of_freedom=np.array([trading.sum() - 1.0]),
     )
 
 
-def _fit(moments: Moments, shape_number: int) -> Fit:
-    size, channel_count = round(len(moments.cross_products) ** 0.5), len(moments.spend)
+def _best_fit(moments: Moments, grid: Shapes) -> Fit:
+    """Give one channel after another the shape that explains most beside the others', until none changes."""
+    candidates = np.arange(grid.carry_over.size).reshape(grid.carry_over.shape)
+    best, before = _fit(moments, grid, candidates[:, candidates.shape[1] // 2]), None
+    while best is not before:
+        before = best
+        for channel, own in enumerate(candidates):
+            is_own = np.arange(len(candidates)) == channel
+            tried = [_fit(moments, grid, np.where(is_own, term, best.terms)) for term in own]
+            best = min(best, *tried, key=lambda fit: fit.unexplained)
+    return best
+
+
+def _fit(moments: Moments, grid: Shapes, terms: np.ndarray) -> Fit:
+    size = round(len(moments.cross_products) ** 0.5)
     products = moments.cross_products.reshape(size, size)
-    responses = range(shape_number * channel_count, (shape_number + 1) * channel_count)
-    used = [*responses, *range(len(moments.exposure), size - 1)]
-    inverse = np.linalg.pinv(products[np.ix_(used, used)], rcond=1e-10, hermitian=True)
+    used = [*terms, *range(len(moments.exposure), size - 1)]
+    inverse = np.linalg.pinv(products[np.ix_(used, used)], rcond=1e-12, hermitian=True)
     coefficients = inverse @ products[used, -1]
     unexplained = max(products[-1, -1] - coefficients @ products[used, -1], 0.0)
     errors = np.sqrt(np.abs(np.diag(inverse)) * unexplained / max(moments.degrees_of_freedom[0] - len(used), 1))
-    return Fit(SHAPES[shape_number], responses, coefficients[:channel_count], errors[:channel_count], unexplained)
+    return Fit(grid.chosen(terms), terms, coefficients, errors, unexplained)
