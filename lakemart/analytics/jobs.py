@@ -1,16 +1,27 @@
-"""Reports over a data folder or a warehouse. What they store goes to ``Warehouse.for_results``."""
+"""Reports over a data folder or a warehouse. What they store goes to ``Warehouse.for_results``.
+
+Those that cover a calendar take the session's. The others read the whole history.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from lakemart.analytics import baskets, campaigns, customers, loyalty, prices, sales, sketches, weather
+from lakemart.analytics import baskets, campaigns, customers, growth, loyalty, prices, sales, sketches, weather
 from lakemart.analytics.city_days import city_day_table
 from lakemart.analytics.samples import sample_shop
+from lakemart.functions.dates import AS_OF_SETTING, session_calendar, session_day
+from lakemart.ingest.jobs import ORDERS_PULLED_AT
+from lakemart.plans.history import all_pulls, current_versions
 from lakemart.plans.sales import Shop
 from lakemart.plans.star import model_table
 from lakemart.registry import job
-from lakemart.sources.tables import Inputs, read_table, read_tables
+from lakemart.sources.tables import Inputs, LoadedFeeds, read_table, read_tables
+from lakemart.storage.scratch import with_own_scratch
 from lakemart.storage.warehouse import Warehouse
 
 
@@ -32,6 +43,17 @@ def net_revenue_by_category(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return sales.net_revenue(Shop.read(spark, inputs))
 
 
+@job
+def same_store_sales(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Daily sales on current orders, against the same weekday a year earlier in the stores that were open then."""
+    shop = Shop.read(spark, inputs)
+    # A warehouse's loads have applied the later pulls already.
+    if not isinstance(inputs, LoadedFeeds):
+        pulls = all_pulls(shop.orders, read_table(spark, inputs, "order_extracts"))
+        shop = replace(shop, orders=current_versions(pulls))
+    return growth.same_store_growth(shop)
+
+
 @job
 def top_products_by_city(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The five products with the highest revenue in each store city and month."""
@@ -47,7 +69,7 @@ def store_rolling_revenue(spark: SparkSession, inputs: Inputs) -> DataFrame:
 @job
 def daily_order_anomalies(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The days on which a store had far more orders than in its previous four weeks."""
-    return sales.busy_days(read_table(spark, inputs, "shop_orders"))
+    return sales.busy_days(read_table(spark, inputs, "shop_orders"), session_calendar(spark))
 
 
 @job
@@ -71,19 +93,19 @@ def customer_rfm(spark: SparkSession, inputs: Inputs) -> DataFrame:
 @job
 def cohort_retention(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The share of each sign-up month's customers who order in each later month."""
-    return customers.monthly_retention(*_read(spark, inputs, "shop_customers", "shop_orders"))
+    return customers.monthly_retention(*_read(spark, inputs, "shop_customers", "shop_orders"), session_calendar(spark))
 
 
 @job
 def customer_flows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each month's new, retained, reactivated and lapsed buyers, with the revenue of each kind."""
-    return loyalty.monthly_flows(Shop.read(spark, inputs))
+    return loyalty.monthly_flows(Shop.read(spark, inputs), _as_of(spark))
 
 
 @job
 def repurchase_curve(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many days customers take to order again, allowing for those who have had little time to."""
-    return loyalty.return_curve(read_table(spark, inputs, "shop_orders"))
+    return loyalty.return_curve(Shop.read(spark, inputs), _as_of(spark))
 
 
 @job
@@ -101,27 +123,27 @@ def basket_pairs(spark: SparkSession, inputs: Inputs) -> DataFrame:
 @job
 def frequent_itemsets(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The sets of products that are often bought together, as candidates for bundles."""
-    return baskets.product_bundles(read_table(spark, inputs, "shop_order_items"))
+    return with_own_scratch(spark, partial(baskets.product_bundles, read_table(spark, inputs, "shop_order_items")))
 
 
 @job
 def product_copurchase_rank(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How central each product is in the network of joint purchases."""
-    return baskets.product_centrality(read_table(spark, inputs, "shop_order_items"))
+    return with_own_scratch(spark, partial(baskets.product_centrality, read_table(spark, inputs, "shop_order_items")))
 
 
 @job
 def campaign_performance(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The sales in each campaign's city while it ran, against those just before and against its spend."""
-    city_days = sales.city_day_sales(Shop.read(spark, inputs))
-    return campaigns.campaign_results(read_table(spark, inputs, "marketing_campaigns"), city_days)
+    shop, placed = Shop.read(spark, inputs), read_table(spark, inputs, "marketing_campaigns")
+    return campaigns.campaign_results(placed, sales.city_day_sales(shop), shop.calendar)
 
 
 @job
 def campaign_attribution(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """All revenue shared among the campaigns that ran, evenly and by latest start, with nothing counted twice."""
-    city_days = sales.city_day_sales(Shop.read(spark, inputs))
-    return campaigns.attribute_revenue(read_table(spark, inputs, "marketing_campaigns"), city_days)
+    shop, placed = Shop.read(spark, inputs), read_table(spark, inputs, "marketing_campaigns")
+    return campaigns.attribute_revenue(placed, sales.city_day_sales(shop), shop.calendar)
 
 
 @job
@@ -151,7 +173,7 @@ def weather_refetch_plan(spark: SparkSession, inputs: Inputs) -> DataFrame:
 @job
 def weather_gap_fill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's temperature on a complete hourly grid, with gaps of up to six hours bridged."""
-    return weather.hourly_temperatures(read_table(spark, inputs, "weather_hours"))
+    return weather.hourly_temperatures(read_table(spark, inputs, "weather_hours"), session_calendar(spark))
 
 
 @job
@@ -183,7 +205,7 @@ def city_day_mart(spark: SparkSession, inputs: Inputs) -> DataFrame:
 @job
 def approx_distinct_buyers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's estimated distinct buyers per day and over the trailing 28 days."""
-    return sketches.distinct_buyers(*_read(spark, inputs, "shop_orders", "shop_stores"))
+    return sketches.distinct_buyers(*_read(spark, inputs, "shop_orders", "shop_stores"), session_calendar(spark))
 
 
 @job
@@ -210,5 +232,10 @@ def sample_orders_by_store(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return sample_shop(Shop.read(spark, inputs), Warehouse(spark, Warehouse.for_results(spark).path("development")))
 
 
+def _as_of(spark: SparkSession) -> date:
+    """The day up to which the orders are known: that of the session's setting, or of a data folder's pull."""
+    return session_day(spark, AS_OF_SETTING, ORDERS_PULLED_AT.date())
+
+
 def _read(spark: SparkSession, inputs: Inputs, *names: str) -> list[DataFrame]:
     return list(read_tables(spark, inputs, *names).values())

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemart.functions.amounts import money_sum
-from lakemart.functions.dates import CALENDAR, Calendar, utc_date
+from lakemart.functions.amounts import line_amount, money_sum
+from lakemart.operators.groups import per_key
 from lakemart.operators.running import top_per_group
 from lakemart.plans.sales import Shop
 
 
-def monthly_flows(shop: Shop) -> DataFrame:
+def monthly_flows(shop: Shop, as_of: date) -> DataFrame:
     """Each month's buyers and their revenue by ``flow``, which explains why the number of buyers changed.
 
-    A buyer is ``new`` in their first month of the calendar, ``retained`` if they bought the month before, and
-    otherwise ``reactivated``. One who bought only the month before has ``lapsed``, with that month's revenue.
+    A buyer is ``new`` in the month of their first order ever, ``retained`` if they ordered the month before, and
+    otherwise ``reactivated``. One who ordered only the month before has ``lapsed``, with that month's revenue; nobody
+    lapses in a month that begins after ``as_of``. Every dated order with a customer id counts.
     """
     month, timeline = F.col("month_start"), Window.partitionBy("customer_id").orderBy("month_start")
-    by_month = shop.sales_orders().groupBy("customer_id", F.trunc("date_day", "month").alias("month_start"))
+    revenues = per_key(shop.order_items, ["order_id"], money_sum(line_amount()).alias("revenue"))
+    orders = _customer_orders(shop).join(revenues, "order_id", "left")
+    by_month = orders.groupBy("customer_id", F.trunc("date_day", "month").alias("month_start"))
     before, next_month = F.lag(month).over(timeline), F.add_months(month, 1)
     flow = F.when(before.isNull(), "new").when(F.add_months(before, 1) == month, "retained").otherwise("reactivated")
-    lapses = ~F.lead(month).over(timeline).eqNullSafe(next_month) & (next_month <= shop.calendar.last_day)
+    lapses = ~F.lead(month).over(timeline).eqNullSafe(next_month) & (next_month <= as_of)
     active = by_month.agg(F.sum("revenue").alias("revenue")).withColumns(
         {"flow": flow, "lapsed_in": F.when(lapses, next_month)}
     )
@@ -30,16 +35,16 @@ def monthly_flows(shop: Shop) -> DataFrame:
     return flows.agg(F.count("*").alias("customer_count"), money_sum("revenue").alias("revenue"))
 
 
-def return_curve(orders: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
-    """The share of customers who have ordered again so many ``days`` after their first order of the calendar.
+def return_curve(shop: Shop, as_of: date) -> DataFrame:
+    """The share of customers who have ordered again so many ``days`` after their first order ever.
 
     It is the Kaplan-Meier estimate for each quarter of first orders: a customer who hasn't returned yet counts as
-    ``waiting`` only for as long as the calendar lets us watch, so late cohorts don't look worse than early ones.
+    ``waiting`` only until ``as_of``, the last day watched, so late cohorts don't look worse than early ones.
+    Whatever is dated later has not happened yet.
     """
-    dated = orders.where(calendar.contains("order_date") & F.isnotnull("customer_id"))
-    order_days = dated.select("customer_id", utc_date("order_date").alias("date_day")).distinct()
+    order_days = _customer_orders(shop).where(F.col("date_day") <= as_of).select("customer_id", "date_day").distinct()
     first_day, has_returned = F.min("date_day"), F.count("*") > 1
-    watched_until = F.when(has_returned, F.max("date_day")).otherwise(calendar.last_day)
+    watched_until = F.when(has_returned, F.max("date_day")).otherwise(as_of)
     customers = top_per_group(order_days, ["customer_id"], ["date_day"], 2).groupBy("customer_id").agg(
         F.trunc(first_day, "quarter").alias("cohort_quarter"),
         F.datediff(watched_until, first_day).cast("bigint").alias("days"),
@@ -54,3 +59,7 @@ def return_curve(orders: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
     return steps.where(F.col("returned") > 0).select(
         "cohort_quarter", "days", "waiting", "returned", (1 - still_away).alias("returned_share")
     )
+
+
+def _customer_orders(shop: Shop) -> DataFrame:
+    return shop.dated_orders().where(F.isnotnull("customer_id"))

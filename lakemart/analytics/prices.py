@@ -14,9 +14,11 @@ def price_periods(shop: Shop) -> DataFrame:
 
     A week starts on Monday, and its going price is the positive one on most of its lines, ties to the higher. A week
     without sales ends no run. ``line_count`` counts the lines sold at the price while it was the going one.
+    Every line of a dated order counts, in any year and for any customer or store.
     """
     week = ["product_id", "week"]
-    priced = shop.sales_lines().where(F.col("unit_price") > 0).withColumn("week", F.trunc("date_day", "week"))
+    lines = shop.order_items.where(F.isnotnull("product_id") & (F.col("unit_price") > 0))
+    priced = lines.join(shop.dated_orders(), "order_id").withColumn("week", F.trunc("date_day", "week"))
     counted = priced.groupBy(*week, "unit_price").agg(F.count("*").alias("lines"))
     going = top_per_group(counted, week, [F.desc("lines"), F.desc("unit_price")], 1)
 

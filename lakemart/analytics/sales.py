@@ -68,9 +68,11 @@ def net_revenue(shop: Shop) -> DataFrame:
     """Each category's monthly revenue, and what is left of it without cancelled and returned orders.
 
     The other reports count every status. ``return_rate`` is the returned part of what was not cancelled.
+    Every line of a dated order counts, in any year. Those of unknown products have no category.
     """
     month = F.trunc("date_day", "month").alias("month_start")
-    by_status = shop.sales_lines().groupBy("category", month, "status").agg(*line_totals())
+    lines = shop.order_items.join(shop.products.select("product_id", "category"), "product_id", "left")
+    by_status = lines.join(shop.dated_orders(), "order_id").groupBy("category", month, "status").agg(*line_totals())
 
     def revenue_of(status: str) -> Column:
         return money_sum(F.when(tidy("status") == status, F.col("revenue"))).alias(f"{status}_revenue")

@@ -3,7 +3,7 @@
 The statements are as literal as possible: they compare all pairs wherever the reports take care not to.
 """
 
-from lakemart.plans.sql import SALES_LINES
+from lakemart.plans.sql import CURRENT_ORDERS, SALES_LINES
 
 _DAYS = "generate_series(DATE '2026-01-01', DATE '2026-12-31', INTERVAL 1 DAY)"
 _MONTHS = "generate_series(DATE '2026-01-01', DATE '2026-12-01', INTERVAL 1 MONTH)"
@@ -19,6 +19,12 @@ pairs AS (
     SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS together
     FROM members a JOIN members b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL
 )"""
+_DATED_LINES = """dated_lines AS (
+    SELECT customer_id, product_id, status, unit_price, (order_date AT TIME ZONE 'UTC')::DATE AS date_day,
+           coalesce(quantity::DECIMAL(20, 0) * unit_price, 0)::DECIMAL(38, 2) AS amount, order_item_id
+    FROM shop_orders LEFT JOIN shop_order_items USING (order_id) WHERE order_date IS NOT NULL
+)"""
+_AS_OF = "DATE '2026-12-20'"
 _CITY_ORDERS = """city_orders AS (
     SELECT city, customer_id, (order_date AT TIME ZONE 'UTC')::DATE AS date_day
     FROM shop_orders JOIN shop_stores USING (store_id) WHERE customer_id IS NOT NULL AND city IS NOT NULL
@@ -47,13 +53,14 @@ GROUP BY CUBE (city, category, quarter) HAVING count(*) > 0
 """
 
 NET_REVENUE_SQL = f"""
-WITH {SALES_LINES}
+WITH {_DATED_LINES}
 SELECT category, date_trunc('month', date_day)::DATE AS month_start, sum(amount) AS gross_revenue,
        sum(if(outcome = 'cancelled', amount, 0)) AS cancelled_revenue,
        sum(if(outcome = 'returned', amount, 0)) AS returned_revenue,
        sum(if(outcome IN ('cancelled', 'returned'), 0, amount)) AS net_revenue,
        returned_revenue::DOUBLE / nullif(net_revenue + returned_revenue, 0) AS return_rate
-FROM (SELECT *, lower(trim(status, ' ')) AS outcome FROM sales_lines) GROUP BY category, month_start
+FROM (SELECT *, lower(trim(status, ' ')) AS outcome FROM dated_lines WHERE order_item_id IS NOT NULL)
+LEFT JOIN shop_products USING (product_id) GROUP BY category, month_start
 """
 
 BEST_SELLERS_SQL = f"""
@@ -400,10 +407,10 @@ SELECT product_id, count(*) AS lines FROM shop_order_items WHERE product_id IS N
 """
 
 PRICE_PERIODS_SQL = f"""
-WITH {SALES_LINES},
+WITH {_DATED_LINES},
 going AS (
     SELECT product_id, date_trunc('week', date_day)::DATE AS week, unit_price, count(*) AS lines
-    FROM sales_lines WHERE unit_price > 0 GROUP BY product_id, week, unit_price
+    FROM dated_lines WHERE unit_price > 0 AND product_id IS NOT NULL GROUP BY product_id, week, unit_price
     QUALIFY row_number() OVER (PARTITION BY product_id, week ORDER BY lines DESC, unit_price DESC) = 1
 ),
 changes AS (
@@ -415,10 +422,10 @@ FROM going ASOF JOIN changes USING (product_id, week) GROUP BY product_id, chang
 """
 
 MONTHLY_FLOWS_SQL = f"""
-WITH {SALES_LINES},
+WITH {_DATED_LINES},
 active AS (
     SELECT customer_id, date_trunc('month', date_day)::DATE AS month_start, sum(amount) AS amount
-    FROM sales_lines GROUP BY ALL
+    FROM dated_lines WHERE customer_id IS NOT NULL GROUP BY ALL
 ),
 carried AS (SELECT customer_id, (month_start + INTERVAL 1 MONTH)::DATE AS month_start, amount AS earlier FROM active),
 firsts AS (SELECT customer_id, min(month_start) AS first_month FROM active GROUP BY ALL)
@@ -427,17 +434,17 @@ SELECT month_start,
             WHEN month_start = first_month THEN 'new' ELSE 'reactivated' END AS flow,
        count(*) AS customer_count, sum(coalesce(amount, earlier)) AS revenue
 FROM active FULL JOIN carried USING (customer_id, month_start) JOIN firsts USING (customer_id)
-WHERE year(month_start) = 2026 GROUP BY ALL
+WHERE amount IS NOT NULL OR month_start <= {_AS_OF} GROUP BY ALL
 """
 
-RETURN_CURVE_SQL = """
+RETURN_CURVE_SQL = f"""
 WITH visits AS (
     SELECT list_sort(list(DISTINCT (order_date AT TIME ZONE 'UTC')::DATE)) AS dates FROM shop_orders
-    WHERE customer_id IS NOT NULL AND year(order_date AT TIME ZONE 'UTC') = 2026 GROUP BY customer_id
+    WHERE customer_id IS NOT NULL AND (order_date AT TIME ZONE 'UTC')::DATE <= {_AS_OF} GROUP BY customer_id
 ),
 customers AS (
     SELECT date_trunc('quarter', dates[1])::DATE AS cohort_quarter, len(dates) > 1 AS has_returned,
-           coalesce(dates[2], DATE '2026-12-31') - dates[1] AS days
+           coalesce(dates[2], {_AS_OF}) - dates[1] AS days
     FROM visits
 ),
 returns AS (SELECT cohort_quarter, days, count(*) AS returned FROM customers WHERE has_returned GROUP BY ALL),
@@ -448,3 +455,21 @@ steps AS (
 SELECT *, 1 - product(1 - returned / waiting) OVER (PARTITION BY cohort_quarter ORDER BY days) AS returned_share
 FROM steps
 """
+
+SAME_STORE_GROWTH_SQL = f"""
+WITH {CURRENT_ORDERS},
+store_days AS (
+    SELECT store_id, (order_date AT TIME ZONE 'UTC')::DATE AS sold_on,
+           sum(coalesce(quantity::DECIMAL(20, 0) * unit_price, 0)) AS amount
+    FROM shop_order_items JOIN current_orders USING (order_id) JOIN shop_stores USING (store_id)
+    WHERE order_date IS NOT NULL GROUP BY ALL
+),
+days AS (SELECT sold_on AS sales_day, sum(amount) AS revenue FROM store_days GROUP BY ALL)
+SELECT sales_day, revenue, count(s.store_id) AS comparable_stores, coalesce(sum(now.amount), 0) AS same_store_revenue,
+       coalesce(sum(earlier.amount), 0) AS prior_revenue,
+       CASE WHEN prior_revenue > 0 THEN (same_store_revenue - prior_revenue)::DOUBLE / prior_revenue END AS growth
+FROM days LEFT JOIN shop_stores s ON opened_at AT TIME ZONE 'UTC' < (sales_day - 364)::TIMESTAMP
+LEFT JOIN store_days now ON now.store_id = s.store_id AND now.sold_on = sales_day
+LEFT JOIN store_days earlier ON earlier.store_id = s.store_id AND earlier.sold_on = sales_day - 364
+GROUP BY sales_day, revenue
+"""

@@ -11,18 +11,17 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.functions.dates import CALENDAR, Calendar
+from lakemart.functions.dates import AS_OF_SETTING, FIRST_DAY_SETTING, LAST_DAY_SETTING
 from lakemart.functions.keys import KEY_FUNCTIONS
 from lakemart.ingest.reconciliation import find_differences, repair_differences, whole_database
 from lakemart.ingest.tasks import TASKS, Feeds, adopt, ingest
 from lakemart.plans.refresh import refresh_warehouse
-from lakemart.plans.sales import Shop
-from lakemart.plans.staging import preview, warehouse_sources
-from lakemart.plans.star import MODELS, StarSchema, count_models, stored_models
+from lakemart.plans.staging import preview, register_staging_views, warehouse_sources
+from lakemart.plans.star import MODELS, StarSchema, count_models, register_marts, stored_models
 from lakemart.quality.checks import run_checks
 from lakemart.quality.suites import SUITES, suite_checks
 from lakemart.registry import REPORT_PACKAGES, all_jobs
-from lakemart.session import build_session
+from lakemart.session import build_session, tune
 from lakemart.sources.tables import MissingColumns
 from lakemart.storage.table import ConcurrentWrite, MissingTable
 from lakemart.storage.warehouse import RESULTS_SETTING, Warehouse
@@ -34,6 +33,13 @@ log = logging.getLogger(__name__)
 Command = Callable[[SparkSession, argparse.Namespace], bool]
 # Their message says what is wrong with the input or the warehouse, and a traceback would add nothing.
 SELF_EXPLAINING_ERRORS = (MissingTable, MissingColumns, ConcurrentWrite, FileExistsError)
+# The options that reach the jobs as settings of their session.
+OPTION_SETTINGS = {
+    "warehouse": RESULTS_SETTING,
+    "first_day": FIRST_DAY_SETTING,
+    "last_day": LAST_DAY_SETTING,
+    "as_of": AS_OF_SETTING,
+}
 
 
 def adopt_command(spark: SparkSession, options: argparse.Namespace) -> bool:
@@ -91,7 +97,7 @@ def reconcile_command(spark: SparkSession, options: argparse.Namespace) -> bool:
 def stream_command(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Follow landing folders from where the stream last stopped: until they are drained, or for good."""
     warehouse, stream = Warehouse(spark, options.warehouse), STREAMS[options.stream]
-    writer = stream.follow(options.landing, Shop.read(spark, warehouse), warehouse, options.files_per_batch)
+    writer = stream.follow(options.landing, warehouse, warehouse, options.files_per_batch)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
@@ -102,12 +108,20 @@ def stream_command(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def report_command(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run a report or model on the loaded tables, and store its result as reports.<name>."""
-    spark = _storing_in(spark, options.warehouse)
     warehouse = Warehouse(spark, options.warehouse)
     _show(warehouse.table(f"reports.{options.report}").overwrite(all_jobs()[options.report](spark, warehouse)))
     return True
 
 
+def sql_command(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Run a SQL statement on the marts and the staging views, by their names."""
+    warehouse = Warehouse(spark, options.warehouse)
+    register_staging_views(warehouse_sources(warehouse))
+    register_marts(warehouse)
+    _show(spark.sql(options.statement), options.rows)
+    return True
+
+
 def show_command(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Print the first rows of a table, by its first column."""
     rows = Warehouse(spark, options.warehouse).table(options.table).read()
@@ -125,7 +139,7 @@ def compact_command(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def run_command(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Run one job over a data folder, and print the start of its result or write all of it."""
-    result = all_jobs()[options.job](_storing_in(spark, options.warehouse), options.data)
+    result = all_jobs()[options.job](spark, options.data)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -140,13 +154,13 @@ def describe_jobs() -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    warehouse, data, feeds, star = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    warehouse, data, feeds, calendar, star = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
     data.add_argument("--data", required=True, help="a folder with one <table>.parquet per input table")
     feeds.add_argument("--drop-folder", help="read campaign CSV files from here, not from the data folder")
     feeds.add_argument("--weather-url", help="ask this service for weather, in place of the landed answers")
-    star.add_argument("--first-day", type=date.fromisoformat, default=CALENDAR.first_day, help="of the calendar")
-    star.add_argument("--last-day", type=date.fromisoformat, default=CALENDAR.last_day, help="of the calendar")
+    calendar.add_argument("--first-day", type=date.fromisoformat, help="of the calendar, as 2027-01-01")
+    calendar.add_argument("--last-day", type=date.fromisoformat, help="of the calendar")
     star.add_argument("--keys", choices=KEY_FUNCTIONS, default="xxhash", help="the hash behind the surrogate keys")
 
     parser = argparse.ArgumentParser("lakemart", description=__doc__)
@@ -159,25 +173,30 @@ def build_parser() -> argparse.ArgumentParser:
 
     add("adopt", adopt_command, warehouse, data)
     add("ingest", ingest_command, warehouse, data, feeds).add_argument("--task", action="append", choices=TASKS)
-    add("build", build_command, warehouse, star).add_argument("--model", action="append", choices=MODELS)
+    add("build", build_command, warehouse, calendar, star).add_argument("--model", action="append", choices=MODELS)
     add("check", check_command, warehouse).add_argument("--suite", action="append", choices=SUITES)
-    add("refresh", refresh_command, warehouse, data, feeds, star)
+    add("refresh", refresh_command, warehouse, data, feeds, calendar, star)
     reconcile = add("reconcile", reconcile_command, warehouse, data)
     reconcile.add_argument("--repair", action="store_true", help="merge the missing and changed rows")
-    stream = add("stream", stream_command, warehouse)
+    stream = add("stream", stream_command, warehouse, calendar)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="a folder with one subfolder of arriving files per feed")
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes' or the like")
-    report = add("report", report_command, warehouse)
+    report = add("report", report_command, warehouse, calendar)
     report.add_argument("report", choices=all_jobs(REPORT_PACKAGES), metavar="name", help="such as sales_by_month")
+    today = datetime.now(UTC).date()
+    report.add_argument("--as-of", type=date.fromisoformat, default=today, help="up to when the orders are loaded")
+    sql = add("sql", sql_command, warehouse)
+    sql.add_argument("statement", help="such as 'SELECT count(*) FROM fct_orders'")
+    sql.add_argument("--rows", type=int, default=20)
     show = add("show", show_command, warehouse)
     show.add_argument("table", help="such as raw.orders or marts.fct_orders")
     show.add_argument("--rows", type=int, default=10)
     compact = add("compact", compact_command, warehouse)
     compact.add_argument("table")
-    compact.add_argument("key", nargs="+", help="the columns that the table is merged on")
-    run = add("run", run_command, data)
+    compact.add_argument("key", nargs="*", help="the columns that the table is merged on")
+    run = add("run", run_command, data, calendar)
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the command jobs")
     run.add_argument("--warehouse", help="where the job replaces its models and quarantines; by default a new one")
     run.add_argument("--output", help="a new folder to write the result to, as Parquet")
@@ -193,17 +212,19 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("lakemart").setLevel(logging.INFO)
     try:
-        return 0 if options.command(build_session(), options) else 1
+        return 0 if options.command(_session_for(options), options) else 1
     except SELF_EXPLAINING_ERRORS as error:
         log.error("%s", error)
         return 1
 
 
-def _storing_in(spark: SparkSession, root: str | None) -> SparkSession:
-    """A session whose jobs keep their tables in the warehouse at ``root``."""
-    if root:
-        spark = spark.newSession()
-        spark.conf.set(RESULTS_SETTING, root)
+def _session_for(options: argparse.Namespace) -> SparkSession:
+    """A session of the command's own, whose settings tell the jobs their warehouse and calendar."""
+    spark = build_session().newSession()
+    tune(spark)
+    for option, setting in OPTION_SETTINGS.items():
+        if value := vars(options).get(option):
+            spark.conf.set(setting, str(value))
     return spark
 
 
@@ -212,7 +233,7 @@ def _feeds(spark: SparkSession, options: argparse.Namespace) -> Feeds:
 
 
 def _star(spark: SparkSession, options: argparse.Namespace) -> StarSchema:
-    return StarSchema(spark, Calendar(options.first_day, options.last_day), KEY_FUNCTIONS[options.keys])
+    return StarSchema(spark, key=KEY_FUNCTIONS[options.keys])
 
 
 def _show(rows: DataFrame, count: int = 20) -> None:

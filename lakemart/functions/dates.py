@@ -6,7 +6,7 @@ import re
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ISO_DATE = "yyyy-MM-dd"
@@ -35,6 +35,10 @@ class Calendar:
     first_day: date
     last_day: date
 
+    def __post_init__(self):
+        if self.last_day < self.first_day:
+            raise ValueError(f"the calendar ends on {self.last_day}, before it starts on {self.first_day}")
+
     @classmethod
     def of_year(cls, year: int) -> Calendar:
         return cls(date(year, 1, 1), date(year, 12, 31))
@@ -59,6 +63,20 @@ class Calendar:
 # The year that the star schema and the reports cover unless they are given another calendar.
 CALENDAR = Calendar.of_year(2026)
 
+FIRST_DAY_SETTING = "spark.lakemart.firstDay"
+LAST_DAY_SETTING = "spark.lakemart.lastDay"
+AS_OF_SETTING = "spark.lakemart.asOf"
+
+
+def session_day(spark: SparkSession, setting: str, default: date) -> date:
+    return date.fromisoformat(spark.conf.get(setting, default.isoformat()))
+
+
+def session_calendar(spark: SparkSession) -> Calendar:
+    """The calendar that a session's jobs cover."""
+    first_day = session_day(spark, FIRST_DAY_SETTING, CALENDAR.first_day)
+    return Calendar(first_day, session_day(spark, LAST_DAY_SETTING, CALENDAR.last_day))
+
 
 def time_slot(instant: Column | str, length: timedelta) -> Column:
     """The number of whole periods of ``length`` between the epoch and an instant."""

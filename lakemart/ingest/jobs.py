@@ -22,18 +22,19 @@ from lakemart.ingest.campaign_rules import (
     repair_dates,
 )
 from lakemart.ingest.campaigns import CAMPAIGN_TABLE, load_campaign_files
+from lakemart.ingest.master_data import sync_tables
 from lakemart.ingest.orders import last_pulled, load_order_pulls
 from lakemart.ingest.reconciliation import find_differences, whole_database
 from lakemart.ingest.tables import ORDER_ITEMS_FROM_ZERO, land_snapshot, load_database, load_in_full, summarize_loads
 from lakemart.ingest.tasks import Feeds, adopt, ingest
 from lakemart.ingest.weather import WEATHER_TABLE, fetch_plan, load_weather, orders_since, read_responses
 from lakemart.operators.batch import Batch
-from lakemart.operators.merge import MergeConflict, merge_into, repeated_keys, upsert
+from lakemart.operators.merge import MergeConflict, merge_into, repeated_keys
 from lakemart.plans.history import all_pulls, current_versions
 from lakemart.registry import job
 from lakemart.sources.csv_files import content_records, scan_folder, scanned_records
 from lakemart.sources.normalize import with_exact_money, with_instants
-from lakemart.sources.tables import SHOP_TABLES, read_table
+from lakemart.sources.tables import SHOP_TABLES, SNAPSHOTS, read_table
 from lakemart.storage.scratch import materialize
 from lakemart.storage.warehouse import INGESTED_AT, Warehouse
 
@@ -118,6 +119,15 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_differences(warehouse, tables | {"shop_orders": orders})
 
 
+@job
+def sync_master_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep customers, products and stores in step with their full pulls; return what each pull changed."""
+    warehouse = Warehouse.fresh(spark)
+    for feed in SNAPSHOTS:
+        load_in_full(warehouse.raw(feed), read_table(spark, data_dir, feed), RUN_AT)
+    return sync_tables(warehouse, {feed: read_table(spark, data_dir, pulls) for feed, pulls in SNAPSHOTS.items()})
+
+
 @job
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all orders on three days without keys or marks (append, replace, append); return the table."""
@@ -136,7 +146,7 @@ def merge_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     table.overwrite(read_table(spark, data_dir, "shop_orders"))
     pulls = read_table(spark, data_dir, "order_extracts")
     statuses = last_pulled(pulls.select("order_id", "status", "updated_at", "extracted_at"))
-    upsert(table, statuses, ["order_id"])
+    merge_into(table, statuses, ["order_id"])
     return table.read()
 
 
@@ -149,7 +159,7 @@ def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     table.overwrite(known.withColumn(INGESTED_AT, F.lit(ORDERS_PULLED_AT)))
     pulled = materialize(read_table(spark, data_dir, "order_extracts").select(link).distinct())
     for run_at in (RUN_AT - DAY, RUN_AT):
-        upsert(table, pulled, link, defaults={INGESTED_AT: run_at})
+        merge_into(table, pulled, link, defaults={INGESTED_AT: run_at})
     return table.read()
 
 

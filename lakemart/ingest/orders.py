@@ -5,11 +5,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lakemart.functions.dates import from_micros
 from lakemart.ingest.tables import ORDERS, LoadReport, load_increment
 from lakemart.operators.groups import keep_last
+from lakemart.sources.pulls import split_pulls
+from lakemart.storage.scratch import scratch_scope
 from lakemart.storage.warehouse import Warehouse
 
 
@@ -21,10 +21,8 @@ def load_order_pulls(
     The runs can't be fused: each one's mark decides which rows of the next pull are taken.
     """
     reports = [load_increment(warehouse, ORDERS, first_pull, first_pulled_at)]
-    pull_times = later_pulls.agg(F.collect_set(F.unix_micros("extracted_at"))).first()[0]
-    for pulled_at in map(from_micros, sorted(pull_times)):
-        pull = later_pulls.where(F.col("extracted_at") == pulled_at).drop("extracted_at").distinct()
-        reports.append(load_increment(warehouse, ORDERS, pull, pulled_at))
+    with scratch_scope(warehouse.spark):
+        reports += [load_increment(warehouse, ORDERS, pull, pulled_at) for pulled_at, pull in split_pulls(later_pulls)]
     return reports
 
 

@@ -363,3 +363,34 @@ LOAD_DIFFERENCES_SQL = f"WITH {CURRENT_ORDERS}" + "UNION ALL".join(
         _load_differences("products", "shop_products", "created_at", "product_id"),
     ]
 )
+
+
+def _sync_counts(entity: str) -> str:
+    return f"""(
+    WITH pulls AS (
+        SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) AS pull
+        FROM (SELECT DISTINCT extracted_at FROM {entity}_snapshots)
+    ),
+    seen AS (
+        SELECT DISTINCT pull, {entity}_id AS id, struct_pack(*COLUMNS(* EXCLUDE (extracted_at, pull))) AS state
+        FROM {entity}_snapshots JOIN pulls USING (extracted_at)
+        UNION ALL SELECT 0, {entity}_id, struct_pack(*COLUMNS(*)) FROM shop_{entity}s
+    ),
+    outcomes AS (
+        SELECT p.pull, CASE WHEN first_pull = p.pull THEN 'inserted'
+                            WHEN now.id IS NULL THEN if(earlier.id IS NULL, 'gone', 'deleted')
+                            WHEN earlier.id IS NULL THEN 'restored'
+                            WHEN now.state IS DISTINCT FROM earlier.state THEN 'updated' ELSE 'unchanged' END AS outcome
+        FROM pulls p JOIN (SELECT id, min(pull) AS first_pull FROM seen GROUP BY id) ids ON first_pull <= p.pull
+        LEFT JOIN seen now ON now.id = ids.id AND now.pull = p.pull
+        LEFT JOIN seen earlier ON earlier.id = ids.id AND earlier.pull = p.pull - 1
+    )
+    SELECT 'raw.{entity}s' AS table_name, extracted_at, count(*) FILTER (outcome = 'inserted') AS rows_inserted,
+           count(*) FILTER (outcome = 'restored') AS rows_restored,
+           count(*) FILTER (outcome = 'updated') AS rows_updated,
+           count(*) FILTER (outcome = 'unchanged') AS rows_unchanged,
+           count(*) FILTER (outcome = 'deleted') AS rows_deleted, count(outcome) AS rows_stored
+    FROM pulls LEFT JOIN outcomes USING (pull) GROUP BY extracted_at)"""
+
+
+SYNCED_PULLS_SQL = " UNION ALL ".join(map(_sync_counts, ("customer", "product", "store")))

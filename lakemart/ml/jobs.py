@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.analytics.city_days import city_day_table
 from lakemart.analytics.customers import buyer_totals
-from lakemart.functions.dates import CALENDAR, Calendar, midnight
+from lakemart.functions.dates import DAY, Calendar, midnight, session_calendar
 from lakemart.ml.customers import repeat_purchase_odds, segment_buyers
 from lakemart.ml.demand import forecast_demand
 from lakemart.ml.marketing_mix import channel_contributions
@@ -18,21 +16,27 @@ from lakemart.plans.sales import Shop
 from lakemart.registry import job
 from lakemart.sources.tables import Inputs, read_table, read_tables
 
-# The first three quarters. The last one is held out, so that predictions can be compared with what happened.
-LEARNING_PERIOD = Calendar(CALENDAR.first_day, date(2026, 9, 30))
+# A quarter, so that predictions can be compared with what happened.
+HELD_OUT = 92 * DAY
+
+
+def learning_period(spark: SparkSession) -> Calendar:
+    """The session's calendar without its held-out end."""
+    calendar = session_calendar(spark)
+    return Calendar(calendar.first_day, calendar.last_day - HELD_OUT)
 
 
 @job
 def city_demand_forecast(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each city's predicted and actual daily orders in the four weeks after the learning period."""
     tables = read_tables(spark, inputs, "shop_orders", "shop_stores", "weather_hours", "marketing_campaigns")
-    return forecast_demand(*tables.values(), LEARNING_PERIOD)
+    return forecast_demand(*tables.values(), learning_period(spark))
 
 
 @job
 def repeat_purchase_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each customer's probability of ordering within 60 days of the learning period, and whether they did."""
-    return repeat_purchase_odds(read_table(spark, inputs, "shop_orders"), midnight(LEARNING_PERIOD.day_after))
+    return repeat_purchase_odds(read_table(spark, inputs, "shop_orders"), midnight(learning_period(spark).day_after))
 
 
 @job
@@ -44,7 +48,7 @@ def customer_segments(spark: SparkSession, inputs: Inputs) -> DataFrame:
 @job
 def product_recommendations(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Ten products for each customer that they had not bought by the end of the learning period."""
-    return recommend_products(Shop.read(spark, inputs, LEARNING_PERIOD).sales_lines())
+    return recommend_products(Shop.read(spark, inputs, learning_period(spark)).sales_lines())
 
 
 @job
@@ -57,4 +61,5 @@ def price_elasticity(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def marketing_mix_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The revenue that each marketing channel added, and the return on its average and next unit of spend."""
     weather, campaigns = read_tables(spark, inputs, "weather_hours", "marketing_campaigns").values()
-    return channel_contributions(city_day_table(Shop.read(spark, inputs), weather, campaigns), campaigns)
+    shop = Shop.read(spark, inputs)
+    return channel_contributions(city_day_table(shop, weather, campaigns), campaigns, shop.calendar)

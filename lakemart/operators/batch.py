@@ -14,7 +14,6 @@ from pyspark.sql.types import TimestampType
 
 from lakemart.functions.dates import from_micros
 from lakemart.operators.groups import per_key
-from lakemart.operators.partitioning import is_small
 from lakemart.storage.scratch import materialize
 
 
@@ -50,9 +49,14 @@ class Batch:
     def greatest(self, column: str) -> Any:
         return self._value("greatest", column)
 
+    def bound(self, end: str, column: str) -> Column:
+        """A column's ``least`` or ``greatest`` value as a constant, null for an empty batch."""
+        bound = F.lit(self.measures[f"{end}_{column}"])
+        return F.timestamp_micros(bound) if _is_instant(self.rows, column) else bound
+
     def covers(self, *columns: str) -> Column:
         """A filter on constants, which lets Parquet skip the row groups that lie outside the batch."""
-        ends = {name: (self._literal("least", name), self._literal("greatest", name)) for name in columns}
+        ends = {name: (self.bound("least", name), self.bound("greatest", name)) for name in columns}
         return reduce(and_, (F.col(name).between(*ends[name]) for name in columns))
 
     def narrow(self, table: DataFrame, key: str) -> DataFrame:
@@ -63,17 +67,13 @@ class Batch:
         bound = self.measures[f"{end}_{column}"]
         return from_micros(bound) if bound is not None and _is_instant(self.rows, column) else bound
 
-    def _literal(self, end: str, column: str) -> Column:
-        bound = F.lit(self.measures[f"{end}_{column}"])
-        return F.timestamp_micros(bound) if _is_instant(self.rows, column) else bound
-
 
 def referred_rows(table: DataFrame, referrers: DataFrame, key: str) -> DataFrame:
-    """At least the rows of a table that ``referrers`` name by ``key``. A small table is left whole.
+    """The rows of a table that ``referrers`` name by ``key``.
 
     An outer or anti join can't broadcast its left side, and so would shuffle a large table to look up a few rows.
     """
-    return table if is_small(table) else materialize(Batch.in_place(referrers, [key]).narrow(table, key))
+    return materialize(Batch.in_place(referrers, [key]).narrow(table, key))
 
 
 def _is_instant(rows: DataFrame, column: str) -> bool:

@@ -5,7 +5,7 @@ carries, an unmatched batch row is inserted, and nothing is deleted.
 
 A merge makes two passes. The first reads only the table's keys, in the range of the batch, to find the files that
 hold a match. The second rewrites those files. While the batch is small enough to broadcast, neither pass shuffles
-the table. :func:`upsert` spares a small table the first pass and writes all of it anew.
+the table.
 """
 
 from __future__ import annotations
@@ -20,10 +20,9 @@ from pyspark.sql.types import StructType
 
 from lakemart.operators.batch import Batch
 from lakemart.operators.groups import per_key
-from lakemart.operators.partitioning import is_small
 from lakemart.storage.table import Notes, StoredTable, Version, file_of_row
 
-_INCOMING, _STORED = "_incoming", "_stored"
+_INCOMING = "_incoming"
 
 
 class MergeConflict(ValueError):
@@ -61,13 +60,15 @@ def merge_into(
 ) -> int:
     """Merge a batch into a stored table and return how many stored rows it matched.
 
-    Inserted rows fill the columns that the batch lacks from ``defaults``, or with null. An empty batch writes
-    nothing, and a :class:`MergeConflict` is raised before the table is written to. A plain DataFrame is staged
-    first; a :class:`Batch` must have been measured on the keys.
+    Inserted rows fill the columns that the batch lacks from ``defaults``, or with null. An empty batch publishes
+    only its ``notes``, and a :class:`MergeConflict` is raised before the table is written to. A plain DataFrame is
+    staged first; a :class:`Batch` must have been measured on the keys.
     """
     keys = list(keys)
     batch = batch if isinstance(batch, Batch) else Batch.staged(batch, keys)
     if not batch.size:
+        if notes:
+            table.annotate(notes)
         return 0
     base = table.current()
     matched, files = _find_matches(table, base, batch, keys) if base.paths else (0, [])
@@ -75,36 +76,17 @@ def merge_into(
     return matched
 
 
-def upsert(
-    table: StoredTable,
-    rows: DataFrame,
-    keys: Sequence[str],
-    *,
-    on_match: OnMatch = OnMatch(),
-    defaults: Mapping[str, Any] | None = None,
-    notes: Notes | None = None,
-) -> None:
-    """:func:`merge_into` for rows that read the same every time and hold each key once, and so need no checking."""
-    base, keys = table.current(), list(keys)
-    if table.is_small(base):
-        table.rewrite(base, *_merged(table, base, base.paths, rows, keys, on_match, defaults), notes)
-    else:
-        merge_into(table, rows, keys, on_match=on_match, defaults=defaults, notes=notes)
-
-
 def replace_groups(
     table: StoredTable, groups: Batch | DataFrame, keys: Sequence[str], rows: DataFrame, notes: Notes | None = None
 ) -> None:
     """In one step, delete the stored rows whose ``keys`` occur in ``groups`` and insert ``rows``.
 
-    Only the files that hold one of the groups are rewritten. For a small table it doesn't pay to measure ``groups``
-    first, so unless they are a :class:`Batch` already, all of it is. ``groups`` may be read several times.
+    Only the files that hold one of the groups are rewritten. ``groups`` may be read several times.
     """
     base, keys = table.current(), list(keys)
-    outdated, files = per_key(groups.rows if isinstance(groups, Batch) else groups, keys), base.paths
-    if isinstance(groups, DataFrame) and not table.is_small(base):
-        groups = Batch.in_place(groups, keys)
-    if isinstance(groups, Batch) and files:
+    groups = groups if isinstance(groups, Batch) else Batch.in_place(groups, keys)
+    outdated, files = per_key(groups.rows, keys), []
+    if base.paths and groups.size:
         hits = _stored_keys(table, base, groups, keys).join(outdated, keys, "left_semi")
         files = hits.agg(F.collect_set("_file")).first()[0]
     if files:
@@ -167,9 +149,8 @@ def _updated(stored: DataFrame, batch: DataFrame, keys: list[str], on_match: OnM
 
 
 def _unmatched(rows: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows whose keys are not stored. A large table is first cut down to the keys in question."""
-    known = stored if is_small(stored) else per_key(stored.join(rows, keys, "left_semi"), keys)
-    return rows.join(known, keys, "left_anti")
+    """The rows whose keys are not stored. The table is first cut down to the keys in question."""
+    return rows.join(per_key(stored.join(rows, keys, "left_semi"), keys), keys, "left_anti")
 
 
 def _incoming(column: str) -> Column:

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lakemart.storage.table import small_table_bytes
-
 _TASKS_PER_CORE = 4
 # Parquet is split between row groups only, so with less than this much for each core some are left idle.
 _BYTES_PER_CORE = 64 * 2**20
@@ -26,11 +24,6 @@ def fan_out(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(enough if enough < usual else usual + 1, *keys)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether shuffling all the rows costs less than a pass that finds out which of them matter."""
-    return estimated_bytes(rows) <= small_table_bytes(rows.sparkSession)
-
-
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate of the rows' size, which for a table is that of its files. It runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.functions.dates import micros, time_slot
+from lakemart.operators.batch import Batch
 from lakemart.operators.bitmaps import number_runs
 
 _SLOTS_PER_BLOCK = 64
@@ -48,15 +49,19 @@ def merge_sessions(spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
     ).drop("_session")
 
 
-def sessions_near(sessions: DataFrame, spans: DataFrame, key: str, gap: timedelta) -> DataFrame:
+def sessions_near(sessions: DataFrame, spans: Batch, key: str, gap: timedelta) -> DataFrame:
     """The sessions that new ``spans`` from :func:`events_as_spans` may extend. All others are known to stay.
 
-    A session is near a span of its key if it comes within ``gap`` of the block of time that holds the span.
+    A session is near a span of its key if it comes within ``gap`` of the block of time that holds the span. The
+    batch must be measured on ``first_at`` and ``last_at``, whose range reaches the scan of the sessions.
     """
+    earliest = F.timestamp_micros(F.unix_micros(spans.bound("least", "first_at")) - micros(gap))
+    latest = F.timestamp_micros(F.unix_micros(spans.bound("greatest", "last_at")) + micros(gap))
+    in_time = sessions.where((F.col("last_at") >= earliest) & (F.col("first_at") <= latest))
     block = gap * _SLOTS_PER_BLOCK
     reach = _periods(F.unix_micros("first_at") - micros(gap), F.unix_micros("last_at") + micros(gap), micros(block))
-    active = spans.select(key, time_slot("first_at", block).alias("_block"))
-    return sessions.withColumn("_block", reach).join(active, [key, "_block"], "left_semi").drop("_block").distinct()
+    active = spans.rows.select(key, time_slot("first_at", block).alias("_block"))
+    return in_time.withColumn("_block", reach).join(active, [key, "_block"], "left_semi").drop("_block").distinct()
 
 
 def slot_gaps(covered: DataFrame, key: str, slot: str) -> DataFrame:

@@ -1,27 +1,34 @@
 """Modelling jobs over a data folder.
 
-Models replace their tables in ``Warehouse.for_results``. The two refreshes start from a fresh warehouse.
+Models replace their tables in ``Warehouse.for_results``. Jobs that go through pulls start from a fresh warehouse.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakemart.functions.dates import Calendar, session_calendar
 from lakemart.functions.keys import fingerprint_key
 from lakemart.ingest.jobs import ORDERS_PULLED_AT, RUN_AT
 from lakemart.ingest.tasks import Feeds, adopt
-from lakemart.plans.dimensions import days_of_order_years, describe_days
+from lakemart.operators.versions import record_pull, start_versions
+from lakemart.plans.dimensions import customer_dimension, days_of_order_years, describe_days
 from lakemart.plans.history import state_history, status_transitions
 from lakemart.plans.refresh import refresh_warehouse
+from lakemart.plans.replay import LineQuarantine
 from lakemart.plans.sales import Shop
 from lakemart.plans.staging import describe_views, folder_sources, preview, register_staging_views
-from lakemart.plans.star import StarSchema, count_models, model_table
+from lakemart.plans.star import MODELS, StarSchema, count_models, model_table, register_marts
 from lakemart.plans.upkeep import reconcile, refresh_line_facts, store_line_facts
 from lakemart.registry import job
+from lakemart.session import local_frame
+from lakemart.sources.pulls import split_pulls
 from lakemart.sources.tables import id_column, read_table
+from lakemart.storage.scratch import scratch_scope
 from lakemart.storage.warehouse import Warehouse
 
 # Each kind of thing that has a surrogate key, and the table whose first column is its natural key.
@@ -96,6 +103,20 @@ def build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_models(built.raise_errors().tables)
 
 
+@job
+def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts by name, then for a year more on each side; return what another session's SQL sees of each."""
+    warehouse, sources, first = Warehouse.for_results(spark), folder_sources(spark, data_dir), session_calendar(spark)
+    widened = Calendar(date(first.first_day.year - 1, 1, 1), date(first.last_day.year + 1, 12, 31))
+    seen = []
+    for stage, calendar, models in (("first", first, MODELS), ("widened", widened, ["fct_orders"])):
+        StarSchema(spark, calendar).build(warehouse, sources, models).raise_errors()
+        reader = spark.newSession()
+        columns = describe_views(reader, register_marts(Warehouse(reader, warehouse.root))).drop("position")
+        seen += [(stage, *column) for column in columns.collect()]
+    return local_frame(spark, seen, "stage string, model string, column_name string, row_count long, filled_count long")
+
+
 @job
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all feeds, build the star schema on them and check it; return rows and failed checks per model."""
@@ -120,6 +141,26 @@ def fct_orders_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile(Shop.read(spark, data_dir), read_table(spark, data_dir, "city_locations"), quarantine)
 
 
+@job
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retry the unmatched order lines after each pull and release those that match; return what became of each."""
+    quarantine = LineQuarantine.of(Warehouse.fresh(spark))
+    quarantine.replay(Shop.read(spark, data_dir), read_table(spark, data_dir, "order_extracts"))
+    return quarantine.fates()
+
+
+@job
+def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the full pulls of the accounts in turn; return every state of each with the span in which it held."""
+    history = model_table(Warehouse.fresh(spark), "customer_history")
+    start_versions(history, customer_dimension(read_table(spark, data_dir, "shop_customers")))
+    with scratch_scope(spark):
+        for pulled_at, pull in split_pulls(read_table(spark, data_dir, "customer_snapshots")):
+            record_pull(history, customer_dimension(pull), "customer_id", pulled_at)
+    versions, leading = history.read(), ["customer_key", "customer_id", "version_no"]
+    return versions.select(*leading, *versions.drop(*leading).columns)
+
+
 @job
 def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every state of every order with the span of time in which it held."""

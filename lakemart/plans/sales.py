@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.functions.amounts import line_amount, money_sum, whole_sum
-from lakemart.functions.dates import CALENDAR, Calendar, date_key, utc_date
+from lakemart.functions.dates import CALENDAR, Calendar, date_key, session_calendar, utc_date
 from lakemart.sources.tables import SHOP_TABLES, Inputs, read_table
 
 
@@ -37,15 +37,19 @@ class Shop:
     calendar: Calendar = CALENDAR
 
     @classmethod
-    def read(cls, spark: SparkSession, inputs: Inputs, calendar: Calendar = CALENDAR) -> Shop:
-        """The shop as a data folder or a warehouse holds it."""
-        return cls(*(read_table(spark, inputs, name) for name in SHOP_TABLES), calendar)
+    def read(cls, spark: SparkSession, inputs: Inputs, calendar: Calendar | None = None) -> Shop:
+        """The shop as a data folder or a warehouse holds it, by default with the session's calendar."""
+        return cls(*(read_table(spark, inputs, name) for name in SHOP_TABLES), calendar or session_calendar(spark))
 
-    def counted_orders(self) -> DataFrame:
-        """The orders whose lines count, with the store's ``city`` and the UTC ``date_day``."""
-        dated = self.orders.where(self.calendar.contains("order_date")).select(
+    def dated_orders(self) -> DataFrame:
+        """The whole history: every order that has a date, whatever it refers to, with the UTC ``date_day``."""
+        return self.orders.where(F.isnotnull("order_date")).select(
             "order_id", "customer_id", "store_id", "order_date", "status", utc_date("order_date").alias("date_day")
         )
+
+    def counted_orders(self) -> DataFrame:
+        """The orders whose lines count, with the store's ``city`` and the UTC ``date_day``."""
+        dated = self.dated_orders().where(self.calendar.contains("order_date"))
         in_known_store = dated.join(self.stores.select("store_id", "city"), "store_id")
         return in_known_store.join(self.customers.select("customer_id"), "customer_id")
 

@@ -3,6 +3,8 @@
 DuckDB has no XXH64, so the models are stated without their surrogate keys, which are tested apart.
 """
 
+from lakemart.plans.star import MODELS
+
 IN_CALENDAR = "year(order_date AT TIME ZONE 'UTC') = 2026"
 
 
@@ -186,3 +188,71 @@ SELECT from_status, to_status, count(*) AS transitions, count(DISTINCT order_id)
        avg(hours) AS mean_hours, max(hours) AS max_hours
 FROM moves WHERE to_status IS NOT NULL GROUP BY ALL
 """
+
+CUSTOMER_VERSIONS_SQL = """
+WITH pulls AS (
+    SELECT extracted_at, row_number() OVER (ORDER BY extracted_at NULLS FIRST) AS pull
+    FROM (SELECT extracted_at FROM customer_snapshots UNION SELECT NULL)
+),
+seen AS (
+    SELECT * EXCLUDE (extracted_at) FROM (SELECT DISTINCT * FROM customer_snapshots) JOIN pulls USING (extracted_at)
+    UNION ALL SELECT *, 1 FROM shop_customers
+),
+runs AS (
+    SELECT * EXCLUDE (pull), min(pull) AS first_pull, max(pull) + 1 AS next_pull
+    FROM (SELECT *, pull - row_number() OVER (
+        PARTITION BY customer_id, first_name, last_name, email, city, country, created_at ORDER BY pull) AS run
+        FROM seen)
+    GROUP BY ALL
+)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY first_pull) AS version_no, first_name,
+       last_name, email, city, country, created_at, opening.extracted_at AS valid_from,
+       closing.extracted_at AS valid_to, valid_to IS NULL AS is_current,
+       CASE WHEN is_current THEN NULL
+            WHEN lead(first_pull) OVER (PARTITION BY customer_id ORDER BY first_pull) = next_pull THEN 'changed'
+            ELSE 'deleted' END AS ended_by
+FROM runs JOIN pulls opening ON opening.pull = first_pull LEFT JOIN pulls closing ON closing.pull = next_pull
+"""
+
+HELD_LINE_FATES_SQL = f"""
+WITH {PULLS},
+rounds AS (
+    SELECT round_at, row_number() OVER (ORDER BY round_at NULLS FIRST) AS round_no
+    FROM (SELECT extracted_at AS round_at FROM order_extracts UNION SELECT NULL)
+),
+versions AS (
+    SELECT round_no, pulls.* FROM rounds JOIN pulls ON extracted_at IS NULL OR extracted_at <= round_at
+    QUALIFY row_number() OVER (
+        PARTITION BY round_no, order_id ORDER BY updated_at DESC NULLS LAST, extracted_at DESC NULLS LAST) = 1
+),
+judged AS (
+    SELECT order_item_id, i.order_id, (quantity::DECIMAL(20, 0) * i.unit_price)::DECIMAL(38, 2) AS sales_amount,
+           r.round_no, round_at, strftime(order_date AT TIME ZONE 'UTC', '%Y%m%d')::BIGINT AS day_key,
+           CASE WHEN v.order_id IS NULL THEN 'no_order' WHEN c.customer_id IS NULL THEN 'no_customer'
+                WHEN p.product_id IS NULL THEN 'no_product' WHEN s.store_id IS NULL THEN 'no_store'
+                WHEN order_date IS NULL THEN 'no_date' END AS reason
+    FROM shop_order_items i CROSS JOIN rounds r
+    LEFT JOIN versions v ON v.round_no = r.round_no AND v.order_id = i.order_id
+    LEFT JOIN shop_customers c ON c.customer_id = v.customer_id
+    LEFT JOIN shop_products p ON p.product_id = i.product_id
+    LEFT JOIN shop_stores s ON s.store_id = v.store_id
+)
+SELECT order_item_id, order_id, sales_amount, first(reason ORDER BY round_no) AS first_reason,
+       if(count(reason) = count(*), last(reason ORDER BY round_no), NULL) AS last_reason,
+       first(round_at ORDER BY round_no) FILTER (reason IS NULL) AS released_at,
+       first(day_key ORDER BY round_no) FILTER (reason IS NULL) AS date_key
+FROM judged GROUP BY order_item_id, order_id, sales_amount HAVING first_reason IS NOT NULL
+"""
+
+_WIDENED_STAR = STAR.replace(IN_CALENDAR, "year(order_date AT TIME ZONE 'UTC') BETWEEN 2025 AND 2027").replace(
+    DATE_DIMENSION_SQL, _date_dimension("FROM range(2025, 2028)")
+)
+_FILLED_COLUMNS = " UNION ALL ".join(
+    f"""SELECT '{model}' AS model, name AS column_name, (SELECT count(*) FROM {model}) AS row_count,
+               value AS filled_count FROM (UNPIVOT (SELECT count(COLUMNS(*)) FROM {model}) ON COLUMNS(*))"""
+    for model in MODELS
+)
+PUBLISHED_COLUMNS_SQL = f"""
+SELECT 'first' AS stage, * FROM (WITH {STAR} {_FILLED_COLUMNS})
+UNION ALL SELECT 'widened', * FROM (WITH {_WIDENED_STAR} {_FILLED_COLUMNS})
+"""

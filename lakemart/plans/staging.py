@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,9 +46,9 @@ def register_staging_views(sources: Mapping[str, DataFrame]) -> dict[str, DataFr
     return staged
 
 
-def describe_views(spark: SparkSession) -> DataFrame:
+def describe_views(spark: SparkSession, views: Iterable[str] = tuple(STAGING_VIEWS)) -> DataFrame:
     """Every column of the registered views with its position and how often it is filled: one scan per view."""
-    return reduce(DataFrame.unionByName, (_describe(view, spark.table(view)) for view in STAGING_VIEWS))
+    return reduce(DataFrame.unionByName, (_describe(view, spark.table(view)) for view in views))
 
 
 def preview(table: DataFrame, order_by: str, rows: int = 10) -> DataFrame:

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from lakemart.functions.dates import CALENDAR, Calendar
+from lakemart.functions.dates import Calendar, session_calendar
 from lakemart.functions.keys import KeyFunction, surrogate_key
 from lakemart.operators.bitmaps import count_numbers
-from lakemart.operators.partitioning import estimated_bytes
 from lakemart.plans import dimensions, facts
 from lakemart.plans.staging import STAGING_VIEWS, register_staging_views
 from lakemart.session import run_together
@@ -35,21 +34,17 @@ ENTITY_COLUMNS = {
     "fct_weather": "location_city",
 }
 MODELS = tuple(ENTITY_COLUMNS)
-# Below this size of its main input a model is not partitioned, since a year of days would be mostly tiny files.
-PARTITION_FROM_BYTES = 4 * 2**30
+# Stored day by day, so that a filter on the day skips the other files and row groups.
+CLUSTERED_MODELS = {"fct_orders": ("date_key",)}
 
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the ``inputs`` in order. ``after`` names models that it refers to without reading.
-
-    The model is stored in partitions of ``partition_by`` once its first input is large.
-    """
+    """``build`` takes the ``inputs`` in order. ``after`` names models that it refers to without reading."""
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
     after: tuple[str, ...] = ()
-    partition_by: str | None = None
 
 
 @dataclass
@@ -69,14 +64,8 @@ class BuildReport:
 class StarSchema:
     """The models for one calendar and one kind of surrogate key."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        calendar: Calendar = CALENDAR,
-        key: KeyFunction = surrogate_key,
-        partition_from_bytes: int = PARTITION_FROM_BYTES,
-    ):
-        self.partition_from_bytes = partition_from_bytes
+    def __init__(self, spark: SparkSession, calendar: Calendar | None = None, key: KeyFunction = surrogate_key):
+        calendar = calendar or session_calendar(spark)
         self.models = {
             "dim_location": Model(partial(dimensions.location_dimension, key=key), ("stg_locations",)),
             "dim_customers": Model(partial(dimensions.customer_dimension, key=key), ("stg_customers",)),
@@ -90,7 +79,6 @@ class StarSchema:
                 partial(facts.order_facts, calendar=calendar),
                 ("stg_order_items", "stg_orders", "dim_customers", "dim_products", "dim_stores"),
                 after=("dim_date",),
-                partition_by="date_key",
             ),
             "fct_weather": Model(facts.weather_facts, ("stg_weather", "dim_location")),
         }
@@ -108,14 +96,16 @@ class StarSchema:
     def store(self, warehouse: Warehouse, name: str, relations: Mapping[str, DataFrame]) -> DataFrame:
         """Replace one model's table, given its inputs by name, and return what it then holds."""
         model = self.models[name]
-        inputs = [relations[need] for need in model.inputs]
-        is_large = model.partition_by and estimated_bytes(inputs[0]) >= self.partition_from_bytes
-        return model_table(warehouse, name).overwrite(model.build(*inputs), model.partition_by if is_large else None)
+        rows = model.build(*(relations[need] for need in model.inputs))
+        if columns := CLUSTERED_MODELS.get(name):
+            # Unlike ranges, this takes no sample, for which the joins would run twice.
+            rows = rows.hint("rebalance", *columns).sortWithinPartitions(*columns)
+        return model_table(warehouse, name).overwrite(rows)
 
     def build(
         self, warehouse: Warehouse, sources: Mapping[str, DataFrame], only: Collection[str] = MODELS
     ) -> BuildReport:
-        """Register the staging views and replace the tables of the models and of all that these need.
+        """Replace the tables of the models and of all that these need, and register them and the staging views.
 
         Models whose inputs are stored are written side by side, and read those inputs from storage. One that
         fails keeps its earlier table, and those that need it are skipped.
@@ -132,6 +122,7 @@ class StarSchema:
                     report.errors[name] = error
                 else:
                     report.tables[name] = available[name] = outcome.result()
+                    report.tables[name].createOrReplaceTempView(name)
         report.skipped = waiting
         return report
 
@@ -147,7 +138,7 @@ class StarSchema:
 
 
 def model_table(warehouse: Warehouse, name: str) -> StoredTable:
-    return warehouse.table(f"marts.{name}")
+    return warehouse.table(f"marts.{name}", cluster_by=CLUSTERED_MODELS.get(name, ()))
 
 
 def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -156,6 +147,14 @@ def stored_models(warehouse: Warehouse) -> dict[str, DataFrame]:
     return {name: table.read() for name, table in tables.items() if table.current().number}
 
 
+def register_marts(warehouse: Warehouse) -> list[str]:
+    """Make each model's latest complete build available to SQL under its name, in the warehouse's session."""
+    models = stored_models(warehouse)
+    for name, rows in models.items():
+        rows.createOrReplaceTempView(name)
+    return list(models)
+
+
 def count_models(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each model's ``row_count`` and ``entity_count``, the number of distinct things it describes."""
 

@@ -34,11 +34,11 @@ def refresh_line_facts(table: StoredTable, shop: Shop, changes: DataFrame) -> No
     replace_groups(table, changed, ["order_id"], affected.line_facts())
 
 
-def judge_lines(shop: Shop) -> DataFrame:
+def judge_lines(shop: Shop, *, any_year: bool = False) -> DataFrame:
     """Every order line with its order's columns, its store's ``city`` and ``fault``: why it doesn't count.
 
     The fault is the first that applies of ``no_order``, ``no_customer``, ``no_product``, ``no_store`` and
-    ``outside_calendar``, and null for a sales line.
+    ``outside_calendar``, and null for a sales line. With ``any_year`` the last is ``no_date`` instead.
     """
 
     def known(rows: DataFrame, flag: str, *columns: str) -> DataFrame:
@@ -51,9 +51,10 @@ def judge_lines(shop: Shop) -> DataFrame:
     )
     lines = shop.order_items.join(known(shop.products, "has_product", "product_id"), "product_id", "left")
     parents = ("order", "customer", "product", "store")
+    outside = F.when(shop.calendar.contains("order_date"), None).otherwise("outside_calendar")
     fault = F.coalesce(
         *(F.when(F.col(f"has_{parent}").isNull(), f"no_{parent}") for parent in parents),
-        F.when(shop.calendar.contains("order_date"), None).otherwise("outside_calendar"),
+        F.when(F.isnull("order_date"), "no_date") if any_year else outside,
     )
     judged = lines.join(orders, "order_id", "left").withColumn("fault", fault)
     return judged.drop(*(f"has_{parent}" for parent in parents))

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lakemart.operators.bitmaps import near_repeats
-from lakemart.operators.partitioning import is_small
 from lakemart.session import local_frame, run_together
 
 log = logging.getLogger(__name__)
@@ -95,7 +94,7 @@ class Unique(Check):
     def violations(self, tables: Tables) -> DataFrame:
         values = tables[self.table].select(self.column)
         # Ids rarely repeat, and their bitmaps show where they do without shuffling the ids themselves.
-        if isinstance(values.schema[0].dataType, IntegralType) and not is_small(tables[self.table]):
+        if isinstance(values.schema[0].dataType, IntegralType):
             values = near_repeats(values, self.column)
         return _value_counts(values, self.column).where(F.col("row_count") > 1)
 

@@ -78,6 +78,14 @@ SCHEMAS = {
     "events": schema_of(event_id=WHOLE, ts=TimestampNTZType(), value=REAL),
 }
 
+# The later full pulls of each table of master data.
+SNAPSHOTS = {
+    "shop_customers": "customer_snapshots",
+    "shop_products": "product_snapshots",
+    "shop_stores": "store_snapshots",
+}
+SCHEMAS |= {pulls: StructType([*SCHEMAS[feed], *schema_of(extracted_at=INSTANT)]) for feed, pulls in SNAPSHOTS.items()}
+
 SHOP_TABLES = ("shop_orders", "shop_order_items", "shop_customers", "shop_products", "shop_stores")
 
 

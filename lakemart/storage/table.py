@@ -8,9 +8,9 @@ names the paths that make up the table. A change keeps the files it doesn't conc
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import accumulate
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,11 +22,9 @@ from lakemart.storage.files import Folder, unique_name
 
 Notes = Mapping[str, Any]
 
-# Up to this size, joining or rewriting a whole table costs less than the passes that find what a batch concerns.
-SMALL_TABLE_SETTING = "spark.lakemart.smallTableBytes"
-SMALL_TABLE_BYTES = 32 * 2**20
 # Every so many versions an append first unites the small ones before it, or a stream would leave ever more files.
 GATHER_EVERY = 64
+GATHER_UP_TO_BYTES = 32 * 2**20
 
 
 class ConcurrentWrite(RuntimeError):
@@ -45,11 +43,7 @@ class Version:
     schema: StructType | None = None
     paths: tuple[str, ...] = ()
     notes: Notes = field(default_factory=dict)
-    partition_by: str | None = None
-
-
-def small_table_bytes(spark: SparkSession) -> int:
-    return int(spark.conf.get(SMALL_TABLE_SETTING, str(SMALL_TABLE_BYTES)))
+    cluster_by: tuple[str, ...] = ()
 
 
 def file_of_row() -> Column:
@@ -58,23 +52,28 @@ def file_of_row() -> Column:
 
 
 class StoredTable:
-    """A table in a folder. With a declared ``schema`` it reads as empty until it is first written."""
+    """A table in a folder. With a declared ``schema`` it reads as empty until it is first written.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+    With ``cluster_by``, every change and compaction writes files that each hold one sorted range of those columns, so
+    that filters skip most files and a later change rewrites few. The table remembers the columns.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | None = None, cluster_by: Sequence[str] = ()
+    ):
         self.spark = spark
         self.path = path
         self._versions = Folder(spark, f"{path}/versions")
         self._data = Folder(spark, f"{path}/data")
-        self._known = Version(schema=schema)
+        self._known = Version(schema=schema, cluster_by=tuple(cluster_by))
 
     def current(self) -> Version:
         """The newest published version, number 0 if there is none."""
         known = self._known
-        if known.number == 0 or self._versions.holds(_version_file(known.number + 1)):
-            for newest in self._versions.names()[-1:]:
-                saved = json.loads(self._versions.read_text(newest))
-                schema = StructType.fromJson(saved["schema"])
-                known = self._known = Version(**saved | {"schema": schema, "paths": tuple(saved["paths"])})
+        if (newest := self._newest_from(known.number)) > known.number:
+            saved = json.loads(self._versions.read_text(_version_file(newest)))
+            schema, cluster_by = StructType.fromJson(saved["schema"]), saved.get("cluster_by") or known.cluster_by
+            known = self._known = Version(newest, schema, tuple(saved["paths"]), saved["notes"], tuple(cluster_by))
         return known
 
     def read(self, version: Version | None = None, paths: Collection[str] | None = None) -> DataFrame:
@@ -85,21 +84,11 @@ class StoredTable:
         paths = version.paths if paths is None else paths
         if not paths:
             return local_frame(self.spark, [], version.schema)
-        rows = self.spark.read.schema(version.schema).parquet(*map(self._data_path, paths))
-        return rows.select(version.schema.names) if version.partition_by else rows
-
-    def is_small(self, version: Version) -> bool:
-        """Whether a version is best changed by rewriting all of it. Measuring stops at the limit."""
-        limit = small_table_bytes(self.spark)
-        return all(size <= limit for size in accumulate(map(self._data.size_of, version.paths)))
+        return self.spark.read.schema(version.schema).parquet(*map(self._data_path, paths))
 
-    def overwrite(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace the contents, and the schema with them. Returns what the table then holds.
-
-        With ``partition_by``, each value of that column gets a folder of evenly sized files, which filters and joins
-        on the column can skip. Such a table can only be replaced as a whole.
-        """
-        return self.read(self._publish(self.current(), (), rows, None, partition_by))
+    def overwrite(self, rows: DataFrame) -> DataFrame:
+        """Replace the contents and the schema by rows in the layout they come in. Returns what the table then holds."""
+        return self.read(self.replace(self.current(), rows))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows without matching any key. Returns the added rows as they were stored."""
@@ -111,12 +100,15 @@ class StoredTable:
 
     def replace(self, base: Version, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Put ``rows`` in the place of all of ``base``, provided that is still the current version."""
-        return self._publish(base, (), rows, notes)
+        return self._publish(base, rows.schema, [self._written(base, rows)], notes)
+
+    def annotate(self, notes: Notes) -> Version:
+        """Publish notes without changing a row."""
+        base = self.current()
+        return self._publish(base, self.read(base).schema, base.paths, notes)
 
     def rewrite(self, base: Version, files: Collection[str], rows: DataFrame, notes: Notes | None = None) -> Version:
         """Put ``rows`` in the place of some files or paths of ``base``, provided that is still current."""
-        if base.partition_by:
-            raise ValueError(f"{self.path} is partitioned by {base.partition_by} and can only be replaced as a whole")
         if base.schema is not None:
             if set(rows.columns) != set(base.schema.names):
                 raise ValueError(f"{self.path} has the columns {base.schema.names}, not {rows.columns}")
@@ -125,12 +117,14 @@ class StoredTable:
         kept = []
         for path in base.paths:
             kept += self._files_in(path) if path in broken_up else [path]
-        return self._publish(base, sorted(set(kept) - set(files)), rows, notes)
+        written = self._written(base, _in_ranges(rows, base.cluster_by))
+        return self._publish(base, rows.schema, [*sorted(set(kept) - set(files)), written], notes)
 
     def compact(self, *keys: str) -> None:
-        """Rewrite the table as files that each hold one range of ``keys``, so that merges touch few."""
+        """Rewrite the table as files that each hold one range of its ``cluster_by`` columns and then of ``keys``."""
         base = self.current()
-        self.replace(base, self.read(base).repartitionByRange(*keys).sortWithinPartitions(*keys))
+        columns, rows = [*base.cluster_by, *keys], self.read(base)
+        self.replace(base, _in_ranges(rows, columns) if columns else rows.hint("rebalance"))
 
     def unused_paths(self) -> list[str]:
         """What only earlier versions and failed writes refer to, for a retention job to remove."""
@@ -140,8 +134,19 @@ class StoredTable:
         stored.update(file for folder in partly_used for file in self._files_in(folder))
         return [self._data_path(path) for path in sorted(stored - in_use)]
 
+    def _newest_from(self, known: int) -> int:
+        """Versions are numbered without gaps, so a few probes find the newest however many there are."""
+
+        def is_missing(number: int) -> bool:
+            return not self._versions.holds(_version_file(number))
+
+        reach = 1
+        while not is_missing(known + reach):
+            reach *= 2
+        return bisect_left(range(known + reach), True, lo=known + reach // 2 + 1, key=is_missing) - 1
+
     def _gather_small_paths(self, base: Version) -> Version:
-        small = [path for path in base.paths if self._data.size_of(path) <= small_table_bytes(self.spark)]
+        small = [path for path in base.paths if self._data.size_of(path) <= GATHER_UP_TO_BYTES]
         return self.rewrite(base, small, self.read(base, small).hint("rebalance")) if len(small) > 1 else base
 
     def _data_path(self, path: str) -> str:
@@ -150,14 +155,14 @@ class StoredTable:
     def _files_in(self, folder: str) -> list[str]:
         return [f"{folder}/{name}" for name in Folder(self.spark, self._data_path(folder)).names()]
 
-    def _publish(
-        self, base: Version, kept: Sequence[str], rows: DataFrame, notes: Notes | None, partition_by: str | None = None
-    ) -> Version:
+    def _written(self, base: Version, rows: DataFrame) -> str:
         folder = unique_name(str(base.number + 1))
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        writer.parquet(self._data_path(folder))
+        rows.write.parquet(self._data_path(folder))
+        return folder
+
+    def _publish(self, base: Version, schema: StructType, paths: Sequence[str], notes: Notes | None) -> Version:
         notes = {**base.notes, **(notes or {})}
-        version = Version(base.number + 1, rows.schema.toNullable(), (*kept, folder), notes, partition_by)
+        version = Version(base.number + 1, schema.toNullable(), tuple(paths), notes, base.cluster_by)
         saved = {**vars(version), "schema": version.schema.jsonValue()}
         try:
             self._versions.create_text(_version_file(version.number), json.dumps(saved))
@@ -167,6 +172,10 @@ class StoredTable:
         return version
 
 
+def _in_ranges(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.repartitionByRange(*columns).sortWithinPartitions(*columns) if columns else rows
+
+
 def _version_file(number: int) -> str:
     return f"{number:010d}.json"
 

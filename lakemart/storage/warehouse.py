@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from lakemart.sources.tables import SCHEMAS
@@ -30,6 +31,8 @@ RAW_TABLES = {
     "weather_hours": "raw.weather",
     "city_locations": "raw.locations",
 }
+# Weather is revised a few days at a time for all cities. The other feeds arrive in the order of their ids anyway.
+RAW_CLUSTERS = {"weather_hours": ("observed_at", "location")}
 
 
 def with_ingested_at(schema: StructType) -> StructType:
@@ -63,12 +66,12 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
-    def table(self, name: str, schema: StructType | None = None) -> StoredTable:
-        return StoredTable(self.spark, self.path(name), schema)
+    def table(self, name: str, schema: StructType | None = None, cluster_by: Sequence[str] = ()) -> StoredTable:
+        return StoredTable(self.spark, self.path(name), schema, cluster_by)
 
     def raw(self, feed: str) -> StoredTable:
         """The table that holds a feed's loaded rows."""
-        return self.table(RAW_TABLES[feed], with_ingested_at(SCHEMAS[feed]))
+        return self.table(RAW_TABLES[feed], with_ingested_at(SCHEMAS[feed]), RAW_CLUSTERS.get(feed, ()))
 
     def read_feed(self, feed: str) -> DataFrame:
         """A feed's loaded rows in the feed's own columns, so that a warehouse can stand in for a data folder."""

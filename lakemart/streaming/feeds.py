@@ -14,13 +14,13 @@ from lakemart.ingest.campaign_rules import CAMPAIGN_COLUMNS, clean_campaigns, fi
 from lakemart.ingest.weather import READING_KEY, newest_readings, read_responses
 from lakemart.operators.batch import Batch
 from lakemart.operators.groups import keep_last
-from lakemart.operators.merge import OnMatch, upsert
+from lakemart.operators.merge import OnMatch, merge_into
 from lakemart.session import finish_together
 from lakemart.sources.csv_files import line_records, staged_lines
 from lakemart.sources.tables import INSTANT, REAL, SCHEMAS, TEXT, WEATHER_MEASURES, WHOLE, schema_of
 from lakemart.storage.scratch import materialize
 from lakemart.storage.table import StoredTable
-from lakemart.storage.warehouse import Warehouse
+from lakemart.storage.warehouse import RAW_CLUSTERS, Warehouse
 from lakemart.streaming.batches import each_batch
 
 log = logging.getLogger(__name__)
@@ -41,7 +41,7 @@ def live_weather(warehouse: Warehouse) -> StoredTable:
     """Each city and hour's reading, with the response that it came from."""
     measures = dict.fromkeys(WEATHER_MEASURES, REAL)
     schema = schema_of(location=TEXT, observed_at=INSTANT, **measures, response_id=WHOLE, fetched_at=INSTANT)
-    return warehouse.table("live.weather", schema)
+    return warehouse.table("live.weather", schema, RAW_CLUSTERS["weather_hours"])
 
 
 def upsert_campaign_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -56,14 +56,14 @@ def upsert_campaign_files(lines: DataFrame, warehouse: Warehouse) -> DataStreamW
 
     def report(skipped: Batch) -> None:
         if skipped.size:
-            upsert(skipped_files, skipped.rows, ["file_name"])
+            merge_into(skipped_files, skipped, ["file_name"])
             log.warning("Skipped %d refused or misnamed file(s); see %s", skipped.size, skipped_files.path)
 
     def store(records: DataFrame, skipped: Batch) -> None:
         cleaned = clean_campaigns(records, each_file_alone=True).drop("record_no")
         valid = cleaned.join(skipped.rows, "file_name", "left_anti").withColumn("file_date", file_date())
         latest = keep_last(valid, ["campaign_id"], version)
-        upsert(campaigns, latest, ["campaign_id"], on_match=OnMatch(if_newer=version))
+        merge_into(campaigns, latest, ["campaign_id"], on_match=OnMatch(if_newer=version))
 
     def process(batch: DataFrame, _: int) -> None:
         # Of a misnamed file only the name is wanted, even if all its lines are empty.
@@ -84,6 +84,6 @@ def upsert_weather(responses: DataFrame, warehouse: Warehouse) -> DataStreamWrit
     def process(batch: DataFrame, _: int) -> None:
         readings, _ = read_responses(warehouse, batch)
         newest = newest_readings(readings).drop("position")
-        upsert(weather, newest, READING_KEY, on_match=OnMatch(if_newer=("fetched_at", "response_id")))
+        merge_into(weather, newest, READING_KEY, on_match=OnMatch(if_newer=("fetched_at", "response_id")))
 
     return each_batch(responses, warehouse, "weather", process)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 from functools import reduce
 from operator import and_, or_
@@ -12,11 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lakemart.functions.text import tidy
 from lakemart.operators.batch import Batch, referred_rows
-from lakemart.operators.merge import OnMatch, replace_groups, upsert
+from lakemart.operators.merge import OnMatch, merge_into, replace_groups
 from lakemart.operators.timeseries import events_as_spans, merge_sessions, sessions_near
 from lakemart.plans.history import ORDER_STATE, VERSION_ORDER, as_first_pull, current_versions
+from lakemart.plans.sales import Shop
 from lakemart.sources.tables import INSTANT, ORDER_COLUMNS, SCHEMAS, TEXT, WHOLE, schema_of
-from lakemart.storage.scratch import materialize
 from lakemart.storage.table import StoredTable
 from lakemart.storage.warehouse import Warehouse
 from lakemart.streaming.batches import batch_note, each_batch, has_batch
@@ -46,7 +47,7 @@ def stalled_orders(warehouse: Warehouse) -> StoredTable:
 def order_sessions(warehouse: Warehouse) -> StoredTable:
     """All sessions, those of a single order too, since a late order may still join them."""
     schema = schema_of(customer_id=WHOLE, first_at=INSTANT, last_at=INSTANT, events=WHOLE)
-    return warehouse.table("live.order_sessions", schema)
+    return warehouse.table("live.order_sessions", schema, cluster_by=["first_at", "customer_id"])
 
 
 def pull_counts(warehouse: Warehouse) -> StoredTable:
@@ -105,25 +106,19 @@ def track_stalled_orders(
 def track_sessions(orders: DataFrame, warehouse: Warehouse, gap: timedelta = SESSION_GAP) -> DataStreamWriter:
     """Keep :func:`order_sessions`: each customer's runs of orders that follow each other within ``gap``.
 
-    Once the table is large, a batch reopens only the sessions that lie close to one of its orders, however long
-    the customer's history is.
+    A batch reads only the sessions of its own span of time, and reopens only those that lie close to one of its
+    orders, however long the customer's history is.
     """
     sessions, session_key = order_sessions(warehouse), ["customer_id", "first_at"]
 
-    def united(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return merge_sessions(stored.unionByName(arrived), "customer_id", gap)
-
     def process(batch: DataFrame, batch_id: int) -> None:
         if has_batch(sessions, batch_id):
             return
-        base, note = sessions.current(), batch_note(batch_id)
-        arrived = events_as_spans(batch.dropna(subset=["customer_id", "order_date"]), "customer_id", "order_date", gap)
-        if sessions.is_small(base):
-            sessions.replace(base, united(sessions.read(base), arrived), note)
-            return
-        arrived = materialize(arrived)
-        reopened = Batch.staged(sessions_near(sessions.read(base), arrived, "customer_id", gap), session_key)
-        replace_groups(sessions, reopened, session_key, united(reopened.rows, arrived), note)
+        spans = events_as_spans(batch.dropna(subset=["customer_id", "order_date"]), "customer_id", "order_date", gap)
+        arrived = Batch.staged(spans, ["first_at", "last_at"])
+        reopened = Batch.staged(sessions_near(sessions.read(), arrived, "customer_id", gap), session_key)
+        united = merge_sessions(reopened.rows.unionByName(arrived.rows), "customer_id", gap)
+        replace_groups(sessions, reopened, session_key, united, batch_note(batch_id))
 
     return each_batch(orders, warehouse, "order_sessions", process)
 
@@ -134,11 +129,9 @@ def order_bursts(warehouse: Warehouse) -> DataFrame:
     return sessions.toDF("customer_id", "first_order_at", "last_order_at", "order_count")
 
 
-def monitor_pulls(pulls: DataFrame, customers: DataFrame, stores: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep :func:`pull_counts`, checking the rows against customers and stores that are at rest."""
+def monitor_pulls(pulls: DataFrame, read_shop: Callable[[], Shop], warehouse: Warehouse) -> DataStreamWriter:
+    """Keep :func:`pull_counts`, checking each batch against the customers and stores as they are by then."""
     counts = pull_counts(warehouse)
-    accounts = customers.select("customer_id", "created_at", F.lit(True).alias("has_customer"))
-    branches = stores.select("store_id", F.lit(True).alias("has_store"))
     faults = {
         "null_rows": reduce(or_, (F.col(name).isNull() for name in ORDER_STATE)),
         "unknown_customers": F.col("customer_id").isNotNull() & F.col("has_customer").isNull(),
@@ -151,6 +144,9 @@ def monitor_pulls(pulls: DataFrame, customers: DataFrame, stores: DataFrame, war
     def process(batch: DataFrame, batch_id: int) -> None:
         if has_batch(counts, batch_id):
             return
+        shop = read_shop()
+        accounts = shop.customers.select("customer_id", "created_at", F.lit(True).alias("has_customer"))
+        branches = shop.stores.select("store_id", F.lit(True).alias("has_store"))
         named = referred_rows(accounts, batch, "customer_id")
         checked = batch.join(branches, "store_id", "left").join(named, "customer_id", "left")
         base = counts.current()
@@ -174,4 +170,4 @@ def _started_from(first_pull: DataFrame, orders: StoredTable) -> StoredTable:
 
 
 def _apply_changes(orders: StoredTable, changes: DataFrame) -> None:
-    upsert(orders, current_versions(changes), ["order_id"], on_match=OnMatch(if_newer=VERSION_ORDER))
+    merge_into(orders, current_versions(changes), ["order_id"], on_match=OnMatch(if_newer=VERSION_ORDER))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from lakemart.functions.amounts import MONEY, MONEY_TOTAL, line_amount, money_sum, whole_sum
 from lakemart.functions.dates import utc_hour
 from lakemart.operators.batch import Batch, referred_rows
-from lakemart.operators.merge import OnMatch, upsert
+from lakemart.operators.merge import OnMatch, merge_into, replace_groups
 from lakemart.plans.sales import Shop, line_fact_columns
 from lakemart.plans.upkeep import judge_lines
 from lakemart.sources.tables import INSTANT, TEXT, WHOLE, schema_of
@@ -38,21 +39,23 @@ def unmatched_lines(warehouse: Warehouse) -> StoredTable:
 
 def hourly_store_sales(warehouse: Warehouse) -> StoredTable:
     """Lines, units and revenue for each store and UTC hour."""
-    return warehouse.table("live.hourly_store_sales", schema_of(**_STORE_HOUR, **_TOTALS))
+    return warehouse.table("live.hourly_store_sales", schema_of(**_STORE_HOUR, **_TOTALS), ["hour_start", "store_id"])
 
 
-def append_line_facts(lines: DataFrame, shop: Shop, warehouse: Warehouse) -> DataStreamWriter:
+def append_line_facts(lines: DataFrame, read_shop: Callable[[], Shop], warehouse: Warehouse) -> DataStreamWriter:
     """Append the arriving lines that count as sales to the facts, and the others to the quarantine.
 
-    The lines are matched with the other four tables of ``shop``, which are at rest.
+    Each batch is matched with the shop's other four tables as they are by then.
     """
     facts, quarantine = live_line_facts(warehouse), unmatched_lines(warehouse)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        shop = read_shop()
         orders = referred_rows(shop.orders, batch, "order_id")
         customers = referred_rows(shop.customers.select("customer_id"), orders, "customer_id")
         products = referred_rows(shop.products.select("product_id"), batch, "product_id")
-        judged = judge_lines(replace(shop, orders=orders, order_items=batch, customers=customers, products=products))
+        concerned = replace(shop, orders=orders, order_items=batch, customers=customers, products=products)
+        judged = materialize(judge_lines(concerned))
         accepted = judged.where(F.isnull("fault")).select(line_fact_columns())
         set_aside = judged.where(F.isnotnull("fault")).select(*batch.columns, "fault")
         append_once({facts: accepted, quarantine: set_aside}, batch_id)
@@ -64,19 +67,19 @@ def total_hourly_sales(orders: DataFrame, lines: DataFrame, warehouse: Warehouse
     """Join the two streams by order, whichever side comes first, and keep :func:`hourly_store_sales`.
 
     A stream-stream join without a time limit would hold every line for ever, a hot order's in one task. Here
-    lines are summed by order first, and two tables that are only appended to remember the rest: each order's
-    store and hour, and the sums that arrived before their order. A batch adds its lines whose order is known,
-    and the earlier sums whose order it brings. Every order and every line must land only once.
+    lines are summed by order first, and two tables remember the rest: each order's store and hour, and the sums that
+    still wait for their order. A batch adds its lines whose order is known, and releases the waiting sums whose order
+    it brings. Every order and every line must land only once.
     """
     totals = hourly_store_sales(warehouse)
-    placed = warehouse.table("live.placed_orders", schema_of(order_id=WHOLE, **_STORE_HOUR))
-    early = warehouse.table("live.early_lines", schema_of(order_id=WHOLE, **_TOTALS))
+    placed = warehouse.table("live.placed_orders", schema_of(order_id=WHOLE, **_STORE_HOUR), ["order_id"])
+    early = warehouse.table("live.early_lines", schema_of(order_id=WHOLE, **_TOTALS), ["order_id"])
     sums = [*(whole_sum(name).alias(name) for name in ("line_count", "units")), money_sum("revenue").alias("revenue")]
     is_placed = F.isnotnull("store_id")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        # The totals are written last, and the tables before them only gain what this batch brings anyway.
-        if has_batch(totals, batch_id):
+        # The waiting sums change last, so a batch that is offered again finds those that it releases still there.
+        if has_batch(early, batch_id):
             return
         by_order = batch.groupBy("order_id").agg(*(F.max(name).alias(name) for name in _STORE_HOUR), *sums)
         arrived = Batch.staged(by_order, ["order_id"])
@@ -84,11 +87,14 @@ def total_hourly_sales(orders: DataFrame, lines: DataFrame, warehouse: Warehouse
         new_orders, in_range = with_order.drop(*_TOTALS), arrived.covers("order_id")
         late = materialize(without_order.join(placed.read().where(in_range), "order_id"))
         released = new_orders.join(early.read().where(in_range), "order_id")
-        append_once({placed: new_orders, early: without_order.join(late, "order_id", "left_anti")}, batch_id)
+        append_once({placed: new_orders}, batch_id)
 
         due = with_order.where(F.col("line_count") > 0).unionByName(late).unionByName(released)
-        added = due.groupBy(*_STORE_HOUR).agg(*sums)
-        upsert(totals, added, list(_STORE_HOUR), on_match=OnMatch(add=True), notes=batch_note(batch_id))
+        if not has_batch(totals, batch_id):
+            added = due.groupBy(*_STORE_HOUR).agg(*sums)
+            merge_into(totals, added, list(_STORE_HOUR), on_match=OnMatch(add=True), notes=batch_note(batch_id))
+        waiting = without_order.join(late, "order_id", "left_anti")
+        replace_groups(early, new_orders, ["order_id"], waiting, batch_note(batch_id))
 
     headers = orders.select("order_id", "store_id", utc_hour("order_date").alias("hour_start")).dropna()
     amounts = lines.where(F.isnotnull("order_id")).select(

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from lakemart.plans.sales import Shop
+from lakemart.sources.tables import Inputs
 from lakemart.storage.warehouse import Warehouse
 from lakemart.streaming import feeds, orders, sales
 from lakemart.streaming.batches import backfill_stream, drain, landed_rows
@@ -16,21 +18,21 @@ from lakemart.streaming.batches import backfill_stream, drain, landed_rows
 
 @dataclass(frozen=True)
 class Stream:
-    """``writer`` takes one stream for each of the ``feeds``, then the shop at rest and the warehouse."""
+    """``writer`` takes one stream for each of the ``feeds``, a function that reads the shop, and the warehouse."""
 
     feeds: tuple[str, ...]
     writer: Callable[..., DataStreamWriter]
     result: Callable[[Warehouse], DataFrame]
 
-    def follow(self, landing: str, shop: Shop, warehouse: Warehouse, files_per_batch: int) -> DataStreamWriter:
-        """The writer for the files that arrive under ``landing``, in one folder per feed."""
+    def follow(self, landing: str, shop: Inputs, warehouse: Warehouse, files_per_batch: int) -> DataStreamWriter:
+        """The writer for the files that arrive under ``landing``, in one folder per feed. ``shop`` holds the rest."""
         arriving = (landed_rows(warehouse.spark, f"{landing}/{feed}", feed, files_per_batch) for feed in self.feeds)
-        return self.writer(*arriving, shop, warehouse)
+        return self.writer(*arriving, partial(Shop.read, warehouse.spark, shop), warehouse)
 
     def backfill(self, data_dir: str, warehouse: Warehouse) -> DataFrame:
         """Stream a data folder's tables to their end and return the result. A second call goes on from the first."""
         arriving = (backfill_stream(warehouse, data_dir, feed) for feed in self.feeds)
-        drain(self.writer(*arriving, Shop.read(warehouse.spark, data_dir), warehouse))
+        drain(self.writer(*arriving, partial(Shop.read, warehouse.spark, data_dir), warehouse))
         return self.result(warehouse)
 
 
@@ -47,7 +49,7 @@ STREAMS = {
     ),
     "orders": Stream(
         ("order_extracts",),
-        lambda pulls, shop, warehouse: orders.upsert_orders(pulls, shop.orders, warehouse),
+        lambda pulls, read_shop, warehouse: orders.upsert_orders(pulls, read_shop().orders, warehouse),
         lambda warehouse: orders.live_orders(warehouse).read().drop("extracted_at"),
     ),
     "order_versions": Stream(
@@ -57,7 +59,7 @@ STREAMS = {
     ),
     "stalled_orders": Stream(
         ("order_extracts",),
-        lambda pulls, shop, warehouse: orders.track_stalled_orders(pulls, shop.orders, warehouse),
+        lambda pulls, read_shop, warehouse: orders.track_stalled_orders(pulls, read_shop().orders, warehouse),
         lambda warehouse: orders.stalled_orders(warehouse).read(),
     ),
     "order_sessions": Stream(
@@ -67,7 +69,7 @@ STREAMS = {
     ),
     "pull_counts": Stream(
         ("order_extracts",),
-        lambda pulls, shop, warehouse: orders.monitor_pulls(pulls, shop.customers, shop.stores, warehouse),
+        orders.monitor_pulls,
         orders.pull_status,
     ),
     "line_facts": Stream(

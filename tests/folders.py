@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from lakemart.ingest.campaign_rules import CAMPAIGN_COLUMNS
 from lakemart.session import local_frame
-from lakemart.sources.tables import SCHEMAS, WEATHER_MEASURES, table_path
+from lakemart.sources.tables import SCHEMAS, SNAPSHOTS, WEATHER_MEASURES, table_path
 
 CAMPAIGN_HEADER = ",".join(CAMPAIGN_COLUMNS)
 
@@ -82,10 +82,18 @@ class AwkwardShop:
         self.pick = self.random.choice
 
     def tables(self) -> dict[str, list[tuple]]:
-        tables = {name: getattr(self, name)() for name in SCHEMAS}
+        tables = {name: getattr(self, name)() for name in SCHEMAS if name not in SNAPSHOTS.values()}
         for rows in tables.values():
             self.random.shuffle(rows)
-        return tables
+        return tables | {pulls: self.full_pulls(tables[feed]) for feed, pulls in SNAPSHOTS.items()}
+
+    def full_pulls(self, first_pull: list[tuple]) -> list[tuple]:
+        """Rows stay, change and change back, vanish and return, are repeated or are new."""
+        rows = []
+        for row in [*first_pull, *((row[0] + 500, *row[1:]) for row in first_pull[:5])]:
+            fates = [[row]] * 3 + [[row, row], [], [(row[0], None, *row[2:])], [(row[0], f"{row[1]} ", *row[2:])]]
+            rows += [(*pulled, pulled_at) for pulled_at in self.PULLS for pulled in self.pick(fates)]
+        return rows
 
     def known(self, count: int) -> int | None:
         """Mostly one of ``count`` ids, the first being hot; sometimes a dangling or null one."""

@@ -11,6 +11,7 @@ from lakemart import cli
 from lakemart.analytics.sql import MONTHLY_SALES_SQL
 from lakemart.plans.star import MODELS, stored_models
 from lakemart.registry import all_jobs
+from lakemart.sources.tables import read_table
 from tests.compare import as_rows, assert_same_rows, run_sql
 from tests.folders import at, frame
 
@@ -36,6 +37,7 @@ def test_adopt_ingest_build_check_show_and_compact(run, warehouse, awkward_dir):
 
     assert run("compact", *target, "raw.orders", "order_id")[1].startswith(warehouse.path("raw.orders"))
     assert "20270102" in run("show", *target, "marts.dim_date", "--rows", "2")[1]
+    assert "20270131" in run("sql", *target, "SELECT max(date_key), (SELECT count(*) FROM stg_orders) FROM dim_date")[1]
 
 
 def test_refresh_fails_with_a_check_but_keeps_its_tables(run, warehouse, empty_dir, awkward_dir):
@@ -60,6 +62,19 @@ def test_reconciliation_fails_until_it_is_repaired_and_reports_then_equal_the_fo
     assert_same_rows(as_rows(stored), as_rows(run_sql(awkward_dir, MONTHLY_SALES_SQL)))
 
 
+def test_reports_and_streams_follow_the_calendar_that_they_are_given(spark, run, warehouse, awkward_dir, tmp_path):
+    target = ("--warehouse", warehouse.root)
+    in_2027 = (*target, "--first-day", "2027-01-01", "--last-day", "2027-12-31")
+    run("ingest", *target, "--data", awkward_dir, "--task", "database")
+    read_table(spark, awkward_dir, "shop_order_items").write.parquet(str(tmp_path / "shop_order_items"))
+    assert run("report", "sales_by_month", *in_2027)[0] == 0
+    assert run("stream", "line_facts", *in_2027, "--landing", str(tmp_path))[0] == 0
+    facts = warehouse.table("live.line_facts").read()
+    assert as_rows(facts.select("date_key").distinct()) == [(20270101,)]
+    months = warehouse.table("reports.sales_by_month").read().where("order_count > 0")
+    assert as_rows(months.select("year", "month")) == [(2027, 1)]
+
+
 def test_stream_goes_on_from_where_it_stopped(spark, run, warehouse, tmp_path):
     for status in ("paid", "shipped"):
         pull = frame(spark, "order_extracts", [(1, 1, 1, None, status, None, at("2026-12-23 00:00"))] * 2)

@@ -15,7 +15,6 @@ from lakemart.plans import refresh_sql
 from lakemart.plans import sql as plans
 from lakemart.quality import sql as quality
 from lakemart.registry import all_jobs
-from lakemart.storage.table import SMALL_TABLE_SETTING
 from lakemart.streaming import sql as streaming
 from tests.compare import as_rows, assert_same_rows, run_sql
 from tests.folders import AwkwardShop, write_folder
@@ -29,6 +28,7 @@ STATEMENTS = {
     "ingest_all_sources": ingest.ADVANCED_MARKS_SQL,
     "extract_from_database": ingest.LANDED_SNAPSHOT_SQL,
     "load_reconciliation": ingest.LOAD_DIFFERENCES_SQL,
+    "sync_master_data": ingest.SYNCED_PULLS_SQL,
     "full_load": ingest.FULL_LOADS_SQL,
     "merge_partial_columns": ingest.MERGED_STATUSES_SQL,
     "merge_insert_only": ingest.CUSTOMER_STORE_LINKS_SQL,
@@ -56,6 +56,9 @@ STATEMENTS = {
     "warehouse_refresh": refresh_sql.REFRESHED_MODELS_SQL,
     "fct_orders_refresh": plans.CURRENT_LINE_FACTS_SQL,
     "fct_orders_reconciliation": plans.LINE_VERDICTS_SQL,
+    "publish_marts": plans.PUBLISHED_COLUMNS_SQL,
+    "quarantine_replay": plans.HELD_LINE_FATES_SQL,
+    "customer_history": plans.CUSTOMER_VERSIONS_SQL,
     "order_history": plans.ORDER_HISTORY_SQL,
     "order_status_transitions": plans.STATUS_TRANSITIONS_SQL,
     "table_preview": plans.FIRST_CUSTOMERS_SQL,
@@ -84,6 +87,7 @@ STATEMENTS = {
     "sales_by_month": analytics.MONTHLY_SALES_SQL,
     "sales_cube": analytics.SALES_SUBTOTALS_SQL,
     "net_revenue_by_category": analytics.NET_REVENUE_SQL,
+    "same_store_sales": analytics.SAME_STORE_GROWTH_SQL,
     "top_products_by_city": analytics.BEST_SELLERS_SQL,
     "store_rolling_revenue": analytics.ROLLING_STORE_REVENUE_SQL,
     "daily_order_anomalies": analytics.BUSY_DAYS_SQL,
@@ -120,8 +124,8 @@ STATEMENTS = {
     "stream_hourly_store_sales": streaming.HOURLY_STORE_SALES_SQL,
 }
 FOLDERS = ("sample_dir", "awkward_dir", "empty_dir", "seemingly_large_dir")
-# No table counts as small under these, so a job takes the plans and paths that it would take on a cluster.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", SMALL_TABLE_SETTING: "0"}
+# No table counts as small under this, so a job takes the plans that it would take on a cluster.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 # DuckDB has no XXH64. These columns are tested with the star schema.
 SURROGATE_KEYS = {"location_key", "customer_key", "product_key", "store_key", "campaign_key"}
 

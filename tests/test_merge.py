@@ -8,9 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakemart.operators.batch import Batch
-from lakemart.operators.merge import MergeConflict, OnMatch, merge_into, repeated_keys, replace_groups, upsert
+from lakemart.operators.merge import MergeConflict, OnMatch, merge_into, repeated_keys, replace_groups
 from lakemart.session import local_frame
-from lakemart.storage.table import SMALL_TABLE_BYTES, SMALL_TABLE_SETTING
 from lakemart.storage.warehouse import Warehouse
 from tests.compare import as_rows
 from tests.folders import at
@@ -28,14 +27,6 @@ def stored(spark, warehouse):
     return store
 
 
-@pytest.fixture(params=[SMALL_TABLE_BYTES, 0], ids=["small table", "large table"])
-def any_size(request, spark):
-    """Runs a test once with tables that are rewritten whole, and once with tables that are changed file by file."""
-    spark.conf.set(SMALL_TABLE_SETTING, request.param)
-    yield
-    spark.conf.unset(SMALL_TABLE_SETTING)
-
-
 @pytest.mark.parametrize(
     ("batch", "expected"),
     [
@@ -55,9 +46,9 @@ def test_merge(spark, stored, batch, expected):
     assert as_rows(table.read()) == expected
 
 
-def test_upsert_changes_only_the_batchs_columns_and_a_null_key_matches_nothing(spark, stored, any_size):
+def test_merge_changes_only_the_batchs_columns_and_a_null_key_matches_nothing(spark, stored):
     table = stored([(None, "a", "old"), (1, "a", "old"), (1, "b", None), (2, "c", "old")])
-    upsert(table, local_frame(spark, [(None, "n"), (1, None), (3, "d")], SOURCE), ["k"], defaults={"loaded": "new"})
+    merge_into(table, local_frame(spark, [(None, "n"), (1, None), (3, "d")], SOURCE), ["k"], defaults={"loaded": "new"})
     assert table.read().columns == ["k", "v", "loaded"]
     assert as_rows(table.read()) == [
         (None, "a", "old"),
@@ -69,9 +60,9 @@ def test_upsert_changes_only_the_batchs_columns_and_a_null_key_matches_nothing(s
     ]
 
 
-def test_upsert_on_all_columns_only_inserts(spark, stored, any_size):
+def test_merge_on_all_columns_only_inserts(spark, stored):
     table = stored([(1, "a")], SOURCE)
-    upsert(table, local_frame(spark, [(1, "a"), (1, "b")], SOURCE), ["k", "v"])
+    merge_into(table, local_frame(spark, [(1, "a"), (1, "b")], SOURCE), ["k", "v"])
     assert as_rows(table.read()) == [(1, "a"), (1, "b")]
 
 
@@ -90,24 +81,29 @@ def test_empty_batch_writes_nothing(spark, stored):
     assert table.current().number == 1
 
 
+def test_empty_batch_still_publishes_its_notes_and_rewrites_no_file(spark, stored):
+    table = stored([(1, "a", "old")])
+    paths = table.current().paths
+    merge_into(table, local_frame(spark, [], SOURCE), ["k"], notes={"batch_id": 4})
+    assert (table.current().paths, table.current().notes) == (paths, {"batch_id": 4})
+
+
 def test_batch_with_an_unknown_column_is_refused(spark, stored):
     with pytest.raises(ValueError, match="surprise"):
         merge_into(stored([]), local_frame(spark, [(1, "x")], "k long, surprise string"), ["k"])
 
 
-@pytest.mark.parametrize("merge", [merge_into, upsert])
-def test_only_a_newer_version_wins_and_null_is_oldest(spark, stored, merge):
+def test_only_a_newer_version_wins_and_null_is_oldest(spark, stored):
     schema = "k long, version long, v string"
     table = stored([(1, 5, "kept"), (2, 5, "kept"), (3, None, "lost"), (4, 5, "lost")], schema)
     batch = local_frame(spark, [(1, None, "new"), (2, 5, "new"), (3, 0, "new"), (4, 6, None)], schema)
-    merge(table, batch, ["k"], on_match=OnMatch(if_newer=("version",)))
+    merge_into(table, batch, ["k"], on_match=OnMatch(if_newer=("version",)))
     assert as_rows(table.read()) == [(1, 5, "kept"), (2, 5, "kept"), (3, 0, "new"), (4, 6, None)]
 
 
-@pytest.mark.parametrize("merge", [merge_into, upsert])
-def test_counts_can_be_added(spark, stored, merge):
+def test_counts_can_be_added(spark, stored):
     table = stored([(1, 10), (2, 20)], "k long, n long")
-    merge(table, local_frame(spark, [(2, 5), (3, 7)], "k long, n long"), ["k"], on_match=OnMatch(add=True))
+    merge_into(table, local_frame(spark, [(2, 5), (3, 7)], "k long, n long"), ["k"], on_match=OnMatch(add=True))
     assert as_rows(table.read()) == [(1, 10), (2, 25), (3, 7)]
 
 
@@ -127,7 +123,7 @@ def test_only_files_with_a_match_are_rewritten(spark, warehouse):
 
 
 @pytest.mark.parametrize("measured", [True, False])
-def test_groups_are_replaced_whole_and_may_vanish(spark, stored, any_size, measured):
+def test_groups_are_replaced_whole_and_may_vanish(spark, stored, measured):
     table = stored([(1, "a"), (1, "b"), (2, "c"), (3, "d")], SOURCE)
     groups = local_frame(spark, [(1,), (2,), (4,)], "k long")
     groups = Batch.in_place(groups, ["k"]) if measured else groups

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakemart.analytics.sql import BUYER_TOTALS_SQL
-from lakemart.functions.dates import CALENDAR, midnight
+from lakemart.functions.dates import CALENDAR
 from lakemart.ml import jobs, sql
 from lakemart.ml.customers import repeat_purchase_odds
 from lakemart.ml.demand import forecast_demand
@@ -20,9 +20,9 @@ from lakemart.ml.marketing_mix import channel_contributions
 from lakemart.session import local_frame
 from lakemart.sources.tables import read_tables
 from tests.compare import as_rows, assert_same_rows, run_sql
-from tests.folders import frame
+from tests.folders import at, frame
 
-CUTOFF = midnight(jobs.LEARNING_PERIOD.day_after)
+CUTOFF = at("2026-10-01 00:00")
 
 
 def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -54,7 +54,7 @@ def test_orders_after_the_cutoff_change_no_prediction(spark, awkward_dir):
     orders, *others = tables.values()
 
     def predictions(known) -> list[tuple]:
-        forecast = forecast_demand(known, *others, jobs.LEARNING_PERIOD).drop("actual")
+        forecast = forecast_demand(known, *others, jobs.learning_period(spark)).drop("actual")
         return [as_rows(forecast), as_rows(repeat_purchase_odds(known, CUTOFF).drop("ordered_again"))]
 
     earlier = orders.where(F.col("order_date") < CUTOFF)
@@ -105,20 +105,23 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(reque
     assert hits > baseline_hits or len(history) < 500
 
 
-def test_marketing_mix_recovers_planted_effects_and_their_carry_over(spark):
+@pytest.mark.parametrize("spike", [0, 3], ids=["plain", "with wholesale days"])
+def test_marketing_mix_recovers_each_channels_planted_effect_and_carry_over(spark, spike):
     rng, days = np.random.default_rng(0), [CALENDAR.first_day + timedelta(days=n) for n in range(365)]
-    lifts, planted = {"Email": 0.5, "TV": 0.0}, Counter()
+    # Each channel's greatest lift, its carry-over, and the days between its campaigns.
+    channels, planted = {"Email": (0.5, 0.17, 45), "Facebook": (0.8, 0.81, 70), "TV": (0.0, 0.5, 32)}, Counter()
     city_days, campaigns = [], []
     for city, size in enumerate([1_000, 5_000, 20_000, 100_000]):
         warmth, is_saturday = rng.normal(15, 5, len(days)), np.array([day.weekday() == 5 for day in days])
         factor = 1 + 0.2 * is_saturday + 0.01 * warmth + rng.normal(0, 0.02, len(days))
-        for channel, lift in lifts.items():
-            is_running = np.zeros(len(days))
-            for start in range(int(rng.integers(20)), 340, 45 if lift else 32):
-                is_running[start : start + 10] = 1
+        factor[rng.integers(len(days))] += spike
+        for channel, (lift, carry_over, every) in channels.items():
+            spend = np.zeros(len(days))
+            for start in range(int(rng.integers(20)), 340, every):
+                spend[start : start + 10] = (effort := int(rng.integers(1, 6))) / 3
                 span = (days[start], days[start + 9])
-                campaigns.append((len(campaigns), None, channel, str(city), *span, None, Decimal(size), None))
-            pressure = np.convolve(is_running, 0.3 * 0.7 ** np.arange(len(days)))[: len(days)]
+                campaigns.append((len(campaigns), None, channel, str(city), *span, None, Decimal(size * effort), None))
+            pressure = np.convolve(spend, (1 - carry_over) * carry_over ** np.arange(len(days)))[: len(days)]
             factor = factor + lift * pressure / (pressure + 1)
             planted[channel] += size * (lift * pressure / (pressure + 1)).sum()
         for day, degrees, sold in zip(days, warmth, size * factor, strict=True):
@@ -129,8 +132,9 @@ def test_marketing_mix_recovers_planted_effects_and_their_carry_over(spark):
         " min_temperature double, max_temperature double, precipitation double"
     )
     mart = local_frame(spark, city_days, schema)
-    email, tv = sorted(channel_contributions(mart, frame(spark, "marketing_campaigns", campaigns)).collect())
-    assert (email.channel, email.carry_over, email.half_saturation) == ("Email", 0.7, 1.0)
-    assert email.added_revenue == pytest.approx(planted["Email"], rel=0.05)
-    assert 0 < email.marginal_revenue_per_spend < email.revenue_per_spend
-    assert abs(tv.added_revenue) < 0.05 * email.added_revenue
+    *effective, tv = sorted(channel_contributions(mart, frame(spark, "marketing_campaigns", campaigns)).collect())
+    assert [found.carry_over for found in effective] == pytest.approx([0.17, 0.81], abs=0.03)
+    for found in effective:
+        assert found.added_revenue == pytest.approx(planted[found.channel], rel=0.05)
+        assert 0 < found.marginal_revenue_per_spend < found.revenue_per_spend
+        assert abs(tv.added_revenue) < 0.05 * found.added_revenue

@@ -11,8 +11,17 @@ from itertools import accumulate, combinations, pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from lakemart.analytics.baskets import product_centrality
+from lakemart.ml.recommendations import association_rules
+from lakemart.operators.batch import Batch
 from lakemart.operators.bitmaps import count_numbers, near_repeats
-from lakemart.operators.cooccurrence import basket_members, frequent_pairs, frequent_sets, item_graph
+from lakemart.operators.cooccurrence import (
+    basket_members,
+    frequent_pairs,
+    frequent_sets,
+    neighbour_counts,
+    weighted_partners,
+)
 from lakemart.operators.diff import diff_tables
 from lakemart.operators.fuzzy import within_one_edit
 from lakemart.operators.graphs import connected_components, pagerank
@@ -23,7 +32,8 @@ from lakemart.operators.running import max_before, sum_before, with_running
 from lakemart.operators.sampling import with_sample_flag
 from lakemart.operators.timeseries import asof_join, events_as_spans, merge_sessions, sessions_near, slot_gaps
 from lakemart.session import local_frame
-from tests.compare import as_rows, assert_same_rows, settings
+from lakemart.storage.scratch import materialize
+from tests.compare import as_rows, assert_same_rows, physical_plan, settings, shuffled_rows
 from tests.folders import at
 
 MINUTE = timedelta(minutes=1)
@@ -97,9 +107,10 @@ class TestBaskets:
         expected = sorted((*pair, count) for pair, count in self.count_sets(baskets, 2).items() if count >= min_baskets)
         assert as_rows(frequent_pairs(members, min_baskets, tile_size=3)) == expected
 
-    def test_neighbours(self, members, baskets):
+    @pytest.mark.parametrize("tile_size", [1, 3, 256])
+    def test_neighbours(self, members, baskets, tile_size):
         expected = Counter(item for pair in self.count_sets(baskets, 2) for item in pair)
-        assert as_rows(item_graph(members, tile_size=3).nodes.select("node", "neighbours")) == sorted(expected.items())
+        assert as_rows(neighbour_counts(members, tile_size)) == sorted(expected.items())
 
     def test_sets_of_every_size(self, members, baskets):
         counts = sum((self.count_sets(baskets, size) for size in range(2, 7)), Counter())
@@ -107,8 +118,14 @@ class TestBaskets:
         assert 3 < max(len(items) for items, _ in expected) < 6
         assert as_rows(frequent_sets(members, 5, tile_size=3)) == expected
 
-    @pytest.mark.parametrize("tile_size", [3, 256])
-    def test_pagerank(self, members, baskets, tile_size):
+    def test_weights_of_unlisted_baskets_count_for_the_listed_pairs(self, members, baskets):
+        listed = self.count_sets([basket for basket in baskets if len(basket) <= 4], 2)
+        weights = {pair: sum(60 // len(basket) for basket in baskets if basket >= set(pair)) for pair in listed}
+        expected = [(*ends, weight) for pair, weight in weights.items() for ends in (pair, pair[::-1]) if weight >= 40]
+        needed = members.select("item", F.lit(40).alias("needed")).distinct()
+        assert as_rows(weighted_partners(members, F.floor(60 / F.col("size")), needed, 4)) == sorted(expected) != []
+
+    def test_pagerank(self, members, baskets):
         links = defaultdict(dict)
         for (one, other), weight in self.count_sets(baskets, 2).items():
             links[one][other] = links[other][one] = weight
@@ -117,7 +134,7 @@ class TestBaskets:
             sent = {item: scores[item] / sum(links[item].values()) for item in links}
             received = {item: sum(weight * sent[other] for other, weight in links[item].items()) for item in links}
             scores = {item: 0.15 / len(links) + 0.85 * received[item] for item in links}
-        ranked = pagerank(item_graph(members, tile_size), 4)
+        ranked = pagerank(members.toDF("group", "node", "size"), 4)
         assert_same_rows(as_rows(ranked.select("node", "score")), list(scores.items()))
 
 
@@ -126,7 +143,18 @@ def test_basket_that_holds_the_whole_catalogue_is_counted_without_listing_its_pa
     ordinary = local_frame(spark, [(basket, item) for basket in (1, 2) for item in (5, 6)], "b long, i long")
     members = basket_members(everything.unionByName(ordinary), "b", "i")
     assert as_rows(frequent_pairs(members, 3)) == [(5, 6, 3)]
-    assert as_rows(item_graph(members).nodes.groupBy("neighbours").count()) == [(199_999, 200_000)]
+    assert as_rows(neighbour_counts(members).groupBy("neighbours").count()) == [(199_999, 200_000)]
+
+
+def test_overlapping_huge_baskets_are_ranked_and_mined_in_a_number_of_rows_that_is_linear(spark):
+    huge = spark.range(60_000).selectExpr("id DIV 20000 AS order_id", "id % 20000 + id DIV 20000 * 5000 AS product_id")
+    lines = huge.union(local_frame(spark, [(order, item) for order in (7, 8) for item in (0, 1)], huge.schema))
+    with shuffled_rows(spark) as by_stage:
+        ranked, rules = product_centrality(lines, iterations=2), as_rows(association_rules(lines).drop("confidence"))
+        neighbours = as_rows(ranked.groupBy("neighbours").count())
+    assert neighbours == [(19_999, 10_000), (24_999, 10_000), (29_999, 10_000)] and rules == [(0, 1), (1, 0)]
+    assert ranked.agg(F.sum("score")).first()[0] == pytest.approx(1)
+    assert 0 < max(by_stage) <= 2 * lines.count()
 
 
 @pytest.mark.parametrize("partitioning", [{}, UNCOALESCED | {"spark.sql.shuffle.partitions": "7"}], ids=["one", "many"])
@@ -218,8 +246,11 @@ def test_sessions_near_new_events_include_all_that_those_extend_and_few_others(s
     sessions = [(1, start + n * 3 * gap, start + (n * 3 + 1) * gap, 2) for n in range(1000)]
     moments = [start + rng.randrange(47) * 64 * gap + rng.choice([-30, -1, 0, 29]) * MINUTE for _ in range(12)]
     events = local_frame(spark, [(1, moment) for moment in moments] + [(2, start)], "k int, at timestamp")
-    stored = local_frame(spark, sessions, "k int, first_at timestamp, last_at timestamp, events long")
-    near = as_rows(sessions_near(stored, events_as_spans(events, "k", "at", gap), "k", gap))
+    stored = materialize(local_frame(spark, sessions, "k int, first_at timestamp, last_at timestamp, events long"))
+    spans = Batch.staged(events_as_spans(events, "k", "at", gap), ["first_at", "last_at"])
+    plan = physical_plan(found := sessions_near(stored, spans, "k", gap))
+    assert "GreaterThanOrEqual(last_at" in plan and "LessThanOrEqual(first_at" in plan
+    near = as_rows(found)
     extended = {row for row in sessions if any(row[1] - gap <= moment <= row[2] + gap for moment in moments)}
     assert extended <= set(near) and len(set(near)) == len(near) < 300
 

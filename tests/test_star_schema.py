@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from dataclasses import replace
 from datetime import date
 
@@ -16,9 +15,10 @@ from lakemart.ingest.tasks import Feeds
 from lakemart.plans.refresh import refresh_warehouse
 from lakemart.plans.sales import Shop
 from lakemart.plans.staging import STAGING_VIEWS, folder_sources, register_staging_views
-from lakemart.plans.star import MODELS, StarSchema, model_table, stored_models
+from lakemart.plans.star import MODELS, StarSchema, model_table, register_marts, stored_models
 from lakemart.plans.upkeep import reconcile, refresh_line_facts, store_line_facts
 from lakemart.sources.tables import MissingColumns, bind_table, read_table
+from lakemart.storage.warehouse import Warehouse
 from tests.compare import as_rows, physical_plan, settings
 from tests.folders import at, frame
 
@@ -120,11 +120,25 @@ def test_reconciliation_accounts_for_every_line_and_quarantines_the_dropped(spar
     assert as_rows(quarantine.read().drop("verdict")) == as_rows(dropped)
 
 
-def test_large_facts_are_stored_by_day_with_the_same_rows_and_a_day_is_read_alone(spark, warehouse, sources):
-    star = StarSchema(spark, Calendar(date(2026, 3, 27), date(2026, 3, 31)), partition_from_bytes=1)
-    star.build(warehouse, sources, only=["fct_orders"]).raise_errors()
+def test_facts_are_stored_day_by_day_take_appends_and_keep_that_layout_when_compacted(spark, warehouse, sources):
+    def files_per_day() -> set[tuple]:
+        days = stored_models(warehouse)["fct_orders"].groupBy("date_key")
+        return set(as_rows(days.agg(F.count_distinct("_metadata.file_path")).drop("date_key")))
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        built = StarSchema(spark).build(warehouse, sources, only=["fct_orders"]).raise_errors().tables["fct_orders"]
+        assert len(built.inputFiles()) == 3 and files_per_day() == {(1,)}
+        model_table(warehouse, "fct_orders").append(built)
+        warehouse.table("marts.fct_orders").compact()
     stored = stored_models(warehouse)["fct_orders"]
-    assert as_rows(stored) == as_rows(star.derive(["fct_orders"], sources.get)["fct_orders"]) != []
-    assert re.search(r"PartitionFilters: .*date_key\S* = 20260328", physical_plan(stored.where("date_key = 20260328")))
-    with pytest.raises(ValueError, match="as a whole"):
-        model_table(warehouse, "fct_orders").append(stored)
+    assert len(stored.inputFiles()) == 3 and files_per_day() == {(1,)} and stored.count() == 2 * built.count()
+    assert "EqualTo(date_key,20260328)" in physical_plan(stored.where("date_key = 20260328"))
+
+
+def test_another_session_finds_the_marts_by_name_even_after_a_failed_rebuild(spark, warehouse, sources):
+    facts = StarSchema(spark).build(warehouse, sources).tables["fct_orders"]
+    broken = sources["shop_orders"].withColumn("status", F.raise_error("broken on purpose").cast("string"))
+    assert list(StarSchema(spark).build(warehouse, sources | {"shop_orders": broken}).errors) == ["fct_orders"]
+    reader = spark.newSession()
+    assert register_marts(Warehouse(reader, warehouse.root)) == list(MODELS)
+    assert as_rows(reader.sql("SELECT * FROM fct_orders")) == as_rows(spark.table("fct_orders")) == as_rows(facts)

@@ -73,6 +73,16 @@ def test_notes_are_published_with_the_rows_and_outlast_later_writes(spark, wareh
     assert warehouse.table("raw.numbers").current().notes == {"batch_id": 7}
 
 
+def test_newest_version_is_found_from_any_earlier_one(spark, warehouse):
+    writer, readers = warehouse.table("raw.numbers"), []
+    writer.overwrite(spark.range(1))
+    for number in range(2, 20):
+        writer.annotate({"number": number})
+        readers.append(warehouse.table("raw.numbers"))
+        assert readers[-1].current().number == number
+    assert {reader.current().notes["number"] for reader in readers} == {19}
+
+
 def test_small_appends_do_not_pile_up(spark, warehouse, monkeypatch):
     monkeypatch.setattr("lakemart.storage.table.GATHER_EVERY", 3)
     table = warehouse.table("raw.numbers")

@@ -11,10 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from lakemart.plans.sales import Shop
+from lakemart.ingest.tables import load_in_full
 from lakemart.sources.tables import read_table, table_path
 from lakemart.storage.scratch import CHECKPOINT_SETTING
-from lakemart.storage.table import SMALL_TABLE_BYTES, SMALL_TABLE_SETTING, StoredTable
+from lakemart.storage.table import StoredTable
 from lakemart.storage.warehouse import Warehouse
 from lakemart.streaming import feeds, orders, sales, sql
 from lakemart.streaming.batches import drain, landed_rows
@@ -56,21 +56,18 @@ STATEMENTS = {
     "line_facts": sql.LINE_FACTS_SQL,
     "hourly_store_sales": sql.HOURLY_STORE_SALES_SQL,
 }
-# With no table counting as small, state is changed file by file. The streams that count also run the other way.
-CASES = [(name, 0) for name in STATEMENTS]
-CASES += [(name, SMALL_TABLE_BYTES) for name in ("order_sessions", "hourly_store_sales", "stalled_orders")]
 
 
 def run_with_crashes(spark: SparkSession, stream: Stream, data_dir: str, root: Path) -> Warehouse:
     """Land the feeds in three shuffled, uneven parts. After each, run into a crash and then start again."""
-    shop, shuffled = Shop.read(spark, data_dir), {}
+    shuffled = {}
     for name in stream.feeds:
         table = pq.read_table(table_path(data_dir, name))
         shuffled[name] = table.take(random.Random(name).sample(range(table.num_rows), table.num_rows))
         (root / name).mkdir()
 
     def run(warehouse: CrashingWarehouse, *, crash: bool) -> None:
-        writer = stream.follow(str(root), shop, warehouse, files_per_batch=9)
+        writer = stream.follow(str(root), data_dir, warehouse, files_per_batch=9)
         warehouse.is_armed = crash
         drain(writer)
 
@@ -86,30 +83,44 @@ def run_with_crashes(spark: SparkSession, stream: Stream, data_dir: str, root: P
 
 @pytest.fixture(scope="module")
 def crashed(spark, awkward_dir, tmp_path_factory):
-    """Each case's warehouse after its run. The runs are independent, and slow enough to be worth overlapping."""
-
-    def run(name: str, small_table_bytes: int, root: Path) -> Warehouse:
-        session = spark.newSession()
-        session.conf.set(SMALL_TABLE_SETTING, small_table_bytes)
-        return run_with_crashes(session, STREAMS[name], awkward_dir, root)
-
+    """Each stream's warehouse after its run. The runs are independent, and slow enough to be worth overlapping."""
     with ThreadPoolExecutor(6) as pool:
-        return {case: pool.submit(run, *case, tmp_path_factory.mktemp("stream")) for case in CASES}
+        return {
+            name: pool.submit(run_with_crashes, spark, STREAMS[name], awkward_dir, tmp_path_factory.mktemp("stream"))
+            for name in STATEMENTS
+        }
 
 
-@pytest.mark.parametrize(("name", "small_table_bytes"), CASES)
-def test_crashes_and_order_of_arrival_do_not_change_the_result(crashed, awkward_dir, name, small_table_bytes):
-    result = STREAMS[name].result(crashed[name, small_table_bytes].result())
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_crashes_and_order_of_arrival_do_not_change_the_result(crashed, awkward_dir, name):
+    result = STREAMS[name].result(crashed[name].result())
     assert_same_rows(as_rows(result), as_rows(run_sql(awkward_dir, STATEMENTS[name])))
 
 
 def test_accepted_and_quarantined_lines_add_up_to_all_lines(spark, crashed, awkward_dir):
-    warehouse = crashed["line_facts", 0].result()
+    warehouse = crashed["line_facts"].result()
     tables = (sales.live_line_facts(warehouse), sales.unmatched_lines(warehouse))
     written = sorted(row for table in tables for row in as_rows(table.read().select("order_item_id")))
     assert written == as_rows(read_table(spark, awkward_dir, "shop_order_items").select("order_item_id"))
 
 
+def test_only_lines_whose_order_never_came_are_still_waiting(crashed):
+    warehouse = crashed["hourly_store_sales"].result()
+    waiting, placed = (warehouse.table(f"live.{name}").read() for name in ("early_lines", "placed_orders"))
+    assert waiting.count() > 0 and waiting.join(placed, "order_id").isEmpty()
+
+
+def test_a_batch_sees_the_orders_that_were_loaded_after_its_stream_was_set_up(spark, warehouse, tmp_path):
+    frame(spark, "shop_order_items", [(1, 1, 1, 1, None)]).write.parquet(str(tmp_path / "shop_order_items"))
+    writer = STREAMS["line_facts"].follow(str(tmp_path), warehouse, warehouse, files_per_batch=9)
+    day = at("2026-05-01 00:00")
+    rows = {"orders": (1, 1, day, "paid", day), "customers": [None] * 6, "products": [None] * 4, "stores": [None] * 4}
+    for name, values in rows.items():
+        load_in_full(warehouse.raw(f"shop_{name}"), frame(spark, f"shop_{name}", [(1, *values)]), day)
+    drain(writer)
+    assert as_rows(sales.live_line_facts(warehouse).read().select("date_key")) == [(20260501,)]
+
+
 @pytest.mark.parametrize("name", ["campaigns", "pull_counts"])
 def test_backfill_that_was_broken_off_goes_on_without_counting_twice(spark, warehouse, awkward_dir, name):
     crashing = CrashingWarehouse(spark, warehouse.root)

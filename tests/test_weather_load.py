@@ -10,7 +10,7 @@ from lakemart.sources.database import ExportedShop
 from lakemart.sources.tables import WEATHER_MEASURES
 from lakemart.sources.weather_answers import fetch_answers, hourly_readings, parse_answers
 from lakemart.storage.marks import parse_id_mark
-from tests.compare import as_rows
+from tests.compare import as_rows, settings
 from tests.folders import at, frame, weather_body, write_folder
 
 EARLIER, RUN_AT = at("2026-12-01 00:00"), at("2027-01-05 00:00")
@@ -29,6 +29,13 @@ def test_each_unreadable_body_gets_its_problem(spark):
         None: "no_body",
         weather_body(hour)[:-1]: "malformed",
         weather_body(hour) + " and more": "malformed",
+        weather_body(hour) + "}": "malformed",
+        weather_body(hour) + "} junk": "malformed",
+        weather_body(hour) + ',"x":1': "malformed",
+        weather_body(hour) + "]}": "malformed",
+        weather_body(hour) + '],"x":[1': "malformed",
+        weather_body(hour) + "," + weather_body(hour): "malformed",
+        "": "malformed",
         '{"error": true}': "no_times",
         weather_body(hour, precipitation=[1, 2]): "unequal_arrays",
     }
@@ -82,3 +89,19 @@ def test_load_revises_repeated_rows_inserts_new_hours_and_quarantines_once(spark
     version = table.current().number
     assert load_weather(warehouse, shop, lambda _: landed, RUN_AT).days is None
     assert table.current().number == version
+
+
+def test_revising_one_day_in_all_cities_rewrites_only_that_days_file(spark, warehouse, tmp_path):
+    table = warehouse.raw("weather_hours")
+
+    def load(days: range) -> set[str]:
+        orders = [(day - len(days) + 50, 1, 1, at(f"2026-08-{day:02} 12:00"), "paid", EARLIER) for day in days]
+        body = weather_body([f"2026-08-{day:02}T{hour:02}:00" for day in days for hour in range(24)])
+        landed = frame(spark, "weather_responses", [(city, f"City {city}", EARLIER, body) for city in range(6)])
+        shop = ExportedShop(spark, write_folder(tmp_path / str(len(days)), shop_orders=orders))
+        assert load_weather(warehouse, shop, lambda _: landed, RUN_AT).readings_merged == 6 * 24 * len(days)
+        return set(table.read().inputFiles())
+
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        before, after = load(range(1, 31)), load(range(15, 16))
+    assert (len(before), len(before - after)) == (3, 1)
