@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -13,21 +12,30 @@ from pyspark.sql import functions as F
 from lakemart.operators.groups import per_key
 from lakemart.storage.scratch import materialize
 
-# A task contracts this many Arrow batches of edges at a time, by default a million edges.
-_BATCHES_AT_ONCE = 100
+# The more edges a task contracts at a time, the fewer passes follow.
+EDGES_AT_ONCE = 2**20
 
 
 def connected_components(links: DataFrame, node: str, group: str) -> DataFrame:
     """Connect the nodes that share a ``group`` value, through chains of any length.
 
     Returns ``node`` and ``component``, the least node connected to it, for every node but those least ones.
-    Each group starts as a star around its least node. The large-star and small-star steps of Kiveris et al.,
-    "Connected Components in MapReduce and Beyond" (2014), then need only logarithmically many passes. After each,
-    every task turns the edges that it holds into stars, which spares most of them.
+    Each group starts as a star around its least node.
     """
     shared = per_key(links, [group], F.min(node).alias("low"), F.max(node).alias("_top"))
-    stars = links.join(shared.where(F.col("low") < F.col("_top")), group).where(F.col(node) > F.col("low"))
-    edges = _contracted(stars.select(F.col(node).alias("high"), "low").distinct())
+    stars = links.join(shared.where(F.col("low") < F.col("_top")), group)
+    return linked_components(stars.select(node, "low").distinct(), node, "low")
+
+
+def linked_components(links: DataFrame, node: str, other: str) -> DataFrame:
+    """Like :func:`connected_components`, for links from a ``node`` to an ``other`` one, in either direction.
+
+    The large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), need
+    only logarithmically many passes. Before each, every task turns the edges that it holds into stars, which spares
+    most of them.
+    """
+    edges = links.select(F.greatest(node, other).alias("high"), F.least(node, other).alias("low"))
+    edges = _contracted(edges.where(F.col("high") > F.col("low")))
     while not _is_star_forest(edges):
         edges = _contracted(_small_star(_large_star(edges)))
     return edges.select(F.col("high").alias(node), F.col("low").alias("component"))
@@ -44,13 +52,25 @@ def least_connected(one: np.ndarray, other: np.ndarray, nodes: int) -> np.ndarra
 
 
 def _contracted(edges: DataFrame) -> DataFrame:
-    return materialize(edges.mapInArrow(_as_stars, edges.schema.toNullable()))
+    stored = materialize(edges)
+    full_tasks = stored.coalesce(stored.count() // EDGES_AT_ONCE + 1)
+    return materialize(full_tasks.mapInArrow(_as_stars, stored.schema))
+
+
+def _in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, rows = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (rows := rows + len(batch)) >= EDGES_AT_ONCE:
+            yield pa.Table.from_batches(held)
+            held, rows = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace some edges by one from each of their nodes to the least node that they connect it to."""
-    while taken := list(islice(batches, _BATCHES_AT_ONCE)):
-        edges = pa.Table.from_batches(taken)
+    for edges in _in_chunks(batches):
         nodes, ends = np.unique(np.concatenate([column.to_numpy() for column in edges.columns]), return_inverse=True)
         root = least_connected(*ends.reshape(2, -1), len(nodes))
         follows = nodes != nodes[root]
@@ -78,7 +98,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     """Whether every node is either a centre or has a single edge, which leads down to a centre."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("leads_down", "node"))
     degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("leads_down").alias("leads_down"))
-    return degrees.where((F.col("leads_down") == 1) & (F.col("edges") > 1)).isEmpty()
+    return degrees.where((F.col("leads_down") == 1) & (F.col("edges") > 1)).count() == 0
 
 
 def pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:

@@ -158,7 +158,9 @@ def test_overlapping_huge_baskets_are_ranked_and_mined_in_a_number_of_rows_that_
 
 
 @pytest.mark.parametrize("partitioning", [{}, UNCOALESCED | {"spark.sql.shuffle.partitions": "7"}], ids=["one", "many"])
-def test_components_follow_a_long_chain_and_a_large_group(spark, rng, partitioning):
+def test_components_follow_a_long_chain_and_a_large_group(spark, rng, partitioning, monkeypatch):
+    if partitioning:
+        monkeypatch.setattr("lakemart.operators.graphs.EDGES_AT_ONCE", 100)
     chain = rng.sample(range(10, 130), 120)
     links = [(node, f"link {index}") for index in range(119) for node in chain[index : index + 2]]
     links += [(node, "placeholder") for node in range(1000, 3000)] + [(5, "alone"), (6, "twice"), (6, "twice")]
