@@ -77,22 +77,9 @@ def write_archives(
     limit_batches(spark)
     write = partial(_write_files, folder=require_empty(spark, folder), file_bytes=file_bytes)
     records = _with_fresh_headers(captures)
-    precedence = F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "date", "record_id", "url")
-    sizeable = records.where(F.length("payload") >= least_shared_bytes)
-    payloads = per_key(sizeable, ["stated_digest"], F.min(precedence).alias("original"), F.count("*").alias("copies"))
-    originals = materialize(payloads.where(F.col("copies") > 1).drop("copies"))
-
-    is_revisit = F.coalesce(F.col("original.record_id") != F.col("record_id"), F.lit(False))
-    resolved = records.join(originals, "stated_digest", "left").withColumns(
-        {
-            "record_type": F.when(is_revisit, "revisit").otherwise("response"),
-            "profile": F.when(is_revisit, REVISIT_PROFILE),
-            "payload": F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")),
-            "original_record_id": F.when(is_revisit, F.col("original.record_id")),
-            "original_url": F.when(is_revisit, F.col("original.url")),
-            "original_date": F.when(is_revisit, F.col("original.date")),
-        }
-    )
+    revisits = materialize(_revisit_records(records, least_shared_bytes))
+    responses = records.join(revisits, "record_id", "left_anti").withColumn("record_type", F.lit("response"))
+    resolved = responses.unionByName(revisits.withColumn("payload", F.lit(b"")), allowMissingColumns=True)
     # The order makes every attempt of a task write the same files.
     ordered = resolved.select(_RECORDS.names).sortWithinPartitions("page_id", "record_id")
     files = ordered.mapInArrow(write, "file string, records bigint, revisits bigint, bytes bigint")
@@ -161,6 +148,20 @@ def restore_captures(records: DataFrame) -> DataFrame:
     return restored.select("page_id", "url", "captured_at", "http_headers", "payload")
 
 
+def _revisit_records(records: DataFrame, least_shared_bytes: int) -> DataFrame:
+    """The headers of the records whose payload an earlier one stores, each naming that original."""
+    headers = materialize(records.where(F.length("payload") >= least_shared_bytes).drop("payload"))
+    precedence = F.struct(F.isnull("page_id").alias("unnumbered"), "page_id", "date", "record_id", "url")
+    payloads = per_key(headers, ["stated_digest"], F.min(precedence).alias("original"), F.count("*").alias("copies"))
+    repeated = headers.join(payloads.where(F.col("copies") > 1), "stated_digest")
+    return repeated.where(F.col("record_id") != F.col("original.record_id")).select(
+        *headers.columns,
+        F.lit("revisit").alias("record_type"),
+        F.lit(REVISIT_PROFILE).alias("profile"),
+        *(F.col(f"original.{name}").alias(f"original_{name}") for name in ("record_id", "url", "date")),
+    )
+
+
 def _with_fresh_headers(captures: DataFrame) -> DataFrame:
     payload = F.coalesce("payload", F.lit(b""))
     seconds = F.zeroifnull(F.unix_seconds("captured_at"))
