@@ -10,7 +10,7 @@ from __future__ import annotations
 import hashlib
 import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm.batches import limit_batches, share, text_slices
+from lakemart.llm.model_files import load_model, save_model
 
 UNDETERMINED = "und"
 
@@ -112,6 +113,15 @@ class LanguageProfiles:
         prototypes = np.array([profile for _, profile in rows], np.int64).reshape(-1, space.dimensions)
         return cls(space, tuple(language for language, _ in rows), prototypes)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageProfiles:
+        details, arrays = load_model(spark, folder)
+        return cls(ProfileSpace(**details["space"]), tuple(details["languages"]), arrays["prototypes"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        details = {"space": asdict(self.space), "languages": self.languages}
+        save_model(spark, folder, details, {"prototypes": self.prototypes})
+
     def identify(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of the whole text's nearest ``language`` and, as ``score``, their cosine, or 0 if it is negative.
 

@@ -41,6 +41,7 @@ def assign_shards(
     ``capacity`` of a shard, in the unit of ``size``, to get as few shards as the packing finds, or a number of
     ``shards``, to get the least capacity and so near-equal sizes. A group above the capacity has a shard to itself,
     and too few groups leave the last shards empty. A null or negative size counts as 0. Repeated rows get a slot each.
+    All columns are carried along, so pass only ids and sizes, and join long texts to the result.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("give either a positive capacity or a positive number of shards")
@@ -69,6 +70,15 @@ def assign_shards(
     return ranked.select(*own, "shard", slot.alias("slot"))
 
 
+def write_shards(assigned: DataFrame, folder: str) -> None:
+    """Write rows that have a ``shard`` and ``slot`` into a new folder, with a subfolder of Parquet for each shard.
+
+    A large shard is written by several tasks. Its files, taken in the order of their names, hold its slots in order.
+    """
+    in_ranges = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_ranges.write.partitionBy("shard").parquet(folder)
+
+
 def _pack_parcels(groups: DataFrame, lanes: int, capacity: int) -> DataFrame:
     """The groups with their ``parcel``, which is named after its least group."""
 

@@ -70,6 +70,10 @@ class TextCnn:
         self.weights = np.full((settings.maxima, len(widths)), 1 / len(widths), np.float32)
         self.intercept = np.full(1, -3, np.float32)
 
+    def parameters(self) -> dict[str, np.ndarray]:
+        """All that is learned, by name."""
+        return {name: getattr(self, name) for name in ("embeddings", "kernels", "biases", "weights", "intercept")}
+
     def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> TextCnn:
         """Minimise the log loss over texts given as table rows: by Adam, and for the embeddings by plain descent."""
         if not len(examples):

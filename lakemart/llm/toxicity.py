@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import pairwise
 
 import numpy as np
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.batches import limit_batches, share, text_slices
 from lakemart.llm.corpus import whole_text
+from lakemart.llm.model_files import load_model, save_model
 from lakemart.llm.sieve import sieve
 from lakemart.llm.text_cnn import CnnSettings, TextCnn
 from lakemart.llm.word_hashes import HashedWords
@@ -62,6 +63,18 @@ class ToxicityModel:
         scored = labelled.select("doc_id", "lang", cls(network, {}).score(spark, "text").alias("score"))
         return cls(network, calibrate(scored.join(known, "doc_id")))
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        details, arrays = load_model(spark, folder)
+        network = TextCnn(CnnSettings(**details["settings"]))
+        for name, weights in network.parameters().items():
+            weights[:] = arrays[name]
+        return cls(network, details["thresholds"])
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        details = {"settings": asdict(self.network.settings), "thresholds": dict(self.thresholds)}
+        save_model(spark, folder, details, self.network.parameters())
+
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """How likely a whole text is toxic, from 0 to 1. A null text scores like an empty one. Nothing is shuffled."""
         limit_batches(spark)

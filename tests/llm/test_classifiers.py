@@ -64,6 +64,18 @@ def test_a_score_depends_on_the_whole_text_and_on_nothing_else(spark, sample_dir
     assert all(0 <= score < 0.5 for score in scores[: len(texts) - 1]) and 0.5 < scores[-1] <= 1
 
 
+def test_saved_models_judge_as_they_did(spark, tmp_path):
+    rows = [(number, f"text {number} {word}", word) for number, word in enumerate(["kala", "mine"] * 10)]
+    docs = local_frame(spark, rows, "doc_id bigint, text string, lang string")
+    toxicity = ToxicityModel.fit(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"), SMALL)
+    toxicity.save(spark, f"{tmp_path}/toxicity")
+    assert as_rows(ToxicityModel.load(spark, f"{tmp_path}/toxicity").judge(docs)) == as_rows(toxicity.judge(docs))
+
+    LanguageProfiles.fit(docs, ProfileSpace(dimensions=512, gram=2)).save(spark, f"{tmp_path}/languages")
+    nearest = LanguageProfiles.load(spark, f"{tmp_path}/languages").identify(spark, "text")
+    assert docs.where(nearest["language"] == F.col("lang")).count() == len(rows)
+
+
 def test_the_training_sample_keeps_to_its_bound_for_each_label(spark):
     docs = documents(spark, [(number, f"text {number:05}") for number in range(500)])
     labels = local_frame(spark, [(number, int(number < 100)) for number in range(500)], "doc_id bigint, toxic int")

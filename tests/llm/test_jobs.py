@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
+from lakemart.llm import __main__ as command_line
 from lakemart.llm import jobs, sql
 from lakemart.llm.corpus import SCHEMAS
 from lakemart.registry import all_jobs
@@ -84,6 +85,13 @@ def test_sorting_scanning_and_searching_need_no_python_and_no_cross_join(spark,
     assert not any(node in plan for node in ("Python", "Arrow", "Pandas", "Cartesian", "NestedLoop"))
 
 
+def test_a_job_is_run_by_name(spark, planted_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda _: spark)
+    command_line.main(["license_scan", "--data", planted_dir, "--output", f"{tmp_path}/out"])
+    found = spark.read.parquet(f"{tmp_path}/out").where("score > 0")
+    assert as_rows(found.select("doc_id", "labels")) == [(2, "cc-by,mit")]
+
+
 def test_pipeline_drops_what_was_planted_and_encodes_the_rest(spark, planted_dir):
     result = dict(as_rows(corpus_pipeline.run(spark, planted_dir).select("doc_id", "decoded_sha256")))
     texts = dict(as_rows(pq.read_table(f"{planted_dir}/documents.parquet", columns=["doc_id", "text"])))

@@ -6,15 +6,16 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from lakemart.llm.best_fit import pack, pack_evenly
 from lakemart.llm.jobs import SHARDS, balanced_shards
-from lakemart.llm.sharding import assign_shards
+from lakemart.llm.sharding import assign_shards, write_shards
 from lakemart.session import local_frame
-from tests.compare import as_rows
+from tests.compare import as_rows, settings
 
 
 @given(st.lists(st.integers(0, 120), max_size=200), st.integers(1, 100))
@@ -87,6 +88,15 @@ def test_exactly_one_positive_target_is_needed(spark, options):
         assign(spark, [], **options)
 
 
+def test_written_shards_hold_their_slots_in_order(spark, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(spark.range(900).selectExpr("int(id % 2) AS shard", "449 - id DIV 2 AS slot"), f"{tmp_path}/out")
+    for shard in range(2):
+        files = sorted(tmp_path.glob(f"out/shard={shard}/*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert len(files) == 2 and slots == list(range(450))
+
+
 def test_documents_fill_sixteen_near_equal_shards(spark, sample_dir):
     sizes = shard_sizes(as_rows(balanced_shards(spark, sample_dir).select("text_crc32", "size", "shard", "slot")))
     assert len(sizes) == SHARDS and max(sizes) < 1.01 * min(sizes)
