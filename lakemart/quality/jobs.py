@@ -19,7 +19,7 @@ from lakemart.quality.profile import profile_tables
 from lakemart.quality.weather import repeated_hours, revision_sizes
 from lakemart.registry import job
 from lakemart.sources.tables import SHOP_TABLES, read_table, read_tables
-from lakemart.storage.scratch import materialize
+from lakemart.storage.scratch import materialize, with_own_scratch
 from lakemart.storage.warehouse import Warehouse
 
 # An order dated after it was pulled lay in the future.
@@ -168,7 +168,7 @@ def city_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account with the cluster of accounts that appear to belong to the same person."""
-    return identity_clusters(read_table(spark, data_dir, "shop_customers"))
+    return with_own_scratch(spark, partial(identity_clusters, read_table(spark, data_dir, "shop_customers")))
 
 
 def _sources(spark: SparkSession, data_dir: str) -> Tables:

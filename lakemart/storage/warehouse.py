@@ -51,9 +51,9 @@ class Warehouse:
         self.marks = ControlTable(self.table(CONTROL_TABLE, SCHEMAS["load_marks"]))
 
     @classmethod
-    def fresh(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the session's shared folder, for a run that starts from nothing."""
-        root = Folder(spark, shared_path(spark)).new_subfolder("warehouse")
+    def fresh(cls, spark: SparkSession, *, keep: bool = False) -> Warehouse:
+        """An empty warehouse in the session's shared folder. Unless it is kept, it ends with the application."""
+        root = Folder(spark, shared_path(spark)).new_subfolder("warehouse", until_exit=not keep)
         log.info("Writing to a new warehouse in %s", root)
         return cls(spark, root)
 
@@ -61,7 +61,7 @@ class Warehouse:
     def for_results(cls, spark: SparkSession) -> Warehouse:
         """Where jobs replace their models, reports and quarantines: the root that the session names, or a fresh one."""
         root = spark.conf.get(RESULTS_SETTING, None)
-        return cls(spark, root) if root else cls.fresh(spark)
+        return cls(spark, root) if root else cls.fresh(spark, keep=True)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"

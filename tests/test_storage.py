@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakemart.session import TUNING, finish_together, local_frame, tune
 from lakemart.storage.marks import format_mark, parse_file_date_mark, parse_id_mark, parse_time_mark
-from lakemart.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_path
+from lakemart.storage.scratch import CHECKPOINT_SETTING, materialize, scratch_scope, shared_path, with_own_scratch
 from lakemart.storage.table import ConcurrentWrite, MissingTable
 from lakemart.storage.warehouse import Warehouse
 from tests.compare import as_rows
@@ -157,6 +157,17 @@ def test_cluster_without_a_checkpoint_folder_is_refused_rather_than_given_a_loca
         shared_path(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_result_outlives_the_scratch_of_the_steps_that_made_it(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3)))
+        return steps[0].selectExpr("id * 2 AS id")
+
+    assert as_rows(with_own_scratch(spark, compute)) == [(0,), (2,), (4,)]
+    assert not any(file.exists() for file in files_of(steps[0]))
+
+
 def test_tuning_respects_a_sessions_own_settings_and_stays_for_lazy_results(spark):
     session, (own, given, *_) = spark.newSession(), TUNING
     session.conf.set(own, "false")
