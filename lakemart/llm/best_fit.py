@@ -34,6 +34,18 @@ def pack_evenly(sizes: np.ndarray, count: int) -> np.ndarray:
             enough, bins = capacity, tried
         else:
             too_small = capacity
+    return _topped_up(sizes, bins, count)
+
+
+def _topped_up(sizes: np.ndarray, bins: np.ndarray, count: int) -> np.ndarray:
+    """Best fit leaves all the spare room to the last bins. Pass items to the emptiest while that narrows a gap."""
+    loads = np.zeros(count, np.int64)
+    np.add.at(loads, bins, sizes)
+    while (left_behind := np.where(sizes > 0, loads[bins] - sizes, 0)).max(initial=0) > loads.min():
+        item, emptiest = left_behind.argmax(), loads.argmin()
+        loads[bins[item]] -= sizes[item]
+        loads[emptiest] += sizes[item]
+        bins[item] = emptiest
     return bins
 
 

@@ -38,6 +38,11 @@ def test_even_packing_finds_the_split_that_filling_the_emptiest_bin_misses():
     assert np.bincount(pack_evenly(sizes, 2), sizes).tolist() == [6, 6]
 
 
+@given(st.lists(st.integers(1, 9), min_size=1, max_size=120), st.integers(1, 16))
+def test_even_packing_leaves_no_gap_wider_than_one_item(sizes, count):
+    assert np.ptp(np.bincount(pack_evenly(np.array(sizes), count), sizes, count)) <= max(sizes)
+
+
 def shard_sizes(assigned: list[tuple]) -> list[int]:
     """Each shard's size from rows of group, size, shard and slot, after checking the laws that always hold."""
     shards, homes = defaultdict(list), defaultdict(set)
