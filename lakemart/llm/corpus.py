@@ -7,13 +7,14 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.sources.tables import table_path
-
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
+from lakemart.sources.tables import MissingColumns, table_path
+
+# The columns that each table must have. It may have more.
+COLUMNS = {
+    "documents": ("doc_id", "text", "lang"),
+    "labels": ("doc_id", "toxic"),
+    "benchmark": ("item_id", "text"),
+    "pages": ("page_id", "url", "html"),
 }
 FOLDS = 5
 
@@ -22,8 +23,11 @@ _SEPARATORS = "".join(character for character in map(chr, range(128)) if not cha
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of a data folder under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table of a data folder with all its columns. Raises :class:`MissingColumns` if it lacks a needed one."""
+    table = spark.read.parquet(table_path(data_dir, name))
+    if missing := [column for column in COLUMNS[name] if column not in table.columns]:
+        raise MissingColumns(f"{name} lacks the column(s) {', '.join(missing)}")
+    return table
 
 
 def whole_text(column: str = "text") -> Column:
