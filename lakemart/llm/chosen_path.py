@@ -1,11 +1,12 @@
 """The Chosen Path search for similar sets (Christiani, Pagh and Sivertsen, "Scalable and Robust Set Similarity Join").
 
 Every set is represented by a signature of tokens sampled from it by min-wise hashing, so two sets agree in a place
-with a probability equal to their Jaccard similarity. A run starts with all sets in one bucket. A bucket samples
-``1 / threshold`` places on average and is split into the sets that share a token there; the parts are split in turn.
-A pair at the threshold thus stays together in one part on average, while less similar pairs die out.
+with a probability equal to their Jaccard similarity. A run starts with all sets in one bucket. A bucket samples a place
+or two and is split into the sets that share a token there; the parts are split in turn. It samples just enough that a
+pair at the threshold stays together in a little more than one part on average. Such a pair therefore has a fixed chance
+of surviving a run of any depth, while much less similar pairs die out.
 
-A small bucket is compared by brute force. A large one whose members are mostly alike would never shrink, and is
+A small bucket is compared by brute force. A large one whose members are much alike would hardly shrink, and is
 handed on whole as a *crowd*. No bucket is cut or dropped, and none but the small ones is ever gathered in a task.
 """
 
@@ -32,10 +33,13 @@ from lakemart.storage.scratch import materialize
 SIGNATURE_TOKENS = 128
 
 _PERMUTATIONS = mix(np.arange(SIGNATURE_TOKENS, dtype=np.uint64)).astype(np.uint32) | 1
-# The first runs are planned for this depth. Should the splitting go deeper, further runs follow.
-_PLANNED_DEPTH = 6
+# In so many parts of a bucket a pair at the threshold stays together, on average.
+_PAIR_GROWTH = 1.2
 _DENSITY_SAMPLE = 8
-_CROWD_SHARE_OF_THRESHOLD = 0.9
+# A bucket is split only if its parts together will hold less than this share of its pairs.
+_WORTHWHILE_SHRINKING = 0.8
+_MOST_LEVELS_AT_ONCE = 5
+_SKETCHES_AT_ONCE = 64
 # Two members of a small bucket that each resemble more others than this join a crowd instead of being listed as a pair.
 _LISTED_PARTNERS = 8
 
@@ -46,42 +50,41 @@ class PathSearch:
 
     threshold: float = 0.8
     recall: float = 0.999
-    small_bucket: int = 256
+    small_bucket: int = 1024
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1):
             raise ValueError("the threshold must lie in (0, 1] and the recall in (0, 1)")
+        if not self._least_agreement():
+            raise ValueError(f"signatures are too short to find pairs of similarity {self.threshold} with this recall")
 
     def candidates(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """From ``set_id``, ``signature`` and ``sketch``: pairs ``one`` < ``other``, and each ``set_id`` in a ``crowd``.
+        """From ``set_id``, ``signature`` and ``sketch``: the listed pairs, and the ties that hold crowds together.
 
-        A pair is found if it is listed or its sets share a crowd. Runs go side by side and are repeated until the
-        recall is reached for the depth to which buckets actually had to be split.
+        Both have the columns ``one`` and ``other``. A pair is found if it is listed, as ``one`` < ``other``, or if ties
+        connect its sets. The runs go side by side, each from its own root.
         """
-        small, crowded, runs, depth = [], [], 0, _PLANNED_DEPTH
-        while runs < (needed := self.runs_needed(depth)):
-            roots = sets.withColumn("path", F.explode(F.sequence(F.lit(runs), F.lit(needed - 1))))
-            for level, (small_buckets, crowds) in enumerate(self._descend(roots, sets), start=1):
-                small.append(small_buckets)
-                crowded.append(crowds.select("set_id", F.col("path").alias("crowd")))
-                depth = max(depth, level)
-            runs = needed
-        compared = self._brute_force(reduce(DataFrame.union, small), sets)
-        crowded.append(compared.where("crowded").select("one", "other"))
-        return compared.where("NOT crowded").drop("crowded"), reduce(DataFrame.union, crowded)
-
-    def runs_needed(self, depth: int) -> int:
-        """The runs after which a pair at the threshold has been found with the wanted probability, at any depth."""
-        agreement = np.arange(SIGNATURE_TOKENS + 1) / SIGNATURE_TOKENS
-        sure, chance = divmod(1 / self.threshold, 1)
+        roots = sets.withColumn("path", F.explode(F.sequence(F.lit(1), F.lit(self.runs_needed()))))
+        small, ties = (reduce(DataFrame.union, passes) for passes in zip(*self._descend(roots, sets), strict=True))
+        compared = self._brute_force(small, sets)
+        return compared.where("NOT crowded").drop("crowded"), compared.where("crowded").drop("crowded").union(ties)
+
+    def runs_needed(self) -> int:
+        """How often the run must be repeated until a pair at the threshold has been found with the wanted recall."""
+        agreement, odds = np.arange(SIGNATURE_TOKENS + 1) / SIGNATURE_TOKENS, self._agreement_odds()
+        sure, chance = divmod(self._places_sampled(), 1)
+        # The chance of lasting one more level falls towards its limit, which holds for a run of any depth.
         survives = np.ones_like(agreement)
-        for _ in range(depth):
+        for _ in range(1000):
             ends = 1 - agreement * survives
             survives = 1 - ends**sure * (1 - chance + chance * ends)
         survives[: self._least_agreement()] = 0
-        odds = self._agreement_odds()
         return next(runs for runs in count(1) if odds @ (1 - (1 - survives) ** runs) >= self.recall)
 
+    def _places_sampled(self) -> float:
+        """On average. It is also enough for the least agreement that is examined, or no number of runs would do."""
+        return max(_PAIR_GROWTH / self.threshold, SIGNATURE_TOKENS / self._least_agreement())
+
     def _agreement_odds(self) -> np.ndarray:
         """The probability that the signatures of a pair at the threshold agree in 0, 1, ... places."""
         places, share = SIGNATURE_TOKENS, self.threshold
@@ -91,31 +94,42 @@ class PathSearch:
         """The places in which a pair must agree to be examined. This may use up a tenth of the allowed misses."""
         return int(np.searchsorted(self._agreement_odds().cumsum(), (1 - self.recall) / 10))
 
-    def _descend(self, buckets: DataFrame, sets: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Split level by level, and yield the ``path`` and ``set_id`` of each level's small buckets and crowds."""
-        signatures = sets.select("set_id", "signature")
+    def _descend(self, roots: DataFrame, sets: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Split until no bucket is left. Each pass yields its small buckets' ``path`` and ``set_id``, and its ties."""
+        signatures, parts = sets.select("set_id", "signature"), self._split(roots, F.lit(1))
         while True:
-            parts = self._split(buckets)
             sizes = per_key(parts, ["path"], F.count("*").alias("size")).where(F.col("size") > 1)
             placed = materialize(parts.join(sizes, "path"))
             small = placed.where(F.col("size") <= self.small_bucket).drop("size")
-            large = placed.where(F.col("size") > self.small_bucket).drop("size")
+            large = placed.where(F.col("size") > self.small_bucket)
             if not large.count():
-                yield small, large
+                yield small, large.select("set_id", "set_id")
                 return
-            is_crowd = F.col("similarity") >= _CROWD_SHARE_OF_THRESHOLD * self.threshold
+            is_crowd = F.col("similarity") * self._places_sampled() >= _WORTHWHILE_SHRINKING
             judged = large.join(materialize(_mean_similarities(large, signatures)), "path")
-            yield small, judged.where(is_crowd)
-            mixed = judged.where(~is_crowd)
-            buckets = mixed.join(sieve(signatures, mixed, "set_id"), "set_id")
-
-    def _split(self, buckets: DataFrame) -> DataFrame:
-        """A bucket's random choices are hashes of its path, so its members agree on them wherever they lie."""
-        uniform = F.pmod(F.xxhash64("path"), F.lit(2**20)) / 2**20
-        samples = F.sequence(F.lit(1), F.floor(uniform + 1 / self.threshold).cast("int"))
-        token = F.col("signature")[F.pmod(F.xxhash64("path", "sample"), F.lit(SIGNATURE_TOKENS))]
-        sampled = buckets.withColumn("sample", F.explode(samples))
-        return sampled.select(F.xxhash64("path", "sample", token).alias("path"), "set_id")
+            yield small, judged.where(is_crowd).select("set_id", "some_member")
+
+            # A level leaves about the square root of their similarity in the largest part. Aim well below small.
+            too_large = 4 * F.col("size") / self.small_bucket
+            levels = F.ceil(-2 * F.log(too_large) / F.log(F.greatest("similarity", F.lit(1 / SIGNATURE_TOKENS))))
+            mixed = judged.where(~is_crowd).join(sieve(signatures, large, "set_id"), "set_id")
+            parts = materialize(self._split(mixed, F.least(levels, F.lit(_MOST_LEVELS_AT_ONCE))))
+
+    def _split(self, buckets: DataFrame, levels: Column) -> DataFrame:
+        """Go down some levels. A bucket's random choices are hashes of its path, so each member can go by itself."""
+
+        def parts_of(path: Column) -> Column:
+            def part(sample: Column) -> Column:
+                place = F.pmod(F.xxhash64(path, sample), F.lit(SIGNATURE_TOKENS))
+                return F.xxhash64(path, sample, F.col("signature")[place])
+
+            uniform = F.pmod(F.xxhash64(path), F.lit(2**20)) / 2**20
+            return F.transform(F.sequence(F.lit(1), F.floor(uniform + self._places_sampled())), part)
+
+        steps, start = F.sequence(F.lit(1), levels), F.array(F.col("path").cast("bigint"))
+        paths = F.aggregate(steps, start, lambda above, _: F.flatten(F.transform(above, parts_of)))
+        # There is always a path, but for a plain explode Spark would compute them twice to make sure.
+        return buckets.withColumn("paths", paths).select(F.explode_outer("paths").alias("path"), "set_id")
 
     def _brute_force(self, small: DataFrame, sets: DataFrame) -> DataFrame:
         members = small.join(sets.select("set_id", "sketch"), "set_id")
@@ -133,17 +147,17 @@ def signature_of(shingles: np.ndarray) -> np.ndarray:
 
 
 def _mean_similarities(buckets: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Each bucket's mean ``similarity``, judged by a few members. It only decides how the bucket is searched."""
+    """``some_member`` of each bucket, and the mean ``similarity`` of a few, which only steers the search."""
 
     def agreeing(one: Column, other: Column) -> Column:
         return F.size(F.filter(F.zip_with(one, other, lambda left, right: left == right), lambda equal: equal))
 
     draws = (F.min_by("set_id", F.xxhash64("path", "set_id", F.lit(draw))) for draw in range(_DENSITY_SAMPLE))
     drawn = materialize(buckets.groupBy("path").agg(F.posexplode(F.array(*draws)).alias("draw", "set_id")))
-    sampled = drawn.join(signatures, "set_id").groupBy("path")
-    in_turn = sampled.agg(F.sort_array(F.collect_list(F.struct("draw", "signature")))["signature"].alias("drawn"))
+    in_turn = F.sort_array(F.collect_list(F.struct("draw", "signature")))["signature"].alias("drawn")
+    samples = drawn.join(signatures, "set_id").groupBy("path").agg(in_turn, F.min("set_id").alias("some_member"))
     agreements = sum(agreeing(*pair) for pair in pairwise(F.col("drawn")[draw] for draw in range(_DENSITY_SAMPLE)))
-    return in_turn.select("path", (agreements / ((_DENSITY_SAMPLE - 1) * SIGNATURE_TOKENS)).alias("similarity"))
+    return samples.withColumn("similarity", agreements / ((_DENSITY_SAMPLE - 1) * SIGNATURE_TOKENS)).drop("drawn")
 
 
 def _compare_buckets(batches: Iterator[pa.RecordBatch], least_agreement: int) -> Iterator[pa.RecordBatch]:
@@ -154,7 +168,9 @@ def _compare_buckets(batches: Iterator[pa.RecordBatch], least_agreement: int) ->
         found = [np.empty((3, 0), np.int64)]
         for start, stop in pairwise(offsets.tolist()):
             members, bucket = set_ids[start:stop], sketches[start:stop]
-            alike = (bucket[:, None] == bucket).sum(axis=2, dtype=np.uint8) >= least_agreement
+            blocks = (bucket[first : first + _SKETCHES_AT_ONCE] for first in range(0, len(bucket), _SKETCHES_AT_ONCE))
+            agreement = np.concatenate([(block[:, None] == bucket).sum(axis=2, dtype=np.uint8) for block in blocks])
+            alike = agreement >= least_agreement
             if np.count_nonzero(alike) == len(members):
                 continue
             one, other = np.nonzero(alike & (members[:, None] < members))

@@ -22,7 +22,7 @@ from lakemart.llm.corpus import doc_key
 from lakemart.llm.crowds import links_within
 from lakemart.llm.sieve import sieve
 from lakemart.llm.word_hashes import HashedWords
-from lakemart.operators.graphs import connected_components
+from lakemart.operators.graphs import linked_components
 from lakemart.operators.groups import per_key
 from lakemart.storage.scratch import materialize
 
@@ -58,9 +58,8 @@ def similarity_classes(
     )
     links = materialize(_verified_links(texts, sets, search, shingle_words))
 
-    ends = links.select(F.explode(F.array("set_id", "reaches")).alias("set_id"), "reaches")
     linked = per_key(links, ["set_id"], F.sum("links").alias("links"))
-    judged = linked.join(connected_components(ends, "set_id", "reaches"), "set_id", "left")
+    judged = linked.join(linked_components(links, "set_id", "reaches"), "set_id", "left")
     by_digest = sets.select("digest", "set_id", "copies").join(judged, "set_id", "left")
     class_id = F.coalesce("component", "set_id", "key")
     return summaries.join(by_digest, "digest", "left").select(
@@ -82,11 +81,10 @@ def drop_near_copies(
 
 def _verified_links(texts: DataFrame, sets: DataFrame, search: PathSearch, shingle_words: int) -> DataFrame:
     """Rows of ``set_id``, ``links`` and ``reaches`` that count every link between two sets once at either end."""
-    pairs, gatherings = search.candidates(sets)
-    gatherings = materialize(gatherings)
+    pairs, ties = search.candidates(sets)
     # Crowds that overlap become one, so that no pair is counted in two.
-    joined = connected_components(gatherings, "set_id", "crowd")
-    members = joined.select(F.explode(F.array("set_id", "component")), "component").toDF("set_id", "crowd")
+    joined = linked_components(ties, "one", "other")
+    members = joined.select(F.explode(F.array("one", "component")), "component").toDF("set_id", "crowd")
     crowds = materialize(members.distinct())
 
     wanted = pairs.select(F.explode(F.array("one", "other")).alias("set_id")).union(crowds.select("set_id"))

@@ -108,9 +108,10 @@ def test_a_crowd_of_close_copies_takes_one_row_each_and_no_tile(spark):
     assert as_rows(links) == [(set_id, 4999, 0) for set_id in range(5000)]
 
 
-def test_more_depth_or_recall_takes_more_runs():
-    assert PathSearch(recall=0.9).runs_needed(3) < PathSearch().runs_needed(3) < PathSearch().runs_needed(30)
-    assert PathSearch(threshold=1.0).runs_needed(30) == 1
+def test_more_recall_takes_more_runs_and_one_out_of_reach_is_refused():
+    assert 1 == PathSearch(1.0).runs_needed() < PathSearch(recall=0.9).runs_needed() < PathSearch().runs_needed()
+    with pytest.raises(ValueError, match="too short"):
+        PathSearch(0.01)
 
 
 def test_signatures_agree_as_often_as_their_sets_overlap():
