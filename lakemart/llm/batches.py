@@ -16,7 +16,7 @@ from lakemart.session import tune
 Value = TypeVar("Value")
 
 # The array steps need some 30 bytes of memory for a byte of text.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -68,7 +68,7 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of :func:`flat_bytes`."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

@@ -6,7 +6,6 @@ The ids equal those of the ``tokenizers`` library for the same file, which is no
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.batches import cut_bytes, cut_lists, flat_bytes, flat_lists, limit_batches, per_worker, text_slices
 from lakemart.llm.merge_rounds import MergeTable
-from lakemart.llm.segments import SegmentEncoder, read_tokenizer
+from lakemart.llm.segments import SegmentEncoder, as_texts, read_tokenizer
 
 # How byte-level BPE splits a text into the pieces within which it merges.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -111,12 +110,12 @@ class Vocabulary:
         texts = cut_bytes(data, token_offsets[offsets]).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    def _encode_segments(self, segments: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def _encode_segments(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces: list[str] = []
         first_pieces, added = [], {}
-        for segment in segments:
+        for segment in as_texts(segments):
             first_pieces.append(len(pieces))
-            for part in self._split_added(segment.decode(errors="replace")):
+            for part in self._split_added(segment):
                 if part in self._added:
                     # A piece of one symbol, which is given the token's id below and has nothing to merge with.
                     added[len(pieces)] = self._added[part]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm import warc
-from lakemart.llm.bpe import packed_ids, tokenize_documents
+from lakemart.llm.bpe import tokenize_documents
 from lakemart.llm.content_sort import find_copies
 from lakemart.llm.corpus import held_out, read_corpus_table, whole_text
 from lakemart.llm.decontamination import measure_contamination
@@ -56,9 +56,8 @@ def token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents' token ids as compressed byte planes, and checksum each document as read back."""
     folder = new_scratch_path(spark, "tokens")
     write_token_files(read_corpus_table(spark, data_dir, "documents"), folder)
-    return read_token_files(spark, folder).select(
-        "doc_id", "start", F.size("ids").cast("bigint").alias("n_tokens"), F.crc32(packed_ids("ids")).alias("ids_crc32")
-    )
+    documents = read_token_files(spark, folder, packed=True)
+    return documents.selectExpr("doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32")
 
 
 @job

@@ -9,27 +9,28 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Sequence
-from itertools import islice
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lakemart.llm.batches import cut_bytes, flat_bytes
 
 # Takes segments in UTF-8 and returns all their ids end to end, with the offsets at which each one's start.
-SegmentEncoding = Callable[[Sequence[bytes]], tuple[np.ndarray, np.ndarray]]
+SegmentEncoding = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 # Unicode's White_Space characters.
 _WHITE_SPACE = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _MAY_END_WHITE_SPACE = np.isin(np.arange(256), [chr(point).encode()[-1] for point in _WHITE_SPACE])
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
-# No white space of two bytes starts with this byte or a greater one.
-_FIRST_PLAIN_LEAD = 0xC3
+_IS_LATIN_LETTER = np.array([chr(point).isalpha() for point in range(256)])
+# The first byte of U+00C0 to U+00FF. No white space of two bytes starts with it or with a greater one.
+_LATIN_LEAD = 0xC3
 
-_REMEMBERED_SEGMENTS = 600_000
-_LONGEST_REMEMBERED = 64
+_REMEMBERED_SEGMENTS = 2**21
+_BYTES_PER_SEGMENT = 20
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -53,42 +54,77 @@ def read_tokenizer(path: str | None = None) -> str:
 class SegmentEncoder:
     """Encodes whole texts with an encoding of segments, and remembers a bounded number of its results."""
 
-    def __init__(self, encode_segments: SegmentEncoding):
+    def __init__(self, encode_segments: SegmentEncoding, remembered: int = _REMEMBERED_SEGMENTS):
         self._encode_segments = encode_segments
-        self._known: dict[bytes, bytes] = {}
+        self._entry_of_slot = np.zeros(2 * remembered, np.int32)
+        self._segments, self._ids = _Shelf(remembered), _Shelf(remembered)
+        # Entry 0 is empty, so it equals no segment.
+        self._entries = 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets at which each text's start."""
         data, text_offsets = flat_bytes(texts)
         offsets = _segment_offsets(data, text_offsets)
         segments = cut_bytes(data, offsets).dictionary_encode()
-        packed = pa.array(self._packed_ids(segments.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-        ids, id_offsets = flat_bytes(packed.take(segments.indices))
+        ids, id_offsets = flat_bytes(self._packed_ids(segments.dictionary).take(segments.indices))
         return ids.view(np.int32), id_offsets[np.searchsorted(offsets, text_offsets)] // 4
 
-    def _packed_ids(self, segments: np.ndarray) -> list[bytes]:
-        packed = list(map(self._known.get, segments))
-        missing = [place for place, ids in enumerate(packed) if ids is None]
-        if not missing:
-            return packed
-        if len(self._known) > _REMEMBERED_SEGMENTS:
-            # Frequent segments are met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_SEGMENTS // 2))
-        ids, offsets = self._encode_segments(segments[missing])
-        encoded = cut_bytes(ids.astype(np.int32), 4 * offsets).to_numpy(zero_copy_only=False)
-        for place, segment, segment_ids in zip(missing, segments[missing], encoded):
-            packed[place] = segment_ids
-            if len(segment) <= _LONGEST_REMEMBERED:
-                self._known[segment] = segment_ids
+    def _packed_ids(self, segments: pa.Array) -> pa.Array:
+        """The ids of some distinct segments, as bytes. Those that are not known yet are encoded and remembered."""
+        slots = np.fromiter(map(hash, segments.to_numpy(zero_copy_only=False)), np.int64) % len(self._entry_of_slot)
+        entries = self._entry_of_slot[slots]
+        is_new = pc.not_equal(self._segments.take(entries), segments).to_numpy(zero_copy_only=False)
+        new = segments.filter(is_new)
+        ids, offsets = self._encode_segments(new)
+        new_ids = cut_bytes(ids.astype(np.int32), 4 * offsets)
+        packed = pc.replace_with_mask(self._ids.take(entries), is_new, new_ids)
+        self._remember(slots[is_new], new, new_ids)
         return packed
 
+    def _remember(self, slots: np.ndarray, segments: pa.Array, ids: pa.Array) -> None:
+        """Add entries if they fit. If not, forget the newer half, since frequent segments are met early."""
+        if self._segments.put(self._entries, segments) and self._ids.put(self._entries, ids):
+            self._entry_of_slot[slots] = self._entries + np.arange(len(segments))
+            self._entries += len(segments)
+        else:
+            self._entries -= self._entries // 2
+            self._entry_of_slot[self._entry_of_slot >= self._entries] = 0
+
+
+class _Shelf:
+    """Numbered byte strings in buffers of a fixed size. As Python objects they would take four times the memory."""
+
+    def __init__(self, count: int):
+        self._data, self._offsets = np.zeros(count * _BYTES_PER_SEGMENT, np.uint8), np.zeros(count + 1, np.int64)
+
+    def take(self, numbers: np.ndarray) -> pa.Array:
+        return cut_bytes(self._data, self._offsets[: numbers.max(initial=0) + 2]).take(numbers)
+
+    def put(self, first: int, values: pa.Array) -> bool:
+        """Store values from a number on, in place of all later ones, and tell whether there was room."""
+        data, offsets = flat_bytes(values)
+        start = self._offsets[first]
+        if fits := start + len(data) <= len(self._data) and first + len(offsets) <= len(self._offsets):
+            self._data[start : start + len(data)] = data
+            self._offsets[first : first + len(offsets)] = start + offsets
+        return fits
+
+
+def as_texts(segments: pa.Array, most_joined: int = 1) -> list[str]:
+    """The segments as strings. Up to ``most_joined`` share one where it would be cut at the same places again."""
+    data, offsets = flat_bytes(segments)
+    stays_cut = np.isin(offsets, _segment_offsets(data, offsets[:0]))
+    stays_cut[::most_joined] = False
+    return [text.decode(errors="replace") for text in cut_bytes(data, offsets[~stays_cut]).to_pylist()]
+
 
 def _segment_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Cut between texts, before a blank that follows no white space, and between a letter and a full stop or comma."""
     is_cut = np.zeros(len(data) + 1, bool)
     blanks = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    is_cut[blanks] = ~_MAY_END_WHITE_SPACE[data[blanks - 1]] | (data[blanks - 2] >= _FIRST_PLAIN_LEAD)
-    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
-    is_cut[stops] = _IS_ASCII_LETTER[data[stops - 1]]
+    is_cut[blanks] = ~_MAY_END_WHITE_SPACE[data[blanks - 1]] | (data[blanks - 2] >= _LATIN_LEAD)
+    stops = np.flatnonzero((data[2:] == ord(".")) | (data[2:] == ord(","))) + 2
+    is_accented = (data[stops - 2] == _LATIN_LEAD) & _IS_LATIN_LETTER[data[stops - 1] | 0xC0]
+    is_cut[stops] = _IS_ASCII_LETTER[data[stops - 1]] | is_accented
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import os
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import chain
 
@@ -14,15 +15,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakemart.llm.batches import SLICE_BYTES, cut_lists, limit_batches, offsets_of, per_worker, spans
+from lakemart.llm.batches import (
+    SLICE_BYTES,
+    cut_bytes,
+    cut_lists,
+    flat_bytes,
+    limit_batches,
+    offsets_of,
+    per_worker,
+    spans,
+)
 from lakemart.llm.bit_planes import PlaneReader, PlaneWriter
-from lakemart.llm.segments import SegmentEncoder, read_tokenizer
+from lakemart.llm.segments import SegmentEncoder, as_texts, read_tokenizer
 from lakemart.llm.task_files import create_file, open_file, read_manifest, require_empty, write_manifest
 from lakemart.operators.partitioning import fan_out
 from lakemart.operators.running import sum_before, with_running
 from lakemart.storage.files import Folder
 from lakemart.storage.scratch import materialize
 
+_SEGMENTS_PER_CALL = 16
+
 
 def write_token_files(
     docs: DataFrame,
@@ -57,22 +69,33 @@ def write_token_files(
     return write_manifest(with_running(files, ["file"], start=sum_before(F.col("ids"))), folder)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of the files: ``doc_id``, the number of ids before it as ``start``, and its ``ids``."""
-    read = partial(_read_files, folder=Folder(spark, folder).full_path())
+def read_token_files(spark: SparkSession, folder: str, *, packed: bool = False) -> DataFrame:
+    """Each document of the files: ``doc_id``, the number of ids before it as ``start``, and its ``ids``.
+
+    The ids are an array, or if ``packed`` the bytes of little-endian unsigned 32-bit integers.
+    """
+    read = partial(_read_files, folder=Folder(spark, folder).full_path(), packed=packed)
     files = fan_out(read_manifest(spark, folder).select("file", "start"))
-    return files.mapInArrow(read, "doc_id bigint, start bigint, ids array<int>")
+    return files.mapInArrow(read, f"doc_id bigint, start bigint, ids {'binary' if packed else 'array<int>'}")
 
 
 def _library_encoder(definition: str) -> SegmentEncoder:
+    # Spark runs a task on every core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_segments(segments: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        # One at a time: the batch call would start a thread per core in every task.
-        encoded = [tokenizer.encode(part.decode(errors="replace"), add_special_tokens=False).ids for part in segments]
-        return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of(list(map(len, encoded)))
+    # A byte-level token has one character for each byte. An added token is spelled as it is.
+    token_bytes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    token_bytes |= {number: len(str(token).encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    sizes = np.array([token_bytes.get(number, 0) for number in range(max(token_bytes) + 1)])
+
+    def encode_segments(segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode several segments in one call, and find where each one's ids start by counting their bytes."""
+        encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+        encoded = (encode([text])[0].ids for text in as_texts(segments, _SEGMENTS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return ids, np.searchsorted(offsets_of(sizes[ids]), flat_bytes(segments)[1])
 
     return SegmentEncoder(encode_segments)
 
@@ -100,17 +123,17 @@ def _write_file(
     yield pa.RecordBatch.from_pylist([listed])
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _read_files(batches: Iterator[pa.RecordBatch], folder: str, packed: bool) -> Iterator[pa.RecordBatch]:
     for listed in (row for batch in batches for row in batch.to_pylist()):
         with open_file(f"{folder}/{listed['file']}") as file:
             reader = PlaneReader(file)
             for rows in spans(reader.documents["ids"], SLICE_BYTES // 4):
                 documents, offsets = reader.documents[rows], reader.offsets[rows.start : rows.stop + 1]
-                ids = reader.read(offsets[0], offsets[-1]).view(np.int32)
+                ids, bounds = reader.read(offsets[0], offsets[-1]), offsets - offsets[0]
                 yield pa.record_batch(
                     {
                         "doc_id": pa.array(documents["doc_id"].copy(), mask=~documents["has_id"]),
                         "start": listed["start"] + offsets[:-1],
-                        "ids": cut_lists(ids, offsets - offsets[0]),
+                        "ids": cut_bytes(ids, 4 * bounds) if packed else cut_lists(ids.view(np.int32), bounds),
                     }
                 )

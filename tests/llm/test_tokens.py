@@ -15,18 +15,19 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 from zstandard import ZstdError
 
+from lakemart.llm.batches import flat_bytes
 from lakemart.llm.bit_planes import PlaneReader, PlaneWriter
 from lakemart.llm.bpe import BytePairCodec, Vocabulary
 from lakemart.llm.corpus import read_corpus_table
 from lakemart.llm.merge_rounds import MergeTable
-from lakemart.llm.segments import read_tokenizer
+from lakemart.llm.segments import SegmentEncoder, read_tokenizer
 from lakemart.llm.token_files import read_token_files, write_token_files
 from lakemart.session import local_frame
 from tests import compare
 from tests.compare import as_rows
-from tests.llm.corpora import ODD_TEXTS, documents
+from tests.llm.corpora import ODD_TEXTS, documents, prose
 
-FRAGMENTS = [*" \n\t\r.,'sa1é\u00a0\u2003\u3000\x85\x1c東", "  ", "'ll", "the", "<|endoftext|>", "<|", "🙂"]
+FRAGMENTS = [*" \n\t\r.,'sa1é\u00a0\u2003\u3000\x85\x1c東", "  ", "×", "'ll", "the", "<|endoftext|>", "<|", "🙂"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 
 
@@ -68,6 +69,13 @@ def test_a_very_long_word_merges_as_the_library_does(library, vocabulary, letter
     assert encoded(vocabulary, [word]) == [ids_of(library, word)]
 
 
+def test_an_encoder_that_keeps_forgetting_and_colliding_still_gives_every_segment_its_ids():
+    encoder, generator = SegmentEncoder(flat_bytes, remembered=40), random.Random(15)
+    for words in [*range(60), 5000, *range(60)]:
+        text = prose(generator, words)
+        assert bytes(encoder.encode(pa.array([text]))[0].tolist()) == text.encode()
+
+
 def test_columns_encode_and_decode_as_the_library_does(spark, library, rows):
     codec = BytePairCodec(spark)
     with_ids = documents(spark, rows).select("text", codec.encode("text").alias("ids"))
@@ -99,6 +107,8 @@ def test_files_hold_the_librarys_ids_in_id_order(spark, library, rows, tmp_path,
     ids = [[*ids_of(library, text), 0] for _, text in rows]
     expected = list(zip((doc_id for doc_id, _ in rows), accumulate(map(len, ids), initial=0), ids, strict=False))
     assert as_rows(read_token_files(spark, str(tmp_path))) == expected
+    packed = as_rows(read_token_files(spark, str(tmp_path), packed=True))
+    assert [np.frombuffer(data, "<u4").tolist() for *_, data in packed] == ids
     assert manifest.count() == 3 and manifest.groupBy().sum("bytes").first()[0] < 2 * sum(map(len, ids))
 
 
