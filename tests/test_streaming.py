@@ -32,8 +32,8 @@ class CrashingWarehouse(Warehouse):
 
     is_armed = False
 
-    def table(self, name, schema=None) -> StoredTable:
-        table = super().table(name, schema)
+    def table(self, name, schema=None, cluster_by=()) -> StoredTable:
+        table = super().table(name, schema, cluster_by)
         publish = table._publish
 
         def publish_and_crash(*arguments):
