@@ -15,12 +15,20 @@ from lakemart.session import local_frame
 
 def save_model(spark: SparkSession, folder: str, details: Mapping[str, Any], arrays: Mapping[str, np.ndarray]) -> None:
     """Write a new folder with one row: the details as JSON, and the arrays in numpy's own format."""
-    packed = io.BytesIO()
-    np.savez(packed, **arrays)
-    row = json.dumps(details), packed.getvalue()
+    row = json.dumps(details), pack_arrays(arrays)
     local_frame(spark, [row], "details string, arrays binary").write.parquet(folder)
 
 
 def load_model(spark: SparkSession, folder: str) -> tuple[dict[str, Any], dict[str, np.ndarray]]:
     details, packed = spark.read.parquet(folder).first()
-    return json.loads(details), dict(np.load(io.BytesIO(packed)))
+    return json.loads(details), unpack_arrays(packed)
+
+
+def pack_arrays(arrays: Mapping[str, np.ndarray]) -> bytes:
+    packed = io.BytesIO()
+    np.savez(packed, **arrays)
+    return packed.getvalue()
+
+
+def unpack_arrays(packed: bytes) -> dict[str, np.ndarray]:
+    return dict(np.load(io.BytesIO(packed)))

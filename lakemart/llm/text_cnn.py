@@ -41,6 +41,10 @@ class CnnSettings:
     embedding_rate: float = 0.3
     seed: int = 0
 
+    def taps(self) -> np.ndarray:
+        """By tap and filter, whether the filter is wide enough to have that tap."""
+        return (np.arange(max(self.widths))[:, None] < np.repeat(self.widths, self.filters))[:, :, None]
+
     def table_rows(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For every place in the padded texts a column of table rows, and the offsets at which the texts start."""
         words = HashedWords.of(texts)
@@ -53,26 +57,36 @@ class CnnSettings:
         return rows, words.offsets + padding
 
 
+@dataclass(eq=False)
 class TextCnn:
-    """``kernels`` is indexed by tap, filter and dimension. A narrow filter's later taps stay zero."""
-
-    def __init__(self, settings: CnnSettings):
-        random = np.random.default_rng(settings.seed)
-        widths = np.repeat(settings.widths, settings.filters)
-        self.settings = settings
-        self._taps = (np.arange(widths.max())[:, None] < widths)[:, :, None]
-        self.embeddings = np.zeros((settings.buckets, settings.dimensions), np.float32)
-        kernels = random.normal(0, 0.1, (widths.max(), len(widths), settings.dimensions))
-        # Each filter starts out averaging dimension 0, the evidence, and responds from a different level of it on.
+    """``kernels`` is indexed by tap, filter and dimension, and ``weights`` by the rank of a maximum and its filter."""
+
+    settings: CnnSettings
+    embeddings: np.ndarray
+    kernels: np.ndarray
+    biases: np.ndarray
+    weights: np.ndarray
+    intercept: np.ndarray
+
+    @classmethod
+    def blank(cls, settings: CnnSettings) -> TextCnn:
+        """A network whose filters average dimension 0, the evidence, and respond from different levels of it on."""
+        taps = settings.taps()
+        widths = taps.sum(axis=0).ravel()
+        kernels = np.random.default_rng(settings.seed).normal(0, 0.1, (*taps.shape[:2], settings.dimensions))
         kernels[:, :, 0] = 1 / widths
-        self.kernels = (kernels * self._taps).astype(np.float32)
-        self.biases = (np.resize(np.linspace(0.1, -2, settings.filters), len(widths)) / widths).astype(np.float32)
-        self.weights = np.full((settings.maxima, len(widths)), 1 / len(widths), np.float32)
-        self.intercept = np.full(1, -3, np.float32)
+        return cls(
+            settings,
+            embeddings=np.zeros((settings.buckets, settings.dimensions), np.float32),
+            kernels=(kernels * taps).astype(np.float32),
+            biases=(np.resize(np.linspace(0.1, -2, settings.filters), len(widths)) / widths).astype(np.float32),
+            weights=np.full((settings.maxima, len(widths)), 1 / len(widths), np.float32),
+            intercept=np.full(1, -3, np.float32),
+        )
 
     def parameters(self) -> dict[str, np.ndarray]:
         """All that is learned, by name."""
-        return {name: getattr(self, name) for name in ("embeddings", "kernels", "biases", "weights", "intercept")}
+        return {name: weights for name, weights in vars(self).items() if name != "settings"}
 
     def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> TextCnn:
         """Minimise the log loss over texts given as table rows: by Adam, and for the embeddings by plain descent."""
@@ -92,6 +106,8 @@ class TextCnn:
             moves, rate = by_word.any(axis=-1), pace * self.settings.embedding_rate
             np.subtract.at(self.embeddings, touched[:, moves], rate * by_word[None, moves])
             self.embeddings[_PADDING] = 0
+        # Half precision is plenty for scoring, and halves what every executor holds.
+        self.embeddings = self.embeddings.astype(np.float16)
         return self
 
     def probabilities(self, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -107,13 +123,13 @@ class TextCnn:
         by_logit = (probabilities - labels) / len(labels)
         by_peak = by_logit[:, None, None] * self.weights * (active > 0)
         touched = rows[:, np.add.outer(np.arange(len(self.kernels)), places)]
-        by_kernel = np.einsum("bmf,tbmfd->tfd", by_peak, self._embedded(touched)) * self._taps
+        by_kernel = np.einsum("bmf,tbmfd->tfd", by_peak, self._embedded(touched)) * self.settings.taps()
         by_word = np.einsum("bmf,tfd->tbmfd", by_peak.astype(np.float32), self.kernels)
         by_weight = np.einsum("b,bmf->mf", by_logit, active)
         return [by_kernel, by_peak.sum(axis=(0, 1)), by_weight, by_logit.sum(keepdims=True)], touched, by_word
 
     def _embedded(self, rows: np.ndarray) -> np.ndarray:
-        return self.embeddings.take(rows, axis=0).sum(axis=0)
+        return self.embeddings.take(rows, axis=0).astype(np.float32, copy=False).sum(axis=0)
 
     def _output(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         active = np.maximum(peaks + self.biases, 0).astype(np.float64)

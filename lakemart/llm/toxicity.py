@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lakemart.llm.batches import limit_batches, share, text_slices
 from lakemart.llm.corpus import whole_text
-from lakemart.llm.model_files import load_model, save_model
+from lakemart.llm.model_files import load_model, pack_arrays, save_model, unpack_arrays
 from lakemart.llm.sieve import sieve
 from lakemart.llm.text_cnn import CnnSettings, TextCnn
 from lakemart.llm.word_hashes import HashedWords
@@ -25,10 +26,12 @@ _THRESHOLD_STEPS = 50
 _MOST_LANGUAGES = 2000
 _SHINGLE_WORDS = 5
 
+_share_once = lru_cache(maxsize=1)(share)
+
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The network is fitted in the driver on whole labelled texts: for each label, at most so many and so large."""
+    """The network is fitted by one task on whole labelled texts: for each label, at most so many and so large."""
 
     texts: int = 10_000
     bytes: int = 24 * 2**20
@@ -59,17 +62,14 @@ class ToxicityModel:
         known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         labelled = sieve(docs.select("doc_id", "text", "lang"), known, "doc_id")
 
-        network = TextCnn(settings).fit(*_distinct_examples(training_sample(labelled, known, bound), settings))
+        network = _fitted_network(training_sample(labelled, known, bound), settings)
         scored = labelled.select("doc_id", "lang", cls(network, {}).score(spark, "text").alias("score"))
         return cls(network, calibrate(scored.join(known, "doc_id")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
         details, arrays = load_model(spark, folder)
-        network = TextCnn(CnnSettings(**details["settings"]))
-        for name, weights in network.parameters().items():
-            weights[:] = arrays[name]
-        return cls(network, details["thresholds"])
+        return cls(TextCnn(CnnSettings(**details["settings"]), **arrays), details["thresholds"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
         details = {"settings": asdict(self.network.settings), "thresholds": dict(self.thresholds)}
@@ -78,7 +78,7 @@ class ToxicityModel:
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """How likely a whole text is toxic, from 0 to 1. A null text scores like an empty one. Nothing is shuffled."""
         limit_batches(spark)
-        network, settings = share(spark, self.network), self.network.settings
+        network, settings = _share_once(spark, self.network), self.network.settings
 
         @F.arrow_udf("double")
         def toxicity_score(texts: pa.Array) -> pa.Array:
@@ -121,7 +121,7 @@ def calibrate(scored: DataFrame) -> dict[str, float]:
     return dict(best)
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> pa.Table:
+def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
     """Choose by the texts' sizes alone, so that only chosen texts travel. Copies of a text are drawn as one."""
     draws = docs.select("doc_id", F.xxhash64(whole_text()).alias("draw"), whole_text().alias("text"))
     sized = draws.select("doc_id", "draw", F.octet_length("text").alias("bytes")).join(labels, "doc_id")
@@ -130,16 +130,29 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> p
     drawn = [distinct.where(F.col("toxic") == label).orderBy("draw").limit(bound.texts).toArrow() for label in (0, 1)]
     chosen = pa.concat_tables(rows.filter(rows["bytes"].to_numpy().cumsum() <= bound.bytes) for rows in drawn)
     texts = draws.join(F.broadcast(docs.sparkSession.createDataFrame(chosen)), ["doc_id", "draw"])
-    sample = texts.select("draw", "toxic", "text").distinct().toArrow()
-    return sample.sort_by([("draw", "ascending"), ("toxic", "ascending")])
+    return texts.select("draw", "toxic", "text").distinct()
+
+
+def _fitted_network(sample: DataFrame, settings: CnnSettings) -> TextCnn:
+    """The texts stay on the cluster. They are sorted, so a task that is run again learns the same weights."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        network = TextCnn.blank(settings).fit(*_distinct_examples(batches, settings))
+        yield pa.record_batch({"arrays": [pack_arrays(network.parameters())]})
+
+    in_order = sample.repartition(1).sortWithinPartitions("draw", "toxic")
+    fitted = in_order.mapInArrow(fit, "arrays binary").collect()
+    return TextCnn(settings, **unpack_arrays(fitted[0].arrays)) if fitted else TextCnn.blank(settings)
 
 
-def _distinct_examples(sample: pa.Table, settings: CnnSettings) -> tuple[list[np.ndarray], np.ndarray]:
+def _distinct_examples(batches: Iterator[pa.RecordBatch], settings: CnnSettings) -> tuple[list[np.ndarray], np.ndarray]:
     """The sample as network input. Near copies count once, or every word of a much-copied text would seem toxic."""
-    examples, least_shingles = [], []
-    for texts in text_slices(sample["text"].combine_chunks()):
-        rows, offsets = settings.table_rows(texts)
-        examples += [rows[:, start:stop] for start, stop in pairwise(offsets)]
-        least_shingles += [shingles[:1].tobytes() for shingles in HashedWords.of(texts).shingle_sets(_SHINGLE_WORDS)]
-    distinct = dict(zip(zip(least_shingles, sample["toxic"].to_pylist()), examples))
+    examples, labels, least_shingles = [], [], []
+    for batch in batches:
+        labels += batch["toxic"].to_pylist()
+        for texts in text_slices(batch["text"]):
+            rows, offsets = settings.table_rows(texts)
+            examples += [rows[:, start:stop] for start, stop in pairwise(offsets)]
+            least_shingles += [hashes[:1].tobytes() for hashes in HashedWords.of(texts).shingle_sets(_SHINGLE_WORDS)]
+    distinct = dict(zip(zip(least_shingles, labels, strict=True), examples, strict=True))
     return list(distinct.values()), np.array([label for _, label in distinct], np.int64)

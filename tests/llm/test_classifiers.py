@@ -23,7 +23,7 @@ SMALL = CnnSettings(buckets=2**12, steps=600, learning_rate=0.02, embedding_rate
 
 
 def test_gradients_equal_finite_differences():
-    network, labels = TextCnn(SMALL), np.array([1, 0, 1])
+    network, labels = TextCnn.blank(SMALL), np.array([1, 0, 1])
     network.embeddings[1:] = np.random.default_rng(14).normal(0, 0.3, network.embeddings[1:].shape)
     rows, offsets = SMALL.table_rows(pa.array(["one two three four", "five six", "seven"]))
     dense, touched, by_word = network.gradients(rows, offsets, labels)
@@ -45,7 +45,7 @@ def test_wide_filters_learn_a_word_order_that_no_single_word_shows():
     texts = [f"text {number % 7} {pair} end" for number in range(40) for pair in ("red fox", "fox red")]
     rows, offsets = SMALL.table_rows(pa.array(texts))
     labels = np.arange(len(texts)) % 2
-    network = TextCnn(SMALL).fit(np.split(rows, offsets[1:-1], axis=1), labels)
+    network = TextCnn.blank(SMALL).fit(np.split(rows, offsets[1:-1], axis=1), labels)
     assert ((network.probabilities(rows, offsets) >= 0.5) == labels).all()
 
 
@@ -80,7 +80,7 @@ def test_the_training_sample_keeps_to_its_bound_for_each_label(spark):
     docs = documents(spark, [(number, f"text {number:05}") for number in range(500)])
     labels = local_frame(spark, [(number, int(number < 100)) for number in range(500)], "doc_id bigint, toxic int")
     for bound, each in ((SampleBound(texts=30), 30), (SampleBound(bytes=205), 20), (SampleBound(bytes=5), 0)):
-        assert sorted(training_sample(docs, labels, bound)["toxic"].to_pylist()) == [0] * each + [1] * each
+        assert as_rows(training_sample(docs, labels, bound).select("toxic")) == [(0,)] * each + [(1,)] * each
 
 
 def test_each_language_gets_the_threshold_that_separates_its_labels(spark):
