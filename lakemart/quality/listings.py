@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.quality.checks import AcceptedValues, Check, Relationships, RowCheck, Tables, Unique
+from lakemart.session import finish_together
 
 
 def failing_cells(
@@ -36,11 +37,14 @@ def failing_cells(
     return _stack(listing(table, group) for table, group in by_table.items())
 
 
-def offending_values(checks: Iterable[Unique | AcceptedValues], tables: Tables) -> DataFrame:
+def offending_values(checks: Sequence[Unique | AcceptedValues], tables: Tables) -> DataFrame:
     """One row per column and ``value``, as text, that fails its check, with the rows that hold it."""
+    spark = tables[checks[0].table].sparkSession
+    # A check of ids starts with a pass of its own, so the checks are started side by side.
+    found = finish_together(spark, (partial(check.violations, tables) for check in checks))
     return _stack(
-        check.violations(tables).select(*_labels(check), F.col("value").cast("string"), "row_count")
-        for check in checks
+        violations.select(*_labels(check), F.col("value").cast("string"), "row_count")
+        for check, violations in zip(checks, found, strict=True)
     )
 
 
