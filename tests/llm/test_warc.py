@@ -79,6 +79,14 @@ def test_archives_are_restored_in_full_and_deduplicated_again_with_a_later_crawl
         warc.write_archives(earlier, both)
 
 
+def test_writing_again_gives_the_same_files_as_a_retried_task_must(spark, tmp_path):
+    pages = captures(spark, [(page, None, TRICKY * (page % 5)) for page in range(40)])
+    for attempt in ("one", "two"):
+        warc.write_archives(pages, str(tmp_path / attempt), file_bytes=1000)
+    first, second = ({file.name: file.read_bytes() for file in attempt.glob("*.gz")} for attempt in tmp_path.iterdir())
+    assert first == second and len(first) > 5
+
+
 def test_foreign_archives_are_read_and_a_revisit_without_original_is_not_hidden(spark, tmp_path):
     # Made up for the test: an uncompressed archive with a record of another type and lower-case field names.
     (tmp_path / "other.warc").write_bytes(
