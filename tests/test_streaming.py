@@ -19,7 +19,7 @@ from lakemart.storage.warehouse import Warehouse
 from lakemart.streaming import feeds, orders, sales, sql
 from lakemart.streaming.batches import drain, landed_rows
 from lakemart.streaming.streams import STREAMS, Stream
-from tests.compare import as_rows, assert_same_rows, run_sql
+from tests.compare import as_rows, assert_same_rows, physical_plan, run_sql
 from tests.folders import CAMPAIGN_HEADER, at, frame
 
 
@@ -104,6 +104,13 @@ def test_accepted_and_quarantined_lines_add_up_to_all_lines(spark, crashed, awkw
     assert written == as_rows(read_table(spark, awkward_dir, "shop_order_items").select("order_item_id"))
 
 
+def test_facts_and_quarantine_are_cut_from_one_stored_judgement(warehouse, awkward_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(sales, "append_once", lambda outputs, _: plans.extend(map(physical_plan, outputs.values())))
+    STREAMS["line_facts"].backfill(awkward_dir, warehouse)
+    assert plans and not any("Join" in plan for plan in plans)
+
+
 def test_only_lines_whose_order_never_came_are_still_waiting(crashed):
     warehouse = crashed["hourly_store_sales"].result()
     waiting, placed = (warehouse.table(f"live.{name}").read() for name in ("early_lines", "placed_orders"))
