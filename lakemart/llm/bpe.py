@@ -23,7 +23,7 @@ PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 
 
 class BytePairCodec:
-    """The tokenizer of a ``tokenizers`` JSON file, which only the driver has to be able to read."""
+    """The tokenizer of a ``tokenizers`` JSON file, which the executors need not be able to read."""
 
     def __init__(self, spark: SparkSession, tokenizer_path: str | None = None):
         limit_batches(spark)

@@ -99,8 +99,8 @@ class LanguageProfiles:
         """Bundle every whole ``text`` that has a ``lang``. Null texts add nothing, and repeated rows count each time.
 
         Each task adds up its texts and shuffles one vector per language, so a dominant language costs no more than
-        another. The sums are exact integers and do not depend on the partitioning. One vector per language reaches the
-        driver; more than ``most_languages`` raise ValueError.
+        another. The sums are exact integers and do not depend on the partitioning. One vector per language is
+        collected; more than ``most_languages`` raise ValueError.
         """
         limit_batches(docs.sparkSession)
         examples = docs.select("lang", "text").where(F.isnotnull("lang"))

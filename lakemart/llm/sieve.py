@@ -18,6 +18,8 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     bit = F.pmod(F.xxhash64(key), F.lit(_BITS))
     word, place = F.shiftright(bit, 6), (bit % 64).cast("int")
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
-    bitmap = wanted.groupBy(word.alias("_sieve_word")).agg(F.bit_or(mask).alias("_sieve_bits"))
+    # Equal numbers of different widths would hash differently.
+    keys = wanted.select(F.col(key).try_cast(rows.schema[key].dataType).alias(key))
+    bitmap = keys.groupBy(word.alias("_sieve_word")).agg(F.bit_or(mask).alias("_sieve_bits"))
     is_set = (word == F.col("_sieve_word")) & (F.getbit("_sieve_bits", place) == 1)
     return rows.join(F.broadcast(bitmap), is_set, "left_semi")

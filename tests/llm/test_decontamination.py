@@ -89,6 +89,7 @@ def test_null_ids_and_repeated_rows_are_judged_by_their_own_text(spark, benchmar
     assert as_rows(measured) == [(None, 1, 0), (None, 2, 2), (5, 2, 2), (5, 2, 2)]
 
 
-def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
-    passed = sieve(spark.range(300_000), spark.range(0, 300_000, 3), "id")
+@pytest.mark.parametrize("width", ["int", "bigint"])
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark, width):
+    passed = sieve(spark.range(300_000), spark.range(0, 300_000, 3).selectExpr(f"{width}(id) AS id"), "id")
     assert passed.where("id % 3 = 0").count() == 100_000 and passed.count() < 101_000
