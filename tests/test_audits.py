@@ -68,7 +68,7 @@ def test_revisions_are_measured_on_the_hours_that_came_twice(run):
 
 def test_a_renamed_column_is_both_missing_and_unknown(run):
     renamed = CAMPAIGN_HEADER.replace("spend", "cost")
-    files = [("a.csv", NOON, renamed), ("b.csv", NOON + DAY, f"﻿{renamed}\r\n1")]
+    files = [("a.csv", NOON, renamed), ("b.csv", NOON + DAY, f"\N{BYTE ORDER MARK}{renamed}\r\n1")]
     drift = run("campaign_header_drift", campaign_files=files)
     assert as_rows(drift) == [(renamed, 2, NOON, NOON + DAY, "spend", "cost")]
 
