@@ -26,6 +26,7 @@ ODD_TEXTS = (
     "It's 'tis they'll  WE'VE\n\n\tindented   three ",
     "Ünïcode É é İ ß K 東京 タワー 🙂🙂 a\u00a0 b\u3000 c\u2028\nd\x85 e\x00f\x1cg",
     "a <|endoftext|>  <|endoftext|><|endoftext|> b <|endoftext",
+    "no\N{NO-BREAK SPACE} break\N{LINE SEPARATOR} line",
     "1,234.56 e.g., wait... ok,,",
     "a" * 3001 + " " * 700 + "ab" * 500 + "=" * 999,
 )
