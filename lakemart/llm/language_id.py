@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemart.llm.batches import limit_batches, share, text_slices
-from lakemart.llm.model_files import load_model, save_model
+from lakemart.llm.model_files import load_model, pack_arrays, save_model, unpack_arrays
 
 UNDETERMINED = "und"
 
@@ -115,12 +115,12 @@ class LanguageProfiles:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> LanguageProfiles:
-        details, arrays = load_model(spark, folder)
-        return cls(ProfileSpace(**details["space"]), tuple(details["languages"]), arrays["prototypes"])
+        details, packed = load_model(spark, folder)
+        return cls(ProfileSpace(**details["space"]), tuple(details["languages"]), **unpack_arrays(packed))
 
     def save(self, spark: SparkSession, folder: str) -> None:
         details = {"space": asdict(self.space), "languages": self.languages}
-        save_model(spark, folder, details, {"prototypes": self.prototypes})
+        save_model(spark, folder, details, pack_arrays({"prototypes": self.prototypes}))
 
     def identify(self, spark: SparkSession, text: Column | str) -> Column:
         """A struct of the whole text's nearest ``language`` and, as ``score``, their cosine, or 0 if it is negative.

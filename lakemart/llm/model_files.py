@@ -13,20 +13,20 @@ from pyspark.sql import SparkSession
 from lakemart.session import local_frame
 
 
-def save_model(spark: SparkSession, folder: str, details: Mapping[str, Any], arrays: Mapping[str, np.ndarray]) -> None:
-    """Write a new folder with one row: the details as JSON, and the arrays in numpy's own format."""
-    row = json.dumps(details), pack_arrays(arrays)
+def save_model(spark: SparkSession, folder: str, details: Mapping[str, Any], packed: bytes) -> None:
+    """Write a new folder with one row: the details as JSON, and the arrays from :func:`pack_arrays`."""
+    row = json.dumps(details), packed
     local_frame(spark, [row], "details string, arrays binary").write.parquet(folder)
 
 
-def load_model(spark: SparkSession, folder: str) -> tuple[dict[str, Any], dict[str, np.ndarray]]:
+def load_model(spark: SparkSession, folder: str) -> tuple[dict[str, Any], bytes]:
     details, packed = spark.read.parquet(folder).first()
-    return json.loads(details), unpack_arrays(packed)
+    return json.loads(details), packed
 
 
 def pack_arrays(arrays: Mapping[str, np.ndarray]) -> bytes:
     packed = io.BytesIO()
-    np.savez(packed, **arrays)
+    np.savez_compressed(packed, **arrays)
     return packed.getvalue()
 
 

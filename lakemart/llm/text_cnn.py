@@ -24,6 +24,7 @@ _PADDING = 0
 _WORDS_AT_ONCE = 2**13
 # So many imagined texts of the usual kind are added to each row's counts before its evidence is weighed.
 _PRIOR_TEXTS = 20
+_STARTING_NOISE = 0.01
 
 
 @dataclass(frozen=True)
@@ -93,7 +94,7 @@ class TextCnn:
         if not len(examples):
             return self
         random = np.random.default_rng(self.settings.seed)
-        self.embeddings[1:] = 0.01 * random.standard_normal(self.embeddings[1:].shape, np.float32)
+        self.embeddings[1:] = _STARTING_NOISE * random.standard_normal(self.embeddings[1:].shape, np.float32)
         self.embeddings[:, 0] = _evidence(examples, labels, self.settings.buckets)
         adam = _Adam([self.kernels, self.biases, self.weights, self.intercept])
         for step in range(self.settings.steps):
@@ -106,7 +107,8 @@ class TextCnn:
             moves, rate = by_word.any(axis=-1), pace * self.settings.embedding_rate
             np.subtract.at(self.embeddings, touched[:, moves], rate * by_word[None, moves])
             self.embeddings[_PADDING] = 0
-        # Half precision is plenty for scoring, and halves what every executor holds.
+        # Most rows are still the noise they started as. Without it, and in half precision, the table packs small.
+        self.embeddings[np.abs(self.embeddings) < 4 * _STARTING_NOISE] = 0
         self.embeddings = self.embeddings.astype(np.float16)
         return self
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
-from functools import lru_cache
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemart.llm.batches import limit_batches, share, text_slices
+from lakemart.llm.batches import limit_batches, per_worker, text_slices
 from lakemart.llm.corpus import whole_text
 from lakemart.llm.model_files import load_model, pack_arrays, save_model, unpack_arrays
 from lakemart.llm.sieve import sieve
@@ -26,8 +26,6 @@ _THRESHOLD_STEPS = 50
 _MOST_LANGUAGES = 2000
 _SHINGLE_WORDS = 5
 
-_share_once = lru_cache(maxsize=1)(share)
-
 
 @dataclass(frozen=True)
 class SampleBound:
@@ -39,9 +37,10 @@ class SampleBound:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A network, and the score from which a document is rejected in each language that has labels."""
+    """A network's packed ``weights``, and the score from which a document is rejected in each labelled language."""
 
-    network: TextCnn
+    settings: CnnSettings
+    weights: bytes
     thresholds: Mapping[str, float]
 
     @classmethod
@@ -62,23 +61,23 @@ class ToxicityModel:
         known = materialize(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
         labelled = sieve(docs.select("doc_id", "text", "lang"), known, "doc_id")
 
-        network = _fitted_network(training_sample(labelled, known, bound), settings)
-        scored = labelled.select("doc_id", "lang", cls(network, {}).score(spark, "text").alias("score"))
-        return cls(network, calibrate(scored.join(known, "doc_id")))
+        weights = _fitted_weights(training_sample(labelled, known, bound), settings)
+        scored = labelled.select("doc_id", "lang", cls(settings, weights, {}).score(spark, "text").alias("score"))
+        return cls(settings, weights, calibrate(scored.join(known, "doc_id")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
-        details, arrays = load_model(spark, folder)
-        return cls(TextCnn(CnnSettings(**details["settings"]), **arrays), details["thresholds"])
+        details, weights = load_model(spark, folder)
+        return cls(CnnSettings(**details["settings"]), weights, details["thresholds"])
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        details = {"settings": asdict(self.network.settings), "thresholds": dict(self.thresholds)}
-        save_model(spark, folder, details, self.network.parameters())
+        details = {"settings": asdict(self.settings), "thresholds": dict(self.thresholds)}
+        save_model(spark, folder, details, self.weights)
 
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """How likely a whole text is toxic, from 0 to 1. A null text scores like an empty one. Nothing is shuffled."""
         limit_batches(spark)
-        network, settings = _share_once(spark, self.network), self.network.settings
+        network, settings = per_worker(spark, partial(_unpacked, self.settings, self.weights)), self.settings
 
         @F.arrow_udf("double")
         def toxicity_score(texts: pa.Array) -> pa.Array:
@@ -133,7 +132,11 @@ def training_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> D
     return texts.select("draw", "toxic", "text").distinct()
 
 
-def _fitted_network(sample: DataFrame, settings: CnnSettings) -> TextCnn:
+def _unpacked(settings: CnnSettings, weights: bytes) -> TextCnn:
+    return TextCnn(settings, **unpack_arrays(weights))
+
+
+def _fitted_weights(sample: DataFrame, settings: CnnSettings) -> bytes:
     """The texts stay on the cluster. They are sorted, so a task that is run again learns the same weights."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +145,7 @@ def _fitted_network(sample: DataFrame, settings: CnnSettings) -> TextCnn:
 
     in_order = sample.repartition(1).sortWithinPartitions("draw", "toxic")
     fitted = in_order.mapInArrow(fit, "arrays binary").collect()
-    return TextCnn(settings, **unpack_arrays(fitted[0].arrays)) if fitted else TextCnn.blank(settings)
+    return fitted[0].arrays if fitted else pack_arrays(TextCnn.blank(settings).parameters())
 
 
 def _distinct_examples(batches: Iterator[pa.RecordBatch], settings: CnnSettings) -> tuple[list[np.ndarray], np.ndarray]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -96,7 +97,7 @@ def test_a_languages_threshold_decides_and_no_labels_reject_nothing(spark):
     docs = local_frame(spark, rows, "doc_id bigint, text string, lang string")
     untaught = ToxicityModel.fit(docs, local_frame(spark, [(1, None), (None, 1)], "doc_id bigint, toxic int"), SMALL)
     assert untaught.drop_rejected(docs).count() == 3
-    assert as_rows(ToxicityModel(untaught.network, {"strict": 0.02}).drop_rejected(docs)) == rows[1:]
+    assert as_rows(replace(untaught, thresholds={"strict": 0.02}).drop_rejected(docs)) == rows[1:]
 
 
 @pytest.mark.parametrize("gram", [1, 3, 4])
