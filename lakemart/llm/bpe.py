@@ -5,6 +5,7 @@ The ids equal those of the ``tokenizers`` library for the same file, which is no
 
 from __future__ import annotations
 
+import hashlib
 import json
 from functools import partial
 
@@ -50,6 +51,24 @@ class BytePairCodec:
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """Encode and decode in one Python worker: a struct of ``ids_sha256``, ``decoded_sha256`` and the ``ids``.
+
+        The ids are digested as little-endian unsigned 32-bit integers, and the decoded text in UTF-8.
+        """
+        vocabulary = self._vocabulary
+
+        def digested(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+            packed, decoded = cut_bytes(ids.astype("<u4"), 4 * offsets), vocabulary().decode(ids, offsets)
+            columns = [_sha256(packed), _sha256(decoded), cut_lists(ids, offsets)]
+            return pa.StructArray.from_arrays(columns, ["ids_sha256", "decoded_sha256", "ids"])
+
+        @F.arrow_udf("ids_sha256 string, decoded_sha256 string, ids array<int>")
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([digested(*vocabulary().encoder.encode(part)) for part in text_slices(texts)])
+
+        return bpe_round_trip(text)
+
 
 def tokenize_documents(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
     """Encode every row's ``text`` and decode it again, so that a reader can verify both without the tokenizer.
@@ -57,25 +76,8 @@ def tokenize_documents(docs: DataFrame, tokenizer_path: str | None = None) -> Da
     Returns ``doc_id``, ``n_tokens``, the digests ``ids_sha256`` and ``decoded_sha256``, and the ``ids``. A null text
     counts as empty, null ids and repeated rows pass through, and other columns are ignored.
     """
-    codec = BytePairCodec(docs.sparkSession, tokenizer_path)
-    return docs.select("doc_id", codec.encode("text").alias("ids")).select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
-        "ids",
-    )
-
-
-def packed_ids(ids: Column | str) -> Column:
-    """Ids as little-endian unsigned 32-bit integers, the form in which they are digested."""
-
-    @F.arrow_udf("binary")
-    def pack_ids(id_lists: pa.Array) -> pa.Array:
-        values, offsets = flat_lists(id_lists)
-        return cut_bytes(values.astype("<u4"), 4 * offsets).cast(pa.binary())
-
-    return pack_ids(ids)
+    tokenized = docs.select("doc_id", BytePairCodec(docs.sparkSession, tokenizer_path).round_trip("text").alias("trip"))
+    return tokenized.select("doc_id", F.size("trip.ids").cast("bigint").alias("n_tokens"), "trip.*")
 
 
 class Vocabulary:
@@ -129,6 +131,10 @@ class Vocabulary:
         return ids, id_offsets[[*first_pieces, len(pieces)]]
 
 
+def _sha256(values: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(value).hexdigest() for value in values.cast(pa.large_binary()).to_pylist()])
+
+
 def _byte_alphabet() -> list[str]:
     """The character that stands for each byte in a vocabulary: itself if visible, else the next one from U+0100."""
     stand_ins = map(chr, range(256, 512))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import random
 import string
+from hashlib import sha256
 from itertools import accumulate, pairwise
 
 import numpy as np
@@ -17,7 +18,7 @@ from zstandard import ZstdError
 
 from lakemart.llm.batches import flat_bytes
 from lakemart.llm.bit_planes import PlaneReader, PlaneWriter
-from lakemart.llm.bpe import BytePairCodec, Vocabulary
+from lakemart.llm.bpe import BytePairCodec, Vocabulary, tokenize_documents
 from lakemart.llm.corpus import read_corpus_table
 from lakemart.llm.merge_rounds import MergeTable
 from lakemart.llm.segments import SegmentEncoder, read_tokenizer
@@ -28,6 +29,7 @@ from tests.compare import as_rows
 from tests.llm.corpora import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [*" \n\t\r.,'sa1é\u00a0\u2003\u3000\x85\x1c東", "  ", "×", "'ll", "the", "<|endoftext|>", "<|", "🙂"]
+FRAGMENTS += map(chr, (0xA0, 0x1680, 0x2003, 0x2028, 0x2029, 0x202F, 0x205F, 0xFEFF))
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2), max_size=25).map("".join)
 
 
@@ -83,6 +85,15 @@ def test_columns_encode_and_decode_as_the_library_does(spark, library, rows):
         assert (ids, decoded) == (ids_of(library, text), text or "")
 
 
+def test_round_trip_digests_the_librarys_ids_and_its_decoded_text(spark, library, rows):
+    def described(ids: list[int]) -> tuple:
+        packed, text = np.array(ids, "<u4").tobytes(), library.decode(ids, skip_special_tokens=False)
+        return len(ids), sha256(packed).hexdigest(), sha256(text.encode()).hexdigest(), ids
+
+    expected = [(doc_id, *described(ids_of(library, text))) for doc_id, text in rows]
+    assert as_rows(tokenize_documents(documents(spark, rows))) == expected
+
+
 def test_ids_that_are_unknown_or_no_utf8_decode_as_the_library_does(spark, library):
     generator = random.Random(10)
     lists = [[], [50256, 60000, 0], *(generator.choices(range(300), k=8) for _ in range(300))]
