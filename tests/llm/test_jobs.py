@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -17,6 +18,7 @@ import corpus_pipeline
 from lakemart.llm import __main__ as command_line
 from lakemart.llm import jobs, sql
 from lakemart.registry import all_jobs
+from lakemart.session import run_together
 from tests.compare import as_rows, physical_plan
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 
@@ -79,9 +81,18 @@ def test_job_returns_what_its_statement_says(request, spark, job, folder):
     assert as_rows(job(spark, data_dir).select(expected.column_names)) == as_rows(expected)
 
 
-@pytest.mark.parametrize("name", all_jobs(["llm"]))
-def test_empty_tables_give_no_rows(spark, no_corpus_dir, name):
-    assert all_jobs(["llm"])[name](spark, no_corpus_dir).collect() == []
+def side_by_side(spark, functions: dict, *arguments) -> dict[str, pa.Table]:
+    """Small jobs spend most of their time planning on one core, so they are run together."""
+
+    def run(function) -> pa.Table:
+        return function(spark, *arguments).toArrow()
+
+    outcomes = run_together(spark, {name: partial(run, function) for name, function in functions.items()})
+    return {name: outcome.result() for name, outcome in outcomes.items()}
+
+
+def test_empty_tables_give_no_rows(spark, no_corpus_dir):
+    assert [len(rows) for rows in side_by_side(spark, all_jobs(["llm"]), no_corpus_dir).values()] == [0] * 10
 
 
 @pytest.mark.parametrize("job", [jobs.exact_copies, jobs.license_scan, jobs.benchmark_overlap])
@@ -104,16 +115,15 @@ def test_pipeline_drops_what_was_planted_and_encodes_the_rest(spark, planted_dir
     assert result == {doc_id: hashlib.sha256(texts[doc_id].encode()).hexdigest() for doc_id in (*CLEAN, *ODD[2:])}
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
-def test_filters_keep_clean_rows_unchanged(spark, planted_dir, name, stage):
+def test_filters_keep_clean_rows_unchanged(spark, planted_dir):
     generator = random.Random(2)
     docs = documents(spark, [(1, None), (None, prose(generator, 9)), (2, prose(generator, 40_000)), (3, "?!")])
-    kept = stage(spark, docs, planted_dir)
-    assert (kept.columns, as_rows(kept)) == (docs.columns, as_rows(docs))
+    for name, kept in side_by_side(spark, dict(corpus_pipeline.STAGES[:-1]), docs, planted_dir).items():
+        assert (kept.column_names, as_rows(kept)) == (docs.columns, as_rows(docs)), name
 
 
-@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
-def test_stages_take_repeated_rows_and_none(spark, planted_dir, name, stage):
-    repeated = documents(spark, [(1, "ka lo mi ne su ta")] * 3)
-    assert stage(spark, repeated, planted_dir).count() == (1 if name in ("exact_dedup", "jaccard_join") else 3)
-    assert stage(spark, repeated.limit(0), planted_dir).collect() == []
+@pytest.mark.parametrize(("repeats", "rows_by_stage"), [(3, [3, 1, 1, 3, 3]), (0, [0] * 5)])
+def test_stages_take_repeated_rows_and_none(spark, planted_dir, repeats, rows_by_stage):
+    docs = documents(spark, [(1, "ka lo mi ne su ta")] * repeats)
+    results = side_by_side(spark, dict(corpus_pipeline.STAGES), docs, planted_dir)
+    assert [len(rows) for rows in results.values()] == rows_by_stage
