@@ -45,7 +45,8 @@ def read_tokenizer(path: str | None = None) -> str:
     if parts["normalizer"] or not plain_split or parts["model"]["type"] != "BPE" or parts["model"].get("dropout"):
         raise ValueError("only byte-level BPE without a normalizer, a prefix space or dropout is supported")
     for token in parts["added_tokens"]:
-        is_cut = len(_segment_offsets(*flat_bytes(pa.array([token["content"]])))) > 2
+        # No cut is made in the first two bytes of a batch, so the token is put after two others.
+        is_cut = np.count_nonzero(_segment_offsets(*flat_bytes(pa.array([f"--{token['content']}"]))) > 2) > 1
         if is_cut or token["lstrip"] or token["rstrip"] or token["single_word"]:
             raise ValueError(f"the added token {token['content']!r} depends on the text around it")
     return definition

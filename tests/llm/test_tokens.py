@@ -107,6 +107,9 @@ def test_tokenizers_that_would_encode_differently_are_refused(tmp_path):
     path.write_text(json.dumps(json.loads(read_tokenizer()) | {"normalizer": {"type": "Lowercase"}}))
     with pytest.raises(ValueError, match="byte-level"):
         read_tokenizer(str(path))
+    path.write_text(read_tokenizer().replace("<|endoftext|>", "a b"), encoding="utf-8")
+    with pytest.raises(ValueError, match="added token"):
+        read_tokenizer(str(path))
     with pytest.raises(ValueError, match="later merge"):
         MergeTable.of(np.array([(3, 2, 4), (0, 1, 3)]), 3)
 
