@@ -12,6 +12,7 @@ time however many they are. Only the *fringe* is compared with anything, in tile
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -22,27 +23,30 @@ from pyspark.sql import functions as F
 from lakemart.llm.batches import flat_lists
 from lakemart.operators.graphs import least_connected
 from lakemart.operators.groups import per_key
-from lakemart.operators.partitioning import fan_out
 from lakemart.storage.scratch import materialize
 
 # About so many members vote on a crowd's usual shingles. The links are the same whatever they decide.
 _VOTERS = 9
 _BLOCK_SHINGLES = 2**20
+_FEWEST_BLOCK_MEMBERS = 64
+_MEMBERS_AT_ONCE = 2**10
 _COLUMNS_AT_ONCE = 2**12
 
 
-def links_within(crowds: DataFrame, sets: DataFrame, threshold: Fraction, block_members: int = 1024) -> DataFrame:
+def links_within(crowds: DataFrame, sets: DataFrame, threshold: Fraction, block_members: int = 2**14) -> DataFrame:
     """For each ``set_id`` of a ``crowd``, rows whose ``links`` add up to the ``copies`` of the members it is linked to.
 
     ``sets`` has ``set_id``, ``copies`` and ``shingles``. Each row also names a set that it is connected to as
     ``reaches``; together these connect exactly what all the links would.
     """
     members = materialize(_with_differences(crowds, sets, threshold))
-    in_core = F.col("excess") <= 0
+    in_core, tasks = F.col("excess") <= 0, int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def blocks(side: Column) -> Column:
-        shingles = F.sum(F.when(side, F.size("difference")))
-        return F.ceil(F.greatest(F.count_if(side) / block_members, shingles / _BLOCK_SHINGLES))
+        """Enough to bound a block's size and, if there are members for it, to give every task a tile."""
+        count, shingles = F.count_if(side), F.sum(F.when(side, F.size("difference")))
+        for_all_tasks = F.least(count / _FEWEST_BLOCK_MEMBERS, F.lit((2 * tasks) ** 0.5))
+        return F.ceil(F.greatest(count / block_members, shingles / _BLOCK_SHINGLES, for_all_tasks))
 
     shapes = per_key(
         members,
@@ -55,7 +59,7 @@ def links_within(crowds: DataFrame, sets: DataFrame, threshold: Fraction, block_
     shaped = members.join(materialize(shapes), "crowd")
     core_links = (F.col("core_copies") - F.col("copies")).alias("links")
     core = shaped.where(in_core).select("set_id", core_links, F.col("core_least").alias("reaches"))
-    return core.union(_compared_in_tiles(shaped.where(F.col("fringe_blocks") > 0), in_core, threshold))
+    return core.union(_compared_in_tiles(shaped.where(F.col("fringe_blocks") > 0), in_core, threshold, tasks))
 
 
 def _with_differences(crowds: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -76,7 +80,7 @@ def _majority(voters: pa.Table) -> pa.Table:
     return pa.table({"crowd": voters["crowd"][:1], "usual": [shingles[2 * votes > len(voters)]]})
 
 
-def _compared_in_tiles(members: DataFrame, in_core: Column, threshold: Fraction) -> DataFrame:
+def _compared_in_tiles(members: DataFrame, in_core: Column, threshold: Fraction, tasks: int) -> DataFrame:
     """Number the fringe's blocks first and the core's after them, and meet each fringe block with every block."""
     draw, fringe, core = F.xxhash64("set_id"), F.col("fringe_blocks"), F.col("core_blocks")
     blocked = members.withColumn("block", F.when(in_core, fringe + F.pmod(draw, core)).otherwise(F.pmod(draw, fringe)))
@@ -91,27 +95,35 @@ def _compared_in_tiles(members: DataFrame, in_core: Column, threshold: Fraction)
     def compare(tile: pa.Table) -> pa.Table:
         return _tile_links(tile, 2 * (threshold.denominator + threshold.numerator))
 
-    tile = ["crowd", "row", "column"]
-    return fan_out(tiled, *tile).groupBy(tile).applyInArrow(compare, "set_id bigint, links bigint, reaches bigint")
+    # A crowd's tiles are dealt to the tasks in turn.
+    tile_number = F.shiftright(F.col("column") * (F.col("column") + 1), 1) + F.col("row")
+    dealt = tiled.withColumn("task", F.pmod(F.hash("crowd") + tile_number, F.lit(tasks)).cast("int"))
+    tiles = dealt.repartitionById(tasks, "task").groupBy("task", "crowd", "row", "column")
+    return tiles.applyInArrow(compare, "set_id bigint, links bigint, reaches bigint")
 
 
 def _tile_links(tile: pa.Table, worth_of_shared: int) -> pa.Table:
-    rows, columns = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("row", "column"))
+    """Large blocks keep the shuffle small, and are compared a piece at a time to keep the matrices small."""
+    sides = (np.flatnonzero(pc.equal(tile["block"], tile[side])) for side in ("row", "column"))
+    down, across = (np.array_split(side, len(side) // _MEMBERS_AT_ONCE + 1) for side in sides)
+    pieces = combinations_with_replacement(down, 2) if tile["row"][0] == tile["column"][0] else product(down, across)
     set_ids, copies, excess = (tile[name].to_numpy() for name in ("set_id", "copies", "excess"))
-    shared = _shared_counts(tile["difference"].take(rows), tile["difference"].take(columns))
-    linked = excess[rows, None] + excess[columns] <= worth_of_shared * shared
-    if tile["row"][0] == tile["column"][0]:
-        linked = np.triu(linked, 1)
-
-    links = np.zeros(len(tile), np.int64)
-    links[rows] += linked @ copies[columns]
-    links[columns] += copies[rows] @ linked
-    one, other = np.nonzero(linked)
-    reaches = set_ids[least_connected(rows[one], columns[other], len(tile))]
-    return pa.table({"set_id": set_ids, "links": links, "reaches": reaches}).filter(links > 0)
-
-
-def _shared_counts(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    differences = tile["difference"].combine_chunks()
+
+    links, least = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for rows, columns in pieces:
+        shared = _shared_counts(differences.take(rows), differences.take(columns))
+        linked = excess[rows, None] + excess[columns] <= worth_of_shared * shared
+        if rows is columns:
+            linked = np.triu(linked, 1)
+        links[rows] += linked @ copies[columns]
+        links[columns] += copies[rows] @ linked
+        one, other = np.nonzero(linked)
+        least = least_connected(least[rows][one], least[columns][other], len(tile))[least]
+    return pa.table({"set_id": set_ids, "links": links, "reaches": set_ids[least]}).filter(links > 0)
+
+
+def _shared_counts(left: pa.Array, right: pa.Array) -> np.ndarray:
     """The size of the intersection of each left set with each right one, as products of incidence matrices."""
     sides = []
     for sets in (left, right):

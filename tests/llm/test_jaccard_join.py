@@ -96,7 +96,9 @@ def crowd_links(spark, sets: dict[int, set], block_members: int):
     return links_within(frame.selectExpr("set_id", "0L AS crowd"), frame, Fraction(4, 5), block_members)
 
 
-def test_tiles_count_every_link_of_a_crowd_once(spark):
+def test_tiles_count_every_link_of_a_crowd_once(spark, monkeypatch):
+    monkeypatch.setattr("lakemart.llm.crowds._MEMBERS_AT_ONCE", 5)
+    monkeypatch.setattr("lakemart.llm.crowds._COLUMNS_AT_ONCE", 7)
     generator = random.Random(7)
     sets = {set_id: set(range(60)) ^ set(generator.sample(range(80), generator.randrange(14))) for set_id in range(90)}
     counted = crowd_links(spark, sets, 16).groupBy("set_id").sum("links").where("`sum(links)` > 0")
