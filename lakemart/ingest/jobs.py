@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import logging
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from lakemart.operators.batch import Batch
 from lakemart.operators.merge import MergeConflict, merge_into, repeated_keys
 from lakemart.plans.history import all_pulls, current_versions
 from lakemart.registry import job
+from lakemart.session import finish_together
 from lakemart.sources.csv_files import content_records, scan_folder, scanned_records
 from lakemart.sources.normalize import with_exact_money, with_instants
 from lakemart.sources.tables import SHOP_TABLES, SNAPSHOTS, read_table
@@ -143,10 +145,11 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_partial_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge only the last pulled status and its time into the stored orders, leaving their other columns."""
     table = Warehouse.fresh(spark).table("raw.orders")
-    table.overwrite(read_table(spark, data_dir, "shop_orders"))
     pulls = read_table(spark, data_dir, "order_extracts")
     statuses = last_pulled(pulls.select("order_id", "status", "updated_at", "extracted_at"))
-    merge_into(table, statuses, ["order_id"])
+    store = partial(table.overwrite, read_table(spark, data_dir, "shop_orders"))
+    _, batch = finish_together(spark, [store, partial(Batch.staged, statuses, ["order_id"])])
+    merge_into(table, batch, ["order_id"])
     return table.read()
 
 
@@ -157,7 +160,7 @@ def merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.fresh(spark).table("raw.customer_stores")
     known = read_table(spark, data_dir, "shop_orders").select(link).distinct()
     table.overwrite(known.withColumn(INGESTED_AT, F.lit(ORDERS_PULLED_AT)))
-    pulled = materialize(read_table(spark, data_dir, "order_extracts").select(link).distinct())
+    pulled = Batch.staged(read_table(spark, data_dir, "order_extracts").select(link).distinct(), link)
     for run_at in (RUN_AT - DAY, RUN_AT):
         merge_into(table, pulled, link, defaults={INGESTED_AT: run_at})
     return table.read()
