@@ -6,11 +6,12 @@ import io
 import math
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, redirect_stdout, suppress
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemart.sources.tables import SCHEMAS, table_path
@@ -90,4 +91,7 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, stages = context.statusTracker(), context._jsc.sc().statusStore()
     for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
-        counts += [stages.lastStageAttempt(stage).shuffleWriteRecords() for stage in job.stageIds]
+        for stage in job.stageIds:
+            # In a long session Spark forgets the skipped stages at once. Those wrote nothing.
+            with suppress(Py4JJavaError):
+                counts.append(stages.lastStageAttempt(stage).shuffleWriteRecords())
