@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from lakemart.llm.batches import offsets_of
+from lakemart.llm.batches import text_slices
 from lakemart.llm.word_hashes import HashedWords, mix
 
 _PREFIX_BYTES = (4, 6, 8)
@@ -89,27 +89,26 @@ class TextCnn:
         """All that is learned, by name."""
         return {name: weights for name, weights in vars(self).items() if name != "settings"}
 
-    def fit(self, examples: Sequence[np.ndarray], labels: np.ndarray) -> TextCnn:
-        """Minimise the log loss over texts given as table rows: by Adam, and for the embeddings by plain descent."""
-        if not len(examples):
+    def fit(self, texts: pa.Array, labels: np.ndarray) -> TextCnn:
+        """Minimise the log loss: by Adam, and for the embeddings by plain descent."""
+        if not len(texts):
             return self
         random = np.random.default_rng(self.settings.seed)
-        self.embeddings[1:] = _STARTING_NOISE * random.standard_normal(self.embeddings[1:].shape, np.float32)
-        self.embeddings[:, 0] = _evidence(examples, labels, self.settings.buckets)
+        random.standard_normal(dtype=np.float32, out=self.embeddings[1:])
+        self.embeddings *= _STARTING_NOISE
+        self.embeddings[:, 0] = _evidence(texts, labels, self.settings)
         adam = _Adam([self.kernels, self.biases, self.weights, self.intercept])
         for step in range(self.settings.steps):
-            batch = random.integers(len(examples), size=self.settings.batch_texts)
-            rows = np.concatenate([examples[number] for number in batch], axis=1)
-            offsets = offsets_of([examples[number].shape[1] for number in batch])
-            dense, touched, by_word = self.gradients(rows, offsets, labels[batch])
+            batch = random.integers(len(texts), size=self.settings.batch_texts)
+            dense, touched, by_word = self.gradients(*self.settings.table_rows(texts.take(batch)), labels[batch])
             pace = 1 - step / self.settings.steps
             adam.step(dense, pace * self.settings.learning_rate)
             moves, rate = by_word.any(axis=-1), pace * self.settings.embedding_rate
             np.subtract.at(self.embeddings, touched[:, moves], rate * by_word[None, moves])
             self.embeddings[_PADDING] = 0
         # Most rows are still the noise they started as. Without it, and in half precision, the table packs small.
-        self.embeddings[np.abs(self.embeddings) < 4 * _STARTING_NOISE] = 0
         self.embeddings = self.embeddings.astype(np.float16)
+        self.embeddings[np.abs(self.embeddings) < 4 * _STARTING_NOISE] = 0
         return self
 
     def probabilities(self, rows: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -157,19 +156,20 @@ class TextCnn:
         return peaks, places
 
 
-def _evidence(examples: Sequence[np.ndarray], labels: np.ndarray, buckets: int) -> np.ndarray:
+def _evidence(texts: pa.Array, labels: np.ndarray, settings: CnnSettings) -> np.ndarray:
     """A start for the embeddings: how far each row's presence raises the log odds of label 1.
 
     Max pooling passes gradients to a few words of a text only, so from a blank start a network with few examples learns
     them by heart before it meets the telling words. One text of label 1 is not counted, lest it vouch for itself.
     """
-    texts = np.zeros((2, buckets), np.float32)
-    for rows, label in zip(examples, labels, strict=True):
-        texts[label, rows.ravel()] += 1
+    holders, label_of_next = np.zeros((2, settings.buckets), np.float32), iter(labels)
+    for rows, offsets in map(settings.table_rows, text_slices(texts)):
+        for start, stop in pairwise(offsets):
+            holders[next(label_of_next), rows[:, start:stop]] += 1
     share = (labels.sum() + 1) / (len(labels) + 2)
-    raised = np.log1p(np.maximum(texts[1] - 1, 0) / (_PRIOR_TEXTS * share))
-    lowered = np.log1p(texts[0] / (_PRIOR_TEXTS * (1 - share)))
-    evidence = np.maximum(raised - lowered, 0) / len(examples[0])
+    raised = np.log1p(np.maximum(holders[1] - 1, 0) / (_PRIOR_TEXTS * share))
+    lowered = np.log1p(holders[0] / (_PRIOR_TEXTS * (1 - share)))
+    evidence = np.maximum(raised - lowered, 0) / len(rows)
     evidence[_PADDING] = 0
     return evidence
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -140,7 +139,9 @@ def _fitted_weights(sample: DataFrame, settings: CnnSettings) -> bytes:
     """The texts stay on the cluster. They are sorted, so a task that is run again learns the same weights."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network = TextCnn.blank(settings).fit(*_distinct_examples(batches, settings))
+        texts, labels = _distinct_examples(batches)
+        pa.default_memory_pool().release_unused()
+        network = TextCnn.blank(settings).fit(texts, labels)
         yield pa.record_batch({"arrays": [pack_arrays(network.parameters())]})
 
     in_order = sample.repartition(1).sortWithinPartitions("draw", "toxic")
@@ -148,14 +149,16 @@ def _fitted_weights(sample: DataFrame, settings: CnnSettings) -> bytes:
     return fitted[0].arrays if fitted else pack_arrays(TextCnn.blank(settings).parameters())
 
 
-def _distinct_examples(batches: Iterator[pa.RecordBatch], settings: CnnSettings) -> tuple[list[np.ndarray], np.ndarray]:
-    """The sample as network input. Near copies count once, or every word of a much-copied text would seem toxic."""
-    examples, labels, least_shingles = [], [], []
+def _distinct_examples(batches: Iterator[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
+    """The texts and their labels. Near copies count once, or every word of a much-copied text would seem toxic."""
+    texts, labels = [pa.array([], pa.large_string())], {}
     for batch in batches:
-        labels += batch["toxic"].to_pylist()
-        for texts in text_slices(batch["text"]):
-            rows, offsets = settings.table_rows(texts)
-            examples += [rows[:, start:stop] for start, stop in pairwise(offsets)]
-            least_shingles += [hashes[:1].tobytes() for hashes in HashedWords.of(texts).shingle_sets(_SHINGLE_WORDS)]
-    distinct = dict(zip(zip(least_shingles, labels, strict=True), examples, strict=True))
-    return list(distinct.values()), np.array([label for _, label in distinct], np.int64)
+        words = map(HashedWords.of, text_slices(batch["text"]))
+        sets = (hashes for part in words for hashes in part.shingle_sets(_SHINGLE_WORDS))
+        firsts = []
+        for place, (hashes, label) in enumerate(zip(sets, batch["toxic"].to_pylist(), strict=True)):
+            if (likeness := (hashes[:1].tobytes(), label)) not in labels:
+                labels[likeness] = label
+                firsts.append(place)
+        texts.append(batch["text"].take(np.array(firsts, np.int64)).cast(pa.large_string()))
+    return pa.concat_arrays(texts), np.array(list(labels.values()), np.int64)

@@ -46,7 +46,7 @@ def test_wide_filters_learn_a_word_order_that_no_single_word_shows():
     texts = [f"text {number % 7} {pair} end" for number in range(40) for pair in ("red fox", "fox red")]
     rows, offsets = SMALL.table_rows(pa.array(texts))
     labels = np.arange(len(texts)) % 2
-    network = TextCnn.blank(SMALL).fit(np.split(rows, offsets[1:-1], axis=1), labels)
+    network = TextCnn.blank(SMALL).fit(pa.array(texts), labels)
     assert ((network.probabilities(rows, offsets) >= 0.5) == labels).all()
 
 
