@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakemart.functions.amounts import money_sum, ratio
 from lakemart.functions.dates import CALENDAR, Calendar, month_starts
-from lakemart.operators.spans import aggregate_over_spans, totals_through
+from lakemart.operators.spans import Fold, aggregate_over_spans, totals_through
 from lakemart.storage.scratch import materialize
 
 
@@ -107,7 +107,7 @@ def count_overlaps(campaigns: DataFrame) -> DataFrame:
     running = in_city.where(F.col("starts") > 0).select(
         "city", "date_day", (F.col("started") - F.col("ended_before")).alias("running")
     )
-    counted = aggregate_over_spans(placed, running, "city", F.max("running").alias("peak_running"))
+    counted = aggregate_over_spans(placed, running, "city", peak_running=Fold("running", F.greatest))
     counted = _with_rivals(counted, in_city, ["city"], "overlapping")
     counted = _with_rivals(counted, _sweep(placed, ["city", "channel"]), ["city", "channel"], "same_channel")
     return counted.select("campaign_id", "overlapping", "same_channel", "peak_running")

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import operator
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.analytics.campaigns import placed_campaigns
 from lakemart.functions.dates import CALENDAR, Calendar, utc_date
-from lakemart.operators.spans import aggregate_over_spans
+from lakemart.operators.spans import Fold, aggregate_over_spans
 from lakemart.plans.sales import Shop
 from lakemart.storage.scratch import materialize
 
@@ -52,8 +53,8 @@ def campaign_reach(campaigns: DataFrame, orders: DataFrame, stores: DataFrame) -
         placed_campaigns(campaigns),
         materialize(daily_buyer_sketches(orders, stores)),
         "city",
-        F.sum("order_count").alias("order_count"),
-        _estimate(F.hll_union_agg("sketch")).alias("buyers"),
+        order_count=Fold("order_count", operator.add),
+        buyers=Fold("sketch", F.hll_union, _estimate),
     )
     return reached.select("campaign_id", "order_count", "buyers").fillna(0)
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,25 +15,39 @@ from lakemart.operators.partitioning import fan_out
 BUCKET_DAYS = 16
 
 
-def aggregate_over_spans(spans: DataFrame, daily: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+@dataclass(frozen=True)
+class Fold:
+    """An aggregate of a daily ``column``: ``combine`` merges two values in any order, ``finish`` reads the outcome."""
+
+    column: str
+    combine: Callable[[Column, Column], Column]
+    finish: Callable[[Column], Column] | None = None
+
+    def of(self, days: Column) -> Column:
+        """The aggregate of an array of daily rows. Nulls add nothing."""
+        values = F.array_compact(days[self.column])
+        rest = F.slice(values, 2, F.size(days))
+        return F.reduce(rest, F.get(values, 0), lambda so_far, value: self.combine(so_far, value), self.finish)
+
+
+def aggregate_over_spans(spans: DataFrame, daily: DataFrame, key: str, **aggregates: Fold) -> DataFrame:
     """Add to each span aggregates of the ``daily`` rows with its ``key`` and a ``date_day`` inside it.
 
-    Spans that hold no row get nulls. Equal spans are worked out once. Each is first cut to the days that its
-    key has rows for, so an open end costs nothing, and then meets those rows in buckets of a few days.
+    Spans that hold no row get nulls. Equal spans are worked out once. A key's spans that start in the same bucket of
+    a few days share one array of the daily rows that they reach, and each folds its part of that array on the spot.
+    So the daily values, which may be large, are never shuffled or sorted once per span, and an open end costs no
+    more than the days that have rows. ``daily`` should have about one row per key and day.
     """
-    span = [key, "start_date", "end_date"]
-    extents = per_key(daily, [key], F.min("date_day").alias("_first"), F.max("date_day").alias("_last"))
-    first, last = F.greatest("start_date", "_first"), F.least("end_date", "_last")
-    buckets = (
-        spans.select(span)
-        .distinct()
-        .join(extents, key)
-        .where(first <= last)
-        .select(*span, F.explode(F.sequence(_bucket(first), _bucket(last))).alias("_bucket"))
-    )
-    met = fan_out(buckets, *span).join(daily.withColumn("_bucket", _bucket(F.col("date_day"))), [key, "_bucket"])
-    inside = met.where(F.col("date_day").between(F.col("start_date"), F.col("end_date")))
-    return spans.join(per_key(inside, span, *aggregates), span, "left")
+    span, bucket = [key, "start_date", "end_date"], [key, "_bucket"]
+    bucketed = spans.select(*span, _bucket(F.col("start_date")).alias("_bucket"))
+    extents = per_key(bucketed, bucket, F.min("start_date").alias("_first"), F.max("end_date").alias("_last"))
+    reached = daily.join(extents, key).where(F.col("date_day").between(F.col("_first"), F.col("_last")))
+    day_rows = F.collect_list(F.struct(*daily.drop(key).columns)).alias("_days")
+    shared = fan_out(reached.drop("_first", "_last"), *bucket).groupBy(*bucket).agg(day_rows)
+    inside = F.filter("_days", lambda day: day["date_day"].between(F.col("start_date"), F.col("end_date")))
+    met = fan_out(bucketed.distinct(), *bucket).join(shared.hint("merge"), bucket).withColumn("_days", inside)
+    folded = met.select(*span, *(fold.of(F.col("_days")).alias(name) for name, fold in aggregates.items()))
+    return spans.join(folded, span, "left")
 
 
 def totals_through(

@@ -6,7 +6,7 @@ import io
 import math
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout, suppress
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout, suppress
 from pathlib import Path
 
 import duckdb
@@ -79,9 +79,14 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
-@contextmanager
-def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
+def shuffled_rows(spark: SparkSession) -> AbstractContextManager[list[int]]:
     """A list that, once the block has ended, holds how many rows each of its stages wrote to a shuffle."""
+    return stage_metric(spark, "shuffleWriteRecords")
+
+
+@contextmanager
+def stage_metric(spark: SparkSession, metric: str) -> Iterator[list[int]]:
+    """A list that, once the block has ended, holds one of Spark's metrics for each of its stages."""
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -94,4 +99,4 @@ def shuffled_rows(spark: SparkSession) -> Iterator[list[int]]:
         for stage in job.stageIds:
             # In a long session Spark forgets the skipped stages at once. Those wrote nothing.
             with suppress(Py4JJavaError):
-                counts.append(stages.lastStageAttempt(stage).shuffleWriteRecords())
+                counts.append(getattr(stages.lastStageAttempt(stage), metric)())
