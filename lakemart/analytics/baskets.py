@@ -54,7 +54,7 @@ def product_centrality(order_items: DataFrame, iterations: int = 10) -> DataFram
     members = _members(order_items)
     scores = pagerank(members.withColumnsRenamed({"basket": "group", "item": "node"}), iterations)
     neighbours = neighbour_counts(members).withColumnRenamed("item", "node")
-    return neighbours.join(scores, "node").withColumnRenamed("node", "product_id")
+    return neighbours.join(scores.hint("merge"), "node").withColumnRenamed("node", "product_id")
 
 
 def _members(order_items: DataFrame) -> DataFrame:

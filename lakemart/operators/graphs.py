@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemart.operators.groups import per_key
@@ -14,6 +14,10 @@ from lakemart.storage.scratch import materialize
 
 # The more edges a task contracts at a time, the fewer passes follow.
 EDGES_AT_ONCE = 2**20
+# A task ranks a block of about this many members at most, and holds the scores of that block's nodes.
+MEMBERS_PER_BLOCK = 2**22
+# A larger group is put in no block and stays spread over the tasks.
+LARGEST_GROUP_IN_BLOCK = 2**14
 
 
 def connected_components(links: DataFrame, node: str, group: str) -> DataFrame:
@@ -106,16 +110,48 @@ def pagerank(members: DataFrame, iterations: int, damping: float = 0.85) -> Data
 
     ``members`` has the distinct rows of ``group`` and ``node`` with the group's ``size``. Scores pass from the nodes to
     their groups and back: a node receives the outflow of all its groups less its own. That is exact and forms no edge.
+
+    The groups are dealt into blocks once and stay there. An iteration moves one number each way between a node and
+    each block that has it. Scores are never broadcast, which would take them all through the driver every time.
     """
-    members = members.where(F.col("size") > 1)
-    nodes = per_key(members, ["node"], F.count("*").alias("groups"), F.sum(F.col("size") - 1).alias("strength"))
-    nodes = materialize(nodes)
-    even_share = 1 / max(nodes.count(), 1)
-    scored, outflow = nodes.withColumn("score", F.lit(even_share)), F.col("score") / F.col("strength")
-    next_score = (1 - damping) * even_share + damping * (F.col("pooled") - F.col("groups") * outflow)
-    for _ in range(iterations):
-        sent = members.join(scored.select("node", outflow.alias("outflow")), "node")
-        pools = per_key(sent, ["group"], F.sum("outflow").alias("pool"))
-        pooled = per_key(members.join(pools, "group"), ["node"], F.sum("pool").alias("pooled"))
-        scored = materialize(scored.join(pooled, "node").withColumn("score", next_score).drop("pooled"))
+    members, fits = members.where(F.col("size") > 1), F.col("size") <= LARGEST_GROUP_IN_BLOCK
+    blocks = max(members.sparkSession.sparkContext.defaultParallelism, members.count() // MEMBERS_PER_BLOCK + 1)
+    scattered = materialize(members.where(~fits))
+    placed = members.where(fits).withColumn("block", F.pmod(F.hash("group"), blocks))
+    # Unlike files, a cache keeps its partitioning and order. What an executor loses of it is computed again.
+    placed = placed.repartitionById(blocks, "block").sortWithinPartitions("block", "group").persist()
+    try:
+        nodes = materialize(_linked_nodes(placed, scattered))
+        even_share = 1 / max(nodes.count(), 1)
+        scored = nodes.withColumn("score", F.lit(even_share))
+        next_score = (1 - damping) * even_share + damping * F.sum(F.col("pool") - F.col("outflow"))
+        for _ in range(iterations):
+            outflows = scored.select("node", "blocks", (F.col("score") / F.col("strength")).alias("outflow"))
+            pooled = _pooled_in_blocks(placed, outflows, blocks).unionByName(_pooled_across_tasks(scattered, outflows))
+            scores = pooled.groupBy("node").agg(next_score.alias("score"))
+            scored = materialize(nodes.join(scores.hint("merge"), "node"))
+    finally:
+        placed.unpersist()
     return scored.select("node", "score")
+
+
+def _linked_nodes(placed: DataFrame, scattered: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``strength``, the weight of all its links, and the ``blocks`` that have it."""
+    links = F.sum(F.col("size") - 1).alias("links")
+    in_blocks, elsewhere = placed.groupBy("block", "node").agg(links), scattered.groupBy("node").agg(links)
+    by_node = in_blocks.unionByName(elsewhere, allowMissingColumns=True).groupBy("node")
+    return by_node.agg(F.sum("links").alias("strength"), F.sort_array(F.collect_list("block")).alias("blocks"))
+
+
+def _pooled_in_blocks(placed: DataFrame, outflows: DataFrame, blocks: int) -> DataFrame:
+    """Each member's ``node`` and ``outflow`` with the ``pool`` of its group, without moving a member."""
+    routed = outflows.select(F.explode("blocks").alias("block"), "node", "outflow").repartitionById(blocks, "block")
+    sent = placed.join(routed.hint("shuffle_hash"), ["block", "node"])
+    return sent.select("node", "outflow", F.sum("outflow").over(Window.partitionBy("block", "group")).alias("pool"))
+
+
+def _pooled_across_tasks(scattered: DataFrame, outflows: DataFrame) -> DataFrame:
+    """Like :func:`_pooled_in_blocks`, for groups of any size."""
+    sent = scattered.join(outflows.hint("merge"), "node")
+    pools = per_key(sent, ["group"], F.sum("outflow").alias("pool"))
+    return sent.join(pools, "group").select("node", "outflow", "pool")
