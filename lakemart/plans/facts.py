@@ -6,10 +6,13 @@ one only while it measures below the session's threshold, and otherwise shuffles
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from lakemart.functions.amounts import line_amount
 from lakemart.functions.dates import CALENDAR, Calendar, date_key, utc_date
+from lakemart.functions.keys import KeyFunction, surrogate_key
 from lakemart.plans.dimensions import with_location
 from lakemart.sources.tables import WEATHER_MEASURES
 
@@ -21,26 +24,41 @@ def order_facts(
     dim_products: DataFrame,
     dim_stores: DataFrame,
     calendar: Calendar = CALENDAR,
+    key: KeyFunction = surrogate_key,
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
     """The order lines whose order, customer, product and store exist and whose day is in the calendar.
 
     Orders meet their dimensions before they meet their lines, which are several times as many. The date
     dimension has no gaps, so a range filter that reaches the scan stands in for a join to it.
+
+    ``key`` is the one that the dimensions were built with. Hashes don't compress, so the keys, like the amount, are
+    worked out after the last shuffle. Rows that are equal in ``cluster_by``, ids or ``date_key``, come out together.
     """
     headers = (
         orders.where(calendar.contains("order_date"))
         .select("order_id", "customer_id", "store_id", "order_date", "status")
-        .join(dim_stores.select("store_id", "store_key"), "store_id")
-        .join(dim_customers.select("customer_id", "customer_key"), "customer_id")
-        .withColumn("date_key", date_key(utc_date("order_date")))
+        .join(dim_stores.select("store_id"), "store_id")
+        .join(dim_customers.select("customer_id"), "customer_id")
+    )
+    items = order_items.select("order_item_id", "order_id", "product_id", "quantity", "unit_price")
+    lines = items.join(dim_products.select("product_id"), "product_id").join(headers, "order_id")
+    # What the lines of an order share stands side by side, so that it compresses as one run.
+    lines = lines.select(
+        "status",
+        date_key(utc_date("order_date")).alias("date_key"),
+        *headers.drop("status").columns,
+        *items.drop("order_id").columns,
     )
-    lines = order_items.join(dim_products.select("product_id", "product_key"), "product_id")
-    return lines.join(headers, "order_id").select(
+    if cluster_by:
+        # Unlike ranges, this takes no sample, for which the joins would run twice.
+        lines = lines.hint("rebalance", *cluster_by).sortWithinPartitions(*cluster_by, "order_id", "order_item_id")
+    return lines.select(
         "order_item_id",
         "order_id",
-        "customer_key",
-        "product_key",
-        "store_key",
+        key("customer_id").alias("customer_key"),
+        key("product_id").alias("product_key"),
+        key("store_id").alias("store_key"),
         "date_key",
         "customer_id",
         "product_id",

@@ -40,7 +40,10 @@ CLUSTERED_MODELS = {"fct_orders": ("date_key",)}
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the ``inputs`` in order. ``after`` names models that it refers to without reading."""
+    """``build`` takes the ``inputs`` in order. ``after`` names models that it refers to without reading.
+
+    That of one of the ``CLUSTERED_MODELS`` also takes ``cluster_by``, to lay the rows out while they are narrow.
+    """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
@@ -76,7 +79,7 @@ class StarSchema:
                 partial(dimensions.campaign_dimension, key=key), ("stg_marketing_campaigns", "dim_location")
             ),
             "fct_orders": Model(
-                partial(facts.order_facts, calendar=calendar),
+                partial(facts.order_facts, calendar=calendar, key=key),
                 ("stg_order_items", "stg_orders", "dim_customers", "dim_products", "dim_stores"),
                 after=("dim_date",),
             ),
@@ -96,10 +99,8 @@ class StarSchema:
     def store(self, warehouse: Warehouse, name: str, relations: Mapping[str, DataFrame]) -> DataFrame:
         """Replace one model's table, given its inputs by name, and return what it then holds."""
         model = self.models[name]
-        rows = model.build(*(relations[need] for need in model.inputs))
-        if columns := CLUSTERED_MODELS.get(name):
-            # Unlike ranges, this takes no sample, for which the joins would run twice.
-            rows = rows.hint("rebalance", *columns).sortWithinPartitions(*columns)
+        layout = {"cluster_by": CLUSTERED_MODELS[name]} if name in CLUSTERED_MODELS else {}
+        rows = model.build(*(relations[need] for need in model.inputs), **layout)
         return model_table(warehouse, name).overwrite(rows)
 
     def build(

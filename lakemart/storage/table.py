@@ -25,6 +25,10 @@ Notes = Mapping[str, Any]
 # Every so many versions an append first unites the small ones before it, or a stream would leave ever more files.
 GATHER_EVERY = 64
 GATHER_UP_TO_BYTES = 32 * 2**20
+# Unless the session chooses a codec. Spark's default, Snappy, does little for ids and times.
+COMPRESSION = "zstd"
+# This version stores whole numbers, such as rising ids and times, as their differences.
+ENCODING = {"parquet.writer.version": "v2"}
 
 
 class ConcurrentWrite(RuntimeError):
@@ -157,7 +161,8 @@ class StoredTable:
 
     def _written(self, base: Version, rows: DataFrame) -> str:
         folder = unique_name(str(base.number + 1))
-        rows.write.parquet(self._data_path(folder))
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", None) or COMPRESSION
+        rows.write.options(**ENCODING).parquet(self._data_path(folder), compression=codec)
         return folder
 
     def _publish(self, base: Version, schema: StructType, paths: Sequence[str], notes: Notes | None) -> Version:
