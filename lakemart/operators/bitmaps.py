@@ -6,12 +6,16 @@ cost of a plain aggregate.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemart.storage.scratch import materialize
 
 BLOCK_SIZE = 64
+# A sieve has at most this many blocks, 8 MiB of bits. More keys only let more rows through.
+SIEVE_BLOCKS = 2**20
 
 
 def number_blocks(rows: DataFrame, number: str, *keys: str) -> DataFrame:
@@ -39,6 +43,22 @@ def near_repeats(rows: DataFrame, number: str) -> DataFrame:
     return rows.join(blocks, _block_of(number) == F.col("_block"), "left_semi")
 
 
+def sift(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without shuffling them, into those whose ``keys`` may occur in ``others`` and those whose can't.
+
+    Each row is looked up in a bitmap of the others' key hashes. Equal values hash alike only if their types are equal,
+    so any other key is left out of the hash.
+    """
+    alike = [key for key in keys if rows.select(key).dtypes == others.select(key).dtypes]
+    hashed = F.xxhash64(F.lit(0), *alike)
+    block, bit = F.pmod(F.shiftright(hashed, 32), SIEVE_BLOCKS), F.pmod(hashed, BLOCK_SIZE).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    sieve = others.groupBy(block.alias("_block")).agg(F.bit_or(mask).alias("_bits"))
+    looked_up = rows.join(F.broadcast(sieve), block == F.col("_block"), "left")
+    is_set = F.getbit(F.zeroifnull("_bits"), bit) == 1
+    return looked_up.where(is_set).drop(*sieve.columns), looked_up.where(~is_set).drop(*sieve.columns)
+
+
 def number_runs(rows: DataFrame, number: str, *keys: str) -> DataFrame:
     """The runs of consecutive numbers of the ``keys``, from ``first`` through ``last``. A run ends with its block."""
 

@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakemart.operators.batch import Batch
+from lakemart.operators.bitmaps import sift
 from lakemart.operators.groups import per_key
 from lakemart.storage.table import Notes, StoredTable, Version, file_of_row
 
+# A batch of more rows may be too large to broadcast. The stored rows are then sifted, so that few are shuffled.
+SIFT_ABOVE_ROWS = 100_000
+
 _INCOMING = "_incoming"
 
 
@@ -72,7 +76,7 @@ def merge_into(
         return 0
     base = table.current()
     matched, files = _find_matches(table, base, batch, keys) if base.paths else (0, [])
-    table.rewrite(base, *_merged(table, base, files, batch.rows, keys, on_match, defaults), notes)
+    table.rewrite(base, *_merged(table, base, files, batch, keys, on_match, defaults), notes)
     return matched
 
 
@@ -119,27 +123,35 @@ def _find_matches(table: StoredTable, base: Version, batch: Batch, keys: list[st
 
 
 def _stored_keys(table: StoredTable, base: Version, batch: Batch, keys: list[str]) -> DataFrame:
-    return table.read(base).where(batch.covers(*keys)).select(*keys, file_of_row().alias("_file"))
+    covered = table.read(base).where(batch.covers(*keys)).select(*keys, file_of_row().alias("_file"))
+    return _sifted(covered, batch, keys)[0]
+
+
+def _sifted(stored: DataFrame, batch: Batch, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The stored rows that have to be joined to the batch, and the rest, none of which it matches."""
+    return sift(stored, batch.rows, keys) if batch.size > SIFT_ABOVE_ROWS else (stored, stored.limit(0))
 
 
 def _merged(
     table: StoredTable,
     base: Version,
     files: Sequence[str],
-    batch: DataFrame,
+    batch: Batch,
     keys: list[str],
     on_match: OnMatch,
     defaults: Mapping[str, Any] | None,
 ) -> tuple[Sequence[str], DataFrame]:
     """The files to give up and the rows to write, given ``files`` that hold every match of the batch."""
-    inserted = _as_new_rows(batch, base.schema or batch.schema, defaults)
+    inserted = _as_new_rows(batch.rows, base.schema or batch.rows.schema, defaults)
     if not files:
         return (), inserted
-    stored = table.read(base, files)
+    stored, untouched = _sifted(table.read(base, files), batch, keys)
     inserted = _unmatched(inserted, stored, keys)
-    if set(batch.columns) == set(keys):
+    if set(batch.rows.columns) == set(keys):
         return (), inserted
-    return files, _updated(stored, batch, keys, on_match).unionByName(inserted)
+    # Sifted rows are few enough to shuffle, which keeps a large batch's values away from the driver.
+    incoming = batch.rows.hint("merge") if batch.size > SIFT_ABOVE_ROWS else batch.rows
+    return files, _updated(stored, incoming, keys, on_match).unionByName(untouched).unionByName(inserted)
 
 
 def _updated(stored: DataFrame, batch: DataFrame, keys: list[str], on_match: OnMatch) -> DataFrame:

@@ -162,7 +162,9 @@ def count_models(tables: Mapping[str, DataFrame]) -> DataFrame:
     def count(name: str) -> DataFrame:
         rows, entity = tables[name], ENTITY_COLUMNS[name]
         is_id = isinstance(rows.schema[entity].dataType, IntegralType)
-        counts = count_numbers(rows, entity) if is_id else rows.agg(F.count("*"), F.count_distinct(entity))
-        return counts.select(F.lit(name), "*").toDF("model", "row_count", "entity_count")
+        entities = count_numbers(rows, entity).drop("row_count") if is_id else rows.agg(F.count_distinct(entity))
+        # As a subquery, the distinct count and its shuffle are left out for a caller who drops that column.
+        counts = rows.agg(F.count("*")).select(F.lit(name), "*", entities.scalar())
+        return counts.toDF("model", "row_count", "entity_count")
 
     return reduce(DataFrame.unionByName, map(count, tables))
